@@ -28,8 +28,8 @@ def running_totals(
     clicks: DataFrame, carryover: DataFrame, limit: int = DAILY_CLICK_LIMIT
 ) -> DataFrame:
     """Each click with its user's total for that day and ad, as of the click's arrival."""
-    order = ["arrival_time", "message_id"]
-    numbered = number_rows(with_click_date(clicks).select(*USER_KEY, *order), USER_KEY, order, "n")
+    keys, order = ["user_id", "ad_id", "click_day"], ["arrival_time", "message_id"]
+    numbered = with_click_date(number_rows(clicks.select(*keys, *order), keys, order, "n"))
     carried = materialize(carried_totals(carryover))
     running = F.col("carried_count") + F.col("n")
     return (

@@ -11,7 +11,7 @@ from footfall.operators.joins import join_lookup
 from footfall.operators.ranking import top_per_group
 from footfall.sessions.summary import session_actions
 from footfall.sources.actions import STAGE_COUNTS, stage_counts, timed_actions
-from footfall.sources.tasks import Task, per_task, tag_with_tasks
+from footfall.sources.tasks import Task, in_task_ranges, per_task
 
 TOP_CATEGORIES = 10
 TOP_SESSIONS = 10
@@ -62,9 +62,9 @@ def selected_category_counts(
 
     Actions are counted before the join, so even a giant session brings few rows to it.
     """
-    tagged = tag_with_tasks(session_actions(actions), tasks)
-    counts = per_task(stage_counts(tagged, "category", "task_ids", "session_id"))
-    return counts.join(selected, ["task_id", "session_id"], "semi")
+    in_range = in_task_ranges(session_actions(actions), tasks)
+    counts = per_task(stage_counts(in_range, "category", "date_zone", "session_id"), tasks)
+    return counts.drop("date_zone").join(selected, ["session_id", "task_id"], "semi")
 
 
 def hottest_per_segment(actions: DataFrame, users: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-_CLOCK_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_CLOCK_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d?:\d\d:\d\d\z"
 _DAY_TEXT = r"\A(?!0000)([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})\z"
 
 
@@ -25,15 +25,15 @@ def epoch_second(moment: str) -> int:
 
 def is_clock_text(text: Column) -> Column:
     """Whether `text` is exactly `yyyy-MM-dd H:mm:ss` on a real date."""
-    return text.rlike(_CLOCK_TEXT) & _clock_date(text).isNotNull()
+    return text.rlike(_CLOCK_TEXT) & text.try_cast("timestamp_ntz").isNotNull()
 
 
 def clock_second(text: Column) -> Column:
-    """Epoch seconds of a text that has passed `is_clock_text`."""
-    hour = F.substring(text, 12, F.length(text) - 17).try_cast("int")
-    minute = F.substring(text, -5, 2).try_cast("int")
-    second = F.substring(text, -2, 2).try_cast("int")
-    return day_start(_clock_date(text)) + hour * HOUR + minute * MINUTE + second
+    """Epoch seconds of a text that has passed `is_clock_text`.
+
+    The cast is lenient about the layout, but many times faster than parsing by a pattern.
+    """
+    return F.to_unix_timestamp(text.try_cast("timestamp_ntz"))
 
 
 def parse_clock(text: Column) -> Column:
@@ -41,10 +41,6 @@ def parse_clock(text: Column) -> Column:
     return F.when(is_clock_text(text), clock_second(text))
 
 
-def _clock_date(text: Column) -> Column:
-    return F.substring(text, 1, 10).try_cast("date")
-
-
 def parse_day(text: Column) -> Column:
     """The date written exactly `yyyy-MM-dd` or `yyyyMMdd`; null for any other text."""
     dashed = F.regexp_replace(text, _DAY_TEXT, "$1-$3-$4")

@@ -25,7 +25,7 @@ def next_page_predictions(views: DataFrame, cutoff: int) -> DataFrame:
     is_training = (F.col("action_second") < cutoff) | F.col("straddles").isNotNull()
     marked = join_lookup(views, straddling, "session_id", "left").withColumn("train", is_training)
     cases = (
-        having(page_trails(page_steps(marked, "train"), depth=2), "previous_2")
+        having(page_trails(page_steps(marked, "train"), depth=2, keep=["train"]), "previous_2")
         .groupBy(
             F.col("previous_2").alias("previous_page"),
             F.col("previous_1").alias("page"),

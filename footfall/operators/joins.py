@@ -9,6 +9,7 @@ from footfall.runtime import materialize
 
 BROADCAST_SETTING = "spark.footfall.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+COMPRESSION_MARGIN = 32
 
 HOT_KEYS = 200
 HOT_KEY_SAMPLE = 0.01
@@ -23,10 +24,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure `table` and tell whether it is within `spark.footfall.broadcastBytes`."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if limit <= 0:
+    """Whether `table` is within `spark.footfall.broadcastBytes`.
+
+    The table is measured, unless the size of its files already puts it far below the limit.
+    Nothing fits in a session that has turned automatic broadcasts off.
+    """
+    settings = table.sparkSession.conf
+    limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    on_disk = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if on_disk * COMPRESSION_MARGIN <= limit:
+        return True
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 

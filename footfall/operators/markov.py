@@ -1,10 +1,13 @@
 """Random walks over counted moves: `source`, `target` and the number of `moves`."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import fits_broadcast
 from footfall.runtime import materialize
 
 TOLERANCE = 5e-4
@@ -25,16 +28,14 @@ def page_rank(
     nodes = materialize(nodes)
     shares = _move_shares(moves, nodes, "out_moves", damping)
     leaks = F.when(F.col("out_moves") > 0, 1 - damping).otherwise(1.0)
+    spread = partial(_spread, shares=shares, nodes=nodes, broadcast=fits_broadcast(nodes))
     state, scale = nodes.withColumn("mass", F.lit(1.0)), 1.0
     while True:
         masses = state.select("node", (F.col("mass") * scale).alias("mass"))
         for _ in range(STEPS_PER_CHECKPOINT - 1):
-            masses = _spread(masses, shares, nodes)
-        state = materialize(
-            _spread(masses, shares, nodes)
-            .join(masses.withColumnRenamed("mass", "before"), "node")
-            .join(nodes, "node")
-        )
+            masses = spread(masses)
+        before = masses.withColumnRenamed("mass", "before")
+        state = materialize(spread(masses).join(before, "node").join(nodes, "node"))
         change = F.col("mass") - F.col("before")
         count, total, leaked, most, least = state.agg(
             F.count("*"), F.sum("mass"), F.sum(F.col("mass") * leaks), F.max(change), F.min(change)
@@ -45,8 +46,9 @@ def page_rank(
         scale = count / leaked
 
 
-def _spread(masses: DataFrame, shares: DataFrame, nodes: DataFrame) -> DataFrame:
-    inflow = shares.join(masses.withColumnRenamed("node", "source"), "source").select(
+def _spread(masses: DataFrame, shares: DataFrame, nodes: DataFrame, broadcast: bool) -> DataFrame:
+    senders = masses.withColumnRenamed("node", "source")
+    inflow = shares.join(F.broadcast(senders) if broadcast else senders, "source").select(
         F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
     )
     own = nodes.select("node", F.lit(1.0).alias("mass"))
@@ -56,7 +58,9 @@ def _spread(masses: DataFrame, shares: DataFrame, nodes: DataFrame) -> DataFrame
 def _move_shares(moves: DataFrame, nodes: DataFrame, total: str, factor: float = 1.0) -> DataFrame:
     totals = nodes.select(F.col("node").alias("source"), total)
     share = F.col("moves") / F.col(total) * factor
-    return materialize(moves.join(totals, "source").select("source", "target", share.alias("share")))
+    shares = moves.join(totals, "source").select("source", "target", share.alias("share"))
+    # With a node's inflow side by side, every step adds it up before shuffling.
+    return materialize(shares.repartitionByRange("target", "source"))
 
 
 def success_chances(

@@ -41,7 +41,7 @@ def number_rows(
         .select("_group", "_range", F.sum("count").over(earlier).alias("_offset"))
         .where(F.col("_offset").isNotNull())
     )
-    within = F.row_number().over(Window.partitionBy("_range", *keys).orderBy(*order))
+    within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
     # Only the first group of a range can have begun earlier: at most one offset per range.
     return (
         ranged.join(F.broadcast(offsets), ["_group", "_range"], "left")

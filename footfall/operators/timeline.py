@@ -16,47 +16,72 @@ from footfall.functions.times import MINUTE, floor_to
 STRETCH_SECONDS = 15 * MINUTE
 
 
-def with_previous(
+def _per_stretch(keys: Sequence[str]) -> WindowSpec:
+    """Partitions by key and stretch. The leading hash lets the sort compare numbers, not text."""
+    return Window.partitionBy("_hash", *keys, "_stretch")
+
+
+def _stretch_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys, "_stretch")
+
+
+def trails(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
+    weight: str,
     depth: int = 1,
+    keep: Sequence[str] = (),
     collapse_runs: bool = False,
 ) -> DataFrame:
-    """Add `previous_1` to `previous_<depth>`: the `value` of the rows before, like `lag`.
+    """Each `value` with `previous_1` to `previous_<depth>`, those before it in its key's timeline.
+
+    Only the `keep` columns stay besides; they may include `gap`, the seconds since the row before.
+    Rows that are then equal may be merged by adding up their `weight`, so the result is meant to
+    be aggregated.
 
     `order` starts with a column of epoch seconds and leaves no ties between different values.
     With `collapse_runs`, only the first row of each run of equal values is kept and looked at.
     """
-    inside = Window.partitionBy(*keys, "_stretch").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy("_stretch", "_position")
+    second, position = F.col(order[0]), F.col("_position")
+    inside = _per_stretch(keys).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(second, position)
+    previous = [f"previous_{n}" for n in range(1, depth + 1)]
+    trail = [*keep, *previous, value]
 
-    def lags(window: WindowSpec) -> dict[str, Column]:
-        return {f"previous_{n}": F.lag(value, n).over(window) for n in range(1, depth + 1)}
+    def looking_back(window: WindowSpec) -> dict[str, Column]:
+        lags = {name: F.lag(value, n).over(window) for n, name in enumerate(previous, 1)}
+        return {**lags, "gap": second - F.lag(second).over(window)}
 
     def repeats(window: WindowSpec) -> Column:
         return F.lag(value).over(window).eqNullSafe(F.col(value))
 
-    local = rows.withColumn("_stretch", floor_to(F.col(order[0]), STRETCH_SECONDS))
+    def on_edge(name: str) -> Column:
+        return F.when(F.col("_is_edge"), F.col(name))
+
+    local = rows.withColumn("_stretch", floor_to(second, STRETCH_SECONDS))
+    local = local.withColumn("_hash", _stretch_hash(keys))
     if collapse_runs:
         local = local.withColumn("_repeats", repeats(inside)).where("NOT _repeats")
-    local = local.withColumns(
-        {
-            "_position": F.row_number().over(inside),
-            "_is_tail": F.lead(order[0], depth).over(inside).isNull(),
-            **lags(inside),
-        }
+    number = F.row_number().over(inside)
+    is_edge = (number <= depth) | F.lead(second, depth).over(inside).isNull()
+    local = local.withColumns({"_number": number, "_is_edge": is_edge, **looking_back(inside)})
+
+    # Rows in the middle of a stretch are complete and lose their identity. Those at its start
+    # still have to look back at the last rows of the stretches before it.
+    identity = [name for name in (*keys, order[0], "_number") if name not in keep]
+    # As an aggregate, the position cannot be filtered early, so both branches share one sort.
+    merged = local.groupBy(*trail, *[on_edge(name).alias(name) for name in identity]).agg(
+        F.sum(weight).alias(weight), F.max(on_edge("_number")).alias("_position")
     )
-
-    # The first rows of a stretch look back at the last rows of the stretches before it.
-    is_head = F.col("_position") <= depth
-    edges = local.where(is_head | F.col("_is_tail"))
+    edges = merged.where(position.isNotNull())
     if collapse_runs:
-        continues = (F.col("_position") == 1) & repeats(across)
+        continues = (position == 1) & repeats(across)
         edges = edges.withColumn("_repeats", continues).where("NOT _repeats")
-    heads = edges.withColumns(lags(across)).where(is_head)
-    return local.where(~is_head).unionByName(heads).select(*rows.columns, *lags(inside))
+    heads = edges.withColumns(looking_back(across)).where(position <= depth)
+    complete = merged.where(position.isNull() | (position > depth))
+    return complete.select(*trail, weight).union(heads.select(*trail, weight))
 
 
 def with_latest(
@@ -73,25 +98,29 @@ def with_latest(
         .select(*keys, stretch, second, F.struct(second, value).alias("_mark"))
     )
     probed = probes.select("*", stretch, F.lit(True).alias("_is_probe"))
-    timeline = probed.unionByName(marked, allowMissingColumns=True)
 
     # Each stretch is opened by a copy of the last mark from the stretches before it.
     earlier = (
         Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        timeline.groupBy(*keys, "_stretch")
+        probes.select(*keys, stretch)
+        .distinct()
+        .unionByName(marked, allowMissingColumns=True)
+        .groupBy(*keys, "_stretch")
         .agg(F.max("_mark").alias("_mark"))
         .select(*keys, "_stretch", F.last("_mark", ignorenulls=True).over(earlier).alias("_mark"))
         .where(F.col("_mark").isNotNull())
     )
     so_far = (
-        Window.partitionBy(*keys, "_stretch")
+        _per_stretch(keys)
         .orderBy(F.asc_nulls_first(second), F.asc_nulls_first("_is_probe"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.unionByName(carried, allowMissingColumns=True)
+        probed.unionByName(marked, allowMissingColumns=True)
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn("_hash", _stretch_hash(keys))
         .withColumn(value, F.last("_mark", ignorenulls=True).over(so_far)[value])
         .where("_is_probe")
         .select(*probes.columns, value)

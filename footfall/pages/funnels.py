@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE
 from footfall.pages.conversion import task_flows
-from footfall.pages.steps import VIEW_ORDER, page_trails, page_views, task_steps, unfold
+from footfall.pages.steps import VIEW_ORDER, page_views, task_steps, task_trails, unfold
 from footfall.sources.tasks import Task, by_task
 
 TIME_LIMIT = 30 * MINUTE
@@ -18,7 +18,7 @@ TIME_LIMIT = 30 * MINUTE
 def strict_funnel(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Per task and step, the runs and sessions that follow the flow that far without a detour."""
     length = _longest_flow(tasks)
-    trails = page_trails(task_steps(page_views(actions), tasks), "task_id", depth=length - 1)
+    trails = task_trails(page_views(actions), tasks, depth=length - 1, keep=["session_id"])
     completed = [F.when(by_task(tasks, partial(_ends_run, n)), n) for n in range(1, length + 1)]
     counts = (
         trails.select(
@@ -58,7 +58,7 @@ def timed_funnel(actions: DataFrame, tasks: Sequence[Task], limit: int = TIME_LI
     width = 4 * max(limit, MINUTE)
     slabs = F.sequence(F.floor(second / width), F.floor((second + limit) / width))
     earlier = (
-        Window.partitionBy("task_id", "session_id", "slab")
+        Window.partitionBy("session_id", "task_id", "slab")
         .orderBy(*VIEW_ORDER)
         .rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import sum_if
 from footfall.functions.times import MINUTE
 from footfall.operators.ranking import top_per_group
-from footfall.operators.timeline import with_previous
+from footfall.operators.timeline import trails
 from footfall.pages.steps import page_steps, page_trails
 from footfall.sources.actions import having
 
@@ -16,7 +16,7 @@ LONGEST_DWELL = 30 * MINUTE
 def page_moves(views: DataFrame) -> DataFrame:
     """Every direct move between two pages: how often, in how many sessions, and its share."""
     moves = (
-        having(page_trails(page_steps(views)), "previous_1")
+        having(page_trails(page_steps(views), keep=["session_id"]), "previous_1")
         .groupBy(F.col("previous_1").alias("from_page"), F.col("page_id").alias("to_page"))
         .agg(
             F.sum("views").alias("move_count"),
@@ -39,11 +39,10 @@ def page_traffic(views: DataFrame, longest_dwell: int = LONGEST_DWELL) -> DataFr
 
     Pauses of more than `longest_dwell` seconds are not taken for time on the page.
     """
-    moment = F.struct("action_second", "page_id")
-    trails = page_trails(page_steps(views).withColumn("moment", moment), value="moment")
-    dwell = F.col("action_second") - F.col("previous_1.action_second")
+    timed_trails = page_trails(page_steps(views), keep=["gap"])
+    dwell = F.col("gap")
     is_dwell = dwell <= longest_dwell
-    arrivals = trails.groupBy("page_id", F.col("previous_1.page_id").alias("from_page")).agg(
+    arrivals = timed_trails.groupBy("page_id", F.col("previous_1").alias("from_page")).agg(
         F.sum("views").alias("views"),
         sum_if(is_dwell, "views").alias("dwells"),
         sum_if(is_dwell, dwell * F.col("views")).alias("seconds"),
@@ -80,16 +79,17 @@ def page_traffic(views: DataFrame, longest_dwell: int = LONGEST_DWELL) -> DataFr
 
 def busiest_paths(views: DataFrame, length: int = 4, count: int = 100) -> DataFrame:
     """The `count` most travelled paths of `length` pages. Reloading a page is not a move."""
-    order = ["action_second", "page_id"]
-    trails = with_previous(
-        page_steps(views), ["session_id"], order, "page_id", length - 1, collapse_runs=True
+    session, order = ["session_id"], ["action_second", "page_id"]
+    steps = views.select(*session, *order).distinct().withColumn("times", F.lit(1))
+    moves = trails(
+        steps, session, order, "page_id", "times", length - 1, keep=session, collapse_runs=True
     )
     pages = [*[f"previous_{n}" for n in range(length - 1, 0, -1)], "page_id"]
     paths = (
-        having(trails, pages[0])
+        having(moves, pages[0])
         .groupBy(F.concat_ws(",", *pages).alias("page_path"))
         .agg(
-            F.count("*").alias("path_count"),
+            F.sum("times").alias("path_count"),
             F.count_distinct("session_id").alias("session_count"),
         )
     )

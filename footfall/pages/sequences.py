@@ -12,28 +12,43 @@ from footfall.pages.steps import VIEW_ORDER, page_steps, unfold
 from footfall.runtime import literal_table, materialize
 
 LONGEST_FLOW = 4
+SHORT_SESSION = 1000
 
 _SCHEMA = "page_flow string, flow_length int, session_count bigint"
 
 
-def frequent_flows(views: DataFrame, min_share: Fraction = Fraction(1, 10)) -> DataFrame:
-    """Every sequence of two to four pages that at least `min_share` of the sessions contain."""
-    steps = materialize(page_steps(views))
-    needed = math.ceil(min_share * steps.select("session_id").distinct().count())
-    common_pages = materialize(
-        steps.groupBy("page_id")
-        .agg(F.count_distinct("session_id").alias("sessions"))
-        .where(F.col("sessions") >= needed)
+def frequent_flows(
+    views: DataFrame, min_share: Fraction = Fraction(1, 10), short_session: int = SHORT_SESSION
+) -> DataFrame:
+    """Every sequence of two to four pages that at least `min_share` of the sessions contain.
+
+    Sessions of more than `short_session` views reach the miner as outlines, which give the same
+    counts.
+    """
+    visited = materialize(views.groupBy("session_id", "page_id").count())
+    sizes = materialize(visited.groupBy("session_id").agg(F.sum("count").alias("views")))
+    needed = math.ceil(min_share * sizes.count())
+    common_pages = materialize(visited.groupBy("page_id").count().where(F.col("count") >= needed))
+    long_sessions = materialize(sizes.where(F.col("views") > short_session))
+
+    common = join_lookup(views, common_pages, "page_id", "semi")
+    in_order = F.sort_array(F.collect_list(F.struct("action_second", "page_id")))
+    whole = (
+        join_lookup(common, long_sessions, "session_id", "anti")
+        .groupBy("session_id")
+        .agg(in_order["page_id"].alias("pages"))
     )
-    outlines = materialize(session_outlines(join_lookup(steps, common_pages, "page_id", "semi")))
-    outlined = outlines.count()
-    if not outlined:
+    outlined = session_outlines(join_lookup(common, long_sessions, "session_id", "semi"))
+    itemsets = F.transform("pages", lambda page: F.array(page)).alias("sequence")
+    sequences = materialize(whole.unionByName(outlined).select(itemsets))
+    total = sequences.count()
+    if not total:
         return literal_table(views.sparkSession, [], _SCHEMA)
 
     # The miner rounds its share up to a count; aiming half a session lower avoids float error.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / outlined, maxPatternLength=LONGEST_FLOW)
+    miner = PrefixSpan(minSupport=(needed - 0.5) / total, maxPatternLength=LONGEST_FLOW)
     return (
-        miner.findFrequentSequentialPatterns(outlines)
+        miner.findFrequentSequentialPatterns(sequences)
         .where(F.size("sequence") > 1)
         .select(
             F.array_join(F.flatten("sequence").cast("array<string>"), ",").alias("page_flow"),
@@ -43,8 +58,8 @@ def frequent_flows(views: DataFrame, min_share: Fraction = Fraction(1, 10)) -> D
     )
 
 
-def session_outlines(steps: DataFrame) -> DataFrame:
-    """Shorten each session to a `sequence` with exactly the same subsequences of up to four pages.
+def session_outlines(views: DataFrame) -> DataFrame:
+    """Shorten each session to `pages` with exactly the same subsequences of up to four pages.
 
     If a session contains a, b, c, d, then it does so with its first a, the first b after that,
     its last d and the last c before that. So between two first or last views of any page, only
@@ -52,8 +67,10 @@ def session_outlines(steps: DataFrame) -> DataFrame:
     number of pages, not on the length of the session.
     """
     position = F.col("position")
-    views = unfold(steps, LONGEST_FLOW).select(
-        "session_id", "page_id", F.struct(*VIEW_ORDER).alias("position")
+    steps = materialize(
+        unfold(page_steps(views), LONGEST_FLOW).select(
+            "session_id", "page_id", F.struct(*VIEW_ORDER).alias("position")
+        )
     )
     ends = F.array(F.min(position), F.max(position)).alias("ends")
 
@@ -61,13 +78,12 @@ def session_outlines(steps: DataFrame) -> DataFrame:
         positions = F.sort_array(F.array_distinct(F.flatten(F.collect_list("ends"))))
         return per_page.groupBy("session_id").agg(positions.alias("positions"))
 
-    landmarks = materialize(gather(views.groupBy("session_id", "page_id").agg(ends)))
+    landmarks = materialize(gather(steps.groupBy("session_id", "page_id").agg(ends)))
     passed = F.size(F.filter("positions", lambda landmark: landmark < position))
     is_landmark = F.array_contains("positions", position)
     kept = (
-        join_lookup(views, landmarks, "session_id")
+        join_lookup(steps, landmarks, "session_id")
         .groupBy("session_id", "page_id", passed.alias("passed"), is_landmark.alias("is_landmark"))
         .agg(ends)
     )
-    sequence = F.transform("positions", lambda view: F.array(view["page_id"]))
-    return gather(kept).select("session_id", sequence.alias("sequence"))
+    return gather(kept).select("session_id", F.col("positions.page_id").alias("pages"))

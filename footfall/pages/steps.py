@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.timeline import with_previous
+from footfall.operators.timeline import trails
 from footfall.sessions.summary import session_actions
-from footfall.sources.tasks import Task, per_task, tag_with_tasks
+from footfall.sources.tasks import Task, in_task_ranges, per_task, repeat_per_task
 
 VIEW_ORDER = ("action_second", "page_id", "copy")
 
@@ -29,7 +29,7 @@ def page_steps(views: DataFrame, *scope: str) -> DataFrame:
 
 def task_steps(views: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """The steps in the date range of each task, by `task_id`."""
-    return per_task(page_steps(tag_with_tasks(views, tasks), "task_ids"))
+    return per_task(page_steps(in_task_ranges(views, tasks), "date_zone"), tasks)
 
 
 def unfold(steps: DataFrame, copies: int) -> DataFrame:
@@ -45,6 +45,18 @@ def unfold(steps: DataFrame, copies: int) -> DataFrame:
     return numbered.withColumn("views", F.when(copy == copies, views - copies + 1).otherwise(1))
 
 
-def page_trails(steps: DataFrame, *scope: str, depth: int = 1, value: str = "page_id") -> DataFrame:
+def page_trails(
+    steps: DataFrame, *scope: str, depth: int = 1, keep: Sequence[str] = ()
+) -> DataFrame:
     """Views with the `depth` pages before them, nearest first; a row stands for `views` views."""
-    return with_previous(unfold(steps, depth + 1), [*scope, "session_id"], VIEW_ORDER, value, depth)
+    keys, kept = ["session_id", *scope], [*scope, *keep]
+    return trails(unfold(steps, depth + 1), keys, VIEW_ORDER, "page_id", "views", depth, kept)
+
+
+def task_trails(
+    views: DataFrame, tasks: Sequence[Task], depth: int = 1, keep: Sequence[str] = ()
+) -> DataFrame:
+    """`page_trails` within each task's date range. Tasks with equal ranges share the sorting."""
+    leaders = {task.dates: task for task in tasks}
+    shared = page_trails(task_steps(views, list(leaders.values())), "task_id", depth=depth, keep=keep)
+    return repeat_per_task(shared, tasks, lambda t: F.col("task_id") == leaders[t.dates].task_id)

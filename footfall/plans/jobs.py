@@ -23,7 +23,7 @@ from footfall.sessions.selection import select_sessions
 from footfall.sessions.summary import session_actions, session_details
 from footfall.sinks.partitions import write_task_rows
 from footfall.sources.tables import Warehouse
-from footfall.sources.tasks import Task, per_task, tag_with_tasks
+from footfall.sources.tasks import Task, in_task_ranges, per_task
 
 Results = dict[str, DataFrame]
 
@@ -67,7 +67,7 @@ def run_session_tasks(shop: Warehouse, tasks: Sequence[Task], folder: str, seed:
     )
 
     shortlist = most_active.select(*session_key).union(drawn.select(*session_key))
-    in_range = per_task(tag_with_tasks(session_actions(shop.actions), tasks))
+    in_range = per_task(in_task_ranges(session_actions(shop.actions), tasks), tasks)
     details = write("session_detail", session_details(in_range, shortlist, "task_id"))
     write("session_random_extract", describe_drawn(drawn, details, "task_id"))
     return write.written

@@ -9,9 +9,9 @@ from footfall.functions.numbers import sum_if
 from footfall.functions.text import id_name_list, register_sql_functions
 from footfall.operators.joins import join_lookup
 from footfall.operators.ranking import top_per_group
-from footfall.products.catalogue import is_own_product, product_labels
+from footfall.products.catalogue import is_own_product, product_status
 from footfall.sources.actions import having
-from footfall.sources.tasks import Task, per_task, tag_with_tasks
+from footfall.sources.tasks import Task, in_task_ranges, per_task
 
 TOP_PRODUCTS = 3
 
@@ -75,11 +75,25 @@ def top_products_per_area(
     tasks: Sequence[Task],
     count: int = TOP_PRODUCTS,
 ) -> DataFrame:
-    """Per task and area, the most clicked products of the catalogue; ties go to the lower id."""
-    by_city = per_task(city_clicks(tag_with_tasks(actions, tasks), cities, "task_ids"))
-    listed = area_clicks(by_city, "task_id").join(product_labels(products), "product_id")
+    """Per task and area, the most clicked products of the catalogue; ties go to the lower id.
+
+    Only the winners get a city list and have their JSON read.
+    """
+    by_city = per_task(city_clicks(in_task_ranges(actions, tasks), cities, "date_zone"), tasks)
+    totals = (
+        by_city.groupBy("product_id", "task_id", "area")
+        .agg(F.sum("click_count").alias("click_count"))
+        .join(products, "product_id", "semi")
+    )
     order = [F.desc("click_count"), "product_id"]
-    return top_per_group(listed, ["task_id", "area"], order, count, "place").select(
+    winners = top_per_group(totals, ["area", "task_id"], order, count, "place").select(
+        "task_id", "product_id", F.col("area").alias("won_in")
+    )
+    winning_clicks = by_city.join(F.broadcast(winners), ["task_id", "product_id"]).where(
+        F.col("area").eqNullSafe(F.col("won_in"))
+    )
+    described = products.join(F.broadcast(area_clicks(winning_clicks, "task_id")), "product_id")
+    return described.select(
         "task_id",
         "area",
         area_level(F.col("area")).alias("area_level"),
@@ -87,8 +101,8 @@ def top_products_per_area(
         "city_infos",
         "click_count",
         "product_name",
-        "product_status",
-    )
+        product_status(),
+    ).distinct()
 
 
 def click_rollup(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:

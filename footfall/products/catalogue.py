@@ -11,7 +11,11 @@ def is_own_product() -> Column:
     return json_field("extend_info", "product_status").eqNullSafe("0")
 
 
+def product_status() -> Column:
+    """The product's seller: `Self` or `Third Party`."""
+    return F.when(is_own_product(), "Self").otherwise("Third Party").alias("product_status")
+
+
 def product_labels(products: DataFrame) -> DataFrame:
-    """One row per product: its name and its seller, `Self` or `Third Party`."""
-    status = F.when(is_own_product(), "Self").otherwise("Third Party")
-    return products.select("product_id", "product_name", status.alias("product_status")).distinct()
+    """One row per product, with its name and seller."""
+    return products.select("product_id", "product_name", product_status()).distinct()

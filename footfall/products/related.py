@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.cooccurrence import MIN_SHARED, top_neighbours
 from footfall.operators.joins import join_lookup
 from footfall.operators.markov import page_rank
-from footfall.operators.timeline import with_previous
+from footfall.operators.timeline import trails
 from footfall.runtime import materialize
 from footfall.sessions.summary import session_actions
 from footfall.sources.actions import having
@@ -47,10 +47,11 @@ def click_centrality(actions: DataFrame) -> DataFrame:
     """The PageRank of products in visitors' moves from one clicked product to the next."""
     order = ["action_second", "click_product_id"]
     clicks = session_actions(actions, "click_product_id").select("session_id", *order).distinct()
+    clicks = clicks.withColumn("moves", F.lit(1))
     arrivals = materialize(
-        with_previous(clicks, ["session_id"], order, "click_product_id", collapse_runs=True)
+        trails(clicks, ["session_id"], order, "click_product_id", "moves", collapse_runs=True)
         .groupBy(F.col("previous_1").alias("source"), F.col("click_product_id").alias("target"))
-        .agg(F.count("*").alias("moves"))
+        .agg(F.sum("moves").alias("moves"))
     )
     ends = F.stack(F.lit(2), "source", "moves", "target", F.lit(0).cast("long"))
     products = (

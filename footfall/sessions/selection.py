@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
 from footfall.sessions.summary import latest_user, session_actions, session_spans, with_span_times
-from footfall.sources.tasks import Task, by_task, per_task, tag_with_tasks, task_ids
+from footfall.sources.tasks import Task, by_task, in_task_ranges, per_task, task_ids
 
 FILTERS = (
     "pass_age",
@@ -78,9 +78,9 @@ def _task_sessions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
 
         return F.bool_or(by_task(tasks, flag))
 
-    tagged = tag_with_tasks(session_actions(actions), tasks)
-    pieces = per_task(session_spans(tagged, *flags, scope=("task_ids", "user_id")))
-    sessions = pieces.groupBy("task_id", "session_id").agg(
+    in_range = in_task_ranges(session_actions(actions), tasks)
+    pieces = per_task(session_spans(in_range, *flags, scope=("date_zone", "user_id")), tasks)
+    sessions = pieces.groupBy("session_id", "task_id").agg(
         latest_user("end_second"),
         F.min("start_second").alias("start_second"),
         F.max("end_second").alias("end_second"),

@@ -13,7 +13,6 @@ of them is rewritten as one. A table takes one writer at a time.
 
 import json
 import uuid
-from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -36,7 +35,7 @@ _WHOLE = ""
 Layout = dict[str, list[str]]
 
 
-class IncrementalTable(ABC):
+class IncrementalTable:
     """Commits and reads. Subclasses say how the rows of several batches combine."""
 
     _extra_schema = ""
@@ -56,6 +55,7 @@ class IncrementalTable(ABC):
         self._fields = StructType.fromDDL(schema)
         self.columns = self._fields.names
         self._stored_schema = schema + self._extra_schema
+        self._no_rows = literal_table(spark, [], self._stored_schema)
         self._partition = partition
         self._max_layers = max_layers
         self._folder = Folder(spark, path)
@@ -71,21 +71,22 @@ class IncrementalTable(ABC):
         """The table now, or as it was `before` a batch.
 
         `partitions` picks the partitions to scan. `among` holds values of some key columns; only
-        rows that match one are combined and returned.
+        rows that match one are combined and returned. Null is a key value like any other.
         """
         layout = self._layout(before)
         chosen = [folders for p, folders in layout.items() if partitions is None or partitions(p)]
         settled = [folders[0] for folders in chosen if len(folders) == 1]
         layered = [folder for folders in chosen if len(folders) > 1 for folder in folders]
-        if among is not None:
-            stored, wanted = self._scan(settled + layered).alias("stored"), among.alias("wanted")
+
+        def scan(folders: list[str]) -> DataFrame:
+            if among is None:
+                return self._scan(folders)
             same = [F.expr(f"stored.{key} <=> wanted.{key}") for key in among.columns]
-            rows = stored.join(wanted, same, "semi")
-            rows = self._combine(rows) if layered else rows
-        elif layered:
-            rows = self._scan(settled).unionByName(self._combine(self._scan(layered)))
-        else:
-            rows = self._scan(settled)
+            return self._scan(folders).alias("stored").join(among.alias("wanted"), same, "semi")
+
+        rows = scan(settled)
+        if layered:
+            rows = rows.unionByName(self._combine(scan(layered)))
         return self._visible(rows).select(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> Callable[[str], bool]:
@@ -104,9 +105,9 @@ class IncrementalTable(ABC):
         last = self.last_batch()
         return last is not None and last >= batch_id
 
-    @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Reduce the stored rows of several batches to those that stand."""
+        return rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -130,7 +131,7 @@ class IncrementalTable(ABC):
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return literal_table(self.spark, [], self._stored_schema)
+            return self._no_rows
         reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
         return reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
 
@@ -158,6 +159,8 @@ class IncrementalTable(ABC):
         name = f"batch{batch_id}-{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{name}"
         self._own_folders.add(name)
+        # The union moves a stream's batch to the table's own session, which can rebalance it.
+        rows = self._no_rows.unionByName(rows)
         if self._partition is None:
             rows.write.parquet(path)
             return {_WHOLE: name}
@@ -242,12 +245,18 @@ class KeyedTable(IncrementalTable):
         return self._visible(stored).select(*self.columns), cleared
 
 
+class LogTable(IncrementalTable):
+    """Rows that batches only ever add."""
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Add `rows`, and return the rows that the batch was committed with."""
+        self._commit(batch_id, self._typed(rows))
+        return self._batch_rows(batch_id)
+
+
 class SnapshotTable(IncrementalTable):
     """Short-lived working state that every batch replaces as a whole."""
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Let `rows` be the whole table."""
         self._commit(batch_id, self._typed(rows), keep_earlier=False)
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows

@@ -13,7 +13,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, column: str, covering: Iterable[object] = ()
+    rows: DataFrame, path: str, column: str, covering: Iterable[object] = (), rebalance: bool = True
 ) -> DataFrame:
     """Replace the partitions of `column` that `rows` has values for, and return the whole table.
 
@@ -30,7 +30,7 @@ def replace_partitions(
         if value in covered
     }
     (
-        rows.hint("rebalance", column)
+        (rows.hint("rebalance", column) if rebalance else rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
@@ -55,7 +55,8 @@ def write_task_rows(rows: DataFrame, path: str, task_ids: Iterable[int]) -> Data
     Returns those rows as written. Rows of other tasks stay.
     """
     ids = list(task_ids)
-    return replace_partitions(rows, path, "task_id", ids).where(F.col("task_id").isin(ids))
+    table = replace_partitions(rows, path, "task_id", ids, rebalance=False)
+    return table.where(F.col("task_id").isin(ids))
 
 
 def write_new_table(rows: DataFrame, path: str) -> DataFrame:

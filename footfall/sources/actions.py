@@ -18,13 +18,13 @@ class DateRange:
     start: str | None = None
     end: str | None = None
 
-    def condition(self) -> Column:
-        """The bounds as a predicate that reaches the scan and prunes partitions."""
+    def contains(self, day: Column) -> Column:
+        """The bounds as a predicate, which reaches the scan and prunes partitions."""
         inside = F.lit(True)
         if self.start is not None:
-            inside &= F.col("action_date") >= self.start
+            inside &= day >= self.start
         if self.end is not None:
-            inside &= F.col("action_date") <= self.end
+            inside &= day <= self.end
         return inside
 
 

@@ -131,15 +131,15 @@ def valid_tasks(tasks: DataFrame, task_type: str) -> list[Task]:
     return [task for task in of_type if task.problem is None]
 
 
-def find_task(tasks: DataFrame, task_id: int, task_type: str) -> Task:
-    """The task with this id; raises `TaskError` unless it is a valid task of `task_type`."""
+def find_task(tasks: DataFrame, task_id: int, task_type: str | None = None) -> Task:
+    """The task with this id; raises `TaskError` unless it is valid and of `task_type`, if given."""
     found = read_tasks(tasks.where(F.col("task_id") == task_id))
     if not found:
         raise TaskError(f"there is no task {task_id}")
     task = found[0]
     if task.problem:
         raise TaskError(f"task {task_id} is not valid: {task.problem}")
-    if task.task_type != task_type:
+    if task_type not in (None, task.task_type):
         raise TaskError(f"task {task_id} is a {task.task_type} task, not a {task_type} task")
     return task
 
@@ -149,25 +149,32 @@ def task_ids(spark: SparkSession, tasks: Sequence[Task]) -> DataFrame:
     return literal_table(spark, [{"task_id": task.task_id} for task in tasks], "task_id bigint")
 
 
-def tag_with_tasks(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The actions in any task's date range, with the ids of those tasks in `task_ids`.
+def in_task_ranges(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """The actions in any task's date range, each with its `date_zone`.
 
-    Jobs aggregate by this array before they call `per_task`, so many tasks share one scan and
-    the log is not multiplied.
+    A zone is a run of dates that no task tells apart, named by the lowest text in it. Jobs
+    aggregate by zone before they call `per_task`, so many tasks share one scan and one shuffle.
     """
-    inside = {task.task_id: task.dates.condition() for task in tasks}
-    none = F.array().cast("array<bigint>")
-    ids = [
-        F.when(condition, F.array(F.lit(task_id).cast("long"))).otherwise(none)
-        for task_id, condition in inside.items()
-    ]
-    in_any = reduce(or_, inside.values(), F.lit(False))
-    return actions.where(in_any).withColumn("task_ids", F.concat(none, *ids))
-
-
-def per_task(rows: DataFrame) -> DataFrame:
-    """Each row once for every `task_id` in its `task_ids`."""
-    return rows.withColumn("task_id", F.explode("task_ids")).drop("task_ids")
+    ranges = list(dict.fromkeys(task.dates for task in tasks))
+    day = F.col("action_date")
+    starts = {dates.start for dates in ranges if dates.start is not None}
+    past_ends = {dates.end + "\0" for dates in ranges if dates.end is not None}
+    zones = [F.when(day >= lowest, lowest) for lowest in sorted({"", *starts, *past_ends})]
+    in_any = reduce(or_, [dates.contains(day) for dates in ranges], F.lit(False))
+    return actions.where(in_any).withColumn("date_zone", F.coalesce(*reversed(zones)))
+
+
+def per_task(rows: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """Each row once for every task whose range holds its `date_zone`, under that `task_id`."""
+    return repeat_per_task(rows, tasks, lambda task: task.dates.contains(F.col("date_zone")))
+
+
+def repeat_per_task(
+    rows: DataFrame, tasks: Sequence[Task], condition: Callable[[Task], Column]
+) -> DataFrame:
+    """Each row once for every task whose `condition` it meets, under that `task_id`."""
+    ids = F.array(*[F.when(condition(task), task.task_id) for task in tasks]).cast("array<bigint>")
+    return rows.withColumn("task_id", F.explode(ids)).where(F.col("task_id").isNotNull())
 
 
 def by_task(tasks: Sequence[Task], condition: Callable[[Task], Column]) -> Column:

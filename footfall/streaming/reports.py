@@ -12,7 +12,8 @@ from footfall.sources.loads import split_into_loads
 from footfall.sources.tables import Warehouse
 from footfall.streaming.ad_job import AdClickJob
 from footfall.streaming.blacklist import BlacklistJob
-from footfall.streaming.feeds import CleanFeedJob, ConversionsJob, DistinctClicksJob
+from footfall.streaming.conversions import ConversionsJob
+from footfall.streaming.feeds import CleanFeedJob, DistinctClicksJob
 from footfall.streaming.job import StreamJob
 from footfall.streaming.page_flow import PageFlowJob
 from footfall.streaming.replay import (

@@ -1,8 +1,4 @@
-"""Daily counts and top lists kept by Spark's streaming aggregation.
-
-No day ever closes, so there is no watermark. The state has one counter per day and key, not per
-click, and each batch hands only the counters that changed to the stored table.
-"""
+"""Running daily counts and top lists. No day ever closes, so no click is too late to count."""
 
 from abc import abstractmethod
 from collections.abc import Sequence
@@ -25,13 +21,35 @@ from footfall.operators.joins import join_lookup
 from footfall.operators.ranking import top_per_group
 from footfall.products.areas import TOP_PRODUCTS, product_clicks
 from footfall.runtime import cached
-from footfall.sinks.incremental import KeyedTable
+from footfall.sinks.incremental import CountTable, KeyedTable
 from footfall.sources.actions import timed_actions
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import BatchwiseJob, StreamJob
+
+
+def update_leaders(
+    table: KeyedTable, batch_id: int, changed: DataFrame, item: Sequence[str], count: int, rank: str
+) -> None:
+    """Rank anew each of the table's groups that has `changed` counts; `item` starts with the id.
+
+    Counts only grow, so a new leader is either a stored leader or among the best that changed.
+    """
+    group, order = table.keys, [F.desc("click_count"), item[0]]
+    with cached(top_per_group(changed, group, order, count, rank)) as risen:
+        touched = table.read(batch_id, table.partitions_of(risen), among=risen.select(*group))
+        contenders = (
+            touched.unionByName(risen)
+            .groupBy(*group, *item)
+            .agg(F.max("click_count").alias("click_count"))
+        )
+        table.upsert(batch_id, top_per_group(contenders, group, order, count, rank))
 
 
 class RunningCountJob(StreamJob):
-    """A streaming aggregation whose changed rows update one stored table."""
+    """A streaming aggregation whose changed rows update one stored table.
+
+    Spark's state has one counter per day and key. That suits keys made of places and ads, whose
+    number does not grow with the traffic.
+    """
 
     table: KeyedTable
 
@@ -39,38 +57,19 @@ class RunningCountJob(StreamJob):
     def counts(self, stream: DataFrame) -> DataFrame:
         """The aggregation over the stream."""
 
-    def table_rows(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """The rows to upsert, given the counts that a batch changed."""
-        return changed
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        """Update the table from the counts that a batch changed, reading them once."""
+        self.table.upsert(batch_id, changed)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.counts(stream).writeStream.outputMode("update").foreachBatch(self._store)
+        return self.counts(stream).writeStream.outputMode("update").foreachBatch(self._store_once)
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
+    def _store_once(self, changed: DataFrame, batch_id: int) -> None:
         if self.table.has_applied(batch_id):
             # Spark saves a batch's state only while the batch is being read.
             changed.write.format("noop").mode("append").save()
-            return
-        with cached(changed):
-            self.table.upsert(batch_id, self.table_rows(changed, batch_id))
-
-    def leaders(
-        self, changed: DataFrame, batch_id: int, item: Sequence[str], count: int, rank: str
-    ) -> DataFrame:
-        """The new top list of each group with `changed` counts; `item` starts with the id.
-
-        Counts only grow, so a new leader is either a stored leader or has just changed.
-        """
-        group = self.table.keys
-        stored = self.table.read(
-            batch_id, self.table.partitions_of(changed), changed.select(*group).distinct()
-        )
-        contenders = (
-            changed.unionByName(stored.drop(rank))
-            .groupBy(*group, *item)
-            .agg(F.max("click_count").alias("click_count"))
-        )
-        return top_per_group(contenders, group, [F.desc("click_count"), item[0]], count, rank)
+        else:
+            self.store(changed, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -101,34 +100,44 @@ class TopAdsJob(RunningCountJob):
     def counts(self, stream: DataFrame) -> DataFrame:
         return daily_clicks(allowed_clicks(stream, self._blacklist), "province", "ad_id")
 
-    def table_rows(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        return self.leaders(changed, batch_id, ["ad_id"], TOP_ADS, "ad_rank")
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        update_leaders(self.table, batch_id, changed, ["ad_id"], TOP_ADS, "ad_rank")
+
 
+class TopProductsJob(BatchwiseJob):
+    """Keeps each day's most clicked products of the catalogue per sales area.
 
-class TopProductsJob(RunningCountJob):
-    """Keeps each day's most clicked products of the catalogue per sales area."""
+    The counters grow with the catalogue, so they lie in a table by day and not in Spark's state.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame, products: DataFrame):
         super().__init__(spark, folder)
         self._areas = cities.select("city_id", "area")
-        self._names = products.select("product_id", "product_name")
-        self.table = KeyedTable(
+        self._names = products.select("product_id", "product_name").distinct()
+        group, day = ["click_day", "area"], F.col("click_day")
+        key_schema = "click_day date, area string, product_id bigint"
+        self._counts = CountTable(
             spark,
-            f"{folder}/area_daily_top3_product",
-            "click_day date, area string, product_id bigint, product_rank int, "
-            "click_count bigint, product_name string",
-            ["click_day", "area"],
-            F.col("click_day"),
+            f"{folder}/area_daily_product_clicks",
+            f"{key_schema}, click_count bigint",
+            [*group, "product_id"],
+            day,
         )
-
-    def counts(self, stream: DataFrame) -> DataFrame:
-        return (
-            join_lookup(product_clicks(timed_actions(stream)), self._areas, "city_id")
-            .groupBy(day_of(F.col("action_second")).alias("click_day"), "area", "product_id")
-            .agg(F.count("*").alias("click_count"))
+        self._top = KeyedTable(
+            spark,
+            f"{folder}/area_daily_top3_product",
+            f"{key_schema}, product_rank int, click_count bigint, product_name string",
+            group,
+            day,
         )
 
-    def table_rows(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        named = changed.join(self._names, "product_id")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        clicks = join_lookup(product_clicks(timed_actions(batch)), self._areas, "city_id")
+        columns = {"click_day": day_of(F.col("action_second")), "click_count": F.lit(1)}
+        self._counts.add(batch_id, clicks.withColumns(columns))
+        changed = self._counts.read_touched(batch_id).join(self._names, "product_id")
         item = ["product_id", "product_name"]
-        return self.leaders(named, batch_id, item, TOP_PRODUCTS, "product_rank")
+        update_leaders(self._top, batch_id, changed, item, TOP_PRODUCTS, "product_rank")
+
+    def result(self) -> DataFrame:
+        return self._top.read()
