@@ -1,5 +1,6 @@
 """Equi-joins that no hot key can pin to a single task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,11 @@ from footfall.runtime import materialize
 
 BROADCAST_SETTING = "spark.footfall.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-COMPRESSION_MARGIN = 32
 
 HOT_KEYS = 200
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_SAMPLED = 10
+SALTS_PER_PARTITION = 8
 STREAM_SALTS = 8
 TILE_ROWS = 2000
 
@@ -24,18 +25,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within `spark.footfall.broadcastBytes`.
+    """Measure `table` and tell whether it is within `spark.footfall.broadcastBytes`.
 
-    The table is measured, unless the size of its files already puts it far below the limit.
+    Spark's own estimate will not do: it goes by compressed file sizes and overlooks exploded rows.
     Nothing fits in a session that has turned automatic broadcasts off.
     """
     settings = table.sparkSession.conf
     limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    on_disk = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if on_disk * COMPRESSION_MARGIN <= limit:
-        return True
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
@@ -72,16 +70,22 @@ def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     if facts.isStreaming:
         return F.lit(STREAM_SALTS)
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    hottest = (
+    counts = (
         facts.sample(fraction=HOT_KEY_SAMPLE, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .select(fingerprint.alias("fingerprint"))
+        .rollup("fingerprint")
         .count()
         .where(F.col("count") >= HOT_KEY_MIN_SAMPLED)
-        .orderBy(F.desc("count"))
-        .take(HOT_KEYS)
     )
-    is_hot = fingerprint.isin([row.fingerprint for row in hottest])
-    return F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    hottest = dict(counts.orderBy(F.desc("count")).take(HOT_KEYS + 1))
+    sampled = hottest.pop(None, 0)
+    parts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    salts = {key: math.ceil(parts * count / sampled) for key, count in hottest.items()}
+    salts = {key: count for key, count in salts.items() if count > 1}
+    if not salts:
+        return F.lit(1)
+    by_key = F.create_map(*[F.lit(value) for entry in salts.items() for value in entry])
+    return F.when(fingerprint.isin(list(salts)), by_key[fingerprint]).otherwise(1)
 
 
 def join_in_tiles(

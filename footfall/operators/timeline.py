@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, floor_to
+from footfall.runtime import shared
 
 STRETCH_SECONDS = 15 * MINUTE
 
@@ -49,6 +50,8 @@ def trails(
     across = Window.partitionBy(*keys).orderBy(second, position)
     previous = [f"previous_{n}" for n in range(1, depth + 1)]
     trail = [*keep, *previous, value]
+    # A stretch's first row may turn out to continue a run, which changes the second row's gap.
+    head_rows = max(depth, 2) if collapse_runs and "gap" in keep else depth
 
     def looking_back(window: WindowSpec) -> dict[str, Column]:
         lags = {name: F.lag(value, n).over(window) for n, name in enumerate(previous, 1)}
@@ -57,30 +60,33 @@ def trails(
     def repeats(window: WindowSpec) -> Column:
         return F.lag(value).over(window).eqNullSafe(F.col(value))
 
-    def on_edge(name: str) -> Column:
-        return F.when(F.col("_is_edge"), F.col(name))
-
     local = rows.withColumn("_stretch", floor_to(second, STRETCH_SECONDS))
     local = local.withColumn("_hash", _stretch_hash(keys))
     if collapse_runs:
         local = local.withColumn("_repeats", repeats(inside)).where("NOT _repeats")
-    number = F.row_number().over(inside)
-    is_edge = (number <= depth) | F.lead(second, depth).over(inside).isNull()
-    local = local.withColumns({"_number": number, "_is_edge": is_edge, **looking_back(inside)})
+    local = local.withColumns(
+        {
+            "_position": F.row_number().over(inside),
+            "_ahead": F.lead(second, depth).over(inside),
+            **looking_back(inside),
+        }
+    )
 
     # Rows in the middle of a stretch are complete and lose their identity. Those at its start
     # still have to look back at the last rows of the stretches before it.
-    identity = [name for name in (*keys, order[0], "_number") if name not in keep]
-    # As an aggregate, the position cannot be filtered early, so both branches share one sort.
-    merged = local.groupBy(*trail, *[on_edge(name).alias(name) for name in identity]).agg(
-        F.sum(weight).alias(weight), F.max(on_edge("_number")).alias("_position")
-    )
+    is_edge = (position <= head_rows) | F.col("_ahead").isNull()
+    identity = [
+        F.when(is_edge, F.col(name)).alias(name)
+        for name in (*keys, order[0], "_position")
+        if name not in keep
+    ]
+    merged = shared(local.groupBy(*trail, *identity).agg(F.sum(weight).alias(weight)))
     edges = merged.where(position.isNotNull())
     if collapse_runs:
         continues = (position == 1) & repeats(across)
         edges = edges.withColumn("_repeats", continues).where("NOT _repeats")
-    heads = edges.withColumns(looking_back(across)).where(position <= depth)
-    complete = merged.where(position.isNull() | (position > depth))
+    heads = edges.withColumns(looking_back(across)).where(position <= head_rows)
+    complete = merged.where(position.isNull() | (position > head_rows))
     return complete.select(*trail, weight).union(heads.select(*trail, weight))
 
 

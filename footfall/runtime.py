@@ -99,6 +99,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, for several branches of one query to read from one shuffle.
+
+    Spark reuses a shuffle only between identical plans. Passing the rows through a generator
+    keeps each branch's filters and column choices from being pushed into the common part.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the block. Lineage is kept, so lost blocks are computed again."""
