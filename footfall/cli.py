@@ -1,10 +1,10 @@
-"""The command line: list and run reports, run stored tasks, and start the ad service."""
+"""The command line: list and run reports, run stored tasks, and start streaming jobs."""
 
 import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +18,7 @@ from footfall.sinks.partitions import write_new_table
 from footfall.sources.streams import folder_stream, kafka_messages
 from footfall.sources.tables import SCHEMAS, SchemaMismatch, Warehouse
 from footfall.sources.tasks import TaskError, find_task
-from footfall.streaming.service import AdClickService
+from footfall.streaming.wiring import MESSAGES, STREAM_JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"footfall {arguments.command}", arguments.local_cores)
     try:
         arguments.run(spark, arguments)
-    except (TaskError, SchemaMismatch, DatabaseError) as error:
+    except (TaskError, SchemaMismatch, DatabaseError, argparse.ArgumentError) as error:
         print(f"footfall: {error}", file=sys.stderr)
         return 1
     return 0
@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the reports.")
 
-    def command(name: str, run, other_sources: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, other_sources: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--data", required=True, help="folder of the input tables")
@@ -77,12 +77,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish-clicks", _publish_clicks)
 
-    service = command("ad-service", _run_ad_service)
-    service.add_argument("--output", required=True, help="folder for tables and saved progress")
-    source = service.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
-    source.add_argument("--inbox", help="folder in which Parquet files of messages appear")
-    service.add_argument("--batch-size", type=int, help="most messages, or files, in one batch")
+    stream = command("stream", _run_stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--output", required=True, help="folder for tables and saved progress")
+    messages = stream.add_mutually_exclusive_group()
+    messages.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="ad-click topic")
+    messages.add_argument("--messages", help="folder in which files of ad-click messages appear")
+    stream.add_argument("--actions", help="folder in which files of actions appear")
+    stream.add_argument("--batch-size", type=int, help="most messages, or files, in one batch")
+    stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     return parser
 
 
@@ -128,12 +131,22 @@ def _publish_clicks(spark: SparkSession, arguments: argparse.Namespace) -> None:
     publish_city_clicks(_warehouse(spark, arguments).actions, Database.from_settings(spark))
 
 
-def _run_ad_service(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the ad job without end, with its results and blacklist in the database."""
-    carryover = _warehouse(spark, arguments).carryover
-    service = AdClickService(spark, arguments.output, Database.from_settings(spark), carryover)
-    if arguments.kafka:
-        messages = kafka_messages(spark, *arguments.kafka, arguments.batch_size)
+def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a streaming job from the earliest input, or from where it stopped."""
+    wiring = STREAM_JOBS[arguments.job]
+    streams = [_open_stream(spark, table, arguments) for table in wiring.inputs]
+    job = wiring.make(_warehouse(spark, arguments), arguments.output)
+    if arguments.once:
+        job.catch_up(*streams)
     else:
-        messages = folder_stream(spark, arguments.inbox, "ad_click_log", arguments.batch_size)
-    service.start(messages).awaitTermination()
+        job.start(*streams).awaitTermination()
+
+
+def _open_stream(spark: SparkSession, table: str, arguments: argparse.Namespace) -> DataFrame:
+    if table == MESSAGES and arguments.kafka:
+        return kafka_messages(spark, *arguments.kafka, arguments.batch_size)
+    folder = arguments.messages if table == MESSAGES else arguments.actions
+    if not folder:
+        needed = "--kafka or --messages" if table == MESSAGES else "--actions"
+        raise argparse.ArgumentError(None, f"the job {arguments.job} needs {needed}")
+    return folder_stream(spark, folder, table, arguments.batch_size)

@@ -21,10 +21,9 @@ BURST_DEVIATIONS = 4.0
 
 def hourly_forecast(clicks: DataFrame, day: date) -> DataFrame:
     """24 rows per ad clicked before `day`: its forecast, its actual clicks and the day before's."""
+    hour = hour_of(F.col("click_second")).alias("click_hour")
     hourly = materialize(
-        clicks.groupBy("ad_id", "click_day", hour_of(F.col("click_second")).alias("click_hour")).agg(
-            F.count("*").alias("clicks")
-        )
+        clicks.groupBy("ad_id", "click_day", hour).agg(F.count("*").alias("clicks"))
     )
     offset = F.datediff("click_day", F.lit(day))
     history = hourly.where(offset < 0)
@@ -53,7 +52,8 @@ def _without_bursts(history: DataFrame) -> DataFrame:
     usual = F.col("usual")
     ceiling = usual + BURST_DEVIATIONS * F.sqrt(usual) + 2
     return (
-        history.withColumns({"of_ad": _total("ad_id"), "of_hour": _total("click_day", "click_hour")})
+        history.withColumn("of_ad", _total("ad_id"))
+        .withColumn("of_hour", _total("click_day", "click_hour"))
         .withColumn("usual", F.col("of_ad") / everything * F.col("of_hour"))
         .select("ad_id", "click_day", "click_hour", F.least("clicks", ceiling).alias("clicks"))
     )

@@ -39,16 +39,15 @@ class Recommender:
         self._candidates = materialize(self._unclicked_leaders(self._shelves()))
 
     def _shelves(self) -> DataFrame:
-        """Each product on its two shelves, with its `place` and its `share` of the shelf's users."""
+        """Each product on its two shelves, with its `place` and its `share` of the users there."""
         products = self._history.groupBy("product_id").agg(
             F.count("*").alias("users"), F.mode("category_id", True).cast("string").alias("shelf")
         )
         stocked = products.withColumn("shelf", F.explode(F.array("shelf", F.lit(WHOLE_SHOP))))
         stocked = materialize(having(stocked, "shelf"))
         totals = stocked.groupBy("shelf").agg(F.sum("users").alias("shelf_users"))
-        placed = number_rows(
-            join_lookup(stocked, totals, "shelf"), ["shelf"], [F.desc("users"), "product_id"], "place"
-        )
+        order = [F.desc("users"), "product_id"]
+        placed = number_rows(join_lookup(stocked, totals, "shelf"), ["shelf"], order, "place")
         share = (F.col("users") / F.col("shelf_users")).alias("share")
         return materialize(placed.select("shelf", "place", "product_id", share))
 
@@ -89,7 +88,7 @@ class Recommender:
         return ranked.select("user_id", "product_rank", "product_id", "score")
 
     def hit_rate(self, recommended: DataFrame, later_clicks: DataFrame) -> float | None:
-        """Of the known users who later click a product new to them, the share who click one of ours."""
+        """Of known users who later click something new, the share who click a recommendation."""
         new = later_clicks.select(*_PAIR).distinct().join(self._history, _PAIR, "anti")
         users = (
             new.join(recommended, _PAIR, "left")

@@ -74,7 +74,8 @@ def product_recommendations(
         lambda: model.hit_rate(recommended, later),
         lambda: model.hit_rate(model.recommend_popular(), later),
     )
-    _report_quality(spark, folder, "product_recommendations", hit_rate=own, popular_hit_rate=popular)
+    rates = {"hit_rate": own, "popular_hit_rate": popular}
+    _report_quality(spark, folder, "product_recommendations", **rates)
     return recommended
 
 
@@ -112,3 +113,9 @@ def ad_click_forecast(
 def robot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How robot-like each session is, so that crawlers can be kept out of other reports."""
     return robots.robot_scores(session_actions(Warehouse(spark, data_dir).actions))
+
+
+def robot_category_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each category's clicks come from robots, and how they shift the top ten."""
+    timed = session_actions(Warehouse(spark, data_dir).actions)
+    return robots.category_distortion(timed, robots.robot_scores(timed))

@@ -6,8 +6,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.categories.ranking import TOP_CATEGORIES
 from footfall.functions.times import MINUTE, floor_to
 from footfall.operators.joins import join_lookup
+from footfall.operators.ranking import top_per_group
 from footfall.runtime import materialize
 from footfall.sources.actions import having
 
@@ -64,3 +66,19 @@ def without_robots(actions: DataFrame, scores: DataFrame) -> DataFrame:
     """The action log without the sessions that `robot_scores` takes for robots."""
     robots = scores.where("is_robot").select("session_id")
     return join_lookup(actions, robots, "session_id", "anti").select(*actions.columns)
+
+
+def category_distortion(timed: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per category: its clicks, the robots' part, and its top-ten place with and without them."""
+    robots = materialize(scores.where("is_robot").select("session_id", "is_robot"))
+    counts = materialize(
+        join_lookup(having(timed, "click_category_id"), robots, "session_id", "left")
+        .groupBy(F.col("click_category_id").alias("category_id"))
+        .agg(F.count("*").alias("click_count"), F.count("is_robot").alias("robot_clicks"))
+    )
+    human_clicks = F.col("click_count") - F.col("robot_clicks")
+    placed = counts
+    for rank, clicks in (("reported_rank", F.col("click_count")), ("human_rank", human_clicks)):
+        top = top_per_group(counts, [], [clicks.desc(), "category_id"], TOP_CATEGORIES, rank)
+        placed = placed.join(F.broadcast(top.select("category_id", rank)), "category_id", "left")
+    return placed

@@ -12,7 +12,9 @@ cases AS (
 by_pair AS (
     SELECT previous_page, page_id, outcome AS guess FROM cases WHERE is_training
     GROUP BY previous_page, page_id, outcome
-    QUALIFY row_number() OVER (PARTITION BY previous_page, page_id ORDER BY count(*) DESC, outcome) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY previous_page, page_id ORDER BY count(*) DESC, outcome
+    ) = 1
 ),
 by_page AS (
     SELECT page_id, outcome AS guess FROM cases WHERE is_training

@@ -1,18 +1,65 @@
 """Random walks over counted moves: `source`, `target` and the number of `moves`."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import fits_broadcast
+from footfall.operators.joins import fits_broadcast, join_lookup
 from footfall.runtime import materialize
 
 TOLERANCE = 5e-4
 DIRECT_SOLVE_NODES = 1000
 STEPS_PER_CHECKPOINT = 4
+LINKS_PER_LANE = 100_000
+
+
+class _Flow:
+    """The step `value = base + sum of share * sender's value`, for each value column of `base`.
+
+    If the values are too many to broadcast, they are joined to the links. A hub's links are dealt
+    into lanes for that, and its value is sent down each lane.
+    """
+
+    def __init__(self, base: DataFrame, links: DataFrame):
+        """`base` has `node` and the values; `links` has sender, receiving node and share."""
+        self._values = base.drop("node").columns
+        self._broadcast = fits_broadcast(base)
+        links = links.toDF("sender", "node", "share")
+        if self._broadcast:
+            base, links = base.withColumn("lanes", F.lit(1)), links.withColumn("lane", F.lit(0))
+        else:
+            needed = F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
+            lanes = materialize(links.groupBy("sender").agg(needed))
+            base = base.join(lanes.toDF("node", "lanes"), "node", "left")
+            lane = F.pmod(F.xxhash64("node"), F.col("lanes"))
+            links = join_lookup(links, lanes, "sender").withColumn("lane", lane).drop("lanes")
+        self._base = materialize(base)
+        # With a node's inflow side by side, a step adds it up before shuffling.
+        self._links = materialize(links.repartitionByRange("node", "sender"))
+
+    def start(self, **values: float) -> DataFrame:
+        """A state in which every node has the same `values`."""
+        return self._base.withColumns({name: F.lit(value) for name, value in values.items()})
+
+    def step(self, state: DataFrame) -> DataFrame:
+        """The next state."""
+        lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+        sent = state.select(F.col("node").alias("sender"), lane, *self._values)
+        sent = F.broadcast(sent) if self._broadcast else sent
+        inflow = self._links.join(sent, ["sender", "lane"])
+        return (
+            inflow.select("node", *[(F.col("share") * F.col(v)).alias(v) for v in self._values])
+            .unionByName(self._base, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("lanes").alias("lanes"), *[F.sum(v).alias(v) for v in self._values])
+        )
+
+
+def _move_shares(moves: DataFrame, nodes: DataFrame, total: str, factor: float = 1.0) -> DataFrame:
+    totals = nodes.select(F.col("node").alias("source"), total)
+    share = F.col("moves") / F.col(total) * factor
+    return join_lookup(moves, totals, "source").select("source", "target", share.alias("share"))
 
 
 def page_rank(
@@ -27,40 +74,25 @@ def page_rank(
     """
     nodes = materialize(nodes)
     shares = _move_shares(moves, nodes, "out_moves", damping)
-    leaks = F.when(F.col("out_moves") > 0, 1 - damping).otherwise(1.0)
-    spread = partial(_spread, shares=shares, nodes=nodes, broadcast=fits_broadcast(nodes))
-    state, scale = nodes.withColumn("mass", F.lit(1.0)), 1.0
+    flow = _Flow(nodes.select("node", F.lit(1.0).alias("mass")), shares)
+    mass = F.col("mass")
+    change = mass - F.col("before")
+    leak = mass * F.when(F.col("out_moves") > 0, 1 - damping).otherwise(1.0)
+
+    state = flow.start(mass=1.0)
     while True:
-        masses = state.select("node", (F.col("mass") * scale).alias("mass"))
         for _ in range(STEPS_PER_CHECKPOINT - 1):
-            masses = spread(masses)
-        before = masses.withColumnRenamed("mass", "before")
-        state = materialize(spread(masses).join(before, "node").join(nodes, "node"))
-        change = F.col("mass") - F.col("before")
+            state = flow.step(state)
+        state = materialize(state)
+        before = state.select("node", mass.alias("before"))
+        state = materialize(flow.step(state).join(before, "node").join(nodes, "node"))
         count, total, leaked, most, least = state.agg(
-            F.count("*"), F.sum("mass"), F.sum(F.col("mass") * leaks), F.max(change), F.min(change)
+            F.count("*"), F.sum(mass), F.sum(leak), F.max(change), F.min(change)
         ).first()
         if not count or most - least <= tolerance * (1 - most):
-            return state.select(*nodes.columns, (F.col("mass") / (total or 1.0)).alias("score"))
+            return state.select(*nodes.columns, (mass / (total or 1.0)).alias("score"))
         # In the solution as much mass leaks out as is put in; restoring that speeds things up.
-        scale = count / leaked
-
-
-def _spread(masses: DataFrame, shares: DataFrame, nodes: DataFrame, broadcast: bool) -> DataFrame:
-    senders = masses.withColumnRenamed("node", "source")
-    inflow = shares.join(F.broadcast(senders) if broadcast else senders, "source").select(
-        F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
-    )
-    own = nodes.select("node", F.lit(1.0).alias("mass"))
-    return inflow.unionByName(own).groupBy("node").agg(F.sum("mass").alias("mass"))
-
-
-def _move_shares(moves: DataFrame, nodes: DataFrame, total: str, factor: float = 1.0) -> DataFrame:
-    totals = nodes.select(F.col("node").alias("source"), total)
-    share = F.col("moves") / F.col(total) * factor
-    shares = moves.join(totals, "source").select("source", "target", share.alias("share"))
-    # With a node's inflow side by side, every step adds it up before shuffling.
-    return materialize(shares.repartitionByRange("target", "source"))
+        state = state.withColumn("mass", mass * (count / leaked))
 
 
 def success_chances(
@@ -101,25 +133,16 @@ def _solve(direct: DataFrame, shares: DataFrame) -> DataFrame:
 
 def _iterate(direct: DataFrame, shares: DataFrame, tolerance: float) -> DataFrame:
     """Follow all walks backwards until those still `open` can no longer matter."""
-    state = direct.select("node", F.lit(0.0).alias("chance"), F.lit(1.0).alias("open"))
-    ended = direct.withColumn("open", F.lit(0.0))
-    hopeful = 0
+    flow = _Flow(direct.withColumn("open", F.lit(0.0)), shares.select("target", "source", "share"))
+    state, hopeful = flow.start(chance=0.0, open=1.0), 0
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
-            onward = shares.join(state.withColumnRenamed("node", "target"), "target").select(
-                F.col("source").alias("node"),
-                *[(F.col("share") * F.col(name)).alias(name) for name in ("chance", "open")],
-            )
-            state = (
-                onward.unionByName(ended)
-                .groupBy("node")
-                .agg(F.sum("chance").alias("chance"), F.sum("open").alias("open"))
-            )
+            state = flow.step(state)
         state = materialize(state)
         positive = state.where(F.col("chance") > 0)
         reached, unsettled = positive.agg(
             F.count("*"), F.count_if(F.col("open") > F.col("chance") * tolerance)
         ).first()
         if reached == hopeful and not unsettled:
-            return state.drop("open")
+            return state.select(*direct.columns)
         hopeful = reached

@@ -58,5 +58,6 @@ def task_trails(
 ) -> DataFrame:
     """`page_trails` within each task's date range. Tasks with equal ranges share the sorting."""
     leaders = {task.dates: task for task in tasks}
-    shared = page_trails(task_steps(views, list(leaders.values())), "task_id", depth=depth, keep=keep)
+    steps = task_steps(views, list(leaders.values()))
+    shared = page_trails(steps, "task_id", depth=depth, keep=keep)
     return repeat_per_task(shared, tasks, lambda t: F.col("task_id") == leaders[t.dates].task_id)

@@ -41,7 +41,9 @@ class _ResultWriter:
         return self.written[table]
 
 
-def run_session_tasks(shop: Warehouse, tasks: Sequence[Task], folder: str, seed: int = 0) -> Results:
+def run_session_tasks(
+    shop: Warehouse, tasks: Sequence[Task], folder: str, seed: int = 0
+) -> Results:
     """Length statistics, a sample, top categories, their top sessions, and those sessions' actions.
 
     The log is read three times: to select sessions, to count their categories, and to export.

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from footfall.sinks.partitions import read_feed, stored_partitions, write_task_r
 from footfall.sources.tables import Warehouse
 from footfall.sources.tasks import Task, read_tasks
 
+# Every task adds conditions to its job's plan, so a long backlog is run in groups.
+TASKS_PER_JOB = 24
 LEDGER_SCHEMA = "task_id bigint, task_type string, outcome string, reason string"
 
 
@@ -36,7 +39,7 @@ class TaskQueue:
     def run(self, max_tasks: int | None = None) -> list[Task]:
         """Reject the invalid pending tasks and run the valid ones, or only the first `max_tasks`.
 
-        Tasks of one type run as one job. A job that fails does not stop the others; its error is
+        Tasks of one type share their jobs. A job that fails does not stop the others; its error is
         raised once they have finished. Returns the tasks that were run.
         """
         pending = self.pending()
@@ -47,12 +50,13 @@ class TaskQueue:
         return due
 
     def _run_job(self, tasks: Sequence[Task]) -> None:
-        JOBS[tasks[0].task_type](self._shop, tasks, self._folder)
-        self._record(tasks, "done")
+        for group in batched(tasks, TASKS_PER_JOB):
+            JOBS[group[0].task_type](self._shop, group, self._folder)
+            self._record(group, "done")
 
     def _record(self, tasks: Sequence[Task], outcome: str) -> None:
         entries = [
-            {"task_id": t.task_id, "task_type": t.task_type, "outcome": outcome, "reason": t.problem}
+            dict(task_id=t.task_id, task_type=t.task_type, outcome=outcome, reason=t.problem)
             for t in tasks
         ]
         if entries:

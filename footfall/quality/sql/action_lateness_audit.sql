@@ -11,8 +11,10 @@ FROM (
         *,
         CASE
             WHEN action_date LIKE '0000%' THEN NULL
-            WHEN regexp_full_match(action_date, '\d{4}-\d\d-\d\d') THEN try_strptime(action_date, '%Y-%m-%d')::DATE
-            WHEN regexp_full_match(action_date, '\d{8}') THEN try_strptime(action_date, '%Y%m%d')::DATE
+            WHEN regexp_full_match(action_date, '\d{4}-\d\d-\d\d')
+            THEN try_strptime(action_date, '%Y-%m-%d')::DATE
+            WHEN regexp_full_match(action_date, '\d{8}')
+            THEN try_strptime(action_date, '%Y%m%d')::DATE
         END AS log_day
     FROM actions
 )

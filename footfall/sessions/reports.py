@@ -41,6 +41,14 @@ def session_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def selected_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every action behind each session task's figures, for analysts who want to dig further."""
+    shop = Warehouse(spark, data_dir)
+    tasks = valid_tasks(shop.tasks, "session")
+    kept = selection.select_sessions(shop.actions, shop.users, tasks)
+    return selection.selected_actions(shop.actions, kept, tasks)
+
+
 def session_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions pass each filter of each task, to explain a small or empty report."""
     shop = Warehouse(spark, data_dir)

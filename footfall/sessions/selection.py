@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
-from footfall.sessions.summary import latest_user, session_actions, session_spans, with_span_times
+from footfall.runtime import materialize
+from footfall.sessions.summary import (
+    DETAIL_COLUMNS,
+    latest_user,
+    session_actions,
+    session_spans,
+    with_span_times,
+)
 from footfall.sources.tasks import Task, by_task, in_task_ranges, per_task, task_ids
 
 FILTERS = (
@@ -117,3 +124,11 @@ def filter_attrition(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]
         )
     )
     return task_ids(actions.sparkSession, tasks).join(counts, "task_id", "left").fillna(0)
+
+
+def selected_actions(actions: DataFrame, selected: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """The unchanged actions of each task's `selected` sessions, within the task's date range."""
+    keys = ["session_id", "task_id"]
+    in_range = per_task(in_task_ranges(session_actions(actions), tasks), tasks)
+    kept = join_lookup(in_range, materialize(selected.select(*keys)), keys, "semi")
+    return kept.select("task_id", *DETAIL_COLUMNS)

@@ -3,7 +3,9 @@ searches AS (SELECT session_id, ts, search_keyword FROM session_actions WHERE se
 credited AS (
     SELECT s.keyword AS search_keyword, count(*) AS n, count(DISTINCT click_product_id) AS products
     FROM (SELECT * FROM session_actions WHERE click_product_id IS NOT NULL) AS c
-    ASOF JOIN (SELECT session_id, ts, max(search_keyword) AS keyword FROM searches GROUP BY ALL) AS s
+    ASOF JOIN (
+        SELECT session_id, ts, max(search_keyword) AS keyword FROM searches GROUP BY ALL
+    ) AS s
         ON c.session_id = s.session_id AND c.ts >= s.ts
     GROUP BY s.keyword
 )

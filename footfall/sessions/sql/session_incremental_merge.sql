@@ -10,8 +10,11 @@ SELECT
 FROM (
     SELECT
         *,
-        CASE WHEN action_date < '2024-03-02' THEN 1 WHEN action_date < '2024-03-07' THEN 2 ELSE 3 END
-            AS load_no
+        CASE
+            WHEN action_date < '2024-03-02' THEN 1
+            WHEN action_date < '2024-03-07' THEN 2
+            ELSE 3
+        END AS load_no
     FROM session_actions
 )
 GROUP BY session_id

@@ -2,11 +2,12 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through Hadoop's file system API: local, HDFS or an object store."""
+    """A folder reached through Hadoop's file system API. Renaming has to be atomic there."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -14,7 +15,7 @@ class Folder:
         settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:

@@ -8,7 +8,7 @@ creates one small commit file that lists the folders of every partition. So
 - a batch that stops midway is never seen, and the previous table stays readable.
 
 Reading combines the folders of a partition. A partition that has gathered more than `max_layers`
-of them is rewritten as one. A table takes one writer at a time.
+of them is rewritten as one. A table takes one writer at a time, and batches numbered without gaps.
 """
 
 import json
@@ -59,6 +59,7 @@ class IncrementalTable:
         self._partition = partition
         self._max_layers = max_layers
         self._folder = Folder(spark, path)
+        self._last_seen: int | None = None
         self._own_commits: deque[tuple[int, set[str]]] = deque()
         self._own_folders: set[str] = set()
 
@@ -94,11 +95,13 @@ class IncrementalTable:
         labels = rows.select(self._partition.cast("string")).distinct().collect()
         return {row[0] for row in labels}.__contains__
 
-    def last_batch(self, before: int | None = None) -> int | None:
+    def last_batch(self) -> int | None:
         """The highest batch that has been applied, if any."""
-        names = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        applied = [int(name.removesuffix(".json")) for name in names]
-        return max((b for b in applied if before is None or b < before), default=None)
+        seen = self._last_seen
+        is_fresh = seen in (None, OPENING_BATCH)
+        if is_fresh or self._has_commit(seen + 1) or not self._has_commit(seen):
+            self._last_seen = max(self._listed_batches(), default=None)
+        return self._last_seen
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether the table is already at or past this batch."""
@@ -117,11 +120,21 @@ class IncrementalTable:
             *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields]
         )
 
+    def _listed_batches(self) -> list[int]:
+        names = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
+        return [int(name.removesuffix(".json")) for name in names]
+
+    def _has_commit(self, batch_id: int) -> bool:
+        return self._folder.exists(f"{_COMMITS}/{batch_id}.json")
+
     def _layout(self, before: int | None = None) -> Layout:
-        batch_id = self.last_batch(before)
-        if batch_id is None:
-            return {}
-        return self._commit_file(batch_id)["partitions"]
+        if before is None:
+            batch_id = self.last_batch()
+        elif self._has_commit(before - 1):
+            batch_id = before - 1
+        else:
+            batch_id = max((b for b in self._listed_batches() if b < before), default=None)
+        return {} if batch_id is None else self._commit_file(batch_id)["partitions"]
 
     def _commit_file(self, batch_id: int) -> dict:
         return json.loads(self._folder.read_text(f"{_COMMITS}/{batch_id}.json"))
@@ -138,6 +151,10 @@ class IncrementalTable:
     def _commit(self, batch_id: int, rows: DataFrame, keep_earlier: bool = True) -> None:
         if self.has_applied(batch_id):
             return
+        if self._last_seen not in (None, OPENING_BATCH, batch_id - 1):
+            raise ValueError(
+                f"batch {batch_id} cannot follow {self._last_seen} in {self._folder.path}"
+            )
         layout = self._layout() if keep_earlier else {}
         changes = self._write(batch_id, rows)
         for partition, folder in changes.items():
@@ -151,6 +168,7 @@ class IncrementalTable:
 
         commit = json.dumps({"partitions": layout, "changes": changes})
         self._folder.create_text(f"{_COMMITS}/{batch_id}.json", commit)
+        self._last_seen = batch_id
         used = [*changes.values(), *(folder for folders in layout.values() for folder in folders)]
         self._expire(batch_id, {folder.split("/")[0] for folder in used})
 

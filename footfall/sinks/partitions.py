@@ -1,5 +1,6 @@
 """Plain partitioned Parquet tables in which a rerun replaces only its own partitions."""
 
+import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -65,11 +66,20 @@ def write_new_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether a feed already holds a batch."""
+    return Folder(spark, path).exists(f"batch_id={batch_id}")
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append a stream's batch to a feed as partition `batch_id`, unless it is already there."""
-    partition = f"batch_id={batch_id}"
-    if not Folder(rows.sparkSession, path).exists(f"{partition}/_SUCCESS"):
-        rows.write.mode("overwrite").parquet(f"{path}/{partition}")
+    """Append a batch to a feed as partition `batch_id`, unless it is already there.
+
+    It is written under a hidden name first, so that readers see all of it or nothing.
+    """
+    if not has_batch(rows.sparkSession, path, batch_id):
+        draft = f".{uuid.uuid4().hex}"
+        rows.write.parquet(f"{path}/{draft}")
+        Folder(rows.sparkSession, path).publish(draft, f"batch_id={batch_id}")
 
 
 def read_feed(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -152,21 +152,35 @@ def task_ids(spark: SparkSession, tasks: Sequence[Task]) -> DataFrame:
 def in_task_ranges(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """The actions in any task's date range, each with its `date_zone`.
 
-    A zone is a run of dates that no task tells apart, named by the lowest text in it. Jobs
-    aggregate by zone before they call `per_task`, so many tasks share one scan and one shuffle.
+    A zone is a run of dates that none of the tasks tells apart. Jobs aggregate by zone before they
+    call `per_task` with the same tasks, so that many tasks share one scan and one shuffle.
     """
-    ranges = list(dict.fromkeys(task.dates for task in tasks))
     day = F.col("action_date")
-    starts = {dates.start for dates in ranges if dates.start is not None}
-    past_ends = {dates.end + "\0" for dates in ranges if dates.end is not None}
-    zones = [F.when(day >= lowest, lowest) for lowest in sorted({"", *starts, *past_ends})]
-    in_any = reduce(or_, [dates.contains(day) for dates in ranges], F.lit(False))
-    return actions.where(in_any).withColumn("date_zone", F.coalesce(*reversed(zones)))
+    passed = [day > text if is_end else day >= text for text, is_end in _zone_borders(tasks)]
+    zone = sum((border.cast("int") for border in passed), F.lit(0))
+    in_any = reduce(or_, [task.dates.contains(day) for task in tasks], F.lit(False))
+    return actions.where(in_any).withColumn("date_zone", zone)
 
 
 def per_task(rows: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Each row once for every task whose range holds its `date_zone`, under that `task_id`."""
-    return repeat_per_task(rows, tasks, lambda task: task.dates.contains(F.col("date_zone")))
+    borders, zone = _zone_borders(tasks), F.col("date_zone")
+
+    def holds_zone(task: Task) -> Column:
+        inside = F.lit(True)
+        if task.dates.start is not None:
+            inside &= zone > borders.index((task.dates.start, False))
+        if task.dates.end is not None:
+            inside &= zone <= borders.index((task.dates.end, True))
+        return inside
+
+    return repeat_per_task(rows, tasks, holds_zone)
+
+
+def _zone_borders(tasks: Sequence[Task]) -> list[tuple[str, bool]]:
+    """The tasks' bounds in ascending order, each with whether it ends a range."""
+    bounds = {bound for t in tasks for bound in ((t.dates.start, False), (t.dates.end, True))}
+    return sorted(bound for bound in bounds if bound[0] is not None)
 
 
 def repeat_per_task(

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.ads.counts import allowed_clicks
 from footfall.functions.times import MINUTE
 from footfall.runtime import run_together
-from footfall.sinks.partitions import append_batch, read_feed
+from footfall.sinks.partitions import append_batch, has_batch, read_feed
 from footfall.sources.ad_log import CLICK_FIELDS, CLICK_SCHEMA, malformed, parse_clicks
-from footfall.streaming.job import BatchwiseJob, StreamJob, TableReader
+from footfall.streaming.job import AggregatingJob, BatchwiseJob, TableReader
 from footfall.streaming.trends import LONGEST_DELAY, is_overdue
 
 
@@ -33,29 +32,39 @@ class CleanFeedJob(BatchwiseJob):
         return read_feed(self.spark, self._path, f"message_id bigint, {CLICK_SCHEMA}")
 
 
-class DistinctClicksJob(StreamJob):
+class DistinctClicksJob(AggregatingJob):
     """Each click once, however often it was sent. Overdue messages are not accepted.
 
-    A click is remembered only for as long as a copy of it could still be accepted, plus
-    `BROKER_LAG` for partitions of the topic that run behind others.
+    Clicks are grouped instead of passed to `dropDuplicates`, because grouping merges a flood of
+    copies before the shuffle. A click is remembered for as long as a copy of it could still be
+    accepted, plus `BROKER_LAG` for partitions of the topic that run behind others.
     """
 
     BROKER_LAG = 10 * MINUTE
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        clicks = parse_clicks(messages).where(~is_overdue())
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._path = f"{folder}/distinct_clicks"
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        clicks = parse_clicks(stream).where(~is_overdue())
         # A client whose clock runs ahead must not move the watermark past everybody else.
         is_ahead = F.col("click_time") > F.col("arrival_time")
-        memory = f"{LONGEST_DELAY + self.BROKER_LAG} seconds"
         return (
             clicks.where(~is_ahead)
-            .withWatermark("click_time", memory)
+            .withWatermark("click_time", f"{LONGEST_DELAY + self.BROKER_LAG} seconds")
             .unionByName(clicks.where(is_ahead))
-            .select(*CLICK_FIELDS)
-            .dropDuplicates()
-            .writeStream.format("parquet")
-            .option("path", f"{self.folder}/distinct_clicks")
+            # Spark fixes the current time once per batch and keeps it for a retry.
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*CLICK_FIELDS)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
 
+    def has_stored(self, batch_id: int) -> bool:
+        return has_batch(self.spark, self._path, batch_id)
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        append_batch(changed.where("is_new").select(*CLICK_FIELDS), self._path, batch_id)
+
     def result(self) -> DataFrame:
-        return read_feed(self.spark, f"{self.folder}/distinct_clicks", CLICK_SCHEMA)
+        return read_feed(self.spark, self._path, CLICK_SCHEMA)

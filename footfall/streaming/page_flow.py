@@ -15,6 +15,9 @@ from footfall.runtime import literal_table
 from footfall.sinks.incremental import OPENING_BATCH, CountTable, KeyedTable, SnapshotTable
 from footfall.streaming.job import BatchwiseJob
 
+# Home, search, product, order and payment page.
+PURCHASE_FLOW = (1, 2, 3, 4, 5)
+
 _STRETCH = ("session_id", "stretch")
 
 
@@ -27,7 +30,7 @@ class PageFlowJob(BatchwiseJob):
     difference for the batch's sessions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, flow: Sequence[int]):
+    def __init__(self, spark: SparkSession, folder: str, flow: Sequence[int] = PURCHASE_FLOW):
         super().__init__(spark, folder)
         self._flow = tuple(flow)
         day = day_of(F.col("stretch"))

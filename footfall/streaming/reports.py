@@ -1,8 +1,5 @@
 """The streaming jobs, backfilled from a folder of input tables."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +7,7 @@ from footfall.functions.times import epoch_second
 from footfall.runtime import output_folder
 from footfall.sources.loads import split_into_loads
 from footfall.sources.tables import Warehouse
-from footfall.streaming.ad_job import AdClickJob
 from footfall.streaming.blacklist import BlacklistJob
-from footfall.streaming.conversions import ConversionsJob
-from footfall.streaming.feeds import CleanFeedJob, DistinctClicksJob
-from footfall.streaming.job import StreamJob
-from footfall.streaming.page_flow import PageFlowJob
 from footfall.streaming.replay import (
     action_deliveries,
     deliver,
@@ -23,33 +15,23 @@ from footfall.streaming.replay import (
     message_deliveries,
     replay,
 )
-from footfall.streaming.running_counts import AdStatJob, TopAdsJob, TopProductsJob
-from footfall.streaming.trends import MinuteHistoryJob, TrendJob
-from footfall.streaming.visits import SessionVisitsJob
+from footfall.streaming.wiring import ACTIONS, MESSAGES, STREAM_JOBS
 
-# Home, search, product, order and payment page.
-PURCHASE_FLOW = (1, 2, 3, 4, 5)
 REHEARSED_STOP = "2024-03-04"
 
 
-def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Warehouse, str]:
-    return Warehouse(spark, data_dir), output_folder(spark, output_dir, "stream")
-
-
-def _replay_messages(job: StreamJob, shop: Warehouse) -> DataFrame:
-    return replay(job, ad_click_log=message_deliveries(shop.ad_messages))
-
-
-def _replay_actions(job: StreamJob, shop: Warehouse) -> DataFrame:
-    return replay(job, user_visit_action=action_deliveries(shop.actions))
+def _backfill(job: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    shop, wiring = Warehouse(spark, data_dir), STREAM_JOBS[job]
+    cutters = {MESSAGES: message_deliveries, ACTIONS: action_deliveries}
+    deliveries = {table: cutters[table](shop.read(table)) for table in wiring.inputs}
+    return replay(wiring.make(shop, output_folder(spark, output_dir, job)), **deliveries)
 
 
 def ad_click_stream_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The whole ad job; returns its daily statistics with the top ads of each province marked."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_messages(AdClickJob(spark, folder, shop.blacklist, shop.carryover), shop)
+    return _backfill("ads", spark, data_dir, output_dir)
 
 
 def ad_click_stream_restart(
@@ -60,15 +42,15 @@ def ad_click_stream_restart(
     The crash comes at the worst moment: the batch is in the tables, but Spark has not recorded it
     and delivers it again.
     """
-    shop, folder = _open(spark, data_dir, output_dir)
+    shop, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir, "restart")
     stop = F.timestamp_seconds(F.lit(epoch_second(stop_at)))
     before, after = split_into_loads(shop.ad_messages, F.col("arrival_time"), [stop])
 
     crashing = BlacklistJob(spark, folder, shop.blacklist, shop.carryover)
-    fail_before_saving_progress(crashing, deliver(crashing, "ad_click_log", before, 0))
+    fail_before_saving_progress(crashing, deliver(crashing, MESSAGES, before, 0))
 
     restarted = BlacklistJob(spark, folder, shop.blacklist, shop.carryover)
-    restarted.catch_up(deliver(restarted, "ad_click_log", after, 1))
+    restarted.catch_up(deliver(restarted, MESSAGES, after, 1))
     return restarted.flagged_totals()
 
 
@@ -76,87 +58,68 @@ def stream_blacklist(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The blacklist, grown by every user who reaches 100 clicks on one ad in one day."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_messages(BlacklistJob(spark, folder, shop.blacklist, shop.carryover), shop)
+    return _backfill("blacklist", spark, data_dir, output_dir)
 
 
 def stream_blacklist_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A typed click feed without malformed lines and blacklisted users."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_messages(CleanFeedJob(spark, folder, partial(shop.read, "ad_blacklist")), shop)
+    return _backfill("clean-clicks", spark, data_dir, output_dir)
 
 
 def stream_ad_stat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running daily clicks per province, city and ad."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_messages(AdStatJob(spark, folder, shop.blacklist), shop)
+    return _backfill("ad-stat", spark, data_dir, output_dir)
 
 
 def stream_province_top_ads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each province's three most clicked ads of each day."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_messages(TopAdsJob(spark, folder, shop.blacklist), shop)
+    return _backfill("top-ads", spark, data_dir, output_dir)
 
 
 def stream_ad_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each ad's clicks per minute over the last hour, sliding every ten seconds."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_messages(TrendJob(spark, folder, partial(shop.read, "ad_blacklist")), shop)
+    return _backfill("ad-trend", spark, data_dir, output_dir)
 
 
 def stream_ad_minute_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each ad's full history of clicks per minute, those over an hour late counted apart."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    job = MinuteHistoryJob(spark, folder, partial(shop.read, "ad_blacklist"))
-    return _replay_messages(job, shop)
+    return _backfill("ad-history", spark, data_dir, output_dir)
 
 
 def stream_ad_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ad clicks without resent copies, so that each is billed once."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_messages(DistinctClicksJob(spark, folder), shop)
+    return _backfill("distinct-clicks", spark, data_dir, output_dir)
 
 
 def stream_session_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each session's visits, split at pauses of more than 30 minutes."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_actions(SessionVisitsJob(spark, folder), shop)
+    return _backfill("visits", spark, data_dir, output_dir)
 
 
 def stream_page_conversion(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    flow: Sequence[int] = PURCHASE_FLOW,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The conversion rates along a page flow, by default from the home page to payment."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_actions(PageFlowJob(spark, folder, flow), shop)
+    """The conversion rates along the page flow from the home page to payment."""
+    return _backfill("page-flow", spark, data_dir, output_dir)
 
 
 def stream_area_top_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each sales area's three most clicked products of each day."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return _replay_actions(TopProductsJob(spark, folder, shop.cities, shop.products), shop)
+    return _backfill("top-products", spark, data_dir, output_dir)
 
 
 def stream_ad_conversions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The payments made within an hour of an ad click, from a join of the two streams."""
-    shop, folder = _open(spark, data_dir, output_dir)
-    return replay(
-        ConversionsJob(spark, folder),
-        ad_click_log=message_deliveries(shop.ad_messages),
-        user_visit_action=action_deliveries(shop.actions),
-    )
+    return _backfill("conversions", spark, data_dir, output_dir)

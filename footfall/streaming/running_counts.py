@@ -1,11 +1,9 @@
 """Running daily counts and top lists. No day ever closes, so no click is too late to count."""
 
-from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.ads.counts import (
     PROVINCE_DAY,
@@ -23,7 +21,7 @@ from footfall.products.areas import TOP_PRODUCTS, product_clicks
 from footfall.runtime import cached
 from footfall.sinks.incremental import CountTable, KeyedTable
 from footfall.sources.actions import timed_actions
-from footfall.streaming.job import BatchwiseJob, StreamJob
+from footfall.streaming.job import AggregatingJob, BatchwiseJob
 
 
 def update_leaders(
@@ -44,33 +42,20 @@ def update_leaders(
         table.upsert(batch_id, top_per_group(contenders, group, order, count, rank))
 
 
-class RunningCountJob(StreamJob):
-    """A streaming aggregation whose changed rows update one stored table.
+class RunningCountJob(AggregatingJob):
+    """Daily counts in Spark's state, whose changes update one stored table.
 
-    Spark's state has one counter per day and key. That suits keys made of places and ads, whose
-    number does not grow with the traffic.
+    That suits keys made of places and ads, whose number does not grow with the traffic.
     """
 
     table: KeyedTable
 
-    @abstractmethod
-    def counts(self, stream: DataFrame) -> DataFrame:
-        """The aggregation over the stream."""
+    def has_stored(self, batch_id: int) -> bool:
+        return self.table.has_applied(batch_id)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        """Update the table from the counts that a batch changed, reading them once."""
         self.table.upsert(batch_id, changed)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.counts(stream).writeStream.outputMode("update").foreachBatch(self._store_once)
-
-    def _store_once(self, changed: DataFrame, batch_id: int) -> None:
-        if self.table.has_applied(batch_id):
-            # Spark saves a batch's state only while the batch is being read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.store(changed, batch_id)
-
     def result(self) -> DataFrame:
         return self.table.read()
 
@@ -81,9 +66,10 @@ class AdStatJob(RunningCountJob):
     def __init__(self, spark: SparkSession, folder: str, blacklist: DataFrame):
         super().__init__(spark, folder)
         self._blacklist = blacklist
-        self.table = KeyedTable(spark, f"{folder}/ad_stat", STAT_SCHEMA, STAT_KEY, F.col("date_key"))
+        day = F.col("date_key")
+        self.table = KeyedTable(spark, f"{folder}/ad_stat", STAT_SCHEMA, STAT_KEY, day)
 
-    def counts(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         return daily_clicks(allowed_clicks(stream, self._blacklist), "province", "city", "ad_id")
 
 
@@ -97,7 +83,7 @@ class TopAdsJob(RunningCountJob):
             spark, f"{folder}/ad_province_top3", TOP_ADS_SCHEMA, PROVINCE_DAY, F.col("date_key")
         )
 
-    def counts(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         return daily_clicks(allowed_clicks(stream, self._blacklist), "province", "ad_id")
 
     def store(self, changed: DataFrame, batch_id: int) -> None:

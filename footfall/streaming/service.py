@@ -48,7 +48,8 @@ class AdClickService(AdClickJob):
         self.database.upsert(listings.select("user_id"), BLACKLIST_TABLE, ["user_id"])
         self._publish_totals(batch_id)
         taken_back = self.stat.additions(batch_id).where("click_count < 0")
-        self.database.upsert(self.stat.read_touched(batch_id), "ad_stat", self.stat.keys, taken_back)
+        changed = self.stat.read_touched(batch_id)
+        self.database.upsert(changed, "ad_stat", self.stat.keys, cleared=taken_back)
         for name, table in (("ad_province_top3", self.top), ("ad_click_trend", self.trend.table)):
             rows, cleared = table.changes(batch_id)
             self.database.upsert(rows, name, table.keys, cleared)

@@ -47,7 +47,7 @@ def account_groups(actions: DataFrame, blacklist: DataFrame) -> DataFrame:
 def similar_users(
     actions: DataFrame, threshold: Fraction = Fraction(1, 2), min_products: int = 5
 ) -> DataFrame:
-    """All pairs of users whose clicked products have a Jaccard similarity of `threshold` or more."""
+    """All pairs of users whose clicked products reach a Jaccard similarity of `threshold`."""
     clicked = having(actions, "user_id", "click_product_id").select(
         F.col("user_id").alias("owner"), F.col("click_product_id").alias("element")
     )

@@ -149,6 +149,8 @@ def _messy_actions(rng: random.Random) -> list[dict]:
         items = [str(rng.randrange(limit)) for _ in range(rng.randrange(5))]
         return ",".join(items + rng.sample(["", " 2 ", "null", "-1", "7.0", "003", "\t1"], 1))
 
+    keywords = ["", "tea", "Tea", " tea", "a,b", "茶", "𝒕"]
+    stray_dates = [None, "", "20240302", "2024-03-05", "3/1=%", "2024-0301"]
     pauses = [0, 0, 0, 1, 1, 2, 3, 29, 30, 31, 60, 450, 899, 900, 1799, 1800, 1801, 3600, 86400]
     rows = []
     for number, length in enumerate([1200, *[rng.randint(1, 25) for _ in range(150)]]):
@@ -162,7 +164,7 @@ def _messy_actions(rng: random.Random) -> list[dict]:
                 second,
                 user_id=sometimes(0.9, user),
                 page_id=sometimes(0.95, rng.choice([0, 1, 1, 2, 2, 3, 3, 3, 4, 5, 11])),
-                search_keyword=sometimes(0.3, rng.choice(["", "tea", "Tea", " tea", "a,b", "茶", "𝒕"])),
+                search_keyword=sometimes(0.3, rng.choice(keywords)),
                 click_category_id=sometimes(0.5, rng.randrange(14)),
                 click_product_id=sometimes(0.5, rng.randrange(30)),
                 order_category_ids=sometimes(0.15, ids(8)),
@@ -175,7 +177,7 @@ def _messy_actions(rng: random.Random) -> list[dict]:
             if rng.random() < 0.03:
                 row["action_time"] = rng.choice([*BAD_TIMES, "1969-12-31 23:59:59"])
             if rng.random() < 0.06:
-                row["action_date"] = rng.choice([None, "", "20240302", "2024-03-05", "3/1=%", "2024-0301"])
+                row["action_date"] = rng.choice(stray_dates)
             rows += [row] * rng.choice([1] * 12 + [2, 7])
     rng.shuffle(rows)
     return rows
@@ -200,7 +202,11 @@ def _messy_tasks() -> list[dict]:
         {"task_id": 14, "task_type": "product", "task_param": '{"startDate": "2024-03-01"}'},
         {"task_id": 15, "task_type": "product", "task_param": '{"sex": null}'},
         {"task_id": 16, "task_type": "product", "task_param": "{} and more"},
-        {"task_id": 5_000_000_000, "task_type": "session", "task_param": '{"sex": [], "cities": [""]}'},
+        {
+            "task_id": 5_000_000_000,
+            "task_type": "session",
+            "task_param": '{"sex": [], "cities": [""]}',
+        },
     ]
 
 
@@ -216,7 +222,8 @@ def _messy_messages(rng: random.Random) -> list[tuple]:
             rows.append(message(0, arrival, user, ad, rng.choice(delays), rng.choice(places))[1:])
             moment, line = rows[-1]
             if rng.random() < 0.1:
-                rows.append((moment, rng.choice([line, f"{line} extra", *rng.sample(BAD_LINES, 2)])))
+                echo = rng.choice([line, f"{line} extra", *rng.sample(BAD_LINES, 2)])
+                rows.append((moment, echo))
     rows.append((at(0), "1709294400 North Port 007 01"))
     numbers = rng.sample(range(len(rows)), len(rows))
     return [(number, *row) for number, row in zip(numbers, rows)]

@@ -149,4 +149,5 @@ def test_page_pay_probability(spark, data_dir):
 
     pages, counts, chances = zip(*sorted(rows_of(page_pay_probability(spark, data_dir))))
     assert (list(pages), list(counts)) == (list(index), views.tolist())
-    np.testing.assert_allclose(chances, np.linalg.solve(np.diag(views) - moves, payments), rtol=1e-6)
+    solution = np.linalg.solve(np.diag(views) - moves, payments)
+    np.testing.assert_allclose(chances, solution, rtol=1e-6)

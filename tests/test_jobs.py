@@ -6,6 +6,7 @@ from footfall import cli
 from footfall.plans import jobs
 from footfall.plans.task_queue import TaskQueue
 from footfall.sources.tasks import valid_tasks
+from footfall.streaming.visits import SessionVisitsJob
 from tests.comparison import assert_rows, rows_of
 from tests.shop_data import action, at, task, walk
 
@@ -110,8 +111,18 @@ def test_a_task_can_read_cities_from_the_database_and_publish_to_it(
     setting("spark.footfall.jdbc.url", database.url)
     cities = frame([(1, "Bay", "西南")], "city_id int, city_name string, area string")
     database.upsert(cities, "city_info", ["city_id"])
-    options = ["--data", tables.folder, "--output", out, "--publish", "--from-database", "city_info"]
-    assert cli.main(["task", "4", *options]) == 0
+    folders = ["--data", tables.folder, "--output", out]
+    assert cli.main(["task", "4", *folders, "--publish", "--from-database", "city_info"]) == 0
     assert_rows(
         database.read("area_top3_product"), [(4, "西南", "C级", 5, "1:Bay", 1, "kettle", "Self")]
     )
+
+
+def test_the_command_line_runs_a_stream_and_resumes_it(spark, tables, out, capsys):
+    command = ["stream", "visits", "--data", tables.folder, "--output", out, "--once"]
+    assert cli.main(command) == 1
+    assert "needs --actions" in capsys.readouterr().err
+    for _ in range(2):
+        tables.actions.where("session_id = 'c'").write.mode("append").parquet(f"{out}-inbox")
+        assert cli.main([*command, "--actions", f"{out}-inbox"]) == 0
+    assert_rows(SessionVisitsJob(spark, out).result(), [("c", at(0), at(1), 1, 4)])

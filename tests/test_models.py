@@ -83,7 +83,8 @@ def test_recommendations_are_new_and_beat_the_most_popular_products(spark, sampl
     by_popularity = sorted(popularity, key=lambda product: (-popularity[product], product))
 
     ours = defaultdict(list)
-    for user, *row in sorted(rows_of(reports.product_recommendations(spark, sample_dir("sf0.1"), out))):
+    recommended = reports.product_recommendations(spark, sample_dir("sf0.1"), out)
+    for user, *row in sorted(rows_of(recommended)):
         ours[user].append(row)
     assert set(ours) == set(known)
     for user, rows in ours.items():
@@ -148,3 +149,12 @@ def test_the_crawler_stands_out_and_can_be_taken_out_of_the_log(spark, sample_di
     assert crawler.is_robot and crawler.robot_score == sessions.robot_score.max()
     cleaned = without_robots(Warehouse(spark, sample_dir("sf0.01")).actions, scores)
     assert session_actions(cleaned).count() == sessions.step_length[~sessions.is_robot].sum()
+
+
+def test_a_category_that_only_a_crawler_likes_loses_its_place(spark, shop):
+    people = [action(f"s{n}", n, click_category_id=1 + (n == 0)) for n in range(30)]
+    crawler = [action("crawler", 5 * n, click_category_id=2) for n in range(500)]
+    assert_rows(
+        reports.robot_category_distortion(spark, shop(user_visit_action=people + crawler).folder),
+        [(1, 29, 0, 2, 1), (2, 501, 500, 1, 2)],
+    )

@@ -32,7 +32,9 @@ def largest_partition_share(rows) -> float:
 @pytest.mark.parametrize("collapse_runs", [False, True])
 def test_trails_equal_a_lag_over_the_whole_key(frame, depth, collapse_runs):
     rng = random.Random(depth)
-    rows = sorted({(skewed_key(rng), rng.randrange(-9, 200) * 60, rng.randrange(3)) for _ in range(900)})
+    rows = sorted(
+        {(skewed_key(rng), rng.randrange(-9, 200) * 60, rng.randrange(3)) for _ in range(900)}
+    )
     expected = Counter()
     for key, own in groupby(rows, lambda row: row[0]):
         own = list(own)
@@ -60,7 +62,8 @@ def test_with_latest_finds_the_last_mark_however_far_back(frame):
         return max(earlier)[1] if earlier else None
 
     schema = "k bigint, s bigint"
-    result = with_latest(frame(probes, schema), frame(marks, f"{schema}, v bigint"), ["k"], "s", "v")
+    marked = frame(marks, f"{schema}, v bigint")
+    result = with_latest(frame(probes, schema), marked, ["k"], "s", "v")
     assert_rows(result, [(*probe, latest(*probe)) for probe in probes])
 
 
@@ -131,7 +134,8 @@ def test_neighbours_are_exact_whichever_baskets_count_as_large(frame, small_bask
         for rank, (count, other) in enumerate(sorted(found)[:3], 1)
     ]
     contents = [(str(n), item) for n, basket in enumerate(baskets) for item in basket]
-    assert_rows(top_neighbours(frame(contents, "basket string, item bigint"), 3, small_basket), expected)
+    found = top_neighbours(frame(contents, "basket string, item bigint"), 3, small_basket)
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
@@ -145,7 +149,8 @@ def test_similar_owners_misses_no_pair(frame, threshold):
         if min(len(a), len(b)) >= 3 and Fraction(len(a & b), len(a | b)) >= threshold
     ]
     holdings = [(owner, element) for owner, held in enumerate(sets) for element in held]
-    assert_rows(similar_owners(frame(holdings, "owner bigint, element bigint"), threshold, 3), expected)
+    found = similar_owners(frame(holdings, "owner bigint, element bigint"), threshold, 3)
+    assert_rows(found, expected)
 
 
 def random_moves(size: int) -> np.ndarray:
@@ -162,7 +167,10 @@ def moves_frame(frame, moves: np.ndarray):
     return frame(rows, "source bigint, target bigint, moves bigint")
 
 
-def test_page_rank_is_within_its_tolerance(frame):
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_page_rank_is_within_its_tolerance(frame, setting, monkeypatch, broadcast_bytes):
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    monkeypatch.setattr("footfall.operators.markov.LINKS_PER_LANE", 2)
     moves = random_moves(20)
     out = moves.sum(axis=1, keepdims=True)
     shares = np.where(out > 0, moves / np.maximum(out, 1), 1 / 20)
@@ -181,7 +189,8 @@ def test_success_chances_solve_the_chain_and_are_zero_where_hopeless(frame, dire
     exact = np.linalg.solve(np.eye(20) - moves / visits[:, None], successes / visits)
     counts = list(zip(range(20), visits.tolist(), successes.tolist()))
     nodes = frame(counts, "node bigint, visits bigint, successes bigint")
-    solved = success_chances(nodes, moves_frame(frame, moves), direct_solve_nodes=direct_solve_nodes)
+    links = moves_frame(frame, moves)
+    solved = success_chances(nodes, links, direct_solve_nodes=direct_solve_nodes)
     chances = [chance for *_, chance in sorted(rows_of(solved))]
     assert chances == pytest.approx(exact, rel=5e-4)
     assert chances[0] == chances[-2] == chances[-1] == 0

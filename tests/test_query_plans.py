@@ -42,7 +42,13 @@ def test_a_date_range_prunes_partitions_and_unused_columns_are_not_read(
 
 @pytest.mark.parametrize(
     "name",
-    ["session_filter", "category_counts", "page_convert_rates", "page_slice_counts", "top_page_paths"],
+    [
+        "session_filter",
+        "category_counts",
+        "page_convert_rates",
+        "page_slice_counts",
+        "top_page_paths",
+    ],
 )
 def test_the_log_is_scanned_once_without_python_or_cross_joins(spark, messy_dir, final_plan, name):
     plan = final_plan(REPORTS[name](spark, messy_dir))

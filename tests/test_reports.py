@@ -121,7 +121,8 @@ def test_an_outline_has_the_subsequences_of_its_session(shop):
 
     assert all(subsequences(outlines[s]) == subsequences(seen) for s, seen in pages.items())
     assert len(outlines["robot"]) <= 12
-    assert_rows(frequent_flows(views, short_session=5), rows_of(frequent_flows(views, short_session=10**4)))
+    from_whole_sessions = frequent_flows(views, short_session=10**4)
+    assert_rows(frequent_flows(views, short_session=5), rows_of(from_whole_sessions))
 
 
 def test_cities_are_listed_by_number_and_none_hides_in_another(shop):
@@ -155,7 +156,8 @@ def test_loading_a_day_again_replaces_that_day_only(shop, out):
 def test_compaction_replaces_the_table_and_is_stable(shop, out):
     earlier = [action("old", 86400), action("old", 0, action_time="soon")]
     compact_actions(shop(user_visit_action=earlier).actions, f"{out}/once")
-    actions = shop(user_visit_action=[action("a", 0)] * 3 + [action("a", 0, action_date=None)]).actions
+    logged = [action("a", 0)] * 3 + [action("a", 0, action_date=None)]
+    actions = shop(user_visit_action=logged).actions
     once = compact_actions(actions, f"{out}/once")
     assert_rows(once.select("session_id", "event_day"), [("a", date(2024, 3, 1))] * 2)
     assert_rows(compact_actions(once, f"{out}/twice"), rows_of(once))
@@ -188,7 +190,10 @@ def test_ad_loads_can_be_applied_again(spark, shop, out):
 
 def test_bursts_equal_a_count_around_every_click(shop):
     rng = random.Random(0)
-    clicks = [(rng.randrange(40), rng.randrange(840, 980, 10) + rng.choice([0, 0.001])) for _ in range(600)]
+    clicks = [
+        (rng.randrange(40), rng.randrange(840, 980, 10) + rng.choice([0, 0.001]))
+        for _ in range(600)
+    ]
     expected = []
     for user, total in Counter(user for user, _ in clicks).items():
         own = [round(moment * 1000) for other, moment in clicks if other == user]
@@ -206,5 +211,7 @@ def test_a_payment_goes_to_the_last_click_up_to_the_millisecond(shop):
         ad_click_log=[message(n, s, user, ad) for n, (user, s, ad) in enumerate(clicked)],
         user_visit_action=[action("a", 0, user_id=n, pay_product_ids="") for n in (1, 1, 2, 3)],
     )
-    credited = audience.payment_attribution(parse_clicks(tables.ad_messages), payments(tables.actions))
-    assert_rows(credited.select("ad_id", "pay_count"), [(10, 0), (11, 1), (12, 0), (13, 1), (14, 0)])
+    clicks = parse_clicks(tables.ad_messages)
+    credited = audience.payment_attribution(clicks, payments(tables.actions))
+    expected = [(10, 0), (11, 1), (12, 0), (13, 1), (14, 0)]
+    assert_rows(credited.select("ad_id", "pay_count"), expected)

@@ -30,6 +30,17 @@ def test_counts_are_added_once_per_batch(spark, frame, out, max_layers):
     assert_rows(table.read(before=1, partitions="a/1".__eq__), [("a/1", "x", 2)])
 
 
+def test_a_batch_cannot_skip_ahead_and_a_reader_sees_new_ones(spark, frame, out):
+    writer, reader = (CountTable(spark, out, SCHEMA, KEYS) for _ in range(2))
+    rows = frame([("a", "x", 1)], SCHEMA)
+    writer.add(1, rows)
+    with pytest.raises(ValueError, match="batch 3 cannot follow 1"):
+        writer.add(3, rows)
+    assert_rows(reader.read(), [("a", "x", 1)])
+    writer.add(2, rows)
+    assert_rows(reader.read(), [("a", "x", 2)])
+
+
 def test_counts_that_are_taken_back_vanish(spark, frame, out):
     table = NetCountTable(spark, out, SCHEMA, KEYS)
     table.add(0, frame([("a", "x", 2), ("a", "y", 2)], SCHEMA))

@@ -19,10 +19,11 @@ from footfall.streaming.replay import (
     message_deliveries,
     replay,
 )
-from footfall.streaming.running_counts import AdStatJob, TopAdsJob, TopProductsJob
+from footfall.streaming.running_counts import AdStatJob, TopAdsJob
 from footfall.streaming.service import AdClickService
 from footfall.streaming.trends import MinuteHistoryJob, TrendJob
 from footfall.streaming.visits import SessionVisitsJob
+from footfall.streaming.wiring import STREAM_JOBS
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.shop_data import action, at, message
 
@@ -90,7 +91,8 @@ def test_the_ad_job_recovers_from_a_crash_between_its_tables(spark, messy, out,
     with pytest.raises(StreamingQueryException, match="disk full"):
         replay(job, ad_click_log=deliveries[:2])
 
-    result = replay(AdClickJob(spark, out, messy.blacklist, messy.carryover), ad_click_log=deliveries)
+    restarted = AdClickJob(spark, out, messy.blacklist, messy.carryover)
+    result = replay(restarted, ad_click_log=deliveries)
     assert_matches_sql(result, plain_sql(reports.ad_click_stream_job), messy.folder)
 
 
@@ -98,7 +100,8 @@ def test_a_rehearsed_failure_makes_spark_deliver_that_batch_again(spark, nothing
     job, seen = BlacklistJob(spark, out, nothing.blacklist, nothing.carryover), []
     job.process = lambda batch, batch_id: seen.append((batch_id, batch.first().message_id))
     job.catch_up(deliver(job, "ad_click_log", messages(message(10, 0, 1, 1)), 0))
-    fail_before_saving_progress(job, deliver(job, "ad_click_log", messages(message(11, 1, 1, 1)), 1))
+    stream = deliver(job, "ad_click_log", messages(message(11, 1, 1, 1)), 1)
+    fail_before_saving_progress(job, stream)
     job.catch_up(deliver(job, "ad_click_log", messages(message(12, 2, 1, 1)), 2))
     assert seen == [(0, 10), (1, 11), (1, 11), (2, 12)]
 
@@ -122,6 +125,19 @@ def test_running_counts_survive_a_crash_after_the_upsert(spark, messy, out, job_
     assert_matches_sql(result, plain_sql(report), messy.folder)
 
 
+def test_distinct_clicks_survive_a_crash_after_the_append(spark, messy, out):
+    class Crashing(DistinctClicksJob):
+        def store(self, changed, batch_id):
+            super().store(changed, batch_id)
+            raise OSError("power cut")
+
+    deliveries = message_deliveries(messy.ad_messages, 3)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replay(Crashing(spark, out), ad_click_log=deliveries)
+    result = replay(DistinctClicksJob(spark, out), ad_click_log=deliveries)
+    assert_matches_sql(result, plain_sql(reports.stream_ad_dedup), messy.folder)
+
+
 def test_each_batch_sees_the_blacklist_as_it_then_stands(spark, frame, messages, out):
     barred = [(1,)]
     job = CleanFeedJob(spark, out, lambda: frame(barred, "user_id bigint"))
@@ -185,22 +201,15 @@ def test_a_late_action_undoes_the_move_that_it_falls_into(spark, actions, out):
 
 
 @pytest.mark.parametrize(
-    ("report", "make_job"),
+    ("job", "report"),
     [
-        (reports.stream_session_visits, lambda shop, out: SessionVisitsJob(shop.spark, out)),
-        (
-            reports.stream_page_conversion,
-            lambda shop, out: PageFlowJob(shop.spark, out, reports.PURCHASE_FLOW),
-        ),
-        (
-            reports.stream_area_top_products,
-            lambda shop, out: TopProductsJob(shop.spark, out, shop.cities, shop.products),
-        ),
+        ("visits", reports.stream_session_visits),
+        ("page-flow", reports.stream_page_conversion),
+        ("top-products", reports.stream_area_top_products),
     ],
-    ids=["visits", "page flow", "top products"],
 )
-def test_actions_may_arrive_in_any_order(messy, out, report, make_job):
-    result = replay(make_job(messy, out), user_visit_action=scattered(messy.actions))
+def test_actions_may_arrive_in_any_order(messy, out, job, report):
+    result = replay(STREAM_JOBS[job].make(messy, out), user_visit_action=scattered(messy.actions))
     assert_matches_sql(result, plain_sql(report), messy.folder)
 
 
