@@ -91,7 +91,7 @@ def trend_rows(counts: DataFrame) -> DataFrame:
     )
 
 
-def user_count_table(spark: SparkSession, folder: str, **options: int) -> CountTable:
+def user_count_table(spark: SparkSession, folder: str, merge_on_write: bool = False) -> CountTable:
     """The stored clicks per day, user and ad."""
-    path = f"{folder}/ad_user_click_count"
-    return CountTable(spark, path, USER_COUNT_SCHEMA, USER_KEY, F.col("click_date"), **options)
+    path, day = f"{folder}/ad_user_click_count", F.col("click_date").try_cast("date")
+    return CountTable(spark, path, USER_COUNT_SCHEMA, USER_KEY, day, merge_on_write)

@@ -16,14 +16,15 @@ from footfall.ads.counts import (
 )
 from footfall.functions.numbers import sum_if
 from footfall.runtime import cached
-from footfall.sinks.incremental import OPENING_BATCH, CountTable, KeyedTable
+from footfall.sinks.commit_log import OPENING_BATCH
+from footfall.sinks.incremental import CountTable, KeyedTable
 
 
 class UserCountLoader:
     """Clicks per day, user and ad. A load rewrites the days it touches with one row per key."""
 
     def __init__(self, spark: SparkSession, folder: str, carryover: DataFrame):
-        self.table = user_count_table(spark, folder, max_layers=1)
+        self.table = user_count_table(spark, folder, merge_on_write=True)
         self.table.add(OPENING_BATCH, carryover)
 
     def apply(self, load: int, clicks: DataFrame) -> None:

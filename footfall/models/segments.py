@@ -32,7 +32,8 @@ def segment_sessions(timed: DataFrame, segments: int = SEGMENTS, starts: int = S
     sessions = materialize(session_spans(timed, *kind_counts()).select("session_id", *MEASURES))
     point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
     points = materialize(sessions.groupBy(*MEASURES).count().withColumn("features", point))
-    if points.isEmpty():
+    segments = min(segments, points.count())
+    if segments < 2:
         return sessions.withColumn("segment_id", F.lit(0))
 
     fits = [

@@ -16,6 +16,8 @@ def top_per_group(
     Because the limit is a literal, Spark keeps only `count` rows per group in each input
     partition before it shuffles.
     """
+    if not keys:
+        rows = rows.orderBy(*order).limit(count)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 

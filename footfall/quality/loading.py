@@ -26,7 +26,11 @@ def load_actions(actions: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     Each day in `actions` replaces that day in both tables. Returns the two tables as stored.
     """
     actions = check_schema(actions, "user_visit_action")
-    days = [row.action_date for row in actions.select("action_date").distinct().collect()]
+    # Text that is no date must not become a folder name. It is filed with the null dates.
+    logged = F.col("action_date")
+    is_date = logged.rlike(r"\A[0-9-]{8,10}\z")
+    filing = {"action_date": F.when(is_date, logged), "stray_date": F.when(~is_date, logged)}
+    days = [row[0] for row in actions.select(filing["action_date"]).distinct().collect()]
     typed = {name: id_list(F.col(name)) for name in ID_LISTS}
     typed["action_time"] = F.timestamp_seconds("action_second")
     accepted = session_actions(actions).withColumns(typed).drop("action_second")
@@ -36,11 +40,9 @@ def load_actions(actions: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     rejected = actions.withColumn("verdict", verdict).where(F.col("verdict").isNotNull())
 
     def store(rows: DataFrame, table: str) -> DataFrame:
-        # A folder name cannot tell an empty date from a null one, so the rows do.
-        marked = rows.withColumn("date_is_empty", F.col("action_date") == "")
-        stored = replace_partitions(marked, f"{folder}/{table}", "action_date", days)
-        as_logged = F.when(F.col("date_is_empty"), "").otherwise(F.col("action_date"))
-        return stored.withColumn("action_date", as_logged).drop("date_is_empty")
+        filed = rows.withColumns(filing)
+        stored = replace_partitions(filed, f"{folder}/{table}", "action_date", days)
+        return stored.withColumn("action_date", F.coalesce(logged, "stray_date")).drop("stray_date")
 
     stored, quarantined = run_together(
         actions.sparkSession,

@@ -1,20 +1,18 @@
 """Parquet tables that loads and stream batches change, each exactly once.
 
-Parquet has no MERGE. A batch therefore writes only its own rows, to a new folder, and then
-creates one small commit file that lists the folders of every partition. So
+Parquet has no MERGE. A batch therefore writes only its own rows, as a new layer of each partition
+it touches, and then creates one small commit file that lists all layers. So
 
-- a batch costs what it changes, not what the table holds;
+- a batch writes what it changes, not what the table holds;
 - a batch that is applied again finds its commit and does nothing;
 - a batch that stops midway is never seen, and the previous table stays readable.
 
-Reading combines the folders of a partition. A partition that has gathered more than `max_layers`
-of them is rewritten as one. A table takes one writer at a time, and batches numbered without gaps.
+Reading combines the layers of a partition. To keep them few, every `LAYERS_PER_MERGE` layers of one
+generation are merged into one of the next, so a row is rewritten only a handful of times however
+long a stream runs. A table takes one writer at a time, and batches numbered without gaps.
 """
 
-import json
-import uuid
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
@@ -24,15 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.runtime import literal_table
+from footfall.sinks.commit_log import OPENING_BATCH, Commit, CommitLog, Layer
 from footfall.sinks.folder import Folder
 
-OPENING_BATCH = -1
-RETAINED_COMMITS = 32
-
-_COMMITS = "_commits"
-_WHOLE = ""
-
-Layout = dict[str, list[str]]
+LAYERS_PER_MERGE = 6
 
 
 class IncrementalTable:
@@ -47,9 +40,12 @@ class IncrementalTable:
         schema: str,
         keys: Sequence[str] = (),
         partition: Column | None = None,
-        max_layers: int = 8,
+        merge_on_write: bool = False,
     ):
-        """`partition`, typically a day, must follow from the `keys`."""
+        """`partition`, typically a day, must follow from the `keys`.
+
+        With `merge_on_write`, every batch leaves the partitions it touches as a single layer.
+        """
         self.spark = spark
         self.keys = list(keys)
         self._fields = StructType.fromDDL(schema)
@@ -57,11 +53,9 @@ class IncrementalTable:
         self._stored_schema = schema + self._extra_schema
         self._no_rows = literal_table(spark, [], self._stored_schema)
         self._partition = partition
-        self._max_layers = max_layers
+        self._merge_on_write = merge_on_write
         self._folder = Folder(spark, path)
-        self._last_seen: int | None = None
-        self._own_commits: deque[tuple[int, set[str]]] = deque()
-        self._own_folders: set[str] = set()
+        self._log = CommitLog(self._folder)
 
     def read(
         self,
@@ -69,24 +63,23 @@ class IncrementalTable:
         partitions: Callable[[str], bool] | None = None,
         among: DataFrame | None = None,
     ) -> DataFrame:
-        """The table now, or as it was `before` a batch.
+        """The table now, or as it was `before` a recent batch.
 
         `partitions` picks the partitions to scan. `among` holds values of some key columns; only
         rows that match one are combined and returned. Null is a key value like any other.
         """
-        layout = self._layout(before)
-        chosen = [folders for p, folders in layout.items() if partitions is None or partitions(p)]
-        settled = [folders[0] for folders in chosen if len(folders) == 1]
-        layered = [folder for folders in chosen if len(folders) > 1 for folder in folders]
 
-        def scan(folders: list[str]) -> DataFrame:
+        def scan(piles: Iterable[list[Layer]]) -> DataFrame:
+            stored = self._scan(layer for pile in piles for layer in pile)
             if among is None:
-                return self._scan(folders)
+                return stored
             same = [F.expr(f"stored.{key} <=> wanted.{key}") for key in among.columns]
-            return self._scan(folders).alias("stored").join(among.alias("wanted"), same, "semi")
+            return stored.alias("stored").join(among.alias("wanted"), same, "semi")
 
-        rows = scan(settled)
-        if layered:
+        layers = self._log.latest(before).layers
+        chosen = [pile for part, pile in layers.items() if partitions is None or partitions(part)]
+        rows = scan(pile for pile in chosen if len(pile) == 1)
+        if layered := [pile for pile in chosen if len(pile) > 1]:
             rows = rows.unionByName(self._combine(scan(layered)))
         return self._visible(rows).select(*self.columns)
 
@@ -95,17 +88,9 @@ class IncrementalTable:
         labels = rows.select(self._partition.cast("string")).distinct().collect()
         return {row[0] for row in labels}.__contains__
 
-    def last_batch(self) -> int | None:
-        """The highest batch that has been applied, if any."""
-        seen = self._last_seen
-        is_fresh = seen in (None, OPENING_BATCH)
-        if is_fresh or self._has_commit(seen + 1) or not self._has_commit(seen):
-            self._last_seen = max(self._listed_batches(), default=None)
-        return self._last_seen
-
     def has_applied(self, batch_id: int) -> bool:
         """Whether the table is already at or past this batch."""
-        last = self.last_batch()
+        last = self._log.last_batch()
         return last is not None and last >= batch_id
 
     def _combine(self, rows: DataFrame) -> DataFrame:
@@ -113,6 +98,7 @@ class IncrementalTable:
         return rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:
+        """Leave out the combined rows that only stand for something being gone."""
         return rows
 
     def _typed(self, rows: DataFrame) -> DataFrame:
@@ -120,84 +106,67 @@ class IncrementalTable:
             *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields]
         )
 
-    def _listed_batches(self) -> list[int]:
-        names = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        return [int(name.removesuffix(".json")) for name in names]
-
-    def _has_commit(self, batch_id: int) -> bool:
-        return self._folder.exists(f"{_COMMITS}/{batch_id}.json")
-
-    def _layout(self, before: int | None = None) -> Layout:
-        if before is None:
-            batch_id = self.last_batch()
-        elif self._has_commit(before - 1):
-            batch_id = before - 1
-        else:
-            batch_id = max((b for b in self._listed_batches() if b < before), default=None)
-        return {} if batch_id is None else self._commit_file(batch_id)["partitions"]
-
-    def _commit_file(self, batch_id: int) -> dict:
-        return json.loads(self._folder.read_text(f"{_COMMITS}/{batch_id}.json"))
-
     def _batch_rows(self, batch_id: int) -> DataFrame:
-        return self._scan(list(self._commit_file(batch_id)["changes"].values()))
+        return self._scan(self._log.read(batch_id).changes.values())
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, layers: Iterable[Layer]) -> DataFrame:
+        paths = [f"{self._folder.path}/{layer.folder}" for layer in layers]
+        if not paths:
             return self._no_rows
-        reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self._folder.path}/{folder}" for folder in folders])
+        return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
 
     def _commit(self, batch_id: int, rows: DataFrame, keep_earlier: bool = True) -> None:
-        if self.has_applied(batch_id):
+        last = self._log.last_batch()
+        if last is not None and last >= batch_id:
             return
-        if self._last_seen not in (None, OPENING_BATCH, batch_id - 1):
-            raise ValueError(
-                f"batch {batch_id} cannot follow {self._last_seen} in {self._folder.path}"
-            )
-        layout = self._layout() if keep_earlier else {}
+        if last not in (None, OPENING_BATCH, batch_id - 1):
+            raise ValueError(f"batch {batch_id} cannot follow {last} in {self._folder.path}")
+        layers = self._log.latest().layers if keep_earlier else {}
         changes = self._write(batch_id, rows)
-        for partition, folder in changes.items():
-            layout.setdefault(partition, []).append(folder)
-
-        crowded = [p for p, folders in layout.items() if len(folders) > self._max_layers]
-        if crowded:
-            layers = self._scan([folder for p in crowded for folder in layout.pop(p)])
-            rewritten = self._write(batch_id, self._visible(self._combine(layers)))
-            layout.update({partition: [folder] for partition, folder in rewritten.items()})
-
-        commit = json.dumps({"partitions": layout, "changes": changes})
-        self._folder.create_text(f"{_COMMITS}/{batch_id}.json", commit)
-        self._last_seen = batch_id
-        used = [*changes.values(), *(folder for folders in layout.values() for folder in folders)]
-        self._expire(batch_id, {folder.split("/")[0] for folder in used})
-
-    def _write(self, batch_id: int, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder; returns the subfolder of each partition that got rows."""
-        name = f"batch{batch_id}-{uuid.uuid4().hex}"
+        for part, layer in changes.items():
+            layers.setdefault(part, []).append(layer)
+        self._log.add(batch_id, Commit(self._merged(batch_id, layers), changes))
+
+    def _merged(self, batch_id: int, layers: dict[str, list[Layer]]) -> dict[str, list[Layer]]:
+        """`layers`, after rewriting those that are due as one layer per partition."""
+        kept = {part: self._not_due(pile) for part, pile in layers.items()}
+        due = {part: pile[len(kept[part]) :] for part, pile in layers.items()}
+        if not any(due.values()):
+            return layers
+        # A row that marks something as gone has to stay while older layers lie beneath it.
+        on_top = self._scan(layer for part in due if kept[part] for layer in due[part])
+        whole = self._scan(layer for part in due if not kept[part] for layer in due[part])
+        rows = self._combine(on_top).unionByName(self._visible(self._combine(whole)))
+        for part, layer in self._write(batch_id, rows).items():
+            kept[part].append(layer._replace(generation=due[part][0].generation + 1))
+        return {part: pile for part, pile in kept.items() if pile}
+
+    def _not_due(self, pile: list[Layer]) -> list[Layer]:
+        """The oldest layers of a partition, which stay as they are. Merges carry like digits."""
+        if self._merge_on_write and len(pile) > 1:
+            return []
+        kept, generation = pile[:-1], pile[-1].generation
+        while sum(layer.generation == generation for layer in kept) >= LAYERS_PER_MERGE - 1:
+            kept = [layer for layer in kept if layer.generation > generation]
+            generation += 1
+        return pile if len(kept) == len(pile) - 1 else kept
+
+    def _write(self, batch_id: int, rows: DataFrame) -> dict[str, Layer]:
+        """Write to a new folder; returns the layer of each partition that got rows."""
+        name = self._log.new_folder(batch_id)
         path = f"{self._folder.path}/{name}"
-        self._own_folders.add(name)
         # The union moves a stream's batch to the table's own session, which can rebalance it.
         rows = self._no_rows.unionByName(rows)
         if self._partition is None:
             rows.write.parquet(path)
-            return {_WHOLE: name}
+            return {"": Layer(name)}
         labelled = rows.withColumn("part", self._partition.cast("string"))
         labelled.hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        written = [entry for entry in self._folder.names(name) if entry.startswith("part=")]
-        return {unquote(entry.removeprefix("part=")): f"{name}/{entry}" for entry in written}
-
-    def _expire(self, batch_id: int, used: set[str]) -> None:
-        """Remove what this writer made and none of its recent commits uses any more."""
-        self._own_commits.append((batch_id, used))
-        if len(self._own_commits) <= RETAINED_COMMITS:
-            return
-        oldest, _ = self._own_commits.popleft()
-        self._folder.remove(f"{_COMMITS}/{oldest}.json")
-        unused = self._own_folders.difference(*(folders for _, folders in self._own_commits))
-        for name in unused:
-            self._folder.remove(name)
-        self._own_folders -= unused
+        return {
+            unquote(entry.removeprefix("part=")): Layer(f"{name}/{entry}")
+            for entry in self._folder.names(name)
+            if entry.startswith("part=")
+        }
 
 
 class CountTable(IncrementalTable):
@@ -218,9 +187,14 @@ class CountTable(IncrementalTable):
 
     def read_touched(self, batch_id: int, *group: str) -> DataFrame:
         """The totals that a recent batch left for the keys it touched, or for their `group`s."""
-        partitions = self._commit_file(batch_id)["changes"].__contains__
-        touched = self.additions(batch_id).select(*(group or self.keys))
-        return self.read(batch_id + 1, partitions, touched.distinct() if group else touched)
+        layers, changes = self._log.read(batch_id)
+        extended = {part: layer for part, layer in changes.items() if layers.get(part) != [layer]}
+        touched = self._scan(extended.values()).select(*(group or self.keys))
+        touched = touched.distinct() if group else touched
+        matches = self.read(batch_id + 1, extended.__contains__, among=touched)
+        # A partition that the batch began holds nothing but touched keys.
+        begun = self._scan(layer for part, layer in changes.items() if part not in extended)
+        return matches.unionByName(self._visible(begun))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.counts])
@@ -249,19 +223,19 @@ class KeyedTable(IncrementalTable):
             stored = stored.unionByName(marks, allowMissingColumns=True)
         self._commit(batch_id, stored.withColumn("_batch", F.lit(batch_id).cast("long")))
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-        return rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_cleared"))
-
     def changes(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The `rows` and `cleared` keys that a recent batch was committed with."""
         stored = self._batch_rows(batch_id)
         cleared = stored.where("_cleared").select(*self.keys)
         return self._visible(stored).select(*self.columns), cleared
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
+        return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_cleared"))
+
 
 class LogTable(IncrementalTable):
     """Rows that batches only ever add."""

@@ -12,7 +12,8 @@ from footfall.operators.timeline import STRETCH_SECONDS
 from footfall.pages.conversion import FLOW_SCHEMA, flow_steps, rates_from_counts
 from footfall.pages.steps import page_steps, page_views
 from footfall.runtime import literal_table
-from footfall.sinks.incremental import OPENING_BATCH, CountTable, KeyedTable, SnapshotTable
+from footfall.sinks.commit_log import OPENING_BATCH
+from footfall.sinks.incremental import CountTable, KeyedTable, SnapshotTable
 from footfall.streaming.job import BatchwiseJob
 
 # Home, search, product, order and payment page.

@@ -39,18 +39,20 @@ def ad_click_stream_restart(
 ) -> DataFrame:
     """The per-user totals after a rehearsed crash at `stop_at` and a restart.
 
-    The crash comes at the worst moment: the batch is in the tables, but Spark has not recorded it
-    and delivers it again.
+    The crash comes at the worst moment: the last batch is in the tables, but Spark has not
+    recorded it and delivers it again. Earlier batches are not read again.
     """
     shop, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir, "restart")
     stop = F.timestamp_seconds(F.lit(epoch_second(stop_at)))
     before, after = split_into_loads(shop.ad_messages, F.col("arrival_time"), [stop])
+    finished, in_flight = message_deliveries(before, 2)
 
     crashing = BlacklistJob(spark, folder, shop.blacklist, shop.carryover)
-    fail_before_saving_progress(crashing, deliver(crashing, MESSAGES, before, 0))
+    crashing.catch_up(deliver(crashing, MESSAGES, finished, 0))
+    fail_before_saving_progress(crashing, deliver(crashing, MESSAGES, in_flight, 1))
 
     restarted = BlacklistJob(spark, folder, shop.blacklist, shop.carryover)
-    restarted.catch_up(deliver(restarted, MESSAGES, after, 1))
+    restarted.catch_up(deliver(restarted, MESSAGES, after, 2))
     return restarted.flagged_totals()
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.ads.abuse import DAILY_CLICK_LIMIT
 from footfall.database import Database
 from footfall.runtime import literal_table
-from footfall.sinks.incremental import OPENING_BATCH, SnapshotTable
+from footfall.sinks.commit_log import OPENING_BATCH
+from footfall.sinks.incremental import SnapshotTable
 from footfall.sources.tables import SCHEMAS
 from footfall.streaming.ad_job import AdClickJob
 
@@ -33,7 +34,7 @@ class AdClickService(AdClickJob):
         self.database = database
         self._seen_blacklist = SnapshotTable(spark, f"{folder}/blacklist_as_seen", schema)
         database.create(nobody, BLACKLIST_TABLE, ["user_id"])
-        if self.users.totals.last_batch() == OPENING_BATCH:
+        if not self.users.totals.has_applied(0):
             self._publish_totals(OPENING_BATCH)
 
     def barred_users(self, batch_id: int) -> DataFrame:

@@ -137,6 +137,7 @@ def messy_tables(seed: int) -> dict[str, list]:
             ("2024-02-25", 8, 1, 0),
             ("2024/3/1", 9, 1, 99),
             ("", 9, 1, 99),
+            ("x" * 400, 9, 1, 99),
         ],
     }
 
@@ -150,7 +151,7 @@ def _messy_actions(rng: random.Random) -> list[dict]:
         return ",".join(items + rng.sample(["", " 2 ", "null", "-1", "7.0", "003", "\t1"], 1))
 
     keywords = ["", "tea", "Tea", " tea", "a,b", "茶", "𝒕"]
-    stray_dates = [None, "", "20240302", "2024-03-05", "3/1=%", "2024-0301"]
+    stray_dates = [None, "", "20240302", "2024-03-05", "3/1=%", "2024-0301", "x" * 400]
     pauses = [0, 0, 0, 1, 1, 2, 3, 29, 30, 31, 60, 450, 899, 900, 1799, 1800, 1801, 3600, 86400]
     rows = []
     for number, length in enumerate([1200, *[rng.randint(1, 25) for _ in range(150)]]):

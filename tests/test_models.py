@@ -123,6 +123,13 @@ def test_segments_are_tight_and_all_used(spark, sample_dir, out, scale):
     np.testing.assert_allclose(profiles[:, 1:], np.c_[np.bincount(segment), means], atol=1e-6)
 
 
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_there_are_no_more_segments_than_kinds_of_session(spark, shop, out, kinds):
+    actions = [action(f"s{n}", second) for n in range(8) for second in (0, 60 * (n % kinds))]
+    segmented = reports.session_segments(spark, shop(user_visit_action=actions).folder, out)
+    assert_rows(segmented.groupBy("segment_id").count(), [(n, 8 // kinds) for n in range(kinds)])
+
+
 def test_the_forecast_beats_repeating_the_day_before(spark, sample_dir, out):
     hours = reports.ad_click_forecast(spark, sample_dir("sf0.1"), out).toPandas()
     assert (hours.groupby("ad_id").click_hour.nunique() == 24).all()

@@ -1,6 +1,7 @@
 """Result tables under reruns, retries and failures."""
 
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from footfall import runtime
-from footfall.sinks import incremental
+from footfall.sinks import commit_log, incremental
 from footfall.sinks.incremental import CountTable, KeyedTable, NetCountTable, SnapshotTable
 from footfall.sinks.partitions import append_batch, read_feed, replace_partitions, write_task_rows
 from tests.comparison import assert_rows
@@ -17,9 +18,9 @@ SCHEMA = "day string, item string, n bigint"
 KEYS = ["day", "item"]
 
 
-@pytest.mark.parametrize("max_layers", [1, 8])
-def test_counts_are_added_once_per_batch(spark, frame, out, max_layers):
-    table = CountTable(spark, out, SCHEMA, KEYS, F.col("day"), max_layers)
+@pytest.mark.parametrize("merge_on_write", [True, False])
+def test_counts_are_added_once_per_batch(spark, frame, out, merge_on_write):
+    table = CountTable(spark, out, SCHEMA, KEYS, F.col("day"), merge_on_write)
     first = frame([("a/1", "x", 1), ("a/1", "x", 1), ("b", None, 5), ("", "z", 0)], SCHEMA)
     second = frame([("a/1", "x", 10), ("a/1", "y", 3), ("b", None, 1)], SCHEMA)
     for batch_id, rows in [(0, first), (1, second), (1, second), (0, first)]:
@@ -48,16 +49,29 @@ def test_counts_that_are_taken_back_vanish(spark, frame, out):
     assert_rows(table.read(), [("a", "y", 1)])
 
 
-@pytest.mark.parametrize("max_layers", [1, 8])
-def test_an_upsert_replaces_whole_groups_and_keeps_the_others(spark, frame, out, max_layers):
-    table = KeyedTable(spark, out, SCHEMA, ["day"], F.col("day"), max_layers)
+@pytest.mark.parametrize("merge_on_write", [True, False])
+def test_an_upsert_replaces_whole_groups_and_keeps_the_others(spark, frame, out, merge_on_write):
+    table = KeyedTable(spark, out, SCHEMA, ["day"], F.col("day"), merge_on_write)
     table.upsert(0, frame([("a", "x", 1), ("a", "y", 2), ("b", "x", 3), ("c", "x", 4)], SCHEMA))
     table.upsert(1, frame([("a", "z", 9)], SCHEMA), cleared=frame([("a",), ("c",)], "day string"))
     assert_rows(table.read(), [("a", "z", 9), ("b", "x", 3)])
 
 
+def test_merging_keeps_layers_few_and_cleared_keys_gone(spark, frame, out, monkeypatch):
+    monkeypatch.setattr(incremental, "LAYERS_PER_MERGE", 2)
+    table, expected, rng = KeyedTable(spark, out, SCHEMA, KEYS, F.col("day")), {}, random.Random(0)
+    for batch_id in range(1, 16):
+        gone, *changed = rng.sample("uvwxyz", 3)
+        rows = frame([("a", item, batch_id) for item in changed], SCHEMA)
+        table.upsert(batch_id, rows, cleared=frame([("a", gone)], SCHEMA))
+        expected.pop(gone, None)
+        expected.update(dict.fromkeys(changed, batch_id))
+        assert_rows(table.read(), [("a", *entry) for entry in expected.items()])
+        assert len(table.read().inputFiles()) == batch_id.bit_count()
+
+
 def test_a_batch_that_fails_leaves_the_table_as_it_was(spark, frame, out):
-    table = CountTable(spark, out, SCHEMA, KEYS, F.col("day"), max_layers=1)
+    table = CountTable(spark, out, SCHEMA, KEYS, F.col("day"), merge_on_write=True)
     table.add(0, frame([("a", "x", 2**62)], SCHEMA))
     # The overflow comes only while merging, after the batch's own rows have been written.
     with pytest.raises(PySparkException):
@@ -68,7 +82,7 @@ def test_a_batch_that_fails_leaves_the_table_as_it_was(spark, frame, out):
 
 
 def test_a_batch_leaves_the_files_of_other_partitions_alone(spark, frame, out):
-    table = CountTable(spark, out, SCHEMA, KEYS, F.col("day"), max_layers=1)
+    table = CountTable(spark, out, SCHEMA, KEYS, F.col("day"), merge_on_write=True)
     table.add(0, frame([("a", "x", 1), ("b", "x", 1)], SCHEMA))
     files = table.read(partitions="b".__eq__).inputFiles()
     table.add(1, frame([("a", "x", 1)], SCHEMA))
@@ -76,7 +90,7 @@ def test_a_batch_leaves_the_files_of_other_partitions_alone(spark, frame, out):
 
 
 def test_a_writer_removes_only_its_own_superseded_files(spark, frame, out, monkeypatch):
-    monkeypatch.setattr(incremental, "RETAINED_COMMITS", 2)
+    monkeypatch.setattr(commit_log, "RETAINED_COMMITS", 2)
     SnapshotTable(spark, out, SCHEMA).replace(0, frame([("a", "x", 0)], SCHEMA))
     of_earlier_run = set(Path(out).rglob("*"))
     table = SnapshotTable(spark, out, SCHEMA)
