@@ -1,10 +1,14 @@
 """Connected components of an undirected graph."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
-from footfall.runtime import materialize
+from footfall.runtime import materialize, output_folder
+from footfall.sinks.folder import Folder
+from footfall.sinks.partitions import write_new_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,17 +19,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     never grows, long chains take few passes, and a node's neighbours are only ever reduced to
     their minimum.
     """
+    # Each pass is a written table. A checkpoint would inherit the size estimate of its self-joins,
+    # which is squared again and again until planning stalls on the sheer number of digits.
+    scratch = Folder(edges.sparkSession, output_folder(edges.sparkSession, None, "components"))
     edges = _ordered(edges)
-    while not _is_forest_of_stars(edges):
-        edges = _small_star(_large_star(edges))
-    return edges.toDF("node", "root")
+    for number in count():
+        edges = write_new_table(edges, f"{scratch.path}/{number}")
+        if number:
+            scratch.remove(str(number - 1))
+        if _is_forest_of_stars(edges):
+            return edges.toDF("node", "root")
+        edges = _small_star(materialize(_large_star(edges)))
 
 
 def _ordered(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, as `high` and `low`."""
     ends = edges.columns
     pairs = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    return materialize(pairs.where(F.col("high") != F.col("low")).distinct())
+    return pairs.where(F.col("high") != F.col("low")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

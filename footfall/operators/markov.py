@@ -1,16 +1,21 @@
 """Random walks over counted moves: `source`, `target` and the number of `moves`."""
 
+from functools import reduce
+from itertools import pairwise
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import sum_if
 from footfall.operators.joins import fits_broadcast, join_lookup
 from footfall.runtime import materialize
 
 TOLERANCE = 5e-4
 DIRECT_SOLVE_NODES = 1000
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECK = 6
 LINKS_PER_LANE = 100_000
 
 
@@ -68,31 +73,63 @@ def page_rank(
     """Add `score` to `nodes` (`node`, `out_moves`): its weighted PageRank. Scores add up to 1.
 
     Nodes without moves hand their score to all nodes evenly, which only rescales the solution of
-    `mass = 1 + damping * inflow`. That equation needs no global sum, so several steps run as one
-    plan. The largest and the smallest change in a step bound the relative error of every score,
-    and the iteration ends when that bound is within `tolerance`.
+    `mass = 1 + damping * inflow`. The largest and the smallest change in a step bound the relative
+    error of every score, and the iteration ends when that bound is within `tolerance`.
     """
     nodes = materialize(nodes)
+    if nodes.isEmpty():
+        return nodes.withColumn("score", F.lit(0.0))
     shares = _move_shares(moves, nodes, "out_moves", damping)
     flow = _Flow(nodes.select("node", F.lit(1.0).alias("mass")), shares)
-    mass = F.col("mass")
-    change = mass - F.col("before")
-    leak = mass * F.when(F.col("out_moves") > 0, 1 - damping).otherwise(1.0)
 
     state = flow.start(mass=1.0)
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT - 1):
-            state = flow.step(state)
-        state = materialize(state)
-        before = state.select("node", mass.alias("before"))
-        state = materialize(flow.step(state).join(before, "node").join(nodes, "node"))
-        count, total, leaked, most, least = state.agg(
-            F.count("*"), F.sum(mass), F.sum(leak), F.max(change), F.min(change)
-        ).first()
-        if not count or most - least <= tolerance * (1 - most):
-            return state.select(*nodes.columns, (mass / (total or 1.0)).alias("score"))
-        # In the solution as much mass leaks out as is put in; restoring that speeds things up.
-        state = state.withColumn("mass", mass * (count / leaked))
+        states = [state]
+        for _ in range(STEPS_PER_CHECK):
+            states.append(materialize(flow.step(states[-1])))
+        state, change = _extrapolate(states)
+        if change.most - change.least <= tolerance * (1 - change.most):
+            scores = state.select("node", (F.col("mass") / change.total_mass).alias("score"))
+            return nodes.join(scores, "node")
+
+
+def _extrapolate(states: list[DataFrame]) -> tuple[DataFrame, Row]:
+    """The blend of successive states that changes least, and measures of that change.
+
+    This is reduced rank extrapolation (Sidi, "Vector Extrapolation Methods with Applications to
+    Solution of Large Systems of Equations and to PageRank Computations", 2008). The last state is
+    kept whenever the blend is no better, so convergence is never slower than without it.
+    """
+    names = [f"mass_{n}" for n in range(len(states))]
+    numbered = [state.withColumn("name", F.lit(name)) for state, name in zip(states, names)]
+    history = materialize(
+        reduce(DataFrame.unionByName, numbered)
+        .groupBy("node", "lanes")
+        .agg(*[sum_if(F.col("name") == name, "mass").alias(name) for name in names])
+    )
+
+    changes = [F.col(after) - F.col(before) for before, after in pairwise(names)]
+    products = history.agg(*[F.sum(a * b) for a in changes for b in changes]).first()
+    gram = np.reshape(products, (len(changes), -1))
+    weights = np.linalg.lstsq(gram, np.ones(len(changes)))[0]
+    options = [(F.col(names[-1]), changes[-1])]
+    if weights.sum() > 0:
+        parts = (weights / weights.sum()).tolist()
+        options.append(
+            tuple(sum(map(mul, columns, parts)) for columns in (map(F.col, names[1:]), changes))
+        )
+
+    def measure(mass: Column, change: Column) -> Column:
+        return F.struct(
+            F.sum(F.abs(change)).alias("size"),
+            F.max(change).alias("most"),
+            F.min(change).alias("least"),
+            F.sum(mass).alias("total_mass"),
+        )
+
+    measures = history.agg(*[measure(*option) for option in options]).first()
+    (mass, _), best = min(zip(options, measures), key=lambda entry: entry[1].size)
+    return history.select("node", "lanes", mass.alias("mass")), best
 
 
 def success_chances(
@@ -136,7 +173,7 @@ def _iterate(direct: DataFrame, shares: DataFrame, tolerance: float) -> DataFram
     flow = _Flow(direct.withColumn("open", F.lit(0.0)), shares.select("target", "source", "share"))
     state, hopeful = flow.start(chance=0.0, open=1.0), 0
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
+        for _ in range(STEPS_PER_CHECK):
             state = flow.step(state)
         state = materialize(state)
         positive = state.where(F.col("chance") > 0)

@@ -118,6 +118,12 @@ def test_components_follow_long_chains_and_hubs(frame):
     assert_rows(connected_components(edges), [*expected, (2, -1)])
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_components_do_not_slow_down_over_many_passes(spark):
+    roots = connected_components(spark.range(5000).select("id", (F.col("id") + 1).alias("next")))
+    assert_rows(roots.groupBy("root").count(), [(0, 5000)])
+
+
 @pytest.mark.parametrize("small_basket", [1, 6, 100])
 def test_neighbours_are_exact_whichever_baskets_count_as_large(frame, small_basket):
     rng = random.Random(0)

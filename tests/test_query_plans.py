@@ -28,9 +28,9 @@ def final_plan(capsys, setting):
 
 
 def test_a_date_range_prunes_partitions_and_unused_columns_are_not_read(
-    spark, messy_dir, out, final_plan
+    spark, sample_dir, out, final_plan
 ):
-    shop = Warehouse(spark, messy_dir)
+    shop = Warehouse(spark, sample_dir("sf0.001"))
     shop.actions.write.partitionBy("action_date").parquet(f"{out}/user_visit_action.parquet")
     task = Task(1, "product", dates=DateRange("2024-03-02", "2024-03-03"))
     actions = Warehouse(spark, out).actions
