@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--actions", help="folder in which files of actions appear")
     stream.add_argument("--batch-size", type=int, help="most messages, or files, in one batch")
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream.add_argument("--save-as", help="with --once: new Parquet table for the job's result")
     return parser
 
 
@@ -100,8 +101,12 @@ def _run_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report = reports()[arguments.name]
     keeps_tables = "output_dir" in inspect.signature(report).parameters
     result = report(spark, arguments.data, *([arguments.output] if keeps_tables else []))
-    if arguments.save_as:
-        write_new_table(result, arguments.save_as)
+    _hand_over(result, arguments.save_as)
+
+
+def _hand_over(result: DataFrame, path: str | None) -> None:
+    if path:
+        write_new_table(result, path)
     else:
         result.show(truncate=40)
 
@@ -138,6 +143,7 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = wiring.make(_warehouse(spark, arguments), arguments.output)
     if arguments.once:
         job.catch_up(*streams)
+        _hand_over(job.result(), arguments.save_as)
     else:
         job.start(*streams).awaitTermination()
 

@@ -13,6 +13,7 @@ baskets, such as a crawler's, are accounted for without listing theirs:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import sum_if
 from footfall.operators.joins import join_in_tiles, join_lookup
 from footfall.operators.ranking import top_per_group
 from footfall.operators.sets import count_shared, set_fingerprint
@@ -28,8 +29,8 @@ def top_neighbours(contents: DataFrame, count: int, small_basket: int = SMALL_BA
     `contents` holds distinct `(basket, item)` rows and is read several times. The result has
     `shared` baskets and a `rank`; ties go to the lower neighbour.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > small_basket))
+    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    large = materialize(sizes.where(F.col("size") > _affordable_size(sizes, small_basket)))
     if large.isEmpty():
         pairs = _small_basket_pairs(contents)
     else:
@@ -42,6 +43,19 @@ def top_neighbours(contents: DataFrame, count: int, small_basket: int = SMALL_BA
     return top_per_group(qualified, ["item"], [F.desc("shared"), "neighbour"], count, "rank")
 
 
+def _affordable_size(sizes: DataFrame, small_basket: int) -> int:
+    """The size up to which pairs are listed: `small_basket`, or a multiple if few are that large.
+
+    Rows never get more than `small_basket` partners on average. The fewer baskets remain large,
+    the fewer classes there are.
+    """
+    size = F.col("size")
+    limits = [small_basket * factor for factor in (16, 8, 4, 2)]
+    budget = F.sum(size) * small_basket
+    affordable = [F.when(sum_if(size <= limit, size * size) <= budget, limit) for limit in limits]
+    return sizes.agg(F.coalesce(*affordable, F.lit(small_basket))).first()[0]
+
+
 def _small_basket_pairs(contents: DataFrame) -> DataFrame:
     """Shared baskets per pair, counted once and then listed in both directions."""
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))

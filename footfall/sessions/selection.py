@@ -47,7 +47,7 @@ def equal_to(column: str, allowed: Sequence[str] | None) -> Column:
     return among(column, None if allowed is None else [",".join(allowed)])
 
 
-def judge_sessions(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+def screen_sessions(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Every session in each task's date range, with its user's profile and each filter's verdict.
 
     `known_user` tells whether the session's user is registered; the verdicts are in `FILTERS`.
@@ -104,14 +104,14 @@ def _passes_all() -> Column:
 
 def select_sessions(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """One row per task and session of a registered user that passes all of the task's filters."""
-    return judge_sessions(actions, users, tasks).where(F.col("known_user") & _passes_all())
+    return screen_sessions(actions, users, tasks).where(F.col("known_user") & _passes_all())
 
 
 def filter_attrition(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Per task, how many sessions of registered users each filter lets through on its own."""
     known = F.col("known_user")
     counts = (
-        judge_sessions(actions, users, tasks)
+        screen_sessions(actions, users, tasks)
         .withColumn("pass_all", _passes_all())
         .groupBy("task_id")
         .agg(

@@ -10,6 +10,6 @@ SELECT
     count(*) FILTER (j.known_user AND j.pass_categories) AS pass_categories,
     count(*) FILTER (j.pass_all) AS pass_all,
     count(*) FILTER (j.known_user AND j.pass_sex_equal) AS pass_sex_equal
-FROM tasks LEFT JOIN judged_sessions AS j USING (task_id)
+FROM tasks LEFT JOIN screened_sessions AS j USING (task_id)
 WHERE task_type = 'session'
 GROUP BY task_id

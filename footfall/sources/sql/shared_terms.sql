@@ -154,7 +154,7 @@ task_actions AS NOT MATERIALIZED (
     SELECT * FROM session_actions JOIN task_dates ON action_date IS NOT DISTINCT FROM task_date
 ),
 -- Every session of every session task, with the verdict of each filter.
-judged_sessions AS (
+screened_sessions AS (
     SELECT
         s.task_id, session_id, s.user_id, age, professional, city, u.sex,
         start_time, visit_length, step_length,
@@ -188,7 +188,7 @@ judged_sessions AS (
     JOIN tasks AS t USING (task_id)
     LEFT JOIN users AS u ON s.user_id = u.user_id
 ),
-kept_sessions AS (SELECT * FROM judged_sessions WHERE pass_all),
+kept_sessions AS (SELECT * FROM screened_sessions WHERE pass_all),
 task_top_categories AS (
     SELECT
         *,

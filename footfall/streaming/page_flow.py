@@ -11,7 +11,7 @@ from footfall.functions.times import day_of, floor_to
 from footfall.operators.timeline import STRETCH_SECONDS
 from footfall.pages.conversion import FLOW_SCHEMA, flow_steps, rates_from_counts
 from footfall.pages.steps import page_steps, page_views
-from footfall.runtime import literal_table
+from footfall.runtime import cached, literal_table
 from footfall.sinks.commit_log import OPENING_BATCH
 from footfall.sinks.incremental import CountTable, KeyedTable, SnapshotTable
 from footfall.streaming.job import BatchwiseJob
@@ -65,14 +65,16 @@ class PageFlowJob(BatchwiseJob):
         reordered = self._summarize(self._steps.read_touched(batch_id, *_STRETCH))
         self._summaries.upsert(batch_id, reordered)
 
-        sessions = self._steps.additions(batch_id).select("session_id").distinct()
-        gained = self._step_counts(self._summaries.read(batch_id + 1, among=sessions), sign=1)
-        lost = self._step_counts(self._summaries.read(batch_id, among=sessions), sign=-1)
         rates = self._rates.read(before=batch_id)
         so_far = rates.select("step_no", "slice_count").union(
             rates.where(F.col("step_no") == 1).select(F.lit(0), "base_count")
         )
-        self._rates.replace(batch_id, self._rates_from(gained.union(lost).union(so_far)))
+        fresh, _ = self._summaries.changes(batch_id)
+        sessions = fresh.select("session_id").distinct()
+        with cached(self._summaries.read(before=batch_id, among=sessions)) as earlier:
+            current = earlier.join(fresh, list(_STRETCH), "anti").unionByName(fresh)
+            changes = self._step_counts(current, sign=1).union(self._step_counts(earlier, sign=-1))
+            self._rates.replace(batch_id, self._rates_from(changes.union(so_far)))
 
     def _summarize(self, steps: DataFrame) -> DataFrame:
         """Per stretch: its end pages, and in `counts` a number for each of the flow's steps."""

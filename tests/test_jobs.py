@@ -6,7 +6,6 @@ from footfall import cli
 from footfall.plans import jobs
 from footfall.plans.task_queue import TaskQueue
 from footfall.sources.tasks import valid_tasks
-from footfall.streaming.visits import SessionVisitsJob
 from tests.comparison import assert_rows, rows_of
 from tests.shop_data import action, at, task, walk
 
@@ -122,7 +121,7 @@ def test_the_command_line_runs_a_stream_and_resumes_it(spark, tables, out, capsy
     command = ["stream", "visits", "--data", tables.folder, "--output", out, "--once"]
     assert cli.main(command) == 1
     assert "needs --actions" in capsys.readouterr().err
-    for _ in range(2):
+    for run in (1, 2):
         tables.actions.where("session_id = 'c'").write.mode("append").parquet(f"{out}-inbox")
-        assert cli.main([*command, "--actions", f"{out}-inbox"]) == 0
-    assert_rows(SessionVisitsJob(spark, out).result(), [("c", at(0), at(1), 1, 4)])
+        assert cli.main([*command, "--actions", f"{out}-inbox", "--save-as", f"{out}-{run}"]) == 0
+        assert_rows(spark.read.parquet(f"{out}-{run}"), [("c", at(0), at(1), 1, 2 * run)])
