@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.catalog import reports
+from footfall.catalog import Report, reports
 from footfall.database import Database, DatabaseError
 from footfall.plans.jobs import JOBS
 from footfall.plans.publishing import publish_city_clicks, publish_task_results
@@ -27,6 +27,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "list":
         for name, report in reports().items():
             print(f"{name:30}{inspect.getdoc(report).splitlines()[0]}")
+            for parameter, default in _parameters(report).items():
+                print(f"{'':32}{parameter} (default: {default})")
         return 0
 
     logging.basicConfig(format="%(message)s")
@@ -66,6 +68,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.add_argument("--output", help="folder for the tables that the report maintains")
     report.add_argument("--save-as", help="new Parquet table for the result, instead of a preview")
+    report.add_argument(
+        "--set",
+        nargs="+",
+        default=[],
+        metavar="NAME=VALUE",
+        help="parameters of the report, as `list` shows them; separate list items by commas",
+    )
 
     task = command("task", _run_task)
     task.add_argument("task_id", type=int)
@@ -99,11 +108,34 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
 def _run_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one report."""
     report = reports()[arguments.name]
-    keeps_tables = "output_dir" in inspect.signature(report).parameters
-    result = report(spark, arguments.data, *([arguments.output] if keeps_tables else []))
+    values = dict(_parse_setting(report, setting) for setting in arguments.set)
+    if "output_dir" in inspect.signature(report).parameters:
+        values["output_dir"] = arguments.output
+    result = report(spark, arguments.data, **values)
     _hand_over(result, arguments.save_as)
 
 
+def _parameters(report: Report) -> dict[str, object]:
+    """What can be set for a report besides its folders, with the defaults."""
+    optional = list(inspect.signature(report).parameters.values())[2:]
+    return {p.name: p.default for p in optional if p.name != "output_dir"}
+
+
+def _parse_setting(report: Report, setting: str) -> tuple[str, object]:
+    """`NAME=VALUE` as a parameter, which is a text, a list of texts or a whole number."""
+    name, _, text = setting.partition("=")
+    defaults = _parameters(report)
+    if name not in defaults:
+        raise argparse.ArgumentError(None, f"{report.__name__} has no parameter {name}")
+    if isinstance(defaults[name], str):
+        return name, text
+    if isinstance(defaults[name], tuple):
+        return name, text.split(",")
+    if not text.isdecimal():
+        raise argparse.ArgumentError(None, f"{name} must be a whole number")
+    return name, int(text)
+
+
 def _hand_over(result: DataFrame, path: str | None) -> None:
     if path:
         write_new_table(result, path)

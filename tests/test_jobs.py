@@ -99,6 +99,15 @@ def test_the_command_line_saves_a_report(spark, tables, out):
     assert_rows(spark.read.parquet(out), [(7, 2, 0, 0), (8, 1, 0, 0), (9, 0, 1, 0)])
 
 
+def test_the_command_line_sets_a_reports_parameters(spark, tables, out, capsys):
+    command = ["report", "session_incremental_merge", "--data", tables.folder, "--save-as", out]
+    assert cli.main([*command, "--set", "seed=1"]) == 1
+    assert "has no parameter seed" in capsys.readouterr().err
+    assert cli.main([*command, "--set", "boundaries=2024-01-01,2024-02-01,2024-03-02"]) == 0
+    loads = spark.read.parquet(out).where("session_id = 'a'").select("first_load", "last_load")
+    assert_rows(loads, [(3, 4)])
+
+
 def test_the_command_line_explains_a_bad_task(tables, out, capsys):
     assert cli.main(["task", "5", "--data", tables.folder, "--output", out]) == 1
     assert "task 5 is not valid" in capsys.readouterr().err
