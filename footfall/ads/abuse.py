@@ -65,7 +65,7 @@ def restated_stat(
     abusive = users_at_limit(clicks, carryover, limit).union(blacklist.select("user_id")).distinct()
     flags = materialize(abusive.withColumn("is_abusive", F.lit(True)))
     removed = F.count("is_abusive").alias("removed_clicks")
-    flagged = join_lookup(clicks, flags, "user_id", "left")
+    flagged = join_lookup(clicks, flags, "user_id", "left", spread_by="message_id")
     return daily_clicks(flagged, "province", "city", "ad_id", extra=(removed,)).select(
         *STAT_KEY,
         F.col("click_count").alias("raw_clicks"),

@@ -32,7 +32,8 @@ TREND_SLIDE = 10
 
 def allowed_clicks(messages: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The well-formed clicks of users who are not on the blacklist."""
-    return join_lookup(parse_clicks(messages), blacklist.select("user_id"), "user_id", "anti")
+    barred = blacklist.select("user_id")
+    return join_lookup(parse_clicks(messages), barred, "user_id", "anti", spread_by="message_id")
 
 
 def _click_count() -> Column:

@@ -44,6 +44,7 @@ def join_lookup(
     keys: str | Sequence[str],
     how: str = "inner",
     costly_facts: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join `facts` to a `lookup` that has few rows per key: inner, left, semi or anti.
 
@@ -51,6 +52,10 @@ def join_lookup(
     shuffled, and the facts of the hottest keys are spread over many tasks, each of which gets
     a copy of those keys' lookup rows. Hot keys are found in a sample; a miss costs time only.
     `costly_facts` come out of a shuffle; they are stored before sampling, not computed twice.
+
+    A hot key's rows are spread by the column `spread_by`, such as a row id. Without one they are
+    spread by their input partition, which separates identical rows too. A retried task repeats
+    either choice.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
@@ -59,8 +64,8 @@ def join_lookup(
     if costly_facts:
         facts = materialize(facts)
     salts = _salts_per_key(facts, keys)
-    # The input partition is a salt that spreads identical rows too, and a retried task repeats it.
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    origin = F.hash(spread_by) if spread_by else F.spark_partition_id()
+    salted = facts.withColumn("_salt", F.pmod(origin, salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

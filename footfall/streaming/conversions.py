@@ -89,8 +89,9 @@ def _match(clicks: DataFrame, payments: DataFrame) -> DataFrame:
         F.explode(F.array(period - 1, period)).alias("period"),
     )
     delay = F.unix_millis("pay_time") - F.unix_millis("click_time")
+    clicks = clicks.withColumn("period", period)
     return (
-        join_lookup(clicks.withColumn("period", period), offered, ["user_id", "period"])
+        join_lookup(clicks, offered, ["user_id", "period"], spread_by="message_id")
         .where(delay.between(0, HORIZON * 1000))
         .select("message_id", "pay_time", "user_id", "ad_id", "click_time")
     )

@@ -101,6 +101,14 @@ def test_a_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, fram
     assert largest_partition_share(joined) < 0.5
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_row_id_spreads_a_hot_key_that_lies_in_one_partition(spark, frame):
+    facts = spark.range(20_000, numPartitions=1).withColumn("k", F.lit(7))
+    joined = join_lookup(facts, frame([(7,)], "k bigint"), "k", spread_by="id")
+    assert joined.count() == 20_000
+    assert largest_partition_share(joined) < 0.5
+
+
 def test_a_tiled_join_equals_a_plain_join_and_spreads_the_crowded_key(frame):
     rng = random.Random(0)
     left = frame([(skewed_key(rng), n) for n in range(300)], "k bigint, a bigint")
