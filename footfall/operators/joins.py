@@ -5,11 +5,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from footfall.runtime import materialize
 
 BROADCAST_SETTING = "spark.footfall.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+STORED_BYTES_MARGIN = 64
 
 HOT_KEYS = 200
 HOT_KEY_SAMPLE = 0.01
@@ -28,14 +39,40 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure `table` and tell whether it is within `spark.footfall.broadcastBytes`.
 
     Spark's own estimate will not do: it goes by compressed file sizes and overlooks exploded rows.
-    Nothing fits in a session that has turned automatic broadcasts off.
+    Files far beyond the limit are not read just to confirm it. Nothing fits in a session that has
+    turned automatic broadcasts off.
     """
     settings = table.sparkSession.conf
     limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    if _stored_bytes(table) > STORED_BYTES_MARGIN * limit:
+        return False
+    return (table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0) <= limit
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind `table` if it is just some of their columns, and otherwise 0."""
+    plan = table._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Deduplicate", "SubqueryAlias"):
+        plan = plan.child()
+    is_stored = plan.nodeName() == "LogicalRelation" and table.inputFiles()
+    return plan.relation().sizeInBytes() if is_stored else 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in a row: eight, and its content if that varies."""
+    if isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType | BooleanType):
+        content = 8 * F.array_size(value).cast("long")
+    elif isinstance(kind, ArrayType | MapType):
+        content = F.octet_length(F.to_json(value))
+    else:
+        content = F.lit(0)
+    return 8 + F.coalesce(content, F.lit(0)).cast("long")
 
 
 def join_lookup(
