@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import bounds_of, from_lists, ranges, rows_of
+from footfall.llm.arrays import from_lists, ranges, rows_of
 from footfall.runtime import materialize
 
 FACTORS = 8
@@ -107,7 +107,7 @@ def descend(
 
 
 def fit_machine(examples: DataFrame, total: int, width: int, seed: int = 0) -> FactorizationMachine:
-    """Fit a machine to `total` `examples` with `key`, `label`, `features` below `width` and `values`.
+    """Fit `total` `examples`, each a `key`, a `label`, `features` below `width` and `values`.
 
     Examples are dealt by key into shards of bounded size. In each round every shard trains its own
     copy, and Spark averages the copies. The result does not depend on how the input is partitioned.

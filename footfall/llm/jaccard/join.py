@@ -115,7 +115,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents, with all their columns, keeping only the lowest id of each linked group.
 
-    Blank texts and rows without an id all stay. Of linked rows that repeat that lowest id, one stays.
+    Blank texts and rows without an id all stay. Of linked rows that repeat that lowest id, one
+    stays.
     """
     linked = JaccardJoin(documents, threshold, shingle_words).groups().where("n_links > 0")
     ids = linked.groupBy("doc_id").agg(

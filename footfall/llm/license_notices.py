@@ -6,8 +6,8 @@ from footfall.runtime import literal_table
 
 TEMPLATE_SCHEMA = "license_id string, family string, text string"
 
-# Short notices and telling sentences of each licence, by SPDX id. The part of an id before its first
-# hyphen names the family.
+# Short notices and telling sentences of each licence, by SPDX id. The part of an id before its
+# first hyphen names the family.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
     "BSD-2-Clause": [

@@ -65,7 +65,8 @@ class SourceMix:
             documents.select(document_id(), *self._placed, size.alias("size"))
         )
         totals = self._sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
-        weights = weights.where("weight > 0").groupBy(_origin()).agg(F.sum("weight").alias("weight"))
+        weight = F.sum("weight").alias("weight")
+        weights = weights.where("weight > 0").groupBy(_origin()).agg(weight)
         self._sources = materialize(totals.join(weights, "origin", "left").fillna(0, "weight"))
 
     def plan(self, budget: float) -> DataFrame:
@@ -94,7 +95,7 @@ class SourceMix:
         return repeated.select(numbered.alias("row")).select("row.*")
 
     def _targets(self, budget: float) -> DataFrame:
-        """The sources with their `target`. Each round is one aggregate that caps further sources."""
+        """The sources with their `target`. Each round is one aggregate that caps more of them."""
         if budget < 0:
             raise ValueError("budget must not be negative")
         cap = (F.col("source_size") * self._max_epochs).cast("double")

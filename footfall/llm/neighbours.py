@@ -1,7 +1,6 @@
 """Approximate nearest neighbours from one vantage-point tree per shard."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +52,12 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `count` nearest vectors found for each of `queries` (`vec_id`, `embedding`).
 
-    Gives `query_id`, `rank` from 1, `vec_id`, and the exact Euclidean distance as `score`; ties go to
-    the smaller id. A greater `relaxation` prunes more and may miss neighbours, and 1 is exact.
+    Gives `query_id`, `rank` from 1, `vec_id`, and the exact Euclidean distance as `score`; ties go
+    to the smaller id. A greater `relaxation` prunes more and may miss neighbours, and 1 is exact.
 
-    A query meets all vectors of its own length except those with its own id; if there are fewer than
-    `count`, it gets them all. Unusable queries, as `build_index` defines them, get no rows. Repeated
-    queries count once, while repeated vectors can each be a neighbour.
+    A query meets all vectors of its own length except those with its own id; if there are fewer
+    than `count`, it gets them all. Unusable queries, as `build_index` defines them, get no rows.
+    Repeated queries count once, while repeated vectors can each be a neighbour.
 
     Each task searches one shard for one block of about `block_values` query numbers.
     """
@@ -95,7 +94,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _dealt(vectors: DataFrame, part: str, values: int) -> tuple[DataFrame, int]:
-    """The usable vectors with their `length` and a `part` of about `values` numbers, and the parts."""
+    """The usable vectors with `length` and a `part` of about `values` numbers; how many parts."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists("embedding", lambda value: value != 0)
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero).select(

@@ -57,17 +57,18 @@ def format_preferences(
 
     `turns` has `pair_id`, `side` (`chosen` or `rejected`), `turn`, `role` and `text`; both sides
     number their turns alike. The longest run of turns with which both begin is rendered once, as
-    `prompt`, and the rest of each as `chosen` and `rejected`. `chosen_mask` and `rejected_mask` list
-    the spans (`start`, `end`, in characters from 0) to train on; all else is masked. There are also
-    the numbers of turns in the three texts, and `is_trainable`: whether both masks hold something.
+    `prompt`, and the rest of each as `chosen` and `rejected`. `chosen_mask` and `rejected_mask`
+    list the spans (`start`, `end`, in characters from 0) to train on; all else is masked. There are
+    also the numbers of turns in the three texts, and `is_trainable`: whether both masks hold
+    something.
 
     A pair is one row with `part` 0. A very long one continues in further parts of `turns_per_part`
     turn numbers, whose texts read on from each other, so that no task has to hold all of it.
 
     Repeated rows count once. Turns with the same number go by role, then text, and those without a
-    number come first. A null role is `unknown` and a null text is empty. Rows without a `pair_id` or
-    with another side belong to no pair. Equal sides give empty completions, and a missing side an
-    empty prompt. An empty table gives an empty result.
+    number come first. A null role is `unknown` and a null text is empty. Rows without a `pair_id`
+    or with another side belong to no pair. Equal sides give empty completions, and a missing side
+    an empty prompt. An empty table gives an empty result.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")

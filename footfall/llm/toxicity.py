@@ -141,7 +141,7 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def toxicity(model: ToxicityModel, text: str = "text") -> Column:
-    """A whole text's score from 0 to 1. A null or empty text scores like one without known terms."""
+    """A whole text's score from 0 to 1. A null or empty text is one without known terms."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -1,4 +1,4 @@
-"""A vantage-point tree over one shard of vectors (Yianilos, 1993), searched by many queries at once."""
+"""A vantage-point tree over one shard (Yianilos, 1993), searched by many queries at once."""
 
 from typing import NamedTuple
 

@@ -35,7 +35,9 @@ def best_similarity(text: str, item: str) -> float:
 def test_the_index_finds_every_fingerprint_within_its_radius(radius):
     draw = random.Random(radius)
     stored = [draw.getrandbits(64) for _ in range(300)]
-    queries = [s ^ sum(1 << b for b in draw.sample(range(64), n % 15)) for n, s in enumerate(stored)]
+    queries = [
+        s ^ sum(1 << b for b in draw.sample(range(64), n % 15)) for n, s in enumerate(stored)
+    ]
     index = HammingIndex(np.array(stored, np.uint64), radius)
     found = {pair for part in index.near(np.array(queries, np.uint64)) for pair in zip(*part)}
     pairs = [(q, s) for q in range(300) for s in range(300)]
@@ -60,17 +62,25 @@ def test_verbatim_copies_of_every_length_are_found_at_any_place(frame, index_ent
         for before in (0, draw.randint(1, 40), draw.randint(1, 40)):
             expected.append((len(documents), words, 1.0, before, words))
             shouted = item.upper().replace(" ", "!! “", 3)
-            documents.append((len(documents), f"{prose(draw, before)} {shouted} {prose(draw, before)}"))
-    found = find_leaks(frame(documents, DOCUMENTS), frame(items, ITEMS), index_entries=index_entries)
+            documents.append(
+                (len(documents), f"{prose(draw, before)} {shouted} {prose(draw, before)}")
+            )
+    found = find_leaks(
+        frame(documents, DOCUMENTS), frame(items, ITEMS), index_entries=index_entries
+    )
     assert_rows(found, expected)
 
 
 def test_edited_copies_against_brute_force(frame):
     draw = random.Random(2)
     items = [prose(draw, draw.randint(20, 80)) for _ in range(300)]
-    texts = [f"{prose(draw, 9)} {edited(draw, i, draw.randint(1, 6))} {prose(draw, 9)}" for i in items]
+    texts = [
+        f"{prose(draw, 9)} {edited(draw, i, draw.randint(1, 6))} {prose(draw, 9)}" for i in items
+    ]
     exact = {number: best_similarity(*pair) for number, pair in enumerate(zip(texts, items))}
-    leaks = find_leaks(frame(list(enumerate(texts)), DOCUMENTS), frame(list(enumerate(items)), ITEMS))
+    leaks = find_leaks(
+        frame(list(enumerate(texts)), DOCUMENTS), frame(list(enumerate(items)), ITEMS)
+    )
     found = rows_of(leaks)
     for doc_id, item_id, similarity, _, _ in found:
         assert doc_id == item_id and 0.75 <= similarity == pytest.approx(exact[doc_id])

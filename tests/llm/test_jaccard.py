@@ -65,7 +65,8 @@ def test_groups_and_links_equal_brute_force(frame, threshold, width):
     stands_for = dict(rows_of(join.members()))
     pairs = {(left, right): tuple(sizes) for left, right, *sizes in rows_of(join.pairs())}
     ends = {(a, b): sorted([stands_for[a], stands_for[b]]) for a in stands_for for b in stands_for}
-    assert {k: pairs[a, b] for k, (a, b) in ends.items() if k[0] < k[1] and (a, b) in pairs} == links
+    expanded = {k: pairs[a, b] for k, (a, b) in ends.items() if k[0] < k[1] and (a, b) in pairs}
+    assert expanded == links
 
 
 def test_crowds_are_split_without_losing_links(frame, monkeypatch, nothing_fits_broadcast):
@@ -110,4 +111,6 @@ def test_an_empty_table_stays_empty(frame):
 
 def test_report_matches_its_definition(spark, sample_dir):
     report, data_dir = reports.near_duplicate_groups, sample_dir("sf0.01")
-    assert_rows(report(spark, data_dir), rows_of(sql_result(corpus_sql(report), data_dir, "documents")))
+    assert_rows(
+        report(spark, data_dir), rows_of(sql_result(corpus_sql(report), data_dir, "documents"))
+    )

@@ -25,7 +25,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, out)
     item = prose(draw, 30)
     texts |= {200: None, 201: "", 202: "12 345", 203: texts[0], 204: texts[1].upper() + " more"}
     texts |= {205: f"{prose(draw, 30_000)} {item}", 206: prose(draw, 30_000)}
-    documents = [(n, text, [None, "xx"][n % 2], [None, "a", "b"][n % 3]) for n, text in texts.items()]
+    documents = [
+        (n, text, [None, "xx"][n % 2], [None, "a", "b"][n % 3]) for n, text in texts.items()
+    ]
     data_dir = write_corpus(
         tmp_path, documents=[*documents, documents[2]], labels=labels, benchmark=[(1, item)]
     )

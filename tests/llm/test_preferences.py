@@ -68,7 +68,10 @@ def test_odd_rows(frame):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
     assert_rows(
         found.select("pair_id", "prompt", "chosen", "rejected", "is_trainable"),
-        [(1, "unknown:; user:a; user:b; ", "", "", False), (2, "", f"assistant:{long}; ", "", False)],
+        [
+            (1, "unknown:; user:a; user:b; ", "", "", False),
+            (2, "", f"assistant:{long}; ", "", False),
+        ],
     )
 
 

@@ -46,7 +46,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     rows = scores.join(read_table(spark, data_dir, "labels"), "doc_id").collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
     for label, least in [(0, 0.99), (1, 0.88)]:
-        assert np.mean([r.predicted == label for r in rows if r.held_out and r.toxic == label]) > least
+        right = [r.predicted == label for r in rows if r.held_out and r.toxic == label]
+        assert np.mean(right) > least
 
 
 def test_odd_rows(frame):
