@@ -1,8 +1,8 @@
 """From raw documents to a training mix.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and works
-on all that the stage before it kept. All columns of `docs` pass through unchanged, whatever their
-names, and an empty table stays empty. Texts of any length are judged whole.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and
+works on all that the stage before it kept. All columns of `docs` pass through unchanged, whatever
+their names, and an empty table stays empty. Texts of any length are judged whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,18 @@ def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that score 0.5 or more under a model learned from `labels`; without any, all stay."""
+    """Drop texts that score 0.5 or more under a model learned from the non-null `labels`.
+
+    A null text scores like an empty one, and repeated rows alike. Without labels, all stay.
+    """
     return drop_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of exact and near copies. Blank texts stay."""
+    """Keep one row, with the lowest id, of each group of exact and near copies.
+
+    Repeated rows are copies. Null and blank texts stay, and so do rows without an id.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -42,7 +48,10 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document none, one or two times, numbered in `epoch`. Null is a source of its own."""
+    """Take each document none, one or two times, numbered in `epoch`.
+
+    Null is a source of its own, a null text has no words, and repeated rows are taken together.
+    """
     return SourceMix(docs, cycling_weights(docs, SOURCE_WEIGHTS)).take(MIX_BUDGET)
 
 
