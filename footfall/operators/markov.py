@@ -5,7 +5,6 @@ from itertools import pairwise
 from operator import mul
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,11 +13,15 @@ from footfall.operators.joins import fits_broadcast, join_lookup
 from footfall.runtime import materialize
 
 TOLERANCE = 5e-4
-DIRECT_SOLVE_NODES = 1000
 STEPS_PER_CHECK = 6
+MAX_CHECKS = 500
 LINKS_PER_LANE = 100_000
 
 
+class NotConverging(RuntimeError):
+    """An iteration did not reach its tolerance within `MAX_CHECKS` rounds of steps."""
+
+
 class _Flow:
     """The step `value = base + sum of share * sender's value`, for each value column of `base`.
 
@@ -83,7 +86,7 @@ def page_rank(
     flow = _Flow(nodes.select("node", F.lit(1.0).alias("mass")), shares)
 
     state = flow.start(mass=1.0)
-    while True:
+    for _ in range(MAX_CHECKS):
         states = [state]
         for _ in range(STEPS_PER_CHECK):
             states.append(materialize(flow.step(states[-1])))
@@ -91,6 +94,7 @@ def page_rank(
         if change.most - change.least <= tolerance * (1 - change.most):
             scores = state.select("node", (F.col("mass") / change.total_mass).alias("score"))
             return nodes.join(scores, "node")
+    raise NotConverging(f"the scores did not come within {tolerance}")
 
 
 def _extrapolate(states: list[DataFrame]) -> tuple[DataFrame, Row]:
@@ -132,54 +136,46 @@ def _extrapolate(states: list[DataFrame]) -> tuple[DataFrame, Row]:
     return history.select("node", "lanes", mass.alias("mass")), best
 
 
-def success_chances(
-    nodes: DataFrame,
-    moves: DataFrame,
-    tolerance: float = TOLERANCE,
-    direct_solve_nodes: int = DIRECT_SOLVE_NODES,
-) -> DataFrame:
+def success_chances(nodes: DataFrame, moves: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Add `chance` to `nodes` (`node`, `visits`, `successes`): that a walk from there succeeds.
 
-    A visit ends in success, goes on by one of the `moves`, or else ends in failure. A chain that
-    has been counted to be small is solved directly; any other by iterating on the cluster.
+    A visit ends in success, goes on by one of the `moves`, or else ends in failure. All walks are
+    followed step by step. Those still `open` will do no better or worse than the finished walks of
+    the best and the worst node, which bounds every chance long before most walks have ended
+    (Quatmann and Katoen, "Sound Value Iteration", 2018).
     """
     nodes = materialize(nodes)
-    shares = _move_shares(moves, nodes, "visits")
-    direct = nodes.select("node", (F.col("successes") / F.col("visits")).alias("chance"))
-    if nodes.count() <= direct_solve_nodes:
-        return nodes.join(_solve(direct, shares), "node")
-    return nodes.join(_iterate(direct, shares, tolerance), "node")
-
-
-def _solve(direct: DataFrame, shares: DataFrame) -> DataFrame:
-    starts, links = direct.toArrow().sort_by("node"), shares.toArrow()
-    ids, immediate = starts["node"].to_numpy(), starts["chance"].to_numpy()
-    sources, targets = (np.searchsorted(ids, links[end].to_numpy()) for end in ("source", "target"))
-    matrix = np.zeros((len(ids), len(ids)))
-    matrix[sources, targets] = links["share"].to_numpy()
-
-    # Nodes that cannot reach a success stay out of the system, so their chance is exactly 0.
-    hopeful = immediate > 0
-    while (reached := ~hopeful & matrix[:, hopeful].any(axis=1)).any():
-        hopeful |= reached
-    system = np.eye(hopeful.sum()) - matrix[np.ix_(hopeful, hopeful)]
-    chances = np.zeros(len(ids))
-    chances[hopeful] = np.linalg.solve(system, immediate[hopeful])
-    return direct.sparkSession.createDataFrame(pa.table({"node": ids, "chance": chances}))
-
-
-def _iterate(direct: DataFrame, shares: DataFrame, tolerance: float) -> DataFrame:
-    """Follow all walks backwards until those still `open` can no longer matter."""
+    # Staying on a node decides nothing, so only the visits that leave it count.
+    stays = moves.where("source = target").select(F.col("source").alias("node"), "moves")
+    departures = F.greatest(F.col("visits") - F.coalesce("moves", F.lit(0)), F.lit(1))
+    leaving = nodes.join(stays, "node", "left").withColumn("visits", departures)
+    shares = _move_shares(moves.where("source != target"), leaving, "visits")
+    direct = leaving.select("node", (F.col("successes") / F.col("visits")).alias("chance"))
     flow = _Flow(direct.withColumn("open", F.lit(0.0)), shares.select("target", "source", "share"))
-    state, hopeful = flow.start(chance=0.0, open=1.0), 0
-    while True:
+
+    chance, still_open = F.col("chance"), F.col("open")
+    of_finished = F.when(still_open < 1, chance / (1 - still_open))
+    state = _hopeful_start(flow)
+    for _ in range(MAX_CHECKS):
         for _ in range(STEPS_PER_CHECK):
             state = flow.step(state)
         state = materialize(state)
-        positive = state.where(F.col("chance") > 0)
-        reached, unsettled = positive.agg(
-            F.count("*"), F.count_if(F.col("open") > F.col("chance") * tolerance)
-        ).first()
-        if reached == hopeful and not unsettled:
-            return state.select(*direct.columns)
-        hopeful = reached
+        bounds = state.where(chance + still_open > 0).agg(
+            F.min(of_finished.otherwise(0.0)).alias("worst"),
+            F.max(of_finished.otherwise(1.0)).alias("best"),
+            F.min(F.try_divide(chance, still_open)).alias("least_settled"),
+        )
+        worst, best, least_settled = bounds.fillna(0.0, ["worst", "best"]).first()
+        if least_settled is None or best - worst <= 2 * tolerance * (least_settled + worst):
+            estimate = chance + still_open * ((best + worst) / 2)
+            return nodes.join(state.select("node", estimate.alias("chance")), "node")
+    raise NotConverging(f"the chances did not come within {tolerance}")
+
+
+def _hopeful_start(flow: _Flow) -> DataFrame:
+    """A state with one open walk on each node that can reach a success, and none on the others."""
+    state, reached = flow.start(), None
+    while (count := state.where("chance > 0").count()) != reached:
+        marked = state.withColumn("chance", F.signum("chance"))
+        state, reached = materialize(flow.step(marked)), count
+    return state.withColumns({"open": F.signum("chance"), "chance": F.lit(0.0)})
