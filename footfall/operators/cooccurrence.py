@@ -5,22 +5,25 @@ baskets, such as a crawler's, are accounted for without listing theirs:
 
 - Items that lie in exactly the same large baskets form one class. They are interchangeable there,
   so only the lowest few ids of a class can be anybody's neighbour through large baskets alone.
-- Two classes with two large baskets in common share one that is the largest of neither, so each
-  class's largest basket is left out when classes are paired.
+- A class looks for such neighbours only if it is in enough large baskets to beat what the small
+  ones gave. That search costs time quadratic in the classes of a basket, but shuffles no pairs.
 - The large baskets that a candidate pair shares are then counted by lookup.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import sum_if
-from footfall.operators.joins import join_in_tiles, join_lookup
+from footfall.operators.joins import join_lookup, shuffle_partitions
 from footfall.operators.ranking import top_per_group
 from footfall.operators.sets import count_shared, set_fingerprint
 from footfall.runtime import materialize
 
 SMALL_BASKET = 256
 MIN_SHARED = 2
+BLOCK_CLASSES = 2000
 
 
 def top_neighbours(contents: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
@@ -83,8 +86,10 @@ def _add_large_baskets(pairs: DataFrame, contents: DataFrame, count: int) -> Dat
         .select("set", F.col("basket").alias("element"), "size")
         .distinct()
     )
+    pairs = materialize(pairs)
+    contending = _contending_classes(pairs, classes, count)
     candidates = materialize(
-        pairs.unionByName(_large_only_candidates(classes, memberships, count))
+        pairs.unionByName(_large_only_candidates(classes, memberships, contending, count))
         .groupBy("item", "neighbour")
         .agg(F.sum("shared").alias("shared"))
     )
@@ -100,27 +105,77 @@ def _add_large_baskets(pairs: DataFrame, contents: DataFrame, count: int) -> Dat
     )
 
 
-def _large_only_candidates(classes: DataFrame, memberships: DataFrame, count: int) -> DataFrame:
-    """Each item's best neighbours if only large baskets counted, with `shared` left at 0."""
-    largest = memberships.groupBy("set").agg(
-        F.max(F.struct("size", "element"))["element"].alias("largest"),
-        F.count("*").alias("size"),
-    )
-    rest = materialize(
-        join_lookup(memberships.drop("size"), largest, "set")
-        .where(F.col("element") != F.col("largest"))
-        .select("element", "set", "size")
-    )
-    class_pairs = join_in_tiles(rest, rest.toDF("element", "other_set", "other_size"), "element")
-    overlaps = count_shared(class_pairs.drop("element").distinct(), memberships)
+def _contending_classes(pairs: DataFrame, classes: DataFrame, count: int) -> DataFrame:
+    """The classes with an item whose large baskets could outdo its last small-basket neighbour."""
+    last = top_per_group(pairs, ["item"], [F.desc("shared")], count, "place")
+    bars = classes.join(last.where(F.col("place") == count), "item", "left")
+    contends = F.col("size") >= F.greatest("shared", F.lit(MIN_SHARED))
+    return materialize(bars.where(contends).select("set").distinct())
+
 
+def _large_only_candidates(
+    classes: DataFrame, memberships: DataFrame, contending: DataFrame, count: int
+) -> DataFrame:
+    """The best neighbours of contending items if only large baskets counted; `shared` is left 0."""
     # One more than asked for, because an item may meet itself among them.
     lowest = top_per_group(classes, ["set"], ["item"], count + 1, "place")
-    lowest = materialize(lowest.select("set", "item").toDF("other_set", "neighbour"))
-    offers = join_lookup(overlaps, lowest, "other_set", costly_facts=True)
-    best = top_per_group(offers, ["set"], [F.desc("shared"), "neighbour"], count + 1, "place")
+    lowest = materialize(lowest.where(F.col("size") >= MIN_SHARED))
+    traits = (
+        memberships.groupBy("set")
+        .agg(F.max(F.struct("size", "element"))["element"].alias("largest"))
+        .join(lowest.where("place = 1").select("set", F.col("item").alias("leader")), "set")
+    )
+    members = materialize(join_lookup(memberships.drop("size"), traits, "set"))
+    nearest = _nearest_classes(join_lookup(members, contending, "set", "semi"), members, count + 1)
+
+    led = lowest.join(traits, "set").select(F.col("leader").alias("other"), "item")
+    offers = join_lookup(materialize(nearest), led, "other").withColumnRenamed("item", "neighbour")
+    best = top_per_group(offers, ["leader"], [F.desc("shared"), "neighbour"], count + 1, "place")
+    best = materialize(best.join(traits, "leader").select("set", "neighbour"))
     return (
-        join_lookup(classes, materialize(best.select("set", "neighbour")), "set")
+        join_lookup(classes, best, "set")
         .where(F.col("item") != F.col("neighbour"))
         .select("item", "neighbour", F.lit(0).alias("shared"))
     )
+
+
+def _nearest_classes(asking: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """For each `leader` of an asking class, the `other` leaders with most large baskets `shared`.
+
+    Classes are dealt into blocks, and a tile brings two blocks together with just the baskets that
+    both have. Its pairs are formed, counted and cut to the best within one task, so they are never
+    shuffled. A basket that is the largest of both classes is not paired but credited afterwards.
+    """
+    blocks = math.ceil(members.where("element = largest").count() / BLOCK_CLASSES) or 1
+    block, tile = F.pmod(F.xxhash64("leader"), F.lit(blocks)), ["row", "column"]
+
+    def sent(side: DataFrame, own: str, other_side: DataFrame, other: str) -> DataFrame:
+        reached = other_side.select("element", block.alias(other)).distinct()
+        copies = join_lookup(side.withColumn(own, block), reached, "element", spread_by="leader")
+        entry = F.struct("leader", F.xxhash64("largest").alias("largest")).alias("entry")
+        is_largest = (F.col("element") == F.col("largest")).alias("is_largest")
+        return copies.select(*tile, "element", entry, is_largest, F.lit(own == "row").alias("asks"))
+
+    def entries(condition: str) -> Column:
+        return F.collect_list(F.when(F.expr(condition), F.col("entry")))
+
+    meetings = F.array(
+        F.array(entries("asks and not is_largest"), entries("not asks")),
+        F.array(entries("asks and is_largest"), entries("not asks and not is_largest")),
+    )
+    same_largest = (F.col("a.largest") == F.col("b.largest")).cast("int")
+    counted = (
+        sent(asking, "row", members, "column")
+        .union(sent(members, "column", asking, "row"))
+        .repartition(shuffle_partitions(members.sparkSession), *tile)
+        .groupBy(*tile, "element")
+        .agg(meetings.alias("meetings"))
+        .select(*tile, F.explode("meetings").alias("sides"))
+        .select(*tile, F.explode(F.get("sides", 0)).alias("a"), F.get("sides", 1).alias("others"))
+        .select(*tile, "a", F.explode("others").alias("b"))
+        .groupBy(*tile, F.col("a.leader").alias("leader"), F.col("b.leader").alias("other"))
+        .agg((F.count("*") + F.max(same_largest)).alias("shared"))
+        .where(F.col("shared") >= MIN_SHARED)
+    )
+    order = [F.desc("shared"), "other"]
+    return top_per_group(counted.drop(*tile), ["leader"], order, count, "place")

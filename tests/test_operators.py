@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.operators.components import connected_components
 from footfall.operators.cooccurrence import top_neighbours
 from footfall.operators.joins import BROADCAST_SETTING, fits_broadcast, join_in_tiles, join_lookup
-from footfall.operators.markov import page_rank, success_chances
+from footfall.operators.markov import NotConverging, page_rank, success_chances
 from footfall.operators.ranking import number_rows
 from footfall.operators.sets import similar_owners
 from footfall.operators.timeline import trails, with_latest
@@ -152,6 +152,21 @@ def test_neighbours_are_exact_whichever_baskets_count_as_large(frame, small_bask
     assert_rows(found, expected)
 
 
+def test_neighbours_under_many_overlapping_crawlers_equal_brute_force(frame, monkeypatch):
+    monkeypatch.setattr("footfall.operators.cooccurrence.BLOCK_CLASSES", 64)
+    rng = np.random.default_rng(0)
+    holds = np.vstack([rng.random((24, 250)) < 0.5, rng.random((300, 250)) < 0.01])
+    shared = holds.T.astype(int) @ holds
+    np.fill_diagonal(shared, 0)
+    expected = [
+        (item, other, shared[item, other], rank)
+        for item in range(250)
+        for rank, other in enumerate(np.argsort(-shared[item], kind="stable")[:5], 1)
+    ]
+    contents = frame(np.argwhere(holds).tolist(), "basket bigint, item bigint")
+    assert_rows(top_neighbours(contents, 5, small_basket=6), expected)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_similar_owners_misses_no_pair(frame, threshold):
     rng = random.Random(0)
@@ -195,16 +210,26 @@ def test_page_rank_is_within_its_tolerance(frame, setting, monkeypatch, broadcas
     assert sum(scores) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("direct_solve_nodes", [0, 100])
-def test_success_chances_solve_the_chain_and_are_zero_where_hopeless(frame, direct_solve_nodes):
+@pytest.mark.parametrize("laps", [1, 1_000_000])
+def test_success_chances_solve_the_chain_and_are_zero_where_hopeless(frame, laps):
     moves = random_moves(20)
+    moves[-2:] *= laps
+    moves[3, 3] += laps
     successes = np.array([0, 2, 1] + [0] * 17)
     visits = moves.sum(axis=1) + successes + 12
     exact = np.linalg.solve(np.eye(20) - moves / visits[:, None], successes / visits)
     counts = list(zip(range(20), visits.tolist(), successes.tolist()))
     nodes = frame(counts, "node bigint, visits bigint, successes bigint")
     links = moves_frame(frame, moves)
-    solved = success_chances(nodes, links, direct_solve_nodes=direct_solve_nodes)
+    solved = success_chances(nodes, links)
     chances = [chance for *_, chance in sorted(rows_of(solved))]
     assert chances == pytest.approx(exact, rel=5e-4)
     assert chances[0] == chances[-2] == chances[-1] == 0
+
+
+def test_an_iteration_that_does_not_converge_says_so(frame, monkeypatch):
+    monkeypatch.setattr("footfall.operators.markov.MAX_CHECKS", 1)
+    moves = random_moves(20)
+    nodes = frame(list(enumerate(moves.sum(axis=1).tolist())), "node bigint, out_moves bigint")
+    with pytest.raises(NotConverging):
+        page_rank(nodes, moves_frame(frame, moves), tolerance=1e-15)
