@@ -10,13 +10,34 @@ _LABEL = "concat(CAST({id} AS STRING), {separator}, coalesce({name}, 'null'))"
 _COMMA_LIST = "array_join(sort_array(array_distinct({items})), ',')"
 _ORDERED_COMMA_LIST = "array_join(array_distinct(sort_array({entries}).label), ',')"
 
-# Spark's parser stops after the first value and would accept `{} junk`. Reading the text as the
-# first of exactly two array elements makes it check the text to its end.
+# Spark's parser stops after the first value and would accept `{} junk`. So the text is read as the
+# first of two array elements. The second is named by the text's hash, which the text cannot hold.
 _JSON_ELEMENTS = (
-    "from_json(concat('[', {text}, ',{{}}]'), 'array<map<string,{values}>>', "
+    """from_json(concat('[', {json}, ',{{"', md5({text}), '":null}}]'), """
+    "'array<map<string,{values}>>', "
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
 )
-_JSON_OBJECT = f"if(size({_JSON_ELEMENTS}) = 2, get({_JSON_ELEMENTS}, 0), NULL)"
+_JSON_OBJECT = (
+    f"get(transform(array({_JSON_ELEMENTS}), parts -> if("
+    "size(parts) = 2 AND map_contains_key(get(parts, 1), md5({text})), get(parts, 0), NULL)), 0)"
+)
+
+# The parser also rewrites numbers, as in `-0`. They pass through it as strings marked by that hash.
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,\]}])"
+)
+
+
+def _json_field(text: str, field: str) -> str:
+    opening, closing = f"concat('<', md5({text}))", f"concat('>', md5({text}))"
+    number = f"""concat('$1"', {opening}, '$2', {closing}, '"')"""
+    quoted = f"regexp_replace({text}, r'{_UP_TO_NUMBER}', {number})"
+    fields = _JSON_OBJECT.format(json=quoted, text=text, values="string")
+    value = f"try_element_at({fields}, {field})"
+    for mark in (f"""concat('"', {opening})""", f"""concat({closing}, '"')""", opening, closing):
+        value = f"replace({value}, {mark})"
+    return value
 
 
 def id_list(text: Column) -> Column:
@@ -46,12 +67,15 @@ def id_name_list(id_column: str, name_column: str) -> Column:
 
 def json_object(column: str, values: str = "string") -> Column:
     """A column of JSON text as a map; null unless it is one object with `values`-typed values."""
-    return F.expr(_JSON_OBJECT.format(text=column, values=values))
+    return F.expr(_JSON_OBJECT.format(json=column, text=column, values=values))
 
 
 def json_field(column: str, field: str) -> Column:
-    """A top-level field of a JSON object: a string unquoted, any other value as compact JSON."""
-    return F.try_element_at(json_object(column), F.lit(field))
+    """A top-level field of a JSON object: a string unquoted, any other value as compact JSON.
+
+    Numbers keep the digits they were written with.
+    """
+    return F.expr(_json_field(column, f"decode(X'{field.encode().hex()}', 'UTF-8')"))
 
 
 def register_sql_functions(spark: SparkSession) -> None:
@@ -62,12 +86,11 @@ def register_sql_functions(spark: SparkSession) -> None:
     - `comma_list(collect_set(text))`: distinct texts, ascending, joined by commas.
     - `ordered_comma_list(collect_set(struct(position, text)))`: the same, ordered by a number.
     """
-    parsed = _JSON_OBJECT.format(text="text", values="string")
     definitions = {
         "concat_long_string(id BIGINT, name STRING, separator STRING)": _LABEL.format(
             id="id", name="name", separator="separator"
         ),
-        "json_field(text STRING, field STRING)": f"try_element_at({parsed}, field)",
+        "json_field(text STRING, field STRING)": _json_field("text", "field"),
         "comma_list(items ARRAY<STRING>)": _COMMA_LIST.format(items="items"),
         "ordered_comma_list(entries ARRAY<STRUCT<position: BIGINT, label: STRING>>)": (
             _ORDERED_COMMA_LIST.format(entries="entries")

@@ -79,8 +79,13 @@ def test_age_bands_round_down(frame):
 
 def test_json_fields_come_from_whole_valid_objects_only(frame):
     unreadable = ['{"k": 0} x', "{'k': 0}", '{"k": 0', '[{"k": 0}]', '{"k": 0},{}', "", None]
+    unreadable += ['{"k":0},{}] junk', '{"k": 01}', '{"k": 1.}', '{"k": 0, 1: 2}']
     cases = {
         '{"k": 0}': "0",
+        '{"k": -0}': "-0",
+        '{"k": 0.1234567890123456789}': "0.1234567890123456789",
+        '{"a\\"": "1,", "k": [1E+2, "3,", {"b": -0.10}]}': '[1E+2,"3,",{"b":-0.10}]',
+        '{"a": [' + '"x", 1, ' * 20_000 + '2], "k": "\\"7\\""}': '"7"',
         '\n{ "k" : "0" }': "0",
         '{"k": 0.0}': "0.0",
         '{"k": {"a": [1, 2]}}': '{"a":[1,2]}',
