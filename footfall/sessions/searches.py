@@ -11,17 +11,28 @@ from footfall.operators.timeline import with_latest
 from footfall.runtime import materialize
 from footfall.sources.actions import action_kinds, having
 
+SKETCH_GROUPS = 1024
+
 
 def heavy_keywords(actions: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The keywords with at least `min_share` of all searches, from a frequent-items sketch.
 
     The sketch has a fixed size, so the long tail of keywords is never shuffled. Its counts are
     off by less than a quarter of `min_share`; keywords that close to the limit are reported too.
+    The sketches of the input splits are merged in groups first, so no task merges them all.
     """
     tracked, kept = math.ceil(20 / min_share), math.ceil(2 / min_share)
-    sketch = actions.where(action_kinds()["search"]).agg(
-        F.expr(f"approx_top_k(search_keyword, {kept}, {tracked})").alias("keywords"),
-        F.count("*").alias("total_searches"),
+    groups = (
+        actions.where(action_kinds()["search"])
+        .groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(search_keyword, {tracked})").alias("sketch"),
+            F.count("*").alias("searches"),
+        )
+    )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {kept})"
+    sketch = groups.groupBy(F.col("searches") > 0).agg(
+        F.expr(merged).alias("keywords"), F.sum("searches").alias("total_searches")
     )
     return sketch.select(
         F.inline("keywords").alias("search_keyword", "approx_count"), "total_searches"
