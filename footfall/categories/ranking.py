@@ -60,11 +60,14 @@ def selected_category_counts(
 ) -> DataFrame:
     """Category counts of each task's `selected` sessions, within the task's date range.
 
-    Actions are counted before the join, so even a giant session brings few rows to it.
+    Actions are counted before the join, so even a giant session brings few rows to it. They are
+    repeated per task only after it.
     """
     in_range = in_task_ranges(session_actions(actions), tasks)
-    counts = per_task(stage_counts(in_range, "category", "date_zone", "session_id"), tasks)
-    return counts.drop("date_zone").join(selected, ["session_id", "task_id"], "semi")
+    counts = stage_counts(in_range, "category", "date_zone", "session_id")
+    choosers = selected.groupBy("session_id").agg(F.collect_list("task_id").alias("choosers"))
+    chosen = per_task(counts.join(choosers, "session_id"), tasks)
+    return chosen.where("array_contains(choosers, task_id)").drop("date_zone", "choosers")
 
 
 def hottest_per_segment(actions: DataFrame, users: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -28,6 +28,9 @@ HOT_KEY_MIN_SAMPLED = 10
 SALTS_PER_PARTITION = 8
 STREAM_SALTS = 8
 TILE_ROWS = 2000
+REMEMBERED_SAMPLES = 256
+
+_sampled_plans: dict[int, list[Row]] = {}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -112,14 +115,7 @@ def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     if facts.isStreaming:
         return F.lit(STREAM_SALTS)
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    counts = (
-        facts.sample(fraction=HOT_KEY_SAMPLE, seed=0)
-        .select(fingerprint.alias("fingerprint"))
-        .rollup("fingerprint")
-        .count()
-        .where(F.col("count") >= HOT_KEY_MIN_SAMPLED)
-    )
-    hottest = dict(counts.orderBy(F.desc("count")).take(HOT_KEYS + 1))
+    hottest = dict(_hottest_keys(facts.select(fingerprint.alias("fingerprint"))))
     sampled = hottest.pop(None, 0)
     parts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     salts = {key: math.ceil(parts * count / sampled) for key, count in hottest.items()}
@@ -130,6 +126,19 @@ def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     return F.when(fingerprint.isin(list(salts)), by_key[fingerprint]).otherwise(1)
 
 
+def _hottest_keys(fingerprints: DataFrame) -> list[Row]:
+    """The most frequent fingerprints in a sample, and its size under null; once for each plan."""
+    plan = fingerprints.semanticHash()
+    if (hottest := _sampled_plans.get(plan)) is None:
+        counts = fingerprints.sample(fraction=HOT_KEY_SAMPLE, seed=0).rollup("fingerprint").count()
+        counts = counts.where(F.col("count") >= HOT_KEY_MIN_SAMPLED)
+        hottest = counts.orderBy(F.desc("count")).take(HOT_KEYS + 1)
+        if len(_sampled_plans) >= REMEMBERED_SAMPLES:
+            _sampled_plans.clear()
+        _sampled_plans[plan] = hottest
+    return hottest
+
+
 def join_in_tiles(
     left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
