@@ -1,6 +1,6 @@
-"""The click counts that the batch and the streaming ad jobs share, and the tables they live in."""
+"""The click counts that the batch and the streaming ad jobs share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import (
@@ -14,7 +14,6 @@ from footfall.functions.times import (
 )
 from footfall.operators.joins import join_lookup
 from footfall.operators.ranking import top_per_group
-from footfall.sinks.incremental import CountTable
 from footfall.sources.ad_log import parse_clicks
 
 USER_KEY = ("click_date", "user_id", "ad_id")
@@ -32,8 +31,12 @@ TREND_SLIDE = 10
 
 def allowed_clicks(messages: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The well-formed clicks of users who are not on the blacklist."""
-    barred = blacklist.select("user_id")
-    return join_lookup(parse_clicks(messages), barred, "user_id", "anti", spread_by="message_id")
+    return without_users(parse_clicks(messages), blacklist)
+
+
+def without_users(clicks: DataFrame, users: DataFrame) -> DataFrame:
+    """The clicks of everybody but `users`."""
+    return join_lookup(clicks, users.select("user_id"), "user_id", "anti", spread_by="message_id")
 
 
 def _click_count() -> Column:
@@ -79,20 +82,18 @@ def arrival_second() -> Column:
     return F.unix_seconds("arrival_time")
 
 
-def trend_rows(counts: DataFrame) -> DataFrame:
-    """Counts by `minute` and ad, added up and labelled with their date, hour and minute."""
+def trend_key() -> list[Column]:
+    """The date, hour and minute of `minute` as labels, and the ad."""
     minute = F.col("minute")
-    totals = counts.groupBy(minute, "ad_id").agg(F.sum("click_count").alias("click_count"))
-    return totals.select(
+    return [
         day_text(minute).alias("click_date"),
         hour_text(minute).alias("click_hour"),
         minute_text(minute).alias("click_minute"),
-        "ad_id",
-        "click_count",
-    )
+        F.col("ad_id"),
+    ]
 
 
-def user_count_table(spark: SparkSession, folder: str, merge_on_write: bool = False) -> CountTable:
-    """The stored clicks per day, user and ad."""
-    path, day = f"{folder}/ad_user_click_count", F.col("click_date").try_cast("date")
-    return CountTable(spark, path, USER_COUNT_SCHEMA, USER_KEY, day, merge_on_write)
+def trend_rows(counts: DataFrame) -> DataFrame:
+    """Counts by `minute` and ad, added up and labelled with their date, hour and minute."""
+    totals = counts.groupBy("minute", "ad_id").agg(F.sum("click_count").alias("click_count"))
+    return totals.select(*trend_key(), "click_count")

@@ -8,10 +8,10 @@ from footfall.ads.counts import (
     STAT_KEY,
     STAT_SCHEMA,
     TOP_ADS_SCHEMA,
+    USER_COUNT_SCHEMA,
     USER_KEY,
     daily_clicks,
     top_ads,
-    user_count_table,
     user_daily_clicks,
 )
 from footfall.functions.numbers import sum_if
@@ -24,7 +24,8 @@ class UserCountLoader:
     """Clicks per day, user and ad. A load rewrites the days it touches with one row per key."""
 
     def __init__(self, spark: SparkSession, folder: str, carryover: DataFrame):
-        self.table = user_count_table(spark, folder, merge_on_write=True)
+        path, day = f"{folder}/ad_user_click_count", F.col("click_date").try_cast("date")
+        self.table = CountTable(spark, path, USER_COUNT_SCHEMA, USER_KEY, day)
         self.table.add(OPENING_BATCH, carryover)
 
     def apply(self, load: int, clicks: DataFrame) -> None:

@@ -12,8 +12,8 @@ from footfall.runtime import output_folder
 from footfall.sinks.partitions import replace_partitions
 from footfall.sources.actions import payments
 from footfall.sources.ad_log import parse_clicks
-from footfall.sources.loads import split_into_loads
-from footfall.sources.tables import Warehouse
+from footfall.sources.loads import numbered_loads, split_into_loads
+from footfall.sources.tables import Source, Warehouse
 
 LOAD_BOUNDARIES = ("2024-03-02 12:00", "2024-03-07 12:00")
 
@@ -22,14 +22,20 @@ def _allowed(shop: Warehouse) -> DataFrame:
     return counts.allowed_clicks(shop.ad_messages, shop.blacklist)
 
 
-def ad_province_top3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's three most clicked ads per province, recomputed from the stored log."""
+def ad_province_top3(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Each day's three most clicked ads per province, recomputed from the stored log.
+
+    Only `ad_blacklist` applies, so this checks the `top-ads` stream and not the whole ad job.
+    """
     clicks = _allowed(Warehouse(spark, data_dir))
     return counts.top_ads(counts.daily_clicks(clicks, "province", "ad_id"))
 
 
-def ad_click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ad's clicks per minute in the log's last hour, recomputed from the stored log."""
+def ad_click_trend(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Each ad's clicks per minute in the log's last hour, recomputed from the stored log.
+
+    Only `ad_blacklist` applies, so this checks the `ad-trend` stream and not the whole ad job.
+    """
     shop = Warehouse(spark, data_dir)
     last_slot = floor_to(F.max(counts.arrival_second()), counts.TREND_SLIDE)
     start = last_slot + counts.TREND_SLIDE - counts.TREND_WINDOW
@@ -41,7 +47,7 @@ def ad_click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_user_count_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: int = 1
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, load: int = 1
 ) -> DataFrame:
     """Add the log's clicks per day, user and ad to the stored totals, and show each change."""
     shop = Warehouse(spark, data_dir)
@@ -52,43 +58,44 @@ def ad_user_count_merge(
 
 def ad_stat_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     boundaries: Sequence[str] = LOAD_BOUNDARIES,
 ) -> DataFrame:
     """Daily clicks per province, city and ad, built from loads cut at the `boundaries` times."""
     loader = StatLoader(spark, output_folder(spark, output_dir, "ads"))
-    return _load_in_turn(loader, _allowed(Warehouse(spark, data_dir)), boundaries)
+    return _load_in_turn(loader, Warehouse(spark, data_dir), boundaries)
 
 
 def province_top_ads_replace(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     boundaries: Sequence[str] = LOAD_BOUNDARIES,
 ) -> DataFrame:
     """Each day's top three ads per province, built from loads cut at the `boundaries` times."""
     loader = TopAdsLoader(spark, output_folder(spark, output_dir, "ads"))
-    return _load_in_turn(loader, _allowed(Warehouse(spark, data_dir)), boundaries)
+    return _load_in_turn(loader, Warehouse(spark, data_dir), boundaries)
 
 
 def _load_in_turn(
-    loader: StatLoader | TopAdsLoader, clicks: DataFrame, boundaries: Sequence[str]
+    loader: StatLoader | TopAdsLoader, shop: Warehouse, boundaries: Sequence[str]
 ) -> DataFrame:
     moments = [F.timestamp_seconds(F.lit(epoch_second(boundary))) for boundary in boundaries]
-    for load, rows in enumerate(split_into_loads(clicks, F.col("arrival_time"), moments), 1):
-        loader.apply(load, rows)
+    loads = split_into_loads(shop.ad_messages, F.col("arrival_time"), moments)
+    for load, messages in numbered_loads(loads, loader.table.path):
+        loader.apply(load, counts.allowed_clicks(messages, shop.blacklist))
     return loader.table.read()
 
 
-def ad_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_count_lookup(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every click with its user's total so far for that day and ad, as blacklist evidence."""
     shop = Warehouse(spark, data_dir)
     return abuse.running_totals(parse_clicks(shop.ad_messages), shop.carryover)
 
 
 def ad_stat_restatement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Daily statistics for billing, without any click that an abusive user ever made."""
     shop = Warehouse(spark, data_dir)
@@ -97,39 +104,39 @@ def ad_stat_restatement(
     return replace_partitions(restated, path, "date_key")
 
 
-def blacklist_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_threshold_sweep(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many users and clicks the blacklist would catch at other daily limits."""
     shop = Warehouse(spark, data_dir)
     return abuse.limit_sweep(parse_clicks(shop.ad_messages), shop.blacklist)
 
 
-def ad_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_click_bursts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Users who click one ad ten times within a minute, which a daily limit can miss."""
     return abuse.click_bursts(parse_clicks(Warehouse(spark, data_dir).ad_messages))
 
 
-def ad_trend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_trend_spikes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The minutes in which an ad's clicks jump far above its previous hour."""
     return abuse.click_spikes(_allowed(Warehouse(spark, data_dir)))
 
 
-def ad_pay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_pay_attribution(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Payments per ad, each credited to its user's last ad click of the 24 hours before."""
     shop = Warehouse(spark, data_dir)
     return audience.payment_attribution(_allowed(shop), payments(shop.actions))
 
 
-def ad_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_audience_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each ad's clicks, reach and repeat users by sex and age decade."""
     shop = Warehouse(spark, data_dir)
     return audience.audience_profile(_allowed(shop), shop.users)
 
 
-def approx_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ad_reach(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The estimated distinct users of each ad, per province and overall."""
     return audience.estimated_reach(_allowed(Warehouse(spark, data_dir)))
 
 
-def approx_ad_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ad_audience_overlap(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The estimated users that each two of the twenty most clicked ads have in common."""
     return audience.audience_overlaps(_allowed(Warehouse(spark, data_dir)))

@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import SKETCH_BITS
-from footfall.functions.times import day_of
+from footfall.functions.times import day_of, is_day_label
 from footfall.sources.actions import timed_actions
 
 
 def daily_user_sketches(actions: DataFrame) -> DataFrame:
-    """Per category and day: its clicks, and its users as a HyperLogLog sketch of bounded size."""
+    """Per category and day: its clicks, and its users as a HyperLogLog sketch of bounded size.
+
+    Clicks that were logged on another day get a row under that `logged_day`, so that a later load
+    adds to a day instead of replacing it.
+    """
+    day, logged = day_of(F.col("action_second")), F.col("action_date")
+    logged_day = F.when(is_day_label(logged), logged).otherwise(F.concat(day, F.lit("-undated")))
     return (
         timed_actions(actions, "user_id", "click_category_id")
         .groupBy(
             F.col("click_category_id").alias("category_id"),
-            day_of(F.col("action_second")).alias("click_day"),
+            day.alias("click_day"),
+            logged_day.alias("logged_day"),
         )
         .agg(
             F.count("*").alias("click_count"),
@@ -23,6 +30,13 @@ def daily_user_sketches(actions: DataFrame) -> DataFrame:
     )
 
 
+def merged_by_day(sketches: DataFrame) -> DataFrame:
+    """One summary per category and day, whenever its clicks were logged."""
+    return sketches.groupBy("category_id", "click_day").agg(
+        F.sum("click_count").alias("click_count"), F.hll_union_agg("users").alias("users")
+    )
+
+
 def rolling_users(sketches: DataFrame) -> DataFrame:
     """Estimated distinct users on each day, and on the seven calendar days that end with it."""
     week = Window.partitionBy("category_id").orderBy(F.unix_date("click_day")).rangeBetween(-6, 0)

@@ -6,18 +6,20 @@ from footfall.categories import audience, baskets, ranking
 from footfall.runtime import output_folder
 from footfall.sessions.selection import select_sessions
 from footfall.sessions.summary import session_actions, session_details
-from footfall.sinks.partitions import replace_partitions, write_new_table, write_task_rows
+from footfall.sinks.partitions import publish_table, replace_partitions, write_task_rows
 from footfall.sources.actions import stage_counts
-from footfall.sources.tables import Warehouse
+from footfall.sources.tables import Source, Warehouse
 from footfall.sources.tasks import valid_tasks
 
 
-def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Clicks, orders and payments of every category."""
     return stage_counts(Warehouse(spark, data_dir).actions, "category")
 
 
-def top_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_categories(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """For every session task, the ten hottest categories among the sessions it selects."""
     shop = Warehouse(spark, data_dir)
     tasks = valid_tasks(shop.tasks, "session")
@@ -31,43 +33,44 @@ def top_categories(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def top_category_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The ten most active sessions in each of the ten hottest categories."""
     timed = session_actions(Warehouse(spark, data_dir).actions)
     path = f"{output_folder(spark, output_dir, 'categories')}/top10_category_session"
-    return write_new_table(ranking.top_sessions_overall(timed), path)
+    return publish_table(ranking.top_sessions_overall(timed), path)
 
 
 def top_session_detail(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Every action of the most active sessions of the ten hottest categories."""
     timed = session_actions(Warehouse(spark, data_dir).actions)
     path = f"{output_folder(spark, output_dir, 'categories')}/session_detail"
-    return write_new_table(session_details(timed, ranking.top_sessions_overall(timed)), path)
+    return publish_table(session_details(timed, ranking.top_sessions_overall(timed)), path)
 
 
-def segment_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_top_categories(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The ten hottest categories for every sex and age decade."""
     shop = Warehouse(spark, data_dir)
     return ranking.hottest_per_segment(shop.actions, shop.users)
 
 
-def category_daily_rank_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_daily_rank_change(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each day's ten most clicked categories against the day before."""
     return ranking.daily_rank_changes(Warehouse(spark, data_dir).actions)
 
 
-def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_category_sets(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The sets of categories that are often ordered together."""
     return baskets.frequent_sets(Warehouse(spark, data_dir).actions)
 
 
 def approx_rolling_active_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Estimated daily and seven-day distinct users per category, from stored daily sketches."""
     sketches = audience.daily_user_sketches(Warehouse(spark, data_dir).actions)
     path = f"{output_folder(spark, output_dir, 'categories')}/category_day_users"
-    return audience.rolling_users(replace_partitions(sketches, path, "click_day"))
+    loaded = replace_partitions(sketches, f"{path}_as_logged", "logged_day")
+    return audience.rolling_users(publish_table(audience.merged_by_day(loaded), path))

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 
@@ -11,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.catalog import Report, reports
 from footfall.database import Database, DatabaseError
 from footfall.plans.jobs import JOBS
+from footfall.plans.overview import publish_overview
 from footfall.plans.publishing import publish_city_clicks, publish_task_results
 from footfall.plans.task_queue import TaskQueue
 from footfall.runtime import build_session
 from footfall.sinks.partitions import write_new_table
+from footfall.sources.actions import DateRange
+from footfall.sources.loads import LoadChanged
 from footfall.sources.streams import folder_stream, kafka_messages
-from footfall.sources.tables import SCHEMAS, SchemaMismatch, Warehouse
+from footfall.sources.tables import SCHEMAS, SchemaMismatch, Warehouse, catalog_table
 from footfall.sources.tasks import TaskError, find_task
-from footfall.streaming.wiring import MESSAGES, STREAM_JOBS
+from footfall.streaming.replay import MESSAGES
+from footfall.streaming.wiring import STREAM_JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -36,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"footfall {arguments.command}", arguments.local_cores)
     try:
         arguments.run(spark, arguments)
-    except (TaskError, SchemaMismatch, DatabaseError, argparse.ArgumentError) as error:
+    except (TaskError, SchemaMismatch, LoadChanged, DatabaseError, argparse.ArgumentError) as error:
         print(f"footfall: {error}", file=sys.stderr)
         return 1
     return 0
@@ -47,24 +52,23 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the reports.")
 
-    def command(name: str, run: Callable, other_sources: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--data", required=True, help="folder of the input tables")
         sub.add_argument("--local-cores", type=int, help="run on this machine, on so many cores")
-        if other_sources:
-            for store in ("database", "catalog"):
-                sub.add_argument(
-                    f"--from-{store}",
-                    nargs="+",
-                    default=[],
-                    choices=SCHEMAS,
-                    metavar="TABLE",
-                    help=f"input tables to take from the {store} instead",
-                )
+        for store in ("database", "catalog"):
+            sub.add_argument(
+                f"--from-{store}",
+                nargs="+",
+                default=[],
+                type=_table_and_name,
+                metavar="TABLE[=NAME]",
+                help=f"input tables to take from the {store} instead, with their names there",
+            )
         return sub
 
-    report = command("report", _run_report, other_sources=False)
+    report = command("report", _run_report)
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.add_argument("--output", help="folder for the tables that the report maintains")
     report.add_argument("--save-as", help="new Parquet table for the result, instead of a preview")
@@ -86,6 +90,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish-clicks", _publish_clicks)
 
+    overview = commands.add_parser("overview", help=_publish_overview.__doc__)
+    overview.set_defaults(run=_publish_overview)
+    overview.add_argument("result", help="name of the table to write")
+    overview.add_argument("--actions", default="user_visit_action", help="name of the action log")
+    overview.add_argument("--users", default="user_info", help="name of the user table")
+    overview.add_argument("--products", default="product_info", help="name of the catalogue")
+    overview.add_argument("--start", help="first date to cover")
+    overview.add_argument("--end", help="last date to cover")
+    overview.add_argument("--local-cores", type=int, help="run on this machine, on so many cores")
+
     stream = command("stream", _run_stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--output", required=True, help="folder for tables and saved progress")
@@ -99,9 +113,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _table_and_name(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if table not in SCHEMAS:
+        raise argparse.ArgumentTypeError(f"{table} is none of {', '.join(SCHEMAS)}")
+    return table, name or table
+
+
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    tables = {name: Database.from_settings(spark).read(name) for name in arguments.from_database}
-    tables.update({name: spark.table(name) for name in arguments.from_catalog})
+    tables = {table: catalog_table(spark, name) for table, name in arguments.from_catalog}
+    for table, name in arguments.from_database:
+        first_id = re.search(r"(\w+) bigint", SCHEMAS[table])[1]
+        tables[table] = Database.from_settings(spark).read(name, split_by=first_id)
     return Warehouse(spark, arguments.data, **tables)
 
 
@@ -111,7 +134,7 @@ def _run_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     values = dict(_parse_setting(report, setting) for setting in arguments.set)
     if "output_dir" in inspect.signature(report).parameters:
         values["output_dir"] = arguments.output
-    result = report(spark, arguments.data, **values)
+    result = report(spark, _warehouse(spark, arguments), **values)
     _hand_over(result, arguments.save_as)
 
 
@@ -168,6 +191,12 @@ def _publish_clicks(spark: SparkSession, arguments: argparse.Namespace) -> None:
     publish_city_clicks(_warehouse(spark, arguments).actions, Database.from_settings(spark))
 
 
+def _publish_overview(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish the daily traffic overview of catalog tables as a catalog table."""
+    tables = arguments.result, arguments.actions, arguments.users, arguments.products
+    publish_overview(spark, *tables, DateRange(arguments.start, arguments.end)).show()
+
+
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a streaming job from the earliest input, or from where it stopped."""
     wiring = STREAM_JOBS[arguments.job]

@@ -47,6 +47,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY_TEXT), dashed.try_cast("date"))
 
 
+def is_day_label(text: Column) -> Column:
+    """Whether `text` looks enough like a date to name a partition's folder."""
+    return text.rlike(r"\A[0-9-]{8,10}\z")
+
+
 def is_before(first: Column, second: Column) -> Column:
     """Whether `first` is strictly earlier than `second`; false if either is unreadable."""
     return F.coalesce(first < second, F.lit(False))
@@ -77,6 +82,11 @@ def date_key(day: Column) -> Column:
     return F.replace(day.cast("string"), F.lit("-"))
 
 
+def epoch_hour(second: Column) -> Column:
+    """The number of whole hours since the epoch."""
+    return F.floor(second / HOUR)
+
+
 def hour_of(second: Column) -> Column:
     """The UTC hour of the day, 0 to 23."""
     return F.floor(F.pmod(second, F.lit(DAY)) / HOUR).cast("int")

@@ -18,9 +18,9 @@ from footfall.models.recommendations import Recommender, user_clicks
 from footfall.pages.steps import page_views
 from footfall.runtime import literal_table, materialize, output_folder, run_together
 from footfall.sessions.summary import session_actions
-from footfall.sinks.partitions import write_new_table
+from footfall.sinks.partitions import publish_table, supersede
 from footfall.sources.ad_log import parse_clicks
-from footfall.sources.tables import Warehouse
+from footfall.sources.tables import Source, Warehouse
 
 TRAINING_CUTOFF = "2024-03-08"
 FORECAST_DAY = "2024-03-10"
@@ -32,18 +32,21 @@ def _report_quality(spark: SparkSession, folder: str, model: str, **metrics: flo
     _log.info("%s: %s", model, metrics)
     rows = [{"metric": name, "value": value} for name, value in metrics.items()]
     table = literal_table(spark, rows, "metric string, value double")
-    write_new_table(table, f"{folder}/metrics/model={model}")
+    publish_table(table, f"{folder}/metrics/model={model}")
 
 
 def session_pay_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: Source,
+    output_dir: str | None = None,
+    cutoff: str = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn from earlier sessions which ones pay, and score those from `cutoff` on."""
     shop, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir, "models")
     openings = materialize(payment.session_openings(session_actions(shop.actions), shop.users))
     is_training = F.col("start_second") < epoch_second(cutoff)
     path = f"{folder}/session_pay_model"
-    payment.fit_payment_model(openings.where(is_training)).save(path)
+    supersede(spark, path, payment.fit_payment_model(openings.where(is_training)).save)
 
     scored = with_score(PipelineModel.load(path), openings.where(~is_training), "pay_score")
     auc = area_under_roc(scored, "has_paid", "pay_score")
@@ -51,7 +54,9 @@ def session_pay_model(
     return scored.select("session_id", "has_paid", "pay_score")
 
 
-def ad_abuse_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ad_abuse_model(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Score every ad clicker by likeness to blacklisted users, also those under the daily limit."""
     shop, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir, "models")
     scored = abuse.abuse_scores(parse_clicks(shop.ad_messages), shop.blacklist)
@@ -61,14 +66,17 @@ def ad_abuse_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: Source,
+    output_dir: str | None = None,
+    cutoff: str = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Ten new products for every user, learned from the clicks before `cutoff`."""
     folder = output_folder(spark, output_dir, "models")
     clicks = user_clicks(Warehouse(spark, data_dir).actions)
     is_training = F.col("action_second") < epoch_second(cutoff)
     model, later = Recommender(clicks.where(is_training)), clicks.where(~is_training)
-    recommended = write_new_table(model.recommend(), f"{folder}/product_recommendations")
+    recommended = publish_table(model.recommend(), f"{folder}/product_recommendations")
     own, popular = run_together(
         spark,
         lambda: model.hit_rate(recommended, later),
@@ -80,23 +88,25 @@ def product_recommendations(
 
 
 def session_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Six behaviour segments of sessions, as an alternative to the fixed length buckets."""
     segmented = segments.segment_sessions(session_actions(Warehouse(spark, data_dir).actions))
     path = f"{output_folder(spark, output_dir, 'models')}/segment_profiles"
-    write_new_table(segments.segment_profiles(segmented), path)
+    publish_table(segments.segment_profiles(segmented), path)
     return segmented
 
 
-def next_page_model(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+def next_page_model(
+    spark: SparkSession, data_dir: Source, cutoff: str = TRAINING_CUTOFF
+) -> DataFrame:
     """The page that tends to follow each two pages, tested on the sessions from `cutoff` on."""
     views = page_views(Warehouse(spark, data_dir).actions)
     return next_page.next_page_predictions(views, epoch_second(cutoff))
 
 
 def ad_click_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str = FORECAST_DAY
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, day: str = FORECAST_DAY
 ) -> DataFrame:
     """Each ad's hourly clicks on `day`, forecast from the days before it."""
     shop, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir, "models")
@@ -110,12 +120,12 @@ def ad_click_forecast(
     return hours
 
 
-def robot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def robot_session_scores(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How robot-like each session is, so that crawlers can be kept out of other reports."""
     return robots.robot_scores(session_actions(Warehouse(spark, data_dir).actions))
 
 
-def robot_category_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+def robot_category_distortion(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many of each category's clicks come from robots, and how they shift the top ten."""
     timed = session_actions(Warehouse(spark, data_dir).actions)
     return robots.category_distortion(timed, robots.robot_scores(timed))

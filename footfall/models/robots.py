@@ -6,12 +6,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.categories.ranking import TOP_CATEGORIES
+from footfall.categories.ranking import hottest_categories
+from footfall.functions.numbers import sum_if
 from footfall.functions.times import MINUTE, floor_to
 from footfall.operators.joins import join_lookup
-from footfall.operators.ranking import top_per_group
 from footfall.runtime import materialize
-from footfall.sources.actions import having
+from footfall.sources.actions import having, stage_counts
 
 # A session this many spreads beyond the ordinary scores one half and is taken for a robot.
 ROBOT_DISTANCE = 6.0
@@ -71,14 +71,13 @@ def without_robots(actions: DataFrame, scores: DataFrame) -> DataFrame:
 def category_distortion(timed: DataFrame, scores: DataFrame) -> DataFrame:
     """Per category: its clicks, the robots' part, and its top-ten place with and without them."""
     robots = materialize(scores.where("is_robot").select("session_id", "is_robot"))
-    counts = materialize(
-        join_lookup(having(timed, "click_category_id"), robots, "session_id", "left")
-        .groupBy(F.col("click_category_id").alias("category_id"))
-        .agg(F.count("*").alias("click_count"), F.count("is_robot").alias("robot_clicks"))
+    marked = join_lookup(timed, robots, "session_id", "left").fillna(False, "is_robot")
+    counts = materialize(stage_counts(marked, "category", "is_robot"))
+    placed = counts.groupBy("category_id").agg(
+        F.sum("click_count").alias("click_count"),
+        sum_if(F.col("is_robot"), "click_count").alias("robot_clicks"),
     )
-    human_clicks = F.col("click_count") - F.col("robot_clicks")
-    placed = counts
-    for rank, clicks in (("reported_rank", F.col("click_count")), ("human_rank", human_clicks)):
-        top = top_per_group(counts, [], [clicks.desc(), "category_id"], TOP_CATEGORIES, rank)
-        placed = placed.join(F.broadcast(top.select("category_id", rank)), "category_id", "left")
+    for rank, counted in (("reported_rank", counts), ("human_rank", counts.where("not is_robot"))):
+        top = hottest_categories(counted).select("category_id", F.col("category_rank").alias(rank))
+        placed = placed.join(F.broadcast(top), "category_id", "left")
     return placed

@@ -4,52 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.pages import conversion, funnels, navigation, sequences, worth
 from footfall.pages.steps import page_views
-from footfall.sources.tables import Warehouse
+from footfall.sources.tables import Source, Warehouse
 from footfall.sources.tasks import valid_tasks
 
 
-def _views(spark: SparkSession, data_dir: str) -> DataFrame:
+def _views(spark: SparkSession, data_dir: Source) -> DataFrame:
     return page_views(Warehouse(spark, data_dir).actions)
 
 
-def page_convert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_convert_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For every page task, the count and conversion rate of each step of its flow."""
     shop = Warehouse(spark, data_dir)
     return conversion.conversion_rates(shop.actions, valid_tasks(shop.tasks, "page"))
 
 
-def page_strict_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_strict_funnel(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For every page task, how far visitors follow its flow without a detour."""
     shop = Warehouse(spark, data_dir)
     return funnels.strict_funnel(shop.actions, valid_tasks(shop.tasks, "page"))
 
 
-def page_timed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_timed_funnel(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For every page task, the sessions that get through its flow within 30 minutes."""
     shop = Warehouse(spark, data_dir)
     return funnels.timed_funnel(shop.actions, valid_tasks(shop.tasks, "page"))
 
 
-def page_slice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_slice_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every direct move between two pages, and its share of the moves out of the first."""
     return navigation.page_moves(_views(spark, data_dir))
 
 
-def page_entry_exit_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_entry_exit_dwell(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each page's views, entries, exits, bounces and mean time on page."""
     return navigation.page_traffic(_views(spark, data_dir))
 
 
-def top_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_page_paths(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The 100 most travelled four-page paths, as candidates for flows to monitor."""
     return navigation.busiest_paths(_views(spark, data_dir))
 
 
-def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_page_sequences(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The flows of up to four pages that a tenth of all sessions pass through."""
     return sequences.frequent_flows(_views(spark, data_dir))
 
 
-def page_pay_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_pay_probability(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For each page, the chance that a visitor on it goes on to pay."""
     return worth.pay_probabilities(_views(spark, data_dir))

@@ -1,18 +1,25 @@
 """The task-driven jobs over a folder of input tables."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.jobs import JOBS, Results
+from footfall.plans.overview import publish_overview
 from footfall.plans.task_queue import TaskQueue
 from footfall.runtime import output_folder
 from footfall.sources.actions import STAGE_COUNTS
-from footfall.sources.tables import Warehouse
+from footfall.sources.tables import Source, Warehouse
 from footfall.sources.tasks import find_task, parse_parameters, valid_tasks
 
 
 def _run_task(
-    spark: SparkSession, data_dir: str, output_dir: str | None, task_type: str, task_id: int | None
+    spark: SparkSession,
+    data_dir: Source,
+    output_dir: str | None,
+    task_type: str,
+    task_id: int | None,
 ) -> Results:
     """Run the task with this id or, without one, the first valid task of the type, if any."""
     shop = Warehouse(spark, data_dir)
@@ -23,13 +30,13 @@ def _run_task(
     return JOBS[task_type](shop, tasks, output_folder(spark, output_dir, "tasks"))
 
 
-def task_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_params(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every stored task's parameters, and whether the task can be run."""
     return parse_parameters(Warehouse(spark, data_dir).tasks).drop("problem")
 
 
 def session_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, task_id: int | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, task_id: int | None = None
 ) -> DataFrame:
     """Run a session task, and list the top sessions of its top categories from what it wrote."""
     written = _run_task(spark, data_dir, output_dir, "session", task_id)
@@ -56,23 +63,45 @@ def session_report_job(
 
 
 def page_conversion_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, task_id: int | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, task_id: int | None = None
 ) -> DataFrame:
     """Run a page task, and return the conversion rates that it stored."""
     return _run_task(spark, data_dir, output_dir, "page", task_id)["page_split_convert_rate"]
 
 
 def area_top_products_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, task_id: int | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, task_id: int | None = None
 ) -> DataFrame:
     """Run a product task, and return the top products per area that it stored."""
     return _run_task(spark, data_dir, output_dir, "product", task_id)["area_top3_product"]
 
 
-def task_queue_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def task_queue_run(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Run all stored tasks: the first valid one as a trial, then the queue anew for the rest."""
     shop, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir, "tasks")
     TaskQueue(shop, folder).run(max_tasks=1)
     queue = TaskQueue(shop, folder)
     queue.run()
     return queue.summary()
+
+
+def catalog_report_job(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, table: str = ""
+) -> DataFrame:
+    """Publish the daily traffic overview as the catalog `table`, by default under a new name.
+
+    The inputs are registered as temporary views for the run, and the job reads them by name.
+    """
+    shop, run = Warehouse(spark, data_dir), uuid.uuid4().hex
+    views = {f"{name}_{run}": name for name in ("user_visit_action", "user_info", "product_info")}
+    table = table or f"daily_overview_{run}"
+    location = f"{output_folder(spark, output_dir, 'overview')}/{table}"
+    try:
+        for view, name in views.items():
+            shop.read(name).createTempView(view)
+        return publish_overview(spark, table, *views, location=location)
+    finally:
+        for view in views:
+            spark.catalog.dropTempView(view)

@@ -3,51 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.products import areas, orders, related
-from footfall.sources.tables import Warehouse
+from footfall.sources.tables import Source, Warehouse
 from footfall.sources.tasks import valid_tasks
 
 
-def area_product_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_product_clicks(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every product's clicks per sales area, with the cities that they came from."""
     shop = Warehouse(spark, data_dir)
     return areas.area_clicks(areas.city_clicks(shop.actions, shop.cities))
 
 
-def area_top3_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_top3_product(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For every product task, each sales area's three most clicked products."""
     shop = Warehouse(spark, data_dir)
     tasks = valid_tasks(shop.tasks, "product")
     return areas.top_products_per_area(shop.actions, shop.cities, shop.products, tasks)
 
 
-def area_city_click_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_city_click_rollup(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Product clicks, their users and the share of own goods by city, by area and in total."""
     shop = Warehouse(spark, data_dir)
     return areas.click_rollup(shop.actions, shop.cities, shop.products)
 
 
-def sql_helper_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_helper_report(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Clicks by area and raw product status, computed in SQL with the library's SQL functions."""
     shop = Warehouse(spark, data_dir)
     return areas.clicks_by_status(shop.actions, shop.cities, shop.products)
 
 
-def product_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_funnel_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Clicks, orders and payments per product, with its name, seller and payment rate."""
     shop = Warehouse(spark, data_dir)
     return orders.product_funnel(shop.actions, shop.products)
 
 
-def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpaid_orders(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Ordered products that were not paid for within 24 hours."""
     return orders.unpaid_items(Warehouse(spark, data_dir).actions)
 
 
-def product_coclick_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_coclick_neighbors(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For each product, the five most often clicked in the same sessions."""
     return related.coclicked_products(Warehouse(spark, data_dir).actions)
 
 
-def product_click_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_click_rank(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How central each product is in visitors' moves from one product to the next."""
     return related.click_centrality(Warehouse(spark, data_dir).actions)

@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import id_list
-from footfall.functions.times import date_key, day_of, is_clock_text, minute_key, parse_clock
+from footfall.functions.times import (
+    date_key,
+    day_of,
+    is_clock_text,
+    is_day_label,
+    minute_key,
+    parse_clock,
+)
 from footfall.runtime import run_together
 from footfall.sessions.summary import session_actions
-from footfall.sinks.partitions import replace_partitions, stored_partitions
+from footfall.sinks.partitions import append_unseen, replace_partitions, stored_partitions
 from footfall.sources.ad_log import malformed, parse_clicks
 from footfall.sources.tables import check_schema
 
@@ -28,7 +35,7 @@ def load_actions(actions: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     actions = check_schema(actions, "user_visit_action")
     # Text that is no date must not become a folder name. It is filed with the null dates.
     logged = F.col("action_date")
-    is_date = logged.rlike(r"\A[0-9-]{8,10}\z")
+    is_date = is_day_label(logged)
     filing = {"action_date": F.when(is_date, logged), "stray_date": F.when(~is_date, logged)}
     days = [row[0] for row in actions.select(filing["action_date"]).distinct().collect()]
     typed = {name: id_list(F.col(name)) for name in ID_LISTS}
@@ -94,8 +101,8 @@ def compaction_summary(actions: DataFrame, compacted: DataFrame) -> DataFrame:
 def load_ad_messages(messages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store typed clicks by click date, and malformed messages unchanged by arrival date.
 
-    Every date that gets rows is replaced, so `messages` must hold those dates whole, late clicks
-    included. Returns the two tables as stored.
+    A load only ever adds the messages that are not stored yet, so loads may overlap, repeat, or
+    bring late clicks of earlier dates. Returns the two tables as stored.
     """
     clicks = parse_clicks(messages).select(
         "message_id",
@@ -110,9 +117,10 @@ def load_ad_messages(messages: DataFrame, folder: str) -> tuple[DataFrame, DataF
         minute_key(F.col("click_second")).alias("minute_key"),
     )
     rejected = malformed(messages).withColumn("arrival_day", day_of(F.unix_seconds("arrival_time")))
+    path = f"{folder}/ad_clicks"
     stored, quarantined = run_together(
         messages.sparkSession,
-        lambda: replace_partitions(clicks, f"{folder}/ad_clicks", "click_date"),
-        lambda: replace_partitions(rejected, f"{folder}/ad_clicks_quarantine", "arrival_day"),
+        lambda: append_unseen(clicks, path, "click_date", "message_id"),
+        lambda: append_unseen(rejected, f"{path}_quarantine", "arrival_day", "message_id"),
     )
     return stored, quarantined

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from footfall.quality import audits, loading
 from footfall.runtime import output_folder
-from footfall.sources.tables import Warehouse
+from footfall.sources.tables import Source, Warehouse
 
 
-def action_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def action_log_load(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Validate the action log, store it by day, and count what was accepted and quarantined."""
     actions = Warehouse(spark, data_dir).read_checked("user_visit_action")
     tables = loading.load_actions(actions, output_folder(spark, output_dir, "actions"))
@@ -16,7 +18,7 @@ def action_log_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def action_log_compact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the action log without repeated rows, each under the day it happened."""
     actions = Warehouse(spark, data_dir).actions
@@ -24,7 +26,7 @@ def action_log_compact(
     return loading.compaction_summary(actions, loading.compact_actions(actions, path))
 
 
-def ad_log_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ad_log_parse(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Store the ad log as typed clicks, quarantine malformed lines, and list every message."""
     messages = Warehouse(spark, data_dir).ad_messages
     clicks, rejected = loading.load_ad_messages(messages, output_folder(spark, output_dir, "ads"))
@@ -34,12 +36,12 @@ def ad_log_parse(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
-def action_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_lateness_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How the actions' times compare with the day they were logged under."""
     return audits.lateness(Warehouse(spark, data_dir).actions)
 
 
-def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_loss_audit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many actions per day the user, city and product lookups drop."""
     shop = Warehouse(spark, data_dir)
     return audits.lookup_losses(shop.actions, shop.users, shop.cities, shop.products)

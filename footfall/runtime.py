@@ -120,6 +120,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """`rows` under the settings of `spark`; a stream's own session turns adaptive execution off."""
+    if rows.sparkSession is spark:
+        return rows
+    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in rows.dtypes]
+    return spark.range(0).selectExpr(*nulls).limit(0).union(rows)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A table of a few parameter rows that needs no Python worker to be read."""
     records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize, output_folder
-from footfall.sessions import lengths, sampling, searches, selection
+from footfall.sessions import concurrency, lengths, sampling, searches, selection
 from footfall.sessions.store import SessionStore
 from footfall.sessions.summary import (
     session_actions,
@@ -15,24 +15,24 @@ from footfall.sessions.summary import (
     session_spans,
     summarize_sessions,
 )
-from footfall.sinks.partitions import write_new_table, write_task_rows
-from footfall.sources.loads import split_into_loads
-from footfall.sources.tables import Warehouse
+from footfall.sinks.partitions import publish_table, write_task_rows
+from footfall.sources.loads import numbered_loads, split_into_loads
+from footfall.sources.tables import Source, Warehouse
 from footfall.sources.tasks import valid_tasks
 
 LOAD_BOUNDARIES = ("2024-03-02", "2024-03-07")
 
 
-def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _timed(spark: SparkSession, data_dir: Source) -> DataFrame:
     return session_actions(Warehouse(spark, data_dir).actions)
 
 
-def session_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_aggregate(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One row per session: its user, times, lengths, keywords and clicked categories."""
     return summarize_sessions(_timed(spark, data_dir))
 
 
-def session_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_filter(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The sessions that each session task selects, with their users' profiles."""
     shop = Warehouse(spark, data_dir)
     kept = selection.select_sessions(shop.actions, shop.users, valid_tasks(shop.tasks, "session"))
@@ -41,7 +41,7 @@ def session_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def selected_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_session_actions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every action behind each session task's figures, for analysts who want to dig further."""
     shop = Warehouse(spark, data_dir)
     tasks = valid_tasks(shop.tasks, "session")
@@ -49,14 +49,14 @@ def selected_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.selected_actions(shop.actions, kept, tasks)
 
 
-def session_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_filter_attrition(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many sessions pass each filter of each task, to explain a small or empty report."""
     shop = Warehouse(spark, data_dir)
     return selection.filter_attrition(shop.actions, shop.users, valid_tasks(shop.tasks, "session"))
 
 
 def session_aggr_stat(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """For every session task, the share of its sessions in each length bucket."""
     shop = Warehouse(spark, data_dir)
@@ -66,17 +66,17 @@ def session_aggr_stat(
     return write_task_rows(lengths.length_shares(kept, tasks), path, [t.task_id for t in tasks])
 
 
-def session_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_bucket_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """All sessions by visit-length and step-length bucket, with totals."""
     return lengths.length_crosstab(session_spans(_timed(spark, data_dir)))
 
 
-def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_session_quantiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each day's median, 90th and 99th percentile of visit length and step length."""
     return lengths.daily_length_quantiles(session_spans(_timed(spark, data_dir)))
 
 
-def sessions_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_per_hour(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Sessions by starting hour, and each hour's part of the sampling budget."""
     return sampling.hourly_quotas(session_spans(_timed(spark, data_dir))).select(
         "date_hour",
@@ -87,26 +87,31 @@ def sessions_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def session_concurrency(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """How many sessions are online at once in each hour, and when the peak falls."""
+    return concurrency.hourly_concurrency(_timed(spark, data_dir))
+
+
 def session_random_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Up to 100 random sessions, spread over days and hours, stored with their actions."""
     folder = output_folder(spark, output_dir, "sessions")
     timed = _timed(spark, data_dir)
     drawn = materialize(sampling.draw_within_budget(_session_starts(timed), seed=seed))
-    details = write_new_table(session_details(timed, drawn), f"{folder}/session_detail")
+    details = publish_table(session_details(timed, drawn), f"{folder}/session_detail")
     extract = sampling.describe_drawn(drawn, details)
-    return write_new_table(extract, f"{folder}/session_random_extract")
+    return publish_table(extract, f"{folder}/session_random_extract")
 
 
 def session_stratified_sample(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
     """A weighted tenth of each hour's sessions, exported whole as a smaller action log."""
     timed = _timed(spark, data_dir)
     drawn = materialize(sampling.draw_share(_session_starts(timed), seed=seed))
     weighted = join_lookup(timed, drawn.select("session_id", "weight"), "session_id")
-    exported = write_new_table(
+    exported = publish_table(
         weighted.select(*timed.columns, "weight").drop("action_second"),
         f"{output_folder(spark, output_dir, 'sessions')}/sampled_actions",
     )
@@ -120,28 +125,29 @@ def _session_starts(timed: DataFrame) -> DataFrame:
 
 def session_incremental_merge(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     boundaries: Sequence[str] = LOAD_BOUNDARIES,
 ) -> DataFrame:
     """A session table built load by load, with the log cut at the `boundaries` dates."""
-    store = SessionStore(spark, f"{output_folder(spark, output_dir, 'sessions')}/sessions")
-    actions = Warehouse(spark, data_dir).actions
-    for load, rows in enumerate(split_into_loads(actions, F.col("action_date"), boundaries), 1):
+    path = f"{output_folder(spark, output_dir, 'sessions')}/sessions"
+    store = SessionStore(spark, path)
+    loads = split_into_loads(Warehouse(spark, data_dir).actions, F.col("action_date"), boundaries)
+    for load, rows in numbered_loads(loads, path):
         store.merge(load, rows)
     return store.sessions()
 
 
-def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_purchase_funnel(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Per day, the sessions that search, then click, then order, then pay."""
     return searches.purchase_funnel(_timed(spark, data_dir))
 
 
-def keyword_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_click_attribution(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each keyword's searches and the product clicks that they led to."""
     return searches.keyword_clicks(_timed(spark, data_dir))
 
 
-def approx_heavy_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keywords(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The most searched keywords, with estimated counts."""
     return searches.heavy_keywords(Warehouse(spark, data_dir).actions)

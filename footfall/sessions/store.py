@@ -17,7 +17,7 @@ class SessionStore:
     """Sessions with what is needed to extend them, so that no earlier load is ever read again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, ["session_id"])
+        self._table = KeyedTable(spark, path, _SCHEMA, ["session_id"], merge_on_write=False)
 
     def merge(self, load: int, actions: DataFrame) -> None:
         """Merge a load into the sessions it touches. Loads are numbered in ascending order."""

@@ -48,6 +48,8 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
+        if not self._files.exists(parent := self._at(name).getParent()):
+            self._files.mkdirs(parent)
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 

@@ -1,15 +1,13 @@
 """Parquet tables that loads and stream batches change, each exactly once.
 
-Parquet has no MERGE. A batch therefore writes only its own rows, as a new layer of each partition
-it touches, and then creates one small commit file that lists all layers. So
+Parquet has no MERGE. A batch therefore writes its own rows, rewrites the partitions that they touch
+as new folders, and then creates one small commit file that lists the folders in force. So
 
-- a batch writes what it changes, not what the table holds;
 - a batch that is applied again finds its commit and does nothing;
 - a batch that stops midway is never seen, and the previous table stays readable.
 
-Reading combines the layers of a partition. To keep them few, every `LAYERS_PER_MERGE` layers of one
-generation are merged into one of the next, so a row is rewritten only a handful of times however
-long a stream runs. A table takes one writer at a time, and batches numbered without gaps.
+That suits partitions whose size does not grow with the traffic, such as a day's counts per place
+and ad. A table takes one writer at a time, and batches numbered without gaps.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -21,12 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.runtime import literal_table
+from footfall.runtime import in_session, literal_table
 from footfall.sinks.commit_log import OPENING_BATCH, Commit, CommitLog, Layer
 from footfall.sinks.folder import Folder
 
-LAYERS_PER_MERGE = 6
-
 
 class IncrementalTable:
     """Commits and reads. Subclasses say how the rows of several batches combine."""
@@ -40,13 +36,14 @@ class IncrementalTable:
         schema: str,
         keys: Sequence[str] = (),
         partition: Column | None = None,
-        merge_on_write: bool = False,
+        merge_on_write: bool = True,
     ):
         """`partition`, typically a day, must follow from the `keys`.
 
-        With `merge_on_write`, every batch leaves the partitions it touches as a single layer.
+        Without `merge_on_write`, each batch stays a layer of its own and reading combines them.
         """
         self.spark = spark
+        self.path = path
         self.keys = list(keys)
         self._fields = StructType.fromDDL(schema)
         self.columns = self._fields.names
@@ -110,7 +107,7 @@ class IncrementalTable:
         return self._scan(self._log.read(batch_id).changes.values())
 
     def _scan(self, layers: Iterable[Layer]) -> DataFrame:
-        paths = [f"{self._folder.path}/{layer.folder}" for layer in layers]
+        paths = [f"{self._folder.path}/{layer}" for layer in layers]
         if not paths:
             return self._no_rows
         return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
@@ -128,57 +125,36 @@ class IncrementalTable:
         self._log.add(batch_id, Commit(self._merged(batch_id, layers), changes))
 
     def _merged(self, batch_id: int, layers: dict[str, list[Layer]]) -> dict[str, list[Layer]]:
-        """`layers`, after rewriting those that are due as one layer per partition."""
-        kept = {part: self._not_due(pile) for part, pile in layers.items()}
-        due = {part: pile[len(kept[part]) :] for part, pile in layers.items()}
-        if not any(due.values()):
+        """`layers`, after rewriting each partition that has several as one."""
+        kept = {part: pile for part, pile in layers.items() if len(pile) == 1}
+        if not self._merge_on_write or kept == layers:
             return layers
-        # A row that marks something as gone has to stay while older layers lie beneath it.
-        on_top = self._scan(layer for part in due if kept[part] for layer in due[part])
-        whole = self._scan(layer for part in due if not kept[part] for layer in due[part])
-        rows = self._combine(on_top).unionByName(self._visible(self._combine(whole)))
-        for part, layer in self._write(batch_id, rows).items():
-            kept[part].append(layer._replace(generation=due[part][0].generation + 1))
-        return {part: pile for part, pile in kept.items() if pile}
-
-    def _not_due(self, pile: list[Layer]) -> list[Layer]:
-        """The oldest layers of a partition, which stay as they are. Merges carry like digits."""
-        if self._merge_on_write and len(pile) > 1:
-            return []
-        kept, generation = pile[:-1], pile[-1].generation
-        while sum(layer.generation == generation for layer in kept) >= LAYERS_PER_MERGE - 1:
-            kept = [layer for layer in kept if layer.generation > generation]
-            generation += 1
-        return pile if len(kept) == len(pile) - 1 else kept
+        rows = self._scan(layer for pile in layers.values() if len(pile) > 1 for layer in pile)
+        rewritten = self._write(batch_id, self._visible(self._combine(rows)))
+        return kept | {part: [layer] for part, layer in rewritten.items()}
 
     def _write(self, batch_id: int, rows: DataFrame) -> dict[str, Layer]:
         """Write to a new folder; returns the layer of each partition that got rows."""
         name = self._log.new_folder(batch_id)
         path = f"{self._folder.path}/{name}"
-        # The union moves a stream's batch to the table's own session, which can rebalance it.
-        rows = self._no_rows.unionByName(rows)
+        rows = in_session(self.spark, rows)
         if self._partition is None:
             rows.write.parquet(path)
-            return {"": Layer(name)}
+            return {"": name}
         labelled = rows.withColumn("part", self._partition.cast("string"))
         labelled.hint("rebalance", "part").write.partitionBy("part").parquet(path)
         return {
-            unquote(entry.removeprefix("part=")): Layer(f"{name}/{entry}")
+            unquote(entry.removeprefix("part=")): f"{name}/{entry}"
             for entry in self._folder.names(name)
             if entry.startswith("part=")
         }
 
 
-class CountTable(IncrementalTable):
-    """Counts per key. Every column besides the keys is a count that batches add to."""
-
-    @property
-    def counts(self) -> list[str]:
-        """The columns that are added up."""
-        return [name for name in self.columns if name not in self.keys]
+class AggregateTable(IncrementalTable):
+    """One row per key, in which an aggregate combines what the batches brought."""
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
-        """Raise the counts of stored keys and insert new keys. `rows` may repeat a key."""
+        """Merge `rows` into the stored keys and insert new keys. `rows` may repeat a key."""
         self._commit(batch_id, self._combine(self._typed(rows)))
 
     def additions(self, batch_id: int) -> DataFrame:
@@ -196,6 +172,15 @@ class CountTable(IncrementalTable):
         begun = self._scan(layer for part, layer in changes.items() if part not in extended)
         return matches.unionByName(self._visible(begun))
 
+
+class CountTable(AggregateTable):
+    """Counts per key. Every column besides the keys is a count that batches add to."""
+
+    @property
+    def counts(self) -> list[str]:
+        """The columns that are added up."""
+        return [name for name in self.columns if name not in self.keys]
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.counts])
 
@@ -237,15 +222,6 @@ class KeyedTable(IncrementalTable):
         return rows.where(~F.col("_cleared"))
 
 
-class LogTable(IncrementalTable):
-    """Rows that batches only ever add."""
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add `rows`, and return the rows that the batch was committed with."""
-        self._commit(batch_id, self._typed(rows))
-        return self._batch_rows(batch_id)
-
-
 class SnapshotTable(IncrementalTable):
     """Short-lived working state that every batch replaces as a whole."""
 

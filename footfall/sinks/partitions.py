@@ -1,7 +1,7 @@
 """Plain partitioned Parquet tables in which a rerun replaces only its own partitions."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +66,40 @@ def write_new_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def supersede(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let what `write` puts at a new path take the place of `path` once it is complete.
+
+    Nothing is deleted: an earlier version is kept in the hidden folder `_superseded` beside it.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    folder, version = Folder(spark, parent or "."), uuid.uuid4().hex
+    write(f"{folder.path}/.{version}")
+    if folder.exists(name):
+        folder.publish(name, f"_superseded/{name}-{version}")
+    folder.publish(f".{version}", name)
+
+
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table that supersedes any earlier one at `path`, and return it as written."""
+    supersede(rows.sparkSession, path, rows.write.parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append_unseen(rows: DataFrame, path: str, column: str, key: str) -> DataFrame:
+    """Add the `rows` whose `key` their partition of `column` lacks, and return the whole table."""
+    spark = rows.sparkSession
+
+    def table() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    unseen = rows
+    if stored_partitions(spark, path, column):
+        touched = [row[0] for row in rows.select(column).distinct().collect()]
+        unseen = rows.join(table().where(F.col(column).isin(touched)).select(key), key, "anti")
+    unseen.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(path)
+    return table()
+
+
 def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
     """Whether a feed already holds a batch."""
     return Folder(spark, path).exists(f"batch_id={batch_id}")

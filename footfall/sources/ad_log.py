@@ -17,12 +17,32 @@ def is_well_formed() -> Column:
     return F.col("log_line").isNotNull() & F.col("log_line").rlike(_WELL_FORMED)
 
 
+def clicking_user() -> Column:
+    """The user that `log_line` names; null unless it is well-formed."""
+    return F.when(is_well_formed(), F.get(F.split("log_line", " ", 5), 3).try_cast("long"))
+
+
 def parse_clicks(messages: DataFrame) -> DataFrame:
     """The well-formed messages as typed clicks. Works on tables and on streams.
 
     `log_line` gives way to `province`, `city`, `user_id`, `ad_id` and the click time in four
     forms: `click_time`, `click_millis`, `click_second` and the UTC date `click_day`.
     """
+    return _with_click_columns(messages.where(is_well_formed()), F.col("log_line")).drop("log_line")
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """All messages in one pass, with whether each `is_click`.
+
+    Clicks have the columns of `parse_clicks`, and the other messages keep their `log_line`.
+    """
+    is_click, line = F.col("is_click"), F.col("log_line")
+    marked = messages.withColumn("is_click", is_well_formed())
+    typed = _with_click_columns(marked, F.when(is_click, line))
+    return typed.withColumn("log_line", F.when(~is_click, line))
+
+
+def _with_click_columns(messages: DataFrame, line: Column) -> DataFrame:
     field = F.col("fields")
     millis = field[0].try_cast("long")
     second = quotient(millis, F.lit(1000))
@@ -36,8 +56,7 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
         "user_id": F.get(field, 3).try_cast("long"),
         "ad_id": F.get(field, 4).try_cast("long"),
     }
-    split = messages.where(is_well_formed()).withColumn("fields", F.split("log_line", " ", 6))
-    return split.withColumns(columns).drop("log_line", "fields")
+    return messages.withColumn("fields", F.split(line, " ", 6)).withColumns(columns).drop("fields")
 
 
 def malformed(messages: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """Cutting a stored log into successive loads."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 
+from footfall.sinks.folder import Folder
+
+
+class LoadChanged(ValueError):
+    """A load that a table has taken now has other rows, which repeating it would ignore."""
+
 
 def split_into_loads(
     rows: DataFrame, position: Column, boundaries: Sequence[Column | str | int]
@@ -18,3 +24,18 @@ def split_into_loads(
     between = [(position >= lower) & (position < upper) for lower, upper in pairwise(boundaries)]
     rest = (position >= boundaries[-1]) | position.isNull()
     return [rows.where(inside) for inside in (position < boundaries[0], *between, rest)]
+
+
+def numbered_loads(loads: Sequence[DataFrame], table: str) -> Iterator[tuple[int, DataFrame]]:
+    """The `loads` for the table at a path, numbered from 1; raises if one has changed in size."""
+    record = Folder(loads[0].sparkSession, f"{table}/_loads")
+    for number, rows in enumerate(loads, 1):
+        name, size = f"{number}.txt", rows.count()
+        if not record.exists(name):
+            record.create_text(name, str(size))
+        elif (earlier := int(record.read_text(name))) != size:
+            raise LoadChanged(
+                f"load {number} of {table} had {earlier} rows and now has {size}; "
+                "add a boundary that makes the new rows a further load, or use a new folder"
+            )
+        yield number, rows

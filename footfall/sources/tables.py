@@ -29,7 +29,7 @@ SCHEMAS = {
 
 
 class SchemaMismatch(ValueError):
-    """An input lacks a declared column, or holds it with another type."""
+    """An input is missing, lacks a declared column, or holds it with another type."""
 
 
 def check_schema(rows: DataFrame, table: str) -> DataFrame:
@@ -48,22 +48,38 @@ def check_schema(rows: DataFrame, table: str) -> DataFrame:
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """`rows` from another store, cast to the declared columns of `table`."""
-    fields = StructType.fromDDL(SCHEMAS[table])
+    fields, found = StructType.fromDDL(SCHEMAS[table]), {name.lower() for name in rows.columns}
+    if missing := [name for name in fields.names if name not in found]:
+        raise SchemaMismatch(f"{table} lacks the columns {', '.join(missing)}")
     return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in fields])
 
 
+def catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view of the session's catalog."""
+    if not spark.catalog.tableExists(name):
+        raise SchemaMismatch(f"the catalog has no table or view {name}")
+    return spark.table(name)
+
+
+# Where a report finds its input: a folder of Parquet tables, or a warehouse made some other way.
+type Source = str | Warehouse
+
+
 class Warehouse:
     """The input tables, by default Parquet at `<folder>/<table>.parquet`.
 
     Any table can be handed in by name instead, for instance
     `Warehouse(spark, folder, city_info=database.read("city_info"))` or
-    `user_visit_action=spark.table("shop.actions")`.
+    `user_visit_action=catalog_table(spark, "shop.actions")`. Every report accepts such a warehouse
+    in place of its folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, folder: Source, **tables: DataFrame):
         unknown = sorted(set(tables) - set(SCHEMAS))
         if unknown:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
+        if isinstance(folder, Warehouse):
+            folder, tables = folder.folder, folder._given | tables
         self.spark = spark
         self.folder = folder
         self._given = tables

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.times import HOUR, day_of
+from footfall.functions.times import HOUR, epoch_hour
 from footfall.operators.joins import join_lookup
 from footfall.runtime import cached, run_together
-from footfall.sinks.incremental import LogTable
+from footfall.sinks.journal import Journal
 from footfall.sinks.partitions import append_batch, read_feed
 from footfall.sources.actions import timed_actions
 from footfall.sources.ad_log import parse_clicks
-from footfall.streaming.job import BatchwiseJob
+from footfall.streaming.job import StreamJob
 
 HORIZON = HOUR
 
@@ -20,32 +19,23 @@ _MATCH_SCHEMA = (
 )
 
 
-class ConversionsJob(BatchwiseJob):
+class ConversionsJob(StreamJob):
     """Appends every pair of an ad click and a payment that its user made within the next hour.
 
     Either stream may run any distance ahead, so nothing can ever be forgotten. A stream-stream join
-    would hold both logs in its state. Here they lie in tables by day, and a batch reads only the
-    days next to its own rows. A pair is written by the batch that brings the later of its halves.
+    would hold both logs in its state. Here they lie in journals by hour, and a batch reads only the
+    hours next to its own rows. A pair is written by the batch that brings the later of its halves.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._path = f"{folder}/ad_conversions"
-        day = day_of(F.col("second"))
-        self._clicks = LogTable(
-            spark,
-            f"{folder}/clicks",
-            "user_id bigint, second bigint, message_id bigint, ad_id bigint, click_time timestamp",
-            partition=day,
-        )
-        self._payments = LogTable(
-            spark, f"{folder}/payments", "user_id bigint, second bigint", partition=day
-        )
+        event, hour = "user_id bigint, second bigint", epoch_hour(F.col("second"))
+        click = f"{event}, message_id bigint, ad_id bigint, click_time timestamp"
+        self._clicks = Journal(spark, f"{folder}/clicks", click, hour)
+        self._payments = Journal(spark, f"{folder}/payments", event, hour)
 
-    def writer(self, messages: DataFrame, actions: DataFrame) -> DataStreamWriter:
-        return super().writer(self.events(messages, actions))
-
-    def events(self, messages: DataFrame, actions: DataFrame) -> DataFrame:
+    def prepare(self, messages: DataFrame, actions: DataFrame) -> DataFrame:
         """Clicks and payments as one stream, in which payments have no `message_id`."""
         clicks = parse_clicks(messages).withColumnRenamed("click_second", "second")
         paying = timed_actions(actions, "user_id", "pay_product_ids")
@@ -53,31 +43,26 @@ class ConversionsJob(BatchwiseJob):
         return clicks.select(*self._clicks.columns).unionByName(payments, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_click = F.col("message_id").isNotNull()
-        new_clicks, new_payments = run_together(
-            self.spark,
-            lambda: self._clicks.append(batch_id, batch.where(is_click)),
-            lambda: self._append_unseen(batch.where(~is_click), batch_id),
-        )
-        all_payments = _within(self._payments, batch_id + 1, new_clicks, HORIZON)
-        earlier_clicks = _within(self._clicks, batch_id, new_payments, -HORIZON)
-        matches = _match(new_clicks, all_payments).union(_match(earlier_clicks, new_payments))
-        append_batch(matches, self._path, batch_id)
-
-    def _append_unseen(self, payments: DataFrame, batch_id: int) -> DataFrame:
-        table = self._payments
-        with cached(payments.select(*table.columns).distinct()) as arrived:
-            seen = table.read(batch_id, table.partitions_of(arrived))
-            return table.append(batch_id, arrived.join(seen, table.columns, "anti"))
+        clicks, paying = batch.where("message_id is not null"), batch.where("message_id is null")
+        with cached(self._payments.unseen(batch_id, paying)) as payments:
+            earlier_clicks = _within(self._clicks, batch_id, payments, -HORIZON)
+            all_payments = _within(self._payments, batch_id, clicks, HORIZON).union(payments)
+            matches = _match(clicks, all_payments).union(_match(earlier_clicks, payments))
+            run_together(
+                self.spark,
+                lambda: append_batch(matches, self._path, batch_id),
+                lambda: self._clicks.append(batch_id, clicks),
+                lambda: self._payments.append(batch_id, payments),
+            )
 
     def result(self) -> DataFrame:
         return read_feed(self.spark, self._path, _MATCH_SCHEMA)
 
 
-def _within(table: LogTable, before: int, rows: DataFrame, reach: int) -> DataFrame:
-    """The days of `table` on which `rows` lie, or that are `reach` seconds away from them."""
+def _within(journal: Journal, before: int, rows: DataFrame, reach: int) -> DataFrame:
+    """The hours of `journal` in which `rows` lie, or that are `reach` seconds away from them."""
     ends = F.explode(F.array("second", F.col("second") + reach)).alias("second")
-    return table.read(before, table.partitions_of(rows.select(ends)))
+    return journal.read(before, journal.periods_of(rows.select(ends)))
 
 
 def _match(clicks: DataFrame, payments: DataFrame) -> DataFrame:

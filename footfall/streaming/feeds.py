@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.ads.counts import allowed_clicks
-from footfall.functions.times import MINUTE
+from footfall.functions.times import epoch_hour
 from footfall.runtime import run_together
-from footfall.sinks.partitions import append_batch, has_batch, read_feed
+from footfall.sinks.journal import Journal
+from footfall.sinks.partitions import append_batch, read_feed
 from footfall.sources.ad_log import CLICK_FIELDS, CLICK_SCHEMA, malformed, parse_clicks
-from footfall.streaming.job import AggregatingJob, BatchwiseJob, TableReader
-from footfall.streaming.trends import LONGEST_DELAY, is_overdue
+from footfall.streaming.job import StreamJob, TableReader
+from footfall.streaming.trends import is_overdue
 
 
-class CleanFeedJob(BatchwiseJob):
+class CleanFeedJob(StreamJob):
     """Typed clicks without blacklisted users; malformed messages go to a quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str, read_blacklist: TableReader):
@@ -32,39 +33,23 @@ class CleanFeedJob(BatchwiseJob):
         return read_feed(self.spark, self._path, f"message_id bigint, {CLICK_SCHEMA}")
 
 
-class DistinctClicksJob(AggregatingJob):
+class DistinctClicksJob(StreamJob):
     """Each click once, however often it was sent. Overdue messages are not accepted.
 
-    Clicks are grouped instead of passed to `dropDuplicates`, because grouping merges a flood of
-    copies before the shuffle. A click is remembered for as long as a copy of it could still be
-    accepted, plus `BROKER_LAG` for partitions of the topic that run behind others.
+    There is no watermark, so a message counts however far its partition or file lags behind. A
+    batch is compared with the stored clicks of its own click hours only.
     """
 
-    BROKER_LAG = 10 * MINUTE
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._path = f"{folder}/distinct_clicks"
-
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        clicks = parse_clicks(stream).where(~is_overdue())
-        # A client whose clock runs ahead must not move the watermark past everybody else.
-        is_ahead = F.col("click_time") > F.col("arrival_time")
-        return (
-            clicks.where(~is_ahead)
-            .withWatermark("click_time", f"{LONGEST_DELAY + self.BROKER_LAG} seconds")
-            .unionByName(clicks.where(is_ahead))
-            # Spark fixes the current time once per batch and keeps it for a retry.
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*CLICK_FIELDS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
+        hour = epoch_hour(F.unix_seconds("click_time"))
+        self._clicks = Journal(spark, f"{folder}/distinct_clicks", CLICK_SCHEMA, hour)
 
-    def has_stored(self, batch_id: int) -> bool:
-        return has_batch(self.spark, self._path, batch_id)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_clicks(stream).where(~is_overdue()).select(*CLICK_FIELDS)
 
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        append_batch(changed.where("is_new").select(*CLICK_FIELDS), self._path, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._clicks.append(batch_id, self._clicks.unseen(batch_id, batch))
 
     def result(self) -> DataFrame:
-        return read_feed(self.spark, self._path, CLICK_SCHEMA)
+        return self._clicks.read()

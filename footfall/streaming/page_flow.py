@@ -7,49 +7,41 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import sum_if
-from footfall.functions.times import day_of, floor_to
+from footfall.functions.times import epoch_hour, floor_to
 from footfall.operators.timeline import STRETCH_SECONDS
 from footfall.pages.conversion import FLOW_SCHEMA, flow_steps, rates_from_counts
 from footfall.pages.steps import page_steps, page_views
-from footfall.runtime import cached, literal_table
+from footfall.runtime import cached, literal_table, run_together
 from footfall.sinks.commit_log import OPENING_BATCH
-from footfall.sinks.incremental import CountTable, KeyedTable, SnapshotTable
-from footfall.streaming.job import BatchwiseJob
+from footfall.sinks.incremental import SnapshotTable
+from footfall.sinks.journal import Journal
+from footfall.streaming.job import StreamJob
 
 # Home, search, product, order and payment page.
 PURCHASE_FLOW = (1, 2, 3, 4, 5)
 
+_STEP = ("session_id", "action_second", "page_id")
 _STRETCH = ("session_id", "stretch")
 
 
-class PageFlowJob(BatchwiseJob):
+def _hour() -> Column:
+    return epoch_hour(F.col("action_second")).alias("hour")
+
+
+class PageFlowJob(StreamJob):
     """Keeps the rates of `flow`. A late action between two others undoes their move.
 
-    The job stores each session's steps, and for every few minutes of a session a summary: its
-    first and last page and its moves along the flow. A batch sorts again only the stretches that
-    it adds to. Moves between stretches follow from the summaries, and the totals change by the
-    difference for the batch's sessions.
+    Steps lie in a journal by hour, and Spark's keyed state knows in which hours each session was
+    active. A batch reads its sessions' steps of the hours it adds to and of the active hours on
+    either side, however far off those are. The totals change by the difference that its own steps
+    make there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, flow: Sequence[int] = PURCHASE_FLOW):
         super().__init__(spark, folder)
         self._flow = tuple(flow)
-        day = day_of(F.col("stretch"))
-        self._steps = CountTable(
-            spark,
-            f"{folder}/page_steps",
-            "session_id string, stretch bigint, action_second bigint, page_id bigint, views bigint",
-            [*_STRETCH, "action_second", "page_id"],
-            day,
-        )
-        self._summaries = KeyedTable(
-            spark,
-            f"{folder}/stretch_summaries",
-            "session_id string, stretch bigint, first_page bigint, last_page bigint, "
-            "counts array<bigint>",
-            _STRETCH,
-            day,
-        )
+        schema = "session_id string, action_second bigint, page_id bigint, views bigint"
+        self._steps = Journal(spark, f"{folder}/page_steps", schema, _hour())
         self._rates = SnapshotTable(
             spark,
             f"{folder}/page_convert_rates",
@@ -59,22 +51,37 @@ class PageFlowJob(BatchwiseJob):
         nothing = literal_table(spark, [], "step_no int, change bigint")
         self._rates.replace(OPENING_BATCH, self._rates_from(nothing))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The page views, and a row with all `active_hours` of each of their sessions."""
+        views = page_views(stream).select(*_STEP)
+        hours = F.sort_array(F.collect_set(_hour())).alias("active_hours")
+        return views.unionByName(views.groupBy("session_id").agg(hours), allowMissingColumns=True)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stretch = floor_to(F.col("action_second"), STRETCH_SECONDS)
-        self._steps.add(batch_id, page_steps(page_views(batch)).withColumn("stretch", stretch))
-        reordered = self._summarize(self._steps.read_touched(batch_id, *_STRETCH))
-        self._summaries.upsert(batch_id, reordered)
+        arrived = page_steps(batch.where("active_hours is null"))
+        sessions = batch.where("active_hours is not null").select("session_id", "active_hours")
+        run_together(
+            self.spark,
+            lambda: self._steps.append(batch_id, arrived),
+            lambda: self._update_rates(arrived, sessions, batch_id),
+        )
 
+    def _update_rates(self, arrived: DataFrame, sessions: DataFrame, batch_id: int) -> None:
         rates = self._rates.read(before=batch_id)
         so_far = rates.select("step_no", "slice_count").union(
             rates.where(F.col("step_no") == 1).select(F.lit(0), "base_count")
         )
-        fresh, _ = self._summaries.changes(batch_id)
-        sessions = fresh.select("session_id").distinct()
-        with cached(self._summaries.read(before=batch_id, among=sessions)) as earlier:
-            current = earlier.join(fresh, list(_STRETCH), "anti").unionByName(fresh)
-            changes = self._step_counts(current, sign=1).union(self._step_counts(earlier, sign=-1))
-            self._rates.replace(batch_id, self._rates_from(changes.union(so_far)))
+        touched = arrived.select("session_id", _hour()).distinct().join(sessions, "session_id")
+        previous = F.array_position("active_hours", F.col("hour")).cast("int") - 1
+        around = F.explode(F.slice("active_hours", F.greatest(previous, F.lit(1)), 3))
+        with cached(touched.select("session_id", around.alias("hour"))) as needed:
+            hours = {str(row.hour) for row in needed.select("hour").distinct().collect()}
+            stored = self._steps.read(batch_id, hours.__contains__).select("*", _hour())
+            earlier = stored.join(needed, needed.columns, "semi").select(*arrived.columns)
+            current = earlier.union(arrived).groupBy(*_STEP).agg(F.sum("views").alias("views"))
+            gained = self._step_counts(self._summarize(current), sign=1)
+            lost = self._step_counts(self._summarize(earlier), sign=-1)
+            self._rates.replace(batch_id, self._rates_from(gained.union(lost).union(so_far)))
 
     def _summarize(self, steps: DataFrame) -> DataFrame:
         """Per stretch: its end pages, and in `counts` a number for each of the flow's steps."""
@@ -90,7 +97,8 @@ class PageFlowJob(BatchwiseJob):
         counts = [sum_if(page == self._flow[0], views), *[moves(*m) for m in pairwise(self._flow)]]
         neighbours = {"previous": F.lag(page).over(in_order), "next": F.lead(page).over(in_order)}
         return (
-            steps.withColumns(neighbours)
+            steps.withColumn("stretch", floor_to(F.col("action_second"), STRETCH_SECONDS))
+            .withColumns(neighbours)
             .groupBy(*_STRETCH)
             .agg(
                 F.max(F.when(previous.isNull(), page)).alias("first_page"),
@@ -100,7 +108,7 @@ class PageFlowJob(BatchwiseJob):
         )
 
     def _step_counts(self, summaries: DataFrame, sign: int) -> DataFrame:
-        """What whole sessions contribute to each step: within and between their stretches."""
+        """What sessions contribute to each step: within and between their stretches."""
         previous = F.lag("last_page").over(Window.partitionBy("session_id").orderBy("stretch"))
         crossings = [
             (F.col("previous").eqNullSafe(source) & (F.col("first_page") == target)).cast("long")

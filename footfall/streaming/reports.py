@@ -5,123 +5,132 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_second
 from footfall.runtime import output_folder
-from footfall.sources.loads import split_into_loads
-from footfall.sources.tables import Warehouse
+from footfall.sources.tables import Source, Warehouse
 from footfall.streaming.blacklist import BlacklistJob
 from footfall.streaming.replay import (
-    action_deliveries,
+    MESSAGES,
+    backfill,
     deliver,
+    equal_parts,
     fail_before_saving_progress,
-    message_deliveries,
-    replay,
+    next_delivery,
 )
-from footfall.streaming.wiring import ACTIONS, MESSAGES, STREAM_JOBS
+from footfall.streaming.wiring import STREAM_JOBS
 
 REHEARSED_STOP = "2024-03-04"
 
 
-def _backfill(job: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+def _backfill(job: str, spark: SparkSession, data_dir: Source, output_dir: str | None) -> DataFrame:
     shop, wiring = Warehouse(spark, data_dir), STREAM_JOBS[job]
-    cutters = {MESSAGES: message_deliveries, ACTIONS: action_deliveries}
-    deliveries = {table: cutters[table](shop.read(table)) for table in wiring.inputs}
-    return replay(wiring.make(shop, output_folder(spark, output_dir, job)), **deliveries)
+    logs = {table: shop.read(table) for table in wiring.inputs}
+    return backfill(wiring.make(shop, output_folder(spark, output_dir, job)), **logs)
 
 
 def ad_click_stream_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The whole ad job; returns its daily statistics with the top ads of each province marked."""
     return _backfill("ads", spark, data_dir, output_dir)
 
 
 def ad_click_stream_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_at: str = REHEARSED_STOP
+    spark: SparkSession,
+    data_dir: Source,
+    output_dir: str | None = None,
+    stop_at: str = REHEARSED_STOP,
 ) -> DataFrame:
     """The per-user totals after a rehearsed crash at `stop_at` and a restart.
 
     The crash comes at the worst moment: the last batch is in the tables, but Spark has not
-    recorded it and delivers it again. Earlier batches are not read again.
+    recorded it and delivers it again. Earlier batches are not read again. A later run on the same
+    folder only catches up.
     """
     shop, folder = Warehouse(spark, data_dir), output_folder(spark, output_dir, "restart")
-    stop = F.timestamp_seconds(F.lit(epoch_second(stop_at)))
-    before, after = split_into_loads(shop.ad_messages, F.col("arrival_time"), [stop])
-    finished, in_flight = message_deliveries(before, 2)
-
     crashing = BlacklistJob(spark, folder, shop.blacklist, shop.carryover)
-    crashing.catch_up(deliver(crashing, MESSAGES, finished, 0))
-    fail_before_saving_progress(crashing, deliver(crashing, MESSAGES, in_flight, 1))
+    if not next_delivery(crashing, MESSAGES):
+        stop = F.timestamp_seconds(F.lit(epoch_second(stop_at)))
+        before = shop.ad_messages.where(F.col("arrival_time") < stop)
+        finished, in_flight = equal_parts(before, F.unix_millis("arrival_time"), 2)
+        crashing.catch_up(deliver(crashing, MESSAGES, finished, 0))
+        fail_before_saving_progress(crashing, deliver(crashing, MESSAGES, in_flight, 1))
 
     restarted = BlacklistJob(spark, folder, shop.blacklist, shop.carryover)
-    restarted.catch_up(deliver(restarted, MESSAGES, after, 2))
+    backfill(restarted, ad_click_log=shop.ad_messages)
     return restarted.flagged_totals()
 
 
 def stream_blacklist(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The blacklist, grown by every user who reaches 100 clicks on one ad in one day."""
     return _backfill("blacklist", spark, data_dir, output_dir)
 
 
 def stream_blacklist_filter(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """A typed click feed without malformed lines and blacklisted users."""
     return _backfill("clean-clicks", spark, data_dir, output_dir)
 
 
-def stream_ad_stat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ad_stat(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Running daily clicks per province, city and ad."""
     return _backfill("ad-stat", spark, data_dir, output_dir)
 
 
 def stream_province_top_ads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Each province's three most clicked ads of each day."""
     return _backfill("top-ads", spark, data_dir, output_dir)
 
 
-def stream_ad_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ad_trend(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Each ad's clicks per minute over the last hour, sliding every ten seconds."""
     return _backfill("ad-trend", spark, data_dir, output_dir)
 
 
 def stream_ad_minute_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Each ad's full history of clicks per minute, those over an hour late counted apart."""
     return _backfill("ad-history", spark, data_dir, output_dir)
 
 
-def stream_ad_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ad_dedup(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """The ad clicks without resent copies, so that each is billed once."""
     return _backfill("distinct-clicks", spark, data_dir, output_dir)
 
 
 def stream_session_visits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Each session's visits, split at pauses of more than 30 minutes."""
     return _backfill("visits", spark, data_dir, output_dir)
 
 
 def stream_page_conversion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The conversion rates along the page flow from the home page to payment."""
     return _backfill("page-flow", spark, data_dir, output_dir)
 
 
 def stream_area_top_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Each sales area's three most clicked products of each day."""
     return _backfill("top-products", spark, data_dir, output_dir)
 
 
 def stream_ad_conversions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The payments made within an hour of an ad click, from a join of the two streams."""
     return _backfill("conversions", spark, data_dir, output_dir)

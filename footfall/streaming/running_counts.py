@@ -9,10 +9,10 @@ from footfall.ads.counts import (
     PROVINCE_DAY,
     STAT_KEY,
     STAT_SCHEMA,
-    TOP_ADS,
     TOP_ADS_SCHEMA,
     allowed_clicks,
     daily_clicks,
+    top_ads,
 )
 from footfall.functions.times import day_of
 from footfall.operators.joins import join_lookup
@@ -21,7 +21,7 @@ from footfall.products.areas import TOP_PRODUCTS, product_clicks
 from footfall.runtime import cached
 from footfall.sinks.incremental import CountTable, KeyedTable
 from footfall.sources.actions import timed_actions
-from footfall.streaming.job import AggregatingJob, BatchwiseJob
+from footfall.streaming.job import StreamJob, TableReader
 
 
 def update_leaders(
@@ -42,87 +42,68 @@ def update_leaders(
         table.upsert(batch_id, top_per_group(contenders, group, order, count, rank))
 
 
-class RunningCountJob(AggregatingJob):
-    """Daily counts in Spark's state, whose changes update one stored table.
-
-    That suits keys made of places and ads, whose number does not grow with the traffic.
-    """
-
-    table: KeyedTable
-
-    def has_stored(self, batch_id: int) -> bool:
-        return self.table.has_applied(batch_id)
-
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, changed)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
-class AdStatJob(RunningCountJob):
+class AdStatJob(StreamJob):
     """Keeps `ad_stat`: daily clicks per province, city and ad, without blacklisted users."""
 
-    def __init__(self, spark: SparkSession, folder: str, blacklist: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, read_blacklist: TableReader):
         super().__init__(spark, folder)
-        self._blacklist = blacklist
+        self._read_blacklist = read_blacklist
         day = F.col("date_key")
-        self.table = KeyedTable(spark, f"{folder}/ad_stat", STAT_SCHEMA, STAT_KEY, day)
+        self._stat = CountTable(spark, f"{folder}/ad_stat", STAT_SCHEMA, STAT_KEY, day)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        clicks = allowed_clicks(batch, self._read_blacklist())
+        self._stat.add(batch_id, daily_clicks(clicks, "province", "city", "ad_id"))
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return daily_clicks(allowed_clicks(stream, self._blacklist), "province", "city", "ad_id")
+    def result(self) -> DataFrame:
+        return self._stat.read()
 
 
-class TopAdsJob(RunningCountJob):
-    """Keeps `ad_province_top3`: each day's most clicked ads per province."""
+class TopAdsJob(AdStatJob):
+    """Also keeps `ad_province_top3`: each day's most clicked ads per province."""
 
-    def __init__(self, spark: SparkSession, folder: str, blacklist: DataFrame):
-        super().__init__(spark, folder)
-        self._blacklist = blacklist
-        self.table = KeyedTable(
+    def __init__(self, spark: SparkSession, folder: str, read_blacklist: TableReader):
+        super().__init__(spark, folder, read_blacklist)
+        self._top = KeyedTable(
             spark, f"{folder}/ad_province_top3", TOP_ADS_SCHEMA, PROVINCE_DAY, F.col("date_key")
         )
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return daily_clicks(allowed_clicks(stream, self._blacklist), "province", "ad_id")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        self._top.upsert(batch_id, top_ads(self._stat.read_touched(batch_id, *PROVINCE_DAY)))
 
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        update_leaders(self.table, batch_id, changed, ["ad_id"], TOP_ADS, "ad_rank")
+    def result(self) -> DataFrame:
+        return self._top.read()
 
 
-class TopProductsJob(BatchwiseJob):
+class TopProductsJob(StreamJob):
     """Keeps each day's most clicked products of the catalogue per sales area.
 
-    The counters grow with the catalogue, so they lie in a table by day and not in Spark's state.
+    The counters grow with the catalogue, so they lie in Spark's keyed state, and a batch holds only
+    those that changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame, products: DataFrame):
         super().__init__(spark, folder)
         self._areas = cities.select("city_id", "area")
-        self._names = products.select("product_id", "product_name").distinct()
-        group, day = ["click_day", "area"], F.col("click_day")
-        key_schema = "click_day date, area string, product_id bigint"
-        self._counts = CountTable(
-            spark,
-            f"{folder}/area_daily_product_clicks",
-            f"{key_schema}, click_count bigint",
-            [*group, "product_id"],
-            day,
-        )
+        self._names = products.select("product_id", "product_name")
         self._top = KeyedTable(
             spark,
             f"{folder}/area_daily_top3_product",
-            f"{key_schema}, product_rank int, click_count bigint, product_name string",
-            group,
-            day,
+            "click_day date, area string, product_id bigint, product_rank int, click_count bigint, "
+            "product_name string",
+            ["click_day", "area"],
+            F.col("click_day"),
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        clicks = join_lookup(product_clicks(timed_actions(stream)), self._areas, "city_id")
+        day = day_of(F.col("action_second")).alias("click_day")
+        return clicks.groupBy(day, "area", "product_id").agg(F.count("*").alias("click_count"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        clicks = join_lookup(product_clicks(timed_actions(batch)), self._areas, "city_id")
-        columns = {"click_day": day_of(F.col("action_second")), "click_count": F.lit(1)}
-        self._counts.add(batch_id, clicks.withColumns(columns))
-        changed = self._counts.read_touched(batch_id).join(self._names, "product_id")
-        item = ["product_id", "product_name"]
+        names = join_lookup(self._names, batch.select("product_id"), "product_id", "semi")
+        changed, item = batch.join(names.distinct(), "product_id"), ["product_id", "product_name"]
         update_leaders(self._top, batch_id, changed, item, TOP_PRODUCTS, "product_rank")
 
     def result(self) -> DataFrame:

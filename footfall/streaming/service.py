@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.ads.abuse import DAILY_CLICK_LIMIT
+from footfall.ads.counts import USER_KEY
 from footfall.database import Database
 from footfall.runtime import literal_table
-from footfall.sinks.commit_log import OPENING_BATCH
 from footfall.sinks.incremental import SnapshotTable
 from footfall.sources.tables import SCHEMAS
 from footfall.streaming.ad_job import AdClickJob
+from footfall.streaming.blacklist import totals_of
+from footfall.streaming.trends import TREND_KEY
 
 BLACKLIST_TABLE = "ad_blacklist"
+TREND_TABLE = "ad_click_trend"
 
 
 class AdClickService(AdClickJob):
@@ -34,8 +37,8 @@ class AdClickService(AdClickJob):
         self.database = database
         self._seen_blacklist = SnapshotTable(spark, f"{folder}/blacklist_as_seen", schema)
         database.create(nobody, BLACKLIST_TABLE, ["user_id"])
-        if not self.users.totals.has_applied(0):
-            self._publish_totals(OPENING_BATCH)
+        if not self.users.has_counted():
+            database.upsert(self.users.totals(), "ad_user_click_count", USER_KEY)
 
     def barred_users(self, batch_id: int) -> DataFrame:
         """The database's blacklist, saved so that a retry of the batch sees the same one."""
@@ -47,19 +50,47 @@ class AdClickService(AdClickJob):
         super().process(batch, batch_id)
         listings, _ = self.users.listings.changes(batch_id)
         self.database.upsert(listings.select("user_id"), BLACKLIST_TABLE, ["user_id"])
-        self._publish_totals(batch_id)
+        self.database.upsert(totals_of(batch), "ad_user_click_count", USER_KEY)
         taken_back = self.stat.additions(batch_id).where("click_count < 0")
-        changed = self.stat.read_touched(batch_id)
-        self.database.upsert(changed, "ad_stat", self.stat.keys, cleared=taken_back)
-        for name, table in (("ad_province_top3", self.top), ("ad_click_trend", self.trend.table)):
-            rows, cleared = table.changes(batch_id)
-            self.database.upsert(rows, name, table.keys, cleared)
-
-    def _publish_totals(self, batch_id: int) -> None:
-        totals = self.users.totals
-        self.database.upsert(totals.read_touched(batch_id), "ad_user_click_count", totals.keys)
+        for name, keys, (rows, cleared) in (
+            ("ad_stat", self.stat.keys, (self.stat.read_touched(batch_id), taken_back)),
+            ("ad_province_top3", self.top.keys, self.top.changes(batch_id)),
+            (TREND_TABLE, TREND_KEY, self.trend.changes(batch_id)),
+        ):
+            self.database.upsert(rows, name, keys, cleared)
 
     def result(self) -> DataFrame:
         """`ad_stat` as the front end sees it."""
         self.database.create(self.stat.read(), "ad_stat", self.stat.keys)
         return self.database.read("ad_stat", split_by="ad_id")
+
+
+class TrendHistoryService(AdClickJob):
+    """The ad job, publishing only the trend: every minute's last count and its peak.
+
+    Minutes stay in the database after they leave the window. A row is withdrawn only if a batch
+    ended inside a five-second interval and the rest of that interval bars all who had clicked for
+    the row.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: Database,
+        blacklist: DataFrame,
+        carryover: DataFrame,
+        limit: int = DAILY_CLICK_LIMIT,
+    ):
+        super().__init__(spark, folder, blacklist, carryover, limit)
+        self.database = database
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        rows, withdrawn = self.trend.changes(batch_id)
+        self.database.upsert(rows, TREND_TABLE, TREND_KEY, withdrawn)
+
+    def result(self) -> DataFrame:
+        """`ad_click_trend` as the dashboard sees it."""
+        self.database.create(self.trend.history(), TREND_TABLE, TREND_KEY)
+        return self.database.read(TREND_TABLE, split_by="ad_id")

@@ -1,62 +1,71 @@
 """Visits of each session, kept current from actions that arrive in any order."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import day_of, day_text
+from footfall.functions.times import epoch_hour
 from footfall.operators.timeline import activity_spans, merge_spans, number_visits
 from footfall.runtime import cached
 from footfall.sessions.summary import session_actions, with_span_times
-from footfall.sinks.incremental import KeyedTable
-from footfall.streaming.job import BatchwiseJob
+from footfall.sinks.journal import Journal
+from footfall.streaming.job import StreamJob
 from footfall.users.activity import VISIT_GAP
 
-_SCHEMA = "session_id string, start_second bigint, end_second bigint, step_length bigint"
-_KEY = ("session_id", "start_second", "end_second")
+_SCHEMA = "session_id string, start_second bigint, end_second bigint, step_length bigint, sign int"
+_VISIT = ("session_id", "start_second", "end_second", "step_length")
 
 
-def _days_spanned() -> Column:
-    return F.concat_ws("_", day_text(F.col("start_second")), day_text(F.col("end_second")))
+def _hours_spanned() -> Column:
+    """A visit's first hour and its last, or else the next, so that short visits share a period."""
+    first, last = epoch_hour(F.col("start_second")), epoch_hour(F.col("end_second"))
+    return F.concat_ws("_", first, F.greatest(last, first + 1))
 
 
-class SessionVisitsJob(BatchwiseJob):
+def _net(changes: DataFrame) -> DataFrame:
+    """The visits whose additions (`sign` 1) and withdrawals (-1) do not cancel out."""
+    net = changes.groupBy(*_VISIT).agg(F.sum("sign").cast("int").alias("sign"))
+    return net.where("sign != 0")
+
+
+class SessionVisitsJob(StreamJob):
     """Splits sessions at pauses of over `gap` seconds. A late action may extend or join visits.
 
     Spark's session windows need a watermark, after which late actions are lost. Here the stored
-    visits are the state: they are partitioned by their first and last day, and a batch merges its
-    actions with the visits of its own sessions on the days around them.
+    visits are the state: they are filed by their first and last hour, and a batch merges its
+    actions with the visits of its own sessions in the hours around them, withdrawing those it
+    supersedes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = VISIT_GAP):
         super().__init__(spark, folder)
         self._gap = gap
-        self._visits = KeyedTable(spark, f"{folder}/session_visits", _SCHEMA, _KEY, _days_spanned())
+        self._visits = Journal(spark, f"{folder}/session_visits", _SCHEMA, _hours_spanned())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spans = activity_spans(session_actions(batch), ["session_id"], "action_second", self._gap)
-        with cached(spans.drop("cell")) as arrived:
-            nearby = self._visits.read(batch_id, self._near(arrived), arrived.select("session_id"))
-            numbered = number_visits(arrived.unionByName(nearby), ["session_id"], self._gap)
-            merged = merge_spans(numbered, "session_id", "visit_no")
-            self._visits.upsert(batch_id, merged, cleared=nearby)
+        with cached(spans.select(*_VISIT)) as arrived:
+            stored = self._visits.read(batch_id, self._near(arrived))
+            nearby = _net(stored.join(arrived, "session_id", "semi")).select(*_VISIT)
+            numbered = number_visits(arrived.union(nearby), ["session_id"], self._gap)
+            merged = merge_spans(numbered, "session_id", "visit_no").select(*_VISIT, F.lit(1))
+            self._visits.append(batch_id, _net(nearby.withColumn("sign", F.lit(-1)).union(merged)))
 
     def _near(self, spans: DataFrame) -> Callable[[str], bool]:
-        """Picks the partitions with visits that could lie within the gap of any of `spans`."""
-        reach = F.sequence(
-            day_of(F.col("start_second") - self._gap), day_of(F.col("end_second") + self._gap)
-        )
-        reached = spans.select(F.explode(reach).alias("day")).distinct()
-        days = [row[0] for row in reached.select(F.col("day").cast("string")).collect()]
+        """Picks the periods with visits that could lie within the gap of any of `spans`."""
+        start, end = F.col("start_second") - self._gap, F.col("end_second") + self._gap
+        reached = spans.select(F.explode(F.sequence(epoch_hour(start), epoch_hour(end))))
+        hours = sorted(row[0] for row in reached.distinct().collect())
 
-        def is_near(partition: str) -> bool:
-            first, last = partition.split("_")
-            return any(first <= day <= last for day in days)
+        def is_near(period: str) -> bool:
+            first, last = map(int, period.split("_"))
+            return bisect_left(hours, first) < bisect_right(hours, last)
 
         return is_near
 
     def result(self) -> DataFrame:
-        return with_span_times(self._visits.read()).select(
+        return with_span_times(_net(self._visits.read())).select(
             "session_id", "start_time", "end_time", "visit_length", "step_length"
         )

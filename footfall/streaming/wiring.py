@@ -12,14 +12,12 @@ from footfall.streaming.conversions import ConversionsJob
 from footfall.streaming.feeds import CleanFeedJob, DistinctClicksJob
 from footfall.streaming.job import StreamJob, TableReader
 from footfall.streaming.page_flow import PageFlowJob
+from footfall.streaming.replay import ACTIONS, MESSAGES
 from footfall.streaming.running_counts import AdStatJob, TopAdsJob, TopProductsJob
-from footfall.streaming.service import AdClickService
+from footfall.streaming.service import AdClickService, TrendHistoryService
 from footfall.streaming.trends import MinuteHistoryJob, TrendJob
 from footfall.streaming.visits import SessionVisitsJob
 
-MESSAGES = "ad_click_log"
-ACTIONS = "user_visit_action"
-
 
 class Wiring(NamedTuple):
     """A job's type, its input streams in order, and its further arguments from the warehouse."""
@@ -44,11 +42,16 @@ STREAM_JOBS = {
         [MESSAGES],
         lambda shop: [Database.from_settings(shop.spark), shop.carryover],
     ),
+    "trend-service": Wiring(
+        TrendHistoryService,
+        [MESSAGES],
+        lambda shop: [Database.from_settings(shop.spark), shop.blacklist, shop.carryover],
+    ),
     "blacklist": Wiring(BlacklistJob, [MESSAGES], lambda shop: [shop.blacklist, shop.carryover]),
     "clean-clicks": Wiring(CleanFeedJob, [MESSAGES], _live_blacklist),
     "distinct-clicks": Wiring(DistinctClicksJob, [MESSAGES]),
-    "ad-stat": Wiring(AdStatJob, [MESSAGES], lambda shop: [shop.blacklist]),
-    "top-ads": Wiring(TopAdsJob, [MESSAGES], lambda shop: [shop.blacklist]),
+    "ad-stat": Wiring(AdStatJob, [MESSAGES], _live_blacklist),
+    "top-ads": Wiring(TopAdsJob, [MESSAGES], _live_blacklist),
     "ad-trend": Wiring(TrendJob, [MESSAGES], _live_blacklist),
     "ad-history": Wiring(MinuteHistoryJob, [MESSAGES], _live_blacklist),
     "visits": Wiring(SessionVisitsJob, [ACTIONS]),

@@ -2,34 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.runtime import output_folder
 from footfall.sources.ad_log import parse_clicks
-from footfall.sources.tables import Warehouse
-from footfall.users import activity, links
+from footfall.sources.tables import Source, Warehouse
+from footfall.users import activity, links, purge, value
 
 
-def user_visit_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_visit_split(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each user's visits, rebuilt from pauses of more than 30 minutes."""
     return activity.user_visits(Warehouse(spark, data_dir).actions)
 
 
-def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One profile per registered user, from shop actions, ad clicks and the blacklist."""
     shop = Warehouse(spark, data_dir)
     ad_clicks = parse_clicks(shop.ad_messages)
     return activity.activity_profiles(shop.users, shop.actions, ad_clicks, shop.blacklist)
 
 
-def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_retention_cohorts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many of each day's new users return on each later day."""
     return activity.retention_cohorts(Warehouse(spark, data_dir).actions)
 
 
-def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Groups of accounts connected through shared sessions, and their blacklisted members."""
     shop = Warehouse(spark, data_dir)
     return links.account_groups(shop.actions, shop.blacklist)
 
 
-def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_users(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Pairs of users who click nearly the same products, a sign of click farms."""
     return links.similar_users(Warehouse(spark, data_dir).actions)
+
+
+def buyer_value_scores(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Every buyer's scores from 1 to 5 for how recently, how often and how much they bought."""
+    return value.buyer_scores(Warehouse(spark, data_dir).actions)
+
+
+def closed_account_purge(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Copy the logs and click totals without closed accounts, and count what was removed."""
+    folder = output_folder(spark, output_dir, "purged")
+    return purge.purge_closed_accounts(Warehouse(spark, data_dir), folder)

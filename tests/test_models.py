@@ -165,3 +165,13 @@ def test_a_category_that_only_a_crawler_likes_loses_its_place(spark, shop):
         reports.robot_category_distortion(spark, shop(user_visit_action=people + crawler).folder),
         [(1, 29, 0, 2, 1), (2, 501, 500, 1, 2)],
     )
+
+
+def test_distorted_ranks_break_ties_like_the_top_ten_and_need_a_human_action(spark, shop):
+    people = [action(f"s{n}", n, click_category_id=1 + n % 2) for n in range(30)]
+    people.append(action("s0", 40, order_category_ids="2"))
+    crawler = [action("crawler", 5 * n, click_category_id=3) for n in range(500)]
+    assert_rows(
+        reports.robot_category_distortion(spark, shop(user_visit_action=people + crawler)),
+        [(1, 15, 0, 3, 2), (2, 15, 0, 2, 1), (3, 500, 500, 1, None)],
+    )

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from footfall import runtime
-from footfall.sinks import commit_log, incremental
+from footfall.sinks import commit_log
 from footfall.sinks.incremental import CountTable, KeyedTable, NetCountTable, SnapshotTable
+from footfall.sinks.journal import Journal
 from footfall.sinks.partitions import append_batch, read_feed, replace_partitions, write_task_rows
 from tests.comparison import assert_rows
 
@@ -57,8 +58,7 @@ def test_an_upsert_replaces_whole_groups_and_keeps_the_others(spark, frame, out,
     assert_rows(table.read(), [("a", "z", 9), ("b", "x", 3)])
 
 
-def test_merging_keeps_layers_few_and_cleared_keys_gone(spark, frame, out, monkeypatch):
-    monkeypatch.setattr(incremental, "LAYERS_PER_MERGE", 2)
+def test_a_partition_stays_one_file_and_cleared_keys_stay_gone(spark, frame, out):
     table, expected, rng = KeyedTable(spark, out, SCHEMA, KEYS, F.col("day")), {}, random.Random(0)
     for batch_id in range(1, 16):
         gone, *changed = rng.sample("uvwxyz", 3)
@@ -67,7 +67,7 @@ def test_merging_keeps_layers_few_and_cleared_keys_gone(spark, frame, out, monke
         expected.pop(gone, None)
         expected.update(dict.fromkeys(changed, batch_id))
         assert_rows(table.read(), [("a", *entry) for entry in expected.items()])
-        assert len(table.read().inputFiles()) == batch_id.bit_count()
+        assert len(table.read().inputFiles()) == 1
 
 
 def test_a_batch_that_fails_leaves_the_table_as_it_was(spark, frame, out):
@@ -120,6 +120,14 @@ def test_a_feed_takes_each_batch_once(spark, frame, out):
     assert_rows(read_feed(spark, out, SCHEMA), [("a", "x", 0), ("a", "x", 1)])
 
 
+def test_a_journal_completes_a_half_written_batch_and_reads_chosen_periods(spark, frame, out):
+    journal, rows = Journal(spark, out, SCHEMA, F.col("day")), [("a", "x", 1), ("b", "x", 2)]
+    for batch_id, part in [(0, rows[:1]), (0, rows), (1, []), (2, [("a", "y", 3)])]:
+        journal.append(batch_id, frame(part, SCHEMA))
+    assert_rows(journal.read(before=2), rows)
+    assert_rows(journal.read(periods="a".__eq__), [("a", "x", 1), ("a", "y", 3)])
+
+
 def test_output_goes_to_a_new_folder_in_the_shared_one(spark):
     first, second = (runtime.output_folder(spark, None, "job") for _ in range(2))
     assert first != second

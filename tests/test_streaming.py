@@ -1,10 +1,12 @@
 """Streaming jobs under awkward batch cuts, crashes and edits from outside."""
 
+from importlib.resources import files
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from footfall.catalog import plain_sql
+from footfall.catalog import plain_sql, with_shared_terms
 from footfall.sinks.partitions import read_feed
 from footfall.sources.tables import SCHEMAS, Warehouse
 from footfall.streaming import reports
@@ -14,13 +16,15 @@ from footfall.streaming.conversions import ConversionsJob
 from footfall.streaming.feeds import CleanFeedJob, DistinctClicksJob
 from footfall.streaming.page_flow import PageFlowJob
 from footfall.streaming.replay import (
+    backfill,
     deliver,
+    equal_parts,
     fail_before_saving_progress,
-    message_deliveries,
+    next_delivery,
     replay,
 )
 from footfall.streaming.running_counts import AdStatJob, TopAdsJob
-from footfall.streaming.service import AdClickService
+from footfall.streaming.service import AdClickService, TrendHistoryService
 from footfall.streaming.trends import MinuteHistoryJob, TrendJob
 from footfall.streaming.visits import SessionVisitsJob
 from footfall.streaming.wiring import STREAM_JOBS
@@ -54,13 +58,27 @@ def scattered(rows, count: int = 3) -> list:
     return [numbered.where(F.col("delivery") == n).drop("delivery") for n in range(count)]
 
 
+def message_deliveries(messages, count: int) -> list:
+    """Deliveries in arrival order that may end in the middle of a second."""
+    return equal_parts(messages, F.unix_millis("arrival_time"), count)
+
+
+def feed(job, rows, twice: bool = False) -> None:
+    """Run one batch; if `twice`, fail after applying it, so that Spark delivers it again."""
+    table = "ad_click_log" if "log_line" in rows.columns else "user_visit_action"
+    stream = deliver(job, table, rows, next_delivery(job, table))
+    if twice:
+        fail_before_saving_progress(job, stream)
+    job.catch_up(stream)
+
+
 def test_a_user_is_listed_by_the_hundredth_click_and_only_once(spark, shop, messages, out):
     opening = shop(ad_click_carryover=[("2024-03-01", 1, 7, 49)] * 2 + [("2024-03-01", 2, 7, 500)])
     job = BlacklistJob(spark, out, opening.blacklist, opening.carryover)
-    job.process(messages(message(1, 0, user=1, ad=7), message(2, 0, user=2, ad=8)), 0)
+    feed(job, messages(message(1, 0, user=1, ad=7), message(2, 0, user=2, ad=8)))
     assert_rows(job.result(), [])
-    for batch_id, arrival in [(1, 14), (1, 14), (2, 60)]:
-        job.process(messages(message(arrival, arrival, user=1, ad=7)), batch_id)
+    feed(job, messages(message(14, 14, user=1, ad=7)), twice=True)
+    feed(job, messages(message(60, 60, user=1, ad=7)))
     assert_rows(job.result(), [(1, "stream", at(10), "2024-03-01", 7)])
     assert_rows(
         job.flagged_totals().drop("click_date"),
@@ -70,13 +88,13 @@ def test_a_user_is_listed_by_the_hundredth_click_and_only_once(spark, shop, mess
 
 def test_clicks_are_taken_back_when_their_interval_lists_the_user(spark, nothing, messages, out):
     job = AdClickJob(spark, out, nothing.blacklist, nothing.carryover, limit=3)
-    job.process(messages(message(1, 4, 1, 7), message(2, 5, 1, 7, place="South Bay")), 0)
+    feed(job, messages(message(1, 4, 1, 7), message(2, 5, 1, 7, place="South Bay")))
     assert job.top.read().count() == 2
-    job.process(messages(), 1)
-    job.process(messages(message(3, 9, 1, 7), message(4, 10, 1, 8), (5, at(11), "junk")), 2)
+    feed(job, messages())
+    feed(job, messages(message(3, 9, 1, 7), message(4, 10, 1, 8), (5, at(11), "junk")))
     assert_rows(job.result(), [("20240301", "North", "Port", 7, 1, 1)])
     assert_rows(job.top.read(), [("20240301", "North", 7, 1, 1)])
-    assert_rows(job.trend.table.read(), [("2024-03-01", "12", "00", 7, 1)])
+    assert_rows(job.trend.history(), [("2024-03-01", "12", "00", 7, 1, 1)])
     assert_rows(read_feed(spark, f"{out}/malformed_messages", "log_line string"), [("junk",)])
 
 
@@ -89,10 +107,10 @@ def test_the_ad_job_recovers_from_a_crash_between_its_tables(spark, messy, out,
     replay(job, ad_click_log=deliveries[:1])
     monkeypatch.setattr(job.top, "upsert", fail)
     with pytest.raises(StreamingQueryException, match="disk full"):
-        replay(job, ad_click_log=deliveries[:2])
+        replay(job, ad_click_log=deliveries[1:2])
 
     restarted = AdClickJob(spark, out, messy.blacklist, messy.carryover)
-    result = replay(restarted, ad_click_log=deliveries)
+    result = backfill(restarted, ad_click_log=messy.ad_messages)
     assert_matches_sql(result, plain_sql(reports.ad_click_stream_job), messy.folder)
 
 
@@ -113,28 +131,28 @@ def test_a_rehearsed_failure_makes_spark_deliver_that_batch_again(spark, nothing
 )
 def test_running_counts_survive_a_crash_after_the_upsert(spark, messy, out, job_type, report):
     class Crashing(job_type):
-        def store(self, changed, batch_id):
-            super().store(changed, batch_id)
+        def process(self, batch, batch_id):
+            super().process(batch, batch_id)
             if batch_id == 1:
                 raise OSError("power cut")
 
     deliveries = scattered(messy.ad_messages)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        replay(Crashing(spark, out, messy.blacklist), ad_click_log=deliveries)
-    result = replay(job_type(spark, out, messy.blacklist), ad_click_log=deliveries)
+        replay(Crashing(spark, out, lambda: messy.blacklist), ad_click_log=deliveries)
+    result = backfill(job_type(spark, out, lambda: messy.blacklist), ad_click_log=messy.ad_messages)
     assert_matches_sql(result, plain_sql(report), messy.folder)
 
 
 def test_distinct_clicks_survive_a_crash_after_the_append(spark, messy, out):
     class Crashing(DistinctClicksJob):
-        def store(self, changed, batch_id):
-            super().store(changed, batch_id)
+        def process(self, batch, batch_id):
+            super().process(batch, batch_id)
             raise OSError("power cut")
 
     deliveries = message_deliveries(messy.ad_messages, 3)
     with pytest.raises(StreamingQueryException, match="power cut"):
         replay(Crashing(spark, out), ad_click_log=deliveries)
-    result = replay(DistinctClicksJob(spark, out), ad_click_log=deliveries)
+    result = backfill(DistinctClicksJob(spark, out), ad_click_log=messy.ad_messages)
     assert_matches_sql(result, plain_sql(reports.stream_ad_dedup), messy.folder)
 
 
@@ -165,22 +183,69 @@ def test_clicks_over_an_hour_late_are_counted_apart_and_set_aside(spark, nothing
     assert_rows(read_feed(spark, f"{out}/overdue_clicks", "message_id bigint"), [(1,)])
 
 
-def test_a_clock_that_runs_ahead_loses_no_clicks_and_old_ones_are_forgotten(spark, messages, out):
-    job, year = DistinctClicksJob(spark, out), 365 * 86400
+def test_a_timely_click_is_billed_once_however_far_out_of_order_it_comes(spark, messages, out):
+    year = 365 * 86400
     deliveries = [
         messages(message(1, 0, 1, 7), message(2, 1, 2, 7, delay=-year), message(3, 3600, 3, 7)),
         messages(message(4, 3600, 1, 7, delay=3600), message(5, 3600, 4, 7, delay=3600)),
         messages(message(6, 86400, 5, 7)),
-        messages(message(7, 86401, 2, 7, delay=86400 - year)),
+        messages(message(7, 86401, 2, 7, delay=86400 - year), message(8, 9, 6, 7)),
+        messages(message(9, 10, 6, 7, delay=1)),
     ]
-    forgotten = 0
-    for number, rows in enumerate(deliveries):
-        writer = job.writer(deliver(job, "ad_click_log", rows, number))
-        query = job.launch(writer.trigger(availableNow=True))
-        query.awaitTermination()
-        forgotten += sum(p.stateOperators[0].numRowsRemoved for p in query.recentProgress)
-    assert_rows(job.result().select("user_id"), [(1,), (2,), (3,), (4,), (5,)])
-    assert forgotten == 3
+    billed = replay(DistinctClicksJob(spark, out), ad_click_log=deliveries)
+    assert_rows(billed.select("user_id"), [(user,) for user in range(1, 7)])
+
+
+@pytest.mark.parametrize("name", ["ad-stat", "top-ads"])
+def test_a_running_count_drops_a_user_added_to_the_blacklist_meanwhile(
+    spark, frame, messages, tmp_path, out, name
+):
+    def bar(user: int) -> None:
+        frame([(user,)], "user_id bigint").write.parquet(
+            f"{tmp_path}/ad_blacklist.parquet", "append"
+        )
+
+    bar(9)
+    job = STREAM_JOBS[name].make(Warehouse(spark, str(tmp_path)), out)
+    query = job.start(
+        deliver(job, "ad_click_log", messages(message(1, 0, 1, 7)), 0), every_seconds=0
+    )
+    try:
+        query.processAllAvailable()
+        bar(1)
+        deliver(job, "ad_click_log", messages(message(2, 1, 1, 7), message(3, 1, 2, 8)), 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("ad_id", "click_count"), [(7, 1), (8, 1)])
+
+
+def test_a_job_runs_a_batch_every_five_seconds(spark, nothing, messages, out):
+    job = CleanFeedJob(spark, out, lambda: nothing.blacklist)
+    query = job.start(deliver(job, "ad_click_log", messages(message(1, 0, 1, 7)), 0))
+    try:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 5000
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().count() == 1
+
+
+def test_the_published_trend_keeps_expired_minutes_with_their_last_count_and_peak(
+    spark, nothing, messages, database, out
+):
+    job = TrendHistoryService(spark, out, database, nothing.blacklist, nothing.carryover, limit=2)
+    feed(job, messages(message(1, 0, 1, 7), message(2, 1, 2, 7), message(3, 30, 3, 7)))
+    feed(job, messages(message(4, 3700, 4, 7, delay=3700), message(5, 3700, 4, 8)))
+    feed(job, messages(message(6, 3701, 4, 8), message(7, 7300, 5, 9)))
+    assert_rows(job.result().drop("click_date"), [("12", "00", 7, 1, 3), ("14", "01", 9, 1, 1)])
+
+
+def test_the_trend_history_counts_every_window_whatever_the_cuts(spark, messy, database, out):
+    job = TrendHistoryService(spark, out, database, messy.blacklist, messy.carryover)
+    history = replay(job, ad_click_log=message_deliveries(messy.ad_messages, 3))
+    query = (files("footfall.streaming") / "sql" / "ad_trend_history.sql").read_text("utf-8")
+    assert_matches_sql(history, with_shared_terms(query), messy.folder)
 
 
 def test_a_late_action_joins_two_visits_across_midnight(spark, actions, out):
@@ -193,10 +258,9 @@ def test_a_late_action_joins_two_visits_across_midnight(spark, actions, out):
 
 def test_a_late_action_undoes_the_move_that_it_falls_into(spark, actions, out):
     job = PageFlowJob(spark, out, (1, 2, 2))
-    job.process(actions(action("a", 0, page_id=1), *[action("a", 200_000, page_id=2)] * 3), 0)
+    feed(job, actions(action("a", 0, page_id=1), *[action("a", 200_000, page_id=2)] * 3))
     assert_rows(job.result(), [(1, "1_2", 1, 1, 1.0), (2, "2_2", 2, 1, 2.0)])
-    for _ in range(2):
-        job.process(actions(action("a", 100_000, page_id=9)), 1)
+    feed(job, actions(action("a", 100_000, page_id=9)), twice=True)
     assert_rows(job.result(), [(1, "1_2", 0, 1, 0.0), (2, "2_2", 2, 0, 0.0)])
 
 
@@ -244,9 +308,9 @@ def test_the_service_publishes_all_tables_and_honours_edits(
 
     assert_rows(database.read("ad_blacklist"), [(2,), (3,)])
     assert_rows(service.result().select("ad_id", "click_count"), [(2, 1), (4, 1)])
-    for name, table in [
-        ("ad_user_click_count", service.users.totals),
-        ("ad_province_top3", service.top),
-        ("ad_click_trend", service.trend.table),
+    for name, rows in [
+        ("ad_user_click_count", service.users.totals()),
+        ("ad_province_top3", service.top.read()),
+        ("ad_click_trend", service.trend.history()),
     ]:
-        assert_rows(database.read(name), rows_of(table.read()))
+        assert_rows(database.read(name), rows_of(rows))
