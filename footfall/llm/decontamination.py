@@ -115,34 +115,47 @@ def block_flips(radius: int) -> np.ndarray:
     return values[np.bitwise_count(values) <= radius // BLOCKS]
 
 
-def window_ladder() -> tuple[np.ndarray, np.ndarray]:
-    """Window lengths that grow by a quarter, and the stride at which each moves over a text."""
-    lengths = [1]
-    while (longer := math.ceil(lengths[-1] * 1.25)) <= LONGEST_WINDOW:
-        lengths.append(longer)
-    return np.array(lengths), np.maximum(np.array(lengths) // 5, 1)
+def item_windows(word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The length of the window for items of so many words, and its stride over a text.
+
+    Lengths come from a ladder that grows by a quarter. An item takes the longest of which a whole
+    window falls inside any copy of it, however that is aligned.
+    """
+    ladder = [1]
+    while (longer := math.ceil(ladder[-1] * 1.25)) <= LONGEST_WINDOW:
+        ladder.append(longer)
+    lengths, strides = np.array(ladder), np.maximum(np.array(ladder) // 5, 1)
+    rungs = np.searchsorted(lengths + strides - 1, np.maximum(word_counts, 1), "right") - 1
+    return lengths[rungs], strides[rungs]
+
+
+class _Rung(NamedTuple):
+    """The fingerprints of one window length, and the item that each comes from."""
+
+    length: int
+    stride: int
+    index: HammingIndex
+    items: np.ndarray
 
 
 class BenchmarkIndex:
     """Benchmark items, ready to be looked for in texts.
 
-    An item takes the longest window that fits into it at every alignment, and is indexed by all its
-    windows of that length. So a verbatim copy always gives a fingerprint at distance 0.
+    An item is indexed by its windows at every offset, so a verbatim copy is always at distance 0.
     """
 
     def __init__(self, ids: list[int], texts: list[str], radius: int, shingle_words: int):
         self._ids, self._width = ids, shingle_words
         self._items = weighted_words(pa.array(texts, pa.string()))
         self._counts, self._rungs = np.diff(self._items.bounds), []
-        lengths, strides = window_ladder()
-        rungs = np.searchsorted(lengths + strides - 1, self._counts, "right") - 1
-        rungs[self._counts < shingle_words] = -1
-        for rung in np.unique(rungs[rungs >= 0]):
-            items, length = np.flatnonzero(rungs == rung), lengths[rung]
+        lengths, strides = item_windows(self._counts)
+        lengths[self._counts < shingle_words] = 0
+        for length in np.unique(lengths[lengths > 0]):
+            items = np.flatnonzero(lengths == length)
             windows = self._counts[items] - length + 1
             starts = ranges(self._items.bounds[items], windows)
             index = HammingIndex(simhashes(self._items, starts, starts + length), radius)
-            self._rungs.append((length, strides[rung], np.repeat(items, windows), index))
+            self._rungs.append(_Rung(length, strides[items[0]], index, np.repeat(items, windows)))
 
     def leaks(self, texts: pa.Array, min_similarity: float) -> Iterator[tuple]:
         """The row, item id, similarity, first word and length of each verified leak."""
@@ -160,13 +173,13 @@ class BenchmarkIndex:
         pairs = [np.empty(0, dtype=np.int64)]
         if not self._rungs:
             return pairs[0]
-        windows = [_windows(words.bounds, length, stride) for length, stride, _, _ in self._rungs]
+        windows = [_windows(words.bounds, rung.length, rung.stride) for rung in self._rungs]
         _, starts, stops = map(np.concatenate, zip(*windows))
         cuts = bounds_of([len(rows) for rows, _, _ in windows])[1:-1]
         prints = np.split(simhashes(words, starts, stops), cuts)
-        for (rows, _, _), own, (_, _, items, index) in zip(windows, prints, self._rungs):
-            for window, stored in index.near(own):
-                pairs.append(np.unique(rows[window] * len(self._ids) + items[stored]))
+        for (rows, _, _), own, rung in zip(windows, prints, self._rungs):
+            for window, stored in rung.index.near(own):
+                pairs.append(np.unique(rows[window] * len(self._ids) + rung.items[stored]))
         return np.unique(np.concatenate(pairs))
 
 
@@ -195,6 +208,19 @@ def best_window(text: np.ndarray, item: np.ndarray, weights: np.ndarray) -> tupl
     return float(held.max() / weights.sum()), int(held.argmax())
 
 
+def _index_entries(items: DataFrame, radius: int) -> int:
+    """What indexing all `items` takes: their filed fingerprints, and an entry per byte of text."""
+    filings = BLOCKS * len(block_flips(radius))
+
+    @F.arrow_udf("bigint")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        counts = np.diff(plain_words(texts).bounds)
+        return pa.array(counts - item_windows(counts)[0] + 1)
+
+    entries = fingerprints("text") * filings + F.octet_length("text")
+    return items.select(entries.alias("entries")).agg(F.sum("entries")).first()[0] or 0
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -213,16 +239,14 @@ def find_leaks(
     Null and empty texts match nothing, nor do items of less than one shingle, which would match by
     chance. Repeated items count once. If either table is empty, so is the result.
 
-    Documents are not shuffled. The benchmark is measured and dealt into shares whose index has at
-    most about `index_entries`; each share is broadcast and costs one scan. A radius of 7 needs an
-    eighth of the entries and lookups that 11 does, and suits large benchmarks.
+    Documents are not shuffled. The benchmark is measured and dealt into shares whose index has
+    about `index_entries` of four bytes; each share is broadcast and costs one scan. A radius of 7
+    needs an eighth of the entries and comparisons that 11 does, and suits large benchmarks.
     """
     if not 0 < min_similarity <= 1 or radius < 0:
         raise ValueError("min_similarity must be above 0 and at most 1, and radius not negative")
     items = benchmark.select(F.col("item_id").cast("long"), readable().alias("text")).distinct()
-    # Words start at least two bytes apart, and short of the longest window at most half start one.
-    fingerprints = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 4
-    shares = max(math.ceil(fingerprints * BLOCKS * len(block_flips(radius)) / index_entries), 1)
+    shares = math.ceil(_index_entries(items, radius) / index_entries) or 1
     texts = documents.select(document_id(), readable().alias("text"))
 
     def scan_for(share: int) -> DataFrame:

@@ -53,7 +53,7 @@ def test_fingerprints_are_weighted_majorities():
         assert found == sum(1 << bit for bit in range(64) if bits[bit])
 
 
-@pytest.mark.parametrize("index_entries", [1 << 25, 1 << 21])
+@pytest.mark.parametrize("index_entries", [1 << 25, 1 << 19])
 def test_verbatim_copies_of_every_length_are_found_at_any_place(frame, index_entries):
     draw = random.Random(1)
     items = [(words, prose(draw, words)) for words in [*range(5, 70), 300, 3000]]
