@@ -14,8 +14,9 @@ from footfall.runtime import materialize
 
 NEIGHBOURS = 10
 RELAXATION = 2.0
-SHARD_VALUES = 1 << 20
-QUERY_BLOCK_VALUES = 1 << 19
+SHARD_VALUES = 1 << 22
+QUERY_BLOCK_VALUES = 1 << 22
+QUERIES_AT_ONCE = 8192
 
 
 def build_index(
@@ -35,7 +36,8 @@ def build_index(
         arrays = {name: [values.ravel()] for name, values in tree._asdict().items()}
         return pa.table({"length": shard["length"][:1], "shard": shard["shard"][:1], **arrays})
 
-    shards, _ = _dealt(vectors, "shard", shard_values)
+    shards, shard_count = _dealt(vectors, "shard", shard_values)
+    shards = shards.repartitionById(shard_count, "shard")
     schema = (
         "length int, shard int, ids array<bigint>, vectors array<double>, "
         "vantages array<double>, radii array<double>"
@@ -65,10 +67,11 @@ def nearest_neighbours(
         raise ValueError("relaxation and count must be at least 1")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        if len(shard) and len(block):
-            found = TreeSearch(_tree(shard), *_matrix(block), count, relaxation).neighbours()
-        return pa.table(list(found), ["query_id", "vec_id", "score"])
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for start in range(0, len(block) if len(shard) else 0, QUERIES_AT_ONCE):
+            asking = _matrix(block.slice(start, QUERIES_AT_ONCE))
+            found.append(TreeSearch(_tree(shard), *asking, count, relaxation).neighbours())
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     blocks, block_count = _dealt(queries.select("vec_id", "embedding"), "block", block_values)
     last_shard = index.agg(F.max("shard")).first()[0] or 0
