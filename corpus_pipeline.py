@@ -5,6 +5,8 @@ works on all that the stage before it kept. All columns of `docs` pass through u
 their names, and an empty table stays empty. Texts of any length are judged whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm.corpus import read_table
@@ -14,7 +16,7 @@ from footfall.llm.language import keep_languages, learn_profiles
 from footfall.llm.mixing import SourceMix, cycling_weights
 from footfall.llm.reports import MIX_BUDGET, SOURCE_WEIGHTS
 from footfall.llm.toxicity import drop_toxic, learn_toxicity
-from footfall.runtime import output_folder
+from footfall.runtime import build_session, output_folder
 from footfall.sinks.partitions import write_new_table
 
 
@@ -74,3 +76,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_new_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="new folder for each stage's result")
+    parser.add_argument("--local-cores", type=int, help="run on this machine, on so many cores")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline", arguments.local_cores)
+    print(f"{run(spark, arguments.data, arguments.output).count()} documents in the mix")
+
+
+if __name__ == "__main__":
+    main()
