@@ -68,9 +68,10 @@ def scan_licenses(
 ) -> DataFrame:
     """The licences in each document, given `templates` with `license_id`, `family` and `text`.
 
-    Gives a row per `doc_id` and `license_id`, with its `family`, the best `containment`, the number
-    of `shingles` found, and `is_best_of_family`. Licences of a family read alike, so one notice may
-    match several; the highest containment, then the most shingles, marks the best, and ties all do.
+    Gives a row per `doc_id` and `license_id`, with its `family`, the best `containment` and the
+    number of `shingles` found. Licences of a family read alike, so one notice may match several.
+    Only those with the family's highest containment are reported, all of them if they tie. A
+    licence with a null family has no rivals.
 
     Words are runs of letters and digits, regardless of case. Containment is the share of a
     template's distinct shingles within a passage of about twice its length. A verbatim notice is
@@ -88,9 +89,9 @@ def scan_licenses(
         .agg(F.max(score).alias("score"))
         .where(F.col("score.containment") >= settings.min_containment)
     )
-    best = F.max("score").over(Window.partitionBy("doc_id", "family"))
-    is_best = (F.col("score") == best).alias("is_best_of_family")
-    return matches.select("doc_id", "license_id", "family", "score.*", is_best)
+    best = F.max("score.containment").over(Window.partitionBy("doc_id", "family"))
+    closest = matches.withColumn("best", best).where("score.containment = best")
+    return closest.select("doc_id", "license_id", "family", "score.*")
 
 
 def _words(text: str) -> Column:

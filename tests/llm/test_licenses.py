@@ -16,7 +16,7 @@ def trigrams(text: str) -> set[tuple]:
     return set(zip(words, words[1:], words[2:]))
 
 
-def test_every_standard_notice_is_the_best_of_its_family_at_any_alignment(spark, frame):
+def test_every_standard_notice_gives_just_its_own_licence_at_any_alignment(spark, frame):
     draw, documents, expected = random.Random(0), [], []
     for name, notice in standard_notices():
         for before, after in [(0, 0), (1, 9), (30, 0)]:
@@ -25,8 +25,7 @@ def test_every_standard_notice_is_the_best_of_its_family_at_any_alignment(spark,
             documents.append((len(documents), text.replace(" ", "\n * ", 2)))
     found = scan_licenses(frame(documents, DOCUMENTS), standard_templates(spark))
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
-    best = found.where("is_best_of_family").select("doc_id", "license_id", "containment")
-    assert_rows(best, expected)
+    assert_rows(found.select("doc_id", "license_id", "containment"), expected)
 
 
 @pytest.mark.parametrize("index", ["broadcast", "shuffled"])
@@ -61,7 +60,7 @@ def test_odd_rows(frame):
     documents = with_clashing_columns(frame(rows, DOCUMENTS))
     assert_rows(
         scan_licenses(documents, frame(templates, TEMPLATE_SCHEMA)),
-        [(doc_id, name, "f", 1.0, 1, True) for doc_id in (4, 5, None) for name in "AB"],
+        [(doc_id, name, "f", 1.0, 1) for doc_id in (4, 5, None) for name in "AB"],
     )
 
 
