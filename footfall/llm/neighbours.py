@@ -15,6 +15,7 @@ from footfall.runtime import materialize
 NEIGHBOURS = 10
 RELAXATION = 2.0
 SHARD_VALUES = 1 << 22
+MIN_SHARDS = 8
 QUERY_BLOCK_VALUES = 1 << 22
 QUERIES_AT_ONCE = 8192
 
@@ -24,9 +25,9 @@ def build_index(
 ) -> DataFrame:
     """Index all `vectors` (`vec_id`, `embedding`); the result, a row per shard, can be stored.
 
-    Shards are dealt by id and hold about `shard_values` numbers, so no crowd of equal vectors can
-    overfill one. Rows without an id take no part, nor do vectors that are null, empty or zero, or
-    that hold a null or non-finite value.
+    Shards are dealt by id and hold up to about `shard_values` numbers, so no crowd of equal vectors
+    can overfill one. Rows without an id take no part, nor do vectors that are null, empty or zero,
+    or that hold a null or non-finite value.
     """
     if leaf_vectors < 2:
         raise ValueError("leaf_vectors must be at least 2")
@@ -36,7 +37,7 @@ def build_index(
         arrays = {name: [values.ravel()] for name, values in tree._asdict().items()}
         return pa.table({"length": shard["length"][:1], "shard": shard["shard"][:1], **arrays})
 
-    shards, shard_count = _dealt(vectors, "shard", shard_values)
+    shards, shard_count = _dealt(vectors, "shard", shard_values, MIN_SHARDS)
     shards = shards.repartitionById(shard_count, "shard")
     schema = (
         "length int, shard int, ids array<bigint>, vectors array<double>, "
@@ -96,14 +97,14 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return share.fillna(1.0).first()[0]
 
 
-def _dealt(vectors: DataFrame, part: str, values: int) -> tuple[DataFrame, int]:
+def _dealt(vectors: DataFrame, part: str, values: int, least: int = 1) -> tuple[DataFrame, int]:
     """The usable vectors with `length` and a `part` of about `values` numbers; how many parts."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists("embedding", lambda value: value != 0)
     usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero).select(
         F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("length")
     )
-    parts = math.ceil((usable.agg(F.sum("length")).first()[0] or 1) / values)
+    parts = max(math.ceil((usable.agg(F.sum("length")).first()[0] or 0) / values), least)
     return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
 
 
