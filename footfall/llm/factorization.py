@@ -20,6 +20,9 @@ SHARD_EXAMPLES = 8192
 LEARNING_RATE = 0.05
 WEIGHT_PENALTY = 0.03
 FACTOR_PENALTY = 0.3
+MOST_DROPOUT = 0.5
+# So many neighbouring features describe one thing, and are hidden together.
+TIED_FEATURES = 2
 
 
 class SparseRows(NamedTuple):
@@ -81,6 +84,13 @@ def initial_parameters(width: int, seed: int) -> np.ndarray:
     return np.append(np.zeros(1 + width), factors).astype(np.float32)
 
 
+def _thinned(matrix: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """Hide some features of two examples in three, so that the machine learns to do with fewer."""
+    rates = draw.uniform(-MOST_DROPOUT / 2, MOST_DROPOUT, (len(matrix), 1))
+    shown = draw.random((len(matrix), matrix.shape[1] // TIED_FEATURES), np.float32) >= rates
+    return matrix * np.repeat(shown, TIED_FEATURES, axis=1)
+
+
 def descend(
     parameters: np.ndarray, examples: SparseRows, labels: np.ndarray, total: int, number: int
 ) -> np.ndarray:
@@ -96,7 +106,7 @@ def descend(
     chances = 1 / np.bincount(labels)[labels]
     batches = draw.choice(len(labels), (STEPS_PER_ROUND, BATCH_EXAMPLES), p=chances / chances.sum())
     for step, rows in enumerate(batches, 1):
-        parts = machine.gradients(examples.dense(rows, width), labels[rows])
+        parts = machine.gradients(_thinned(examples.dense(rows, width), draw), labels[rows])
         gradient = np.concatenate([part.ravel() for part in parts]) + penalties * parameters
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient * gradient - square)

@@ -31,7 +31,7 @@ COMMON_TERM_PER_TEXTS = 50
 MAX_COMMON_TERMS = 128
 
 PRESENCE_VALUE = 0.1
-SATURATING_SHARE = 0.01
+SATURATING_SHARE = 0.02
 SMOOTHING_WORDS = 50
 
 _FILTER_MASK = (1 << 18) - 1
