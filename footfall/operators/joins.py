@@ -38,17 +38,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, known_bytes: int | None = None) -> bool:
     """Measure `table` and tell whether it is within `spark.footfall.broadcastBytes`.
 
     Spark's own estimate will not do: it goes by compressed file sizes and overlooks exploded rows.
-    Files far beyond the limit are not read just to confirm it. Nothing fits in a session that has
-    turned automatic broadcasts off.
+    Files far beyond the limit are not read just to confirm it, nor is a table that the caller has
+    counted to be at most `known_bytes`. Nothing fits in a session without automatic broadcasts.
     """
     settings = table.sparkSession.conf
     limit = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    if known_bytes is not None:
+        return known_bytes <= limit
     if _stored_bytes(table) > STORED_BYTES_MARGIN * limit:
         return False
     return (table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0) <= limit
@@ -85,6 +87,7 @@ def join_lookup(
     how: str = "inner",
     costly_facts: bool = False,
     spread_by: str | None = None,
+    known_bytes: int | None = None,
 ) -> DataFrame:
     """Join `facts` to a `lookup` that has few rows per key: inner, left, semi or anti.
 
@@ -98,7 +101,7 @@ def join_lookup(
     either choice.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, known_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
 
     if costly_facts:

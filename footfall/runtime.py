@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 # Values a session gets unless the cluster or the command line sets its own.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,6 +50,8 @@ def build_session(
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.sql.files.openCostInBytes", "1m")
             .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
+            # On a local disk the default manager starts several processes for every rename.
+            .config("spark.sql.streaming.checkpointFileManagerClass", _PLAIN_RENAMES)
         )
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     for key, value in _unset(spark, SESSION_DEFAULTS).items():

@@ -90,6 +90,10 @@ class IncrementalTable:
         last = self._log.last_batch()
         return last is not None and last >= batch_id
 
+    def skip(self, batch_id: int) -> None:
+        """Take a batch that changes nothing."""
+        self._commit(batch_id, None)
+
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Reduce the stored rows of several batches to those that stand."""
         return rows
@@ -112,14 +116,14 @@ class IncrementalTable:
             return self._no_rows
         return self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _commit(self, batch_id: int, rows: DataFrame, keep_earlier: bool = True) -> None:
+    def _commit(self, batch_id: int, rows: DataFrame | None, keep_earlier: bool = True) -> None:
         last = self._log.last_batch()
         if last is not None and last >= batch_id:
             return
         if last not in (None, OPENING_BATCH, batch_id - 1):
             raise ValueError(f"batch {batch_id} cannot follow {last} in {self._folder.path}")
         layers = self._log.latest().layers if keep_earlier else {}
-        changes = self._write(batch_id, rows)
+        changes = {} if rows is None else self._write(batch_id, rows)
         for part, layer in changes.items():
             layers.setdefault(part, []).append(layer)
         self._log.add(batch_id, Commit(self._merged(batch_id, layers), changes))
@@ -197,12 +201,19 @@ class KeyedTable(IncrementalTable):
 
     _extra_schema = ", _batch bigint, _cleared boolean"
 
-    def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+    def upsert(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        cleared: DataFrame | None = None,
+        is_gone: Column | bool = False,
+    ) -> None:
         """Let `rows` replace all stored rows of their keys; other keys stay.
 
-        Keys in `cleared` lose their stored rows even if `rows` has none for them.
+        Keys in `cleared` lose their stored rows even if `rows` has none for them. A row that
+        `is_gone` clears its key in the same way and is not kept itself.
         """
-        stored = self._typed(rows).withColumn("_cleared", F.lit(False))
+        stored = self._typed(rows).withColumn("_cleared", F.lit(is_gone))
         if cleared is not None:
             marks = cleared.select(*self.keys, F.lit(True).alias("_cleared"))
             stored = stored.unionByName(marks, allowMissingColumns=True)
