@@ -13,6 +13,7 @@ from footfall.operators.joins import fits_broadcast, join_lookup
 from footfall.runtime import materialize
 
 TOLERANCE = 5e-4
+CHANCE_TOLERANCE = 1e-6
 STEPS_PER_CHECK = 6
 MAX_CHECKS = 500
 LINKS_PER_LANE = 100_000
@@ -136,7 +137,9 @@ def _extrapolate(states: list[DataFrame]) -> tuple[DataFrame, Row]:
     return history.select("node", "lanes", mass.alias("mass")), best
 
 
-def success_chances(nodes: DataFrame, moves: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def success_chances(
+    nodes: DataFrame, moves: DataFrame, tolerance: float = CHANCE_TOLERANCE
+) -> DataFrame:
     """Add `chance` to `nodes` (`node`, `visits`, `successes`): that a walk from there succeeds.
 
     A visit ends in success, goes on by one of the `moves`, or else ends in failure. All walks are
