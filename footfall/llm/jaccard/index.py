@@ -36,11 +36,14 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
         math.ceil(sliced.count() / BUCKET_ENTRIES),
         entries.sparkSession.sparkContext.defaultParallelism,
     )
-    lists = sliced.select(
-        F.pmod(key, F.lit(buckets)).alias("bucket"), key.alias("list"), "size", "reach", "pack_id"
+    bucket = F.pmod(key, F.lit(buckets)).cast("int").alias("bucket")
+    return (
+        sliced.select(bucket, key.alias("list"), "size", "reach", "pack_id")
+        .repartitionById(buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_scan_bucket, "left_id bigint, right_id bigint")
+        .distinct()
     )
-    pairs = lists.groupBy("bucket").applyInArrow(_scan_bucket, "left_id bigint, right_id bigint")
-    return pairs.distinct()
 
 
 def _scan_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from footfall.llm.jaccard.packs import index_entries, pack_sets, read_packs
 from footfall.llm.jaccard.sets import ordered_sets
 from footfall.llm.words import SHINGLE_WORDS
 from footfall.operators.components import connected_components
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import join_lookup, shuffle_partitions
 from footfall.runtime import materialize
 
 MIN_SIMILARITY = 0.75
@@ -50,7 +50,10 @@ class JaccardJoin:
             *[F.first(name, ignorenulls=True).alias(name) for name in ("size", "family", "tokens")],
         )
         self._packs = materialize(pack_sets(self._sets, self._threshold))
-        self._candidates = materialize(candidate_pairs(index_entries(self._packs)))
+        # Pairs of ids are few bytes but much work, so their partitions must not be merged by size.
+        candidates = candidate_pairs(index_entries(self._packs))
+        tasks = shuffle_partitions(documents.sparkSession)
+        self._candidates = materialize(candidates.repartition(tasks, *candidates.columns))
 
     def groups(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.

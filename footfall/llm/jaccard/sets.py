@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, find, from_lists, opens_run, text_slices, to_lists
@@ -53,11 +53,13 @@ def ordered_sets(documents: DataFrame, threshold: Fraction, width: int) -> DataF
     def order(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _order_block(block, totals, threshold, width, parts)
 
+    def each(rows: DataFrame, part: str) -> GroupedData:
+        return rows.repartitionById(parts, part).groupBy(part)
+
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
-    counts = blocks.groupBy("block").applyInArrow(count, _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, _COUNTS)
-    again = blocks.toDF(*blocks.columns)
-    return again.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(order, _SETS)
+    counts = each(blocks, "block").applyInArrow(count, _COUNTS)
+    totals = each(counts, "bucket").applyInArrow(_total_bucket, _COUNTS)
+    return each(blocks, "block").cogroup(each(totals, "block")).applyInArrow(order, _SETS)
 
 
 def _sets_of(block: pa.Table, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
