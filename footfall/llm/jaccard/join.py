@@ -107,8 +107,10 @@ class JaccardJoin:
             return _in_batches((answer(pair[0], pair[-1], threshold) for pair in pairs), names)
 
         packs, pairs = self._packs.select("pack_id", "pack"), self._candidates
-        pairs = join_lookup(pairs, packs.toDF("left_id", "left"), "left_id", spread_by="right_id")
-        pairs = join_lookup(pairs, packs.toDF("right_id", "right"), "right_id", spread_by="left_id")
+        ends = pairs.select(F.explode(F.array("left_id", "right_id")).alias("pack_id")).distinct()
+        used = materialize(join_lookup(packs, ends, "pack_id", "semi"))
+        pairs = join_lookup(pairs, used.toDF("left_id", "left"), "left_id", spread_by="right_id")
+        pairs = join_lookup(pairs, used.toDF("right_id", "right"), "right_id", spread_by="left_id")
         within = packs.select("pack").mapInArrow(compare, schema)
         return within.union(pairs.select("left", "right").mapInArrow(compare, schema))
 
