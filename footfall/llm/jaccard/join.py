@@ -16,11 +16,14 @@ from footfall.llm.jaccard.sets import ordered_sets
 from footfall.llm.words import SHINGLE_WORDS
 from footfall.operators.components import connected_components
 from footfall.operators.joins import join_lookup, shuffle_partitions
-from footfall.runtime import materialize
+from footfall.runtime import fallback_settings, materialize
 
 MIN_SIMILARITY = 0.75
 ANSWERS_AT_ONCE = 1 << 18
 
+# Once the sets are checkpointed, Spark can let go of the shuffled texts and counts.
+_FREE_SHUFFLES_WHEN_DONE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class JaccardJoin:
     """The self-join of documents whose shingle sets have a Jaccard similarity of `threshold`.
@@ -42,7 +45,8 @@ class JaccardJoin:
         if not 0.01 <= threshold <= 1 or shingle_words < 1:
             raise ValueError("threshold must be from 0.01 to 1, and shingle_words at least 1")
         self._threshold = Fraction(threshold).limit_denominator(10_000)
-        self._documents = materialize(ordered_sets(documents, self._threshold, shingle_words))
+        with fallback_settings(documents.sparkSession, _FREE_SHUFFLES_WHEN_DONE):
+            self._documents = materialize(ordered_sets(documents, self._threshold, shingle_words))
         self._linkable = self._documents.dropna(subset="digest")
         self._sets = self._linkable.groupBy("digest").agg(
             F.min("doc_id").alias("set_id"),
