@@ -85,11 +85,6 @@ class IncrementalTable:
         labels = rows.select(self._partition.cast("string")).distinct().collect()
         return {row[0] for row in labels}.__contains__
 
-    def has_applied(self, batch_id: int) -> bool:
-        """Whether the table is already at or past this batch."""
-        last = self._log.last_batch()
-        return last is not None and last >= batch_id
-
     def skip(self, batch_id: int) -> None:
         """Take a batch that changes nothing."""
         self._commit(batch_id, None)

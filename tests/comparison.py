@@ -8,17 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footfall.sources.tables import SCHEMAS
-
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB query over the tables in `data_dir`."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(query).to_arrow_table()
 
 
