@@ -8,6 +8,7 @@ These rules hold for every operator:
   repeated results and do not mind a null id; the others say what they do with such rows.
 """
 
+import math
 from collections.abc import Callable
 from typing import Any
 
@@ -25,6 +26,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+LANE_TEXTS = 100
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -51,15 +53,18 @@ def training_texts(documents: DataFrame, labels: DataFrame, per_label: int) -> D
     """The `doc_id`, `label` and `text` of at most `per_label` documents for each non-null label.
 
     The documents with the lowest hash of their id are taken, so reruns agree. They are chosen from
-    `labels` alone, and a generous hash threshold keeps the rows that are sorted near the limit.
+    `labels` alone: a generous hash threshold comes first, then an exact cut in many small lanes.
     """
     labels = labels.select(document_id(), "label").dropna()
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
     likely = join_lookup(labels, labels.groupBy("label").count(), "label").where(
-        chance * F.col("count") < 2 * per_label + 100
+        chance * F.col("count") < 2 * per_label + LANE_TEXTS
+    )
+    lanes = math.ceil(per_label / LANE_TEXTS)
+    lane = Window.partitionBy("label", F.pmod(F.hash("doc_id"), F.lit(lanes)))
+    chosen = likely.withColumn("place", F.dense_rank().over(lane.orderBy(chance, "doc_id"))).where(
+        (F.col("place") <= per_label // lanes) | (F.col("count") <= per_label)
     )
-    place = F.dense_rank().over(Window.partitionBy("label").orderBy(chance, "doc_id"))
-    chosen = likely.withColumn("place", place).where(F.col("place") <= per_label)
     chosen = materialize(chosen.select("doc_id", "label").distinct())
     texts = join_lookup(documents.select(document_id(), "text"), chosen, "doc_id")
     return texts.select("doc_id", "label", readable().alias("text"))
