@@ -8,6 +8,8 @@ candidates are verified by their exact weighted shingle similarity.
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import bounded_slices, bounds_of, find, ranges, rows_of, text_slices
+from footfall.llm.arrays import bounded_slices, bounds_of, opens_run, ranges, rows_of, text_slices
 from footfall.llm.corpus import document_id, once_per_worker, readable, without_documents
 from footfall.llm.words import SHINGLE_WORDS, plain_words, rolling_hashes
 
@@ -160,13 +162,15 @@ class BenchmarkIndex:
     def leaks(self, texts: pa.Array, min_similarity: float) -> Iterator[tuple]:
         """The row, item id, similarity, first word and length of each verified leak."""
         words = weighted_words(texts)
-        for row, item in zip(*np.divmod(self._candidates(words), len(self._ids))):
-            similarity, first = best_window(
-                words.shingles(row, self._width)[0], *self._items.shingles(item, self._width)
-            )
-            if similarity >= min_similarity:
-                length = min(self._counts[item], words.bounds[row + 1] - words.bounds[row] - first)
-                yield row, self._ids[item], similarity, first, length
+        candidates = zip(*np.divmod(self._candidates(words), len(self._ids)))
+        for row, pairs in groupby(candidates, itemgetter(0)):
+            text = ShingledText(words.shingles(row, self._width)[0])
+            text_words = words.bounds[row + 1] - words.bounds[row]
+            for _, item in pairs:
+                similarity, first = text.best_window(*self._items.shingles(item, self._width))
+                if similarity >= min_similarity:
+                    length = min(self._counts[item], text_words - first)
+                    yield row, self._ids[item], similarity, first, length
 
     def _candidates(self, words: WeightedWords) -> np.ndarray:
         """The distinct pairs of a text and an item with near fingerprints, each as one number."""
@@ -192,20 +196,30 @@ def _windows(bounds: np.ndarray, length: int, stride: int) -> tuple[np.ndarray,
     return rows, starts, np.minimum(starts + length, bounds[rows + 1])
 
 
-def best_window(text: np.ndarray, item: np.ndarray, weights: np.ndarray) -> tuple[float, int]:
-    """The largest share of an item's shingle weight in an item-sized window, and its first start.
-
-    A shingle counts once per window: for the windows that hold it but not its previous occurrence.
-    """
-    wanted, firsts = np.unique(item, return_index=True)
-    places, which = find(wanted, text)
-    order = np.argsort(which, kind="stable")
-    places, which, weights = places[order], which[order], weights[firsts]
-    previous = np.where(np.diff(which, prepend=-1) == 0, np.roll(places, 1), -1)
-    opens = np.maximum(previous, places - len(item)) + 1
-    steps = np.bincount(opens, weights[which], len(text) + 1)
-    held = np.cumsum(steps - np.bincount(places + 1, weights[which], len(text) + 1))
-    return float(held.max() / weights.sum()), int(held.argmax())
+class ShingledText:
+    """A text's shingles, sorted once, so that verifying an item costs only what the two share."""
+
+    def __init__(self, shingles: np.ndarray):
+        self._places = np.argsort(shingles, kind="stable")
+        self._ordered = shingles[self._places]
+
+    def best_window(self, item: np.ndarray, weights: np.ndarray) -> tuple[float, int]:
+        """The largest share of an item's weight in an item-sized window, and its first start.
+
+        A shingle counts once per window: for those that hold it but not its previous occurrence.
+        """
+        wanted, firsts = np.unique(item, return_index=True)
+        starts = np.searchsorted(self._ordered, wanted)
+        counts = np.searchsorted(self._ordered, wanted, "right") - starts
+        if not counts.any():
+            return 0.0, 0
+        places, which = self._places[ranges(starts, counts)], rows_of(counts)
+        previous = np.where(opens_run(which), -1, np.roll(places, 1))
+        opens = np.maximum(previous, places - len(item)) + 1
+        edges, edge = np.unique(np.append(opens, places + 1), return_inverse=True)
+        gains = weights[firsts[which]]
+        held = np.cumsum(np.bincount(edge, np.append(gains, -gains)))
+        return float(held.max() / weights[firsts].sum()), int(edges[held.argmax()])
 
 
 def _index_entries(items: DataFrame, radius: int) -> int:

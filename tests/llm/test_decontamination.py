@@ -8,6 +8,7 @@ import pytest
 
 from footfall.llm.decontamination import (
     HammingIndex,
+    ShingledText,
     drop_contaminated,
     find_leaks,
     simhashes,
@@ -87,6 +88,25 @@ def test_edited_copies_against_brute_force(frame):
     assert len(found) >= 0.97 * sum(similarity >= 0.75 for similarity in exact.values())
 
 
+def test_verification_equals_brute_force_where_shingles_repeat():
+    draw = random.Random(4)
+    for _ in range(300):
+        text, item = (" ".join(draw.choices(["a", "bcd"], k=draw.randint(5, n))) for n in (80, 25))
+        words = weighted_words(pa.array([text, item]))
+        similarity, _ = ShingledText(words.shingles(0, 5)[0]).best_window(*words.shingles(1, 5))
+        assert similarity == pytest.approx(best_similarity(text, item))
+
+
+def test_a_page_that_lists_a_whole_benchmark_gives_every_item(frame):
+    draw = random.Random(5)
+    items = [(number, prose(draw, 30)) for number in range(1000)]
+    page = " ".join(f"{prose(draw, 270)} {item}" for _, item in items)
+    assert_rows(
+        find_leaks(frame([(1, page)], DOCUMENTS), frame(items, ITEMS)),
+        [(1, number, 1.0, 300 * number + 270, 30) for number, _ in items],
+    )
+
+
 def test_odd_rows(frame):
     item = "Die Straße war naß und grün"
     items = frame([(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, item)], ITEMS)
