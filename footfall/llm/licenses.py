@@ -76,7 +76,8 @@ def scan_licenses(
     Words are runs of letters and digits, regardless of case. Containment is the share of a
     template's distinct shingles within a passage of about twice its length. A verbatim notice is
     always found, anywhere in a text of any length. Null and empty texts give no rows, and rows that
-    repeat an id are reported together. A template with less than one shingle matches nothing.
+    repeat an id, or have none, are reported together. A template with less than one shingle matches
+    nothing. If either table is empty, so is the result.
     """
     texts = documents.select(document_id(), _words("text").alias("words"))
     templates = _shingled_templates(templates, settings)
@@ -176,11 +177,15 @@ def _candidate_passages(texts: DataFrame, index: DataFrame, settings: ScanSettin
     margin = F.floor(F.col("length") / 2).cast("int") + settings.window
     first = F.greatest(F.col("start") - F.col("offset") - margin, F.lit(0)) + 1
     span = {"first": first, "extent": F.col("length") + 2 * margin}
-    keys = _band_keys(texts, settings.stride, settings)
     if fits_broadcast(index):
+        keys = _band_keys(texts, settings.stride, settings)
         hits = keys.join(F.broadcast(index), "key").withColumns(span)
     else:
-        hits = join_lookup(keys.drop("words"), index, "key", spread_by="doc_id").withColumns(span)
-        hits = texts.join(hits.select("doc_id", "template", *span).distinct(), "doc_id")
+        # Hits find their way back by a hash of the row, as ids may be null or repeated.
+        texts = texts.withColumn("row", F.xxhash64("doc_id", "words"))
+        keys = _band_keys(texts, settings.stride, settings).select("row", "start", "key")
+        spans = join_lookup(keys, index, "key", spread_by="row").withColumns(span)
+        spans = materialize(spans.select("row", "template", *span).distinct())
+        hits = join_lookup(texts, spans, "row")
     passage = F.slice("words", F.col("first"), F.col("extent")).alias("passage")
     return hits.select("doc_id", "template", passage).distinct()

@@ -11,6 +11,12 @@ from tests.comparison import assert_rows
 from tests.llm.texts import DOCUMENTS, edited, prose, with_clashing_columns
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_index(request) -> None:
+    if request.param == "shuffled":
+        request.getfixturevalue("nothing_fits_broadcast")
+
+
 def trigrams(text: str) -> set[tuple]:
     words = re.findall(r"[^\W_]+", text.lower())
     return set(zip(words, words[1:], words[2:]))
@@ -28,10 +34,7 @@ def test_every_standard_notice_gives_just_its_own_licence_at_any_alignment(spark
     assert_rows(found.select("doc_id", "license_id", "containment"), expected)
 
 
-@pytest.mark.parametrize("index", ["broadcast", "shuffled"])
-def test_edited_notices_against_brute_force(request, frame, index):
-    if index == "shuffled":
-        request.getfixturevalue("nothing_fits_broadcast")
+def test_edited_notices_against_brute_force(frame, either_index):
     draw = random.Random(1)
     templates = [(f"L{words}", None, prose(draw, words)) for words in (4, 7, 12, 40, 150)]
     texts = [
@@ -51,7 +54,7 @@ def test_edited_notices_against_brute_force(request, frame, index):
     assert_rows(found.select("doc_id", "license_id", "shingles"), expected)
 
 
-def test_odd_rows(frame):
+def test_odd_rows(frame, either_index):
     long = f"{prose(random.Random(2), 200_000)} all rights reserved"
     rows = [(1, None), (2, ""), (3, "all rights"), (4, long), (None, "All rights reserved.")]
     rows += [(5, "All rights reserved")] * 2
