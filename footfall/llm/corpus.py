@@ -27,6 +27,7 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 LANE_TEXTS = 100
+MAX_TASKS = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -77,6 +78,15 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_lookup(rows, ids, "doc_id", "anti").select("row.*")
 
 
+def spread_parts(rows: DataFrame, part: str, parts: int) -> DataFrame:
+    """Give each of the `parts`, numbered from 0 in the column `part`, a task of its own.
+
+    The cost of tracking a shuffle grows with its writers times its readers. So beyond `MAX_TASKS`
+    parts, every task gets an equal share of them, to work through one at a time.
+    """
+    return rows.repartitionById(min(parts, MAX_TASKS), part)
+
+
 def once_per_worker[T](spark: SparkSession, build: Callable[..., T], *data: Any) -> Callable[[], T]:
     """Broadcast plain `data` of a checked size; tasks call the result to get `build(*data)`.
 

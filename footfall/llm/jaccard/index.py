@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounded_slices, opens_run, ranges
+from footfall.llm.corpus import spread_parts
 from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize
 
@@ -37,9 +38,9 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
         entries.sparkSession.sparkContext.defaultParallelism,
     )
     bucket = F.pmod(key, F.lit(buckets)).cast("int").alias("bucket")
+    filed = sliced.select(bucket, key.alias("list"), "size", "reach", "pack_id")
     return (
-        sliced.select(bucket, key.alias("list"), "size", "reach", "pack_id")
-        .repartitionById(buckets, "bucket")
+        spread_parts(filed, "bucket", buckets)
         .groupBy("bucket")
         .applyInArrow(_scan_bucket, "left_id bigint, right_id bigint")
         .distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, find, from_lists, opens_run, text_slices, to_lists
-from footfall.llm.corpus import document_id, readable
+from footfall.llm.corpus import document_id, readable, spread_parts
 from footfall.llm.words import shingles, spaced_words
 
 BLOCK_BYTES = 8 << 20
@@ -54,7 +54,7 @@ def ordered_sets(documents: DataFrame, threshold: Fraction, width: int) -> DataF
         return _order_block(block, totals, threshold, width, parts)
 
     def each(rows: DataFrame, part: str) -> GroupedData:
-        return rows.repartitionById(parts, part).groupBy(part)
+        return spread_parts(rows, part, parts).groupBy(part)
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
     counts = each(blocks, "block").applyInArrow(count, _COUNTS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import from_lists
+from footfall.llm.corpus import spread_parts
 from footfall.llm.vantage_tree import LEAF_VECTORS, TreeSearch, VantageTree, build_tree
 from footfall.operators.ranking import top_per_group
 from footfall.runtime import materialize
@@ -38,7 +39,7 @@ def build_index(
         return pa.table({"length": shard["length"][:1], "shard": shard["shard"][:1], **arrays})
 
     shards, shard_count = _dealt(vectors, "shard", shard_values, MIN_SHARDS)
-    shards = shards.repartitionById(shard_count, "shard")
+    shards = spread_parts(shards, "shard", shard_count)
     schema = (
         "length int, shard int, ids array<bigint>, vectors array<double>, "
         "vantages array<double>, radii array<double>"

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from footfall.llm import reports
+from footfall.llm import corpus, reports
 from footfall.llm.definitions import corpus_sql
 from footfall.llm.jaccard import index, packs
 from footfall.llm.jaccard.join import JaccardJoin, drop_near_duplicates
@@ -76,6 +76,14 @@ def test_crowds_are_split_without_losing_links(frame, monkeypatch, nothing_fits_
     assert_rows(JaccardJoin(frame(documents, DOCUMENTS)).groups(), brute_force(documents)[1])
 
 
+def test_tasks_that_take_several_blocks_lose_no_links(frame, monkeypatch):
+    monkeypatch.setattr("footfall.llm.jaccard.sets.BLOCK_BYTES", 4096)
+    monkeypatch.setattr(index, "BUCKET_ENTRIES", 64)
+    monkeypatch.setattr(corpus, "MAX_TASKS", 3)
+    documents = tangled_corpus(12)
+    assert_rows(JaccardJoin(frame(documents, DOCUMENTS)).groups(), brute_force(documents)[1])
+
+
 def test_a_similarity_on_the_threshold_links_and_long_texts_count_whole(frame):
     draw = random.Random(0)
     start = prose(draw, 100_000)

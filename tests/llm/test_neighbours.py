@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from footfall.llm import reports
+from footfall.llm import corpus, reports
 from footfall.llm.corpus import read_table
 from footfall.llm.neighbours import build_index, nearest_neighbours, recall
 from footfall.llm.vantage_tree import TreeSearch, build_tree
@@ -25,7 +25,9 @@ def brute_force(rows: list[tuple], every: int, count: int = 10) -> list[tuple]:
     return expected
 
 
-def test_factor_one_is_exact_despite_ties_and_a_crowd_of_copies(spark):
+@pytest.mark.parametrize("max_tasks", [corpus.MAX_TASKS, 3])
+def test_factor_one_is_exact_despite_ties_and_a_crowd_of_copies(spark, monkeypatch, max_tasks):
+    monkeypatch.setattr(corpus, "MAX_TASKS", max_tasks)
     draw = np.random.default_rng(0)
     vectors = draw.integers(1, 7, size=(900, 3)).astype(float)
     vectors[::3] = vectors[0]
