@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.ads import abuse, audience, counts
+from footfall.ads import abuse, audience, counts, edits
 from footfall.ads.loads import StatLoader, TopAdsLoader, UserCountLoader
 from footfall.functions.times import epoch_second, floor_to
 from footfall.runtime import output_folder
@@ -104,6 +104,13 @@ def ad_stat_restatement(
     return replace_partitions(restated, path, "date_key")
 
 
+def ad_stat_under_edits(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """Daily clicks per ad under the blacklist's edits, and how many these barred or restored."""
+    shop = Warehouse(spark, data_dir)
+    clicks = parse_clicks(shop.ad_messages)
+    return edits.stat_under_edits(clicks, shop.blacklist, shop.blacklist_edits)
+
+
 def blacklist_threshold_sweep(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many users and clicks the blacklist would catch at other daily limits."""
     shop = Warehouse(spark, data_dir)

@@ -24,6 +24,7 @@ SCHEMAS = {
     ),
     "ad_click_log": "message_id bigint, arrival_time timestamp, log_line string",
     "ad_blacklist": "user_id bigint",
+    "ad_blacklist_edit": "edit_id bigint, edited_at timestamp, user_id bigint, edit_kind string",
     "ad_click_carryover": "click_date string, user_id bigint, ad_id bigint, click_count bigint",
 }
 
@@ -145,6 +146,11 @@ class Warehouse:
         """Users barred from the ad statistics; ids may repeat."""
         return self.read("ad_blacklist")
 
+    @cached_property
+    def blacklist_edits(self) -> DataFrame:
+        """The additions and removals that people and scripts have made since `blacklist`."""
+        return self.read("ad_blacklist_edit")
+
     @cached_property
     def carryover(self) -> DataFrame:
         """Opening balance of the clicks per day, user and ad; keys may repeat."""

@@ -128,6 +128,7 @@ def messy_tables(seed: int) -> dict[str, list]:
         "analysis_task": _messy_tasks(),
         "ad_click_log": _messy_messages(rng),
         "ad_blacklist": [(3,), (3,), (4,), (900,)],
+        "ad_blacklist_edit": _messy_edits(rng),
         "ad_click_carryover": [
             ("2024-03-01", 5, 1, 48),
             ("2024-03-01", 5, 1, 48),
@@ -211,6 +212,20 @@ def _messy_tasks() -> list[dict]:
     ]
 
 
+def _messy_edits(rng: random.Random) -> list[tuple]:
+    kinds = ["added", "removed"] * 8 + [None, "", "Added", " removed"]
+    seconds = [-3600, 0, 0, 4.999, 5, 5.001, 60, 899, 900, 2000]
+    return [
+        (
+            edit_id,
+            at(rng.randrange(-1, 11) * 86400 + rng.choice(seconds)),
+            rng.choice([1, 1, 3, rng.randrange(12)]),
+            rng.choice(kinds),
+        )
+        for edit_id in range(300)
+    ]
+
+
 def _messy_messages(rng: random.Random) -> list[tuple]:
     delays = [0] * 10 + [0.001, 0.999, 59.999, 60, 3600, 3600.001, 86400, -5, -200_000]
     places = ["North Port", "North Hill_Side", "north Port", "南 港"]

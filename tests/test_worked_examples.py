@@ -337,3 +337,29 @@ def test_a_purge_takes_the_anonymous_actions_of_a_closed_account_s_sessions(run)
         [("user_visit_action", 6, 3, 3, 2), ("ad_click_log", 4, 2, 2, 1)]
         + [("ad_click_carryover", 1, 1, 0, 1)],
     )
+
+
+def test_a_blacklist_edit_holds_from_the_next_five_seconds(run):
+    edits = [
+        (1, at(0), 1, "added"),
+        (2, at(DAY - 1), 1, "removed"),
+        (3, at(4.999), 2, "removed"),
+        (5, at(1), 3, "removed"),
+        (4, at(1), 3, "added"),
+        (6, at(1), 4, "Added"),
+    ]
+    log = clicks(
+        *[(1, 4.999, 1, 7), (2, 5, 1, 7), (4, DAY, 1, 7)],
+        *[(8, 4.999, 2, 7), (16, 5, 2, 7)],
+        *[(1, 60, 3, 8), (2, 60, 4, 8), (1, 60, 5, 9)],
+    )
+    tables = {"ad_click_log": log, "ad_blacklist": [(2,), (2,), (5,)], "ad_blacklist_edit": edits}
+    assert_rows(
+        run("ad_stat_under_edits", **tables),
+        [
+            ("20240301", 7, 17, 16, 2),
+            ("20240302", 7, 4, 0, 0),
+            ("20240301", 8, 3, 0, 0),
+            ("20240301", 9, 0, 0, 0),
+        ],
+    )
