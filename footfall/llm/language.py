@@ -11,6 +11,7 @@ import sys
 import unicodedata
 from collections import defaultdict
 from collections.abc import Collection, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,11 @@ TEXTS_PER_LANGUAGE = 5000
 MAX_LANGUAGES = 2000
 MIN_SCORE = 0.08
 UNDETERMINED = "und"
+STRETCH_CHARACTERS = 1 << 18
 
 _GAP = ord(" ")
 _LETTER_BITS = 21
+_LETTER_MASK = (1 << _LETTER_BITS) - 1
 _TRIGRAMS_AT_ONCE = 15 * 64
 _ONE_PER_HALF_BYTE = np.uint64(0x1111_1111_1111_1111)
 # Unit vectors are added as whole multiples of this, so that their order cannot change the sum.
@@ -41,11 +44,16 @@ class LanguageProfiles(NamedTuple):
     prototypes: np.ndarray
 
 
+class _Tally(NamedTuple):
+    trigrams: np.ndarray
+    counts: np.ndarray
+
+
 class Encoder:
     """Makes the vectors of texts. Signs are kept as bits, so that binding is an exclusive or."""
 
-    def __init__(self, dimensions: int):
-        self._dimensions = dimensions
+    def __init__(self, dimensions: int, stretch: int = STRETCH_CHARACTERS):
+        self._dimensions, self._stretch = dimensions, stretch
         self._row_of = np.full(sys.maxunicode + 1, -1, dtype=np.int32)
         self._rows: dict[str, int] = {}
         self._is_letter = np.empty(0, dtype=bool)
@@ -58,17 +66,23 @@ class Encoder:
         Case is ignored, and whatever lies between words is one gap. A trigram is added once more
         for each doubling of its count, so a word that is repeated endlessly cannot drown the rest.
         """
-        rows = self._letter_rows(f" {text} ")
-        if not self._is_letter[rows].any():
+        trigrams, counts = reduce(_added_up, self._trigram_tallies(f"{text} "))
+        if not self._is_letter[trigrams >> _LETTER_BITS & _LETTER_MASK].any():
             return None
-        rows = np.append(0, rows[1:][(rows[1:] | rows[:-1]) > 0]).astype(np.int64)
-        trigrams = rows[:-2] << 2 * _LETTER_BITS | rows[1:-1] << _LETTER_BITS | rows[2:]
-        trigrams, counts = np.unique(trigrams, return_counts=True)
         vector = self._bundle(np.repeat(trigrams, np.frexp(counts)[1]))
         return vector / max(np.linalg.norm(vector), 1)
 
+    def _trigram_tallies(self, text: str) -> Iterator[_Tally]:
+        """The trigrams that end in each stretch of `text`; a long one thus takes little memory."""
+        rows = np.zeros(1, dtype=np.int64)
+        for start in range(0, len(text), self._stretch):
+            read = np.append(rows[-1], self._letter_rows(text[start : start + self._stretch]))
+            rows = np.append(rows[-2:], read[1:][(read[1:] | read[:-1]) > 0])
+            trigrams = rows[:-2] << 2 * _LETTER_BITS | rows[1:-1] << _LETTER_BITS | rows[2:]
+            yield _Tally(*np.unique(trigrams, return_counts=True))
+
     def _bundle(self, trigrams: np.ndarray) -> np.ndarray:
-        letters = trigrams >> _LETTER_BITS * np.arange(3)[:, None] & (1 << _LETTER_BITS) - 1
+        letters = trigrams >> _LETTER_BITS * np.arange(3)[:, None] & _LETTER_MASK
         negatives = 0
         for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
             part = letters[:, start : start + _TRIGRAMS_AT_ONCE]
@@ -101,6 +115,11 @@ class Encoder:
         self._is_letter = np.append(self._is_letter, np.fromiter(map(str.isalpha, new), bool))
 
 
+def _added_up(first: _Tally, second: _Tally) -> _Tally:
+    trigrams, places = np.unique(np.append(first.trigrams, second.trigrams), return_inverse=True)
+    return _Tally(trigrams, np.bincount(places, np.append(first.counts, second.counts)))
+
+
 def _ones_by_column(packed: np.ndarray) -> np.ndarray:
     """Add up rows of packed bits. Fifteen rows at a time fit into counters of half a byte."""
     groups = packed.view(np.uint64).reshape(15, len(packed) // 15, -1)

@@ -61,3 +61,11 @@ def test_the_training_sample_is_bounded_per_label_and_repeatable(frame):
     sample = training_texts(table, table, 50)
     assert_rows(sample.groupBy("label").count(), [("common", 50), ("rare", 3)])
     assert_rows(training_texts(table, table.repartition(5), 50), rows_of(sample))
+
+
+def test_a_text_has_the_same_vector_however_it_is_cut_into_stretches():
+    text, whole = "  Ein  Wort, 12 -- noch ein Wort; ein wort\n\n梦 a", Encoder(256)
+    for stretch in (1, 2, 3, 7):
+        encoder = Encoder(256, stretch)
+        assert np.array_equal(encoder.unit_vector(text), whole.unit_vector(text))
+        assert encoder.unit_vector("12 \u0301 -- 345") is None and encoder.unit_vector("  ") is None
