@@ -16,6 +16,7 @@ from footfall.sources.actions import having, stage_counts
 # A session this many spreads beyond the ordinary scores one half and is taken for a robot.
 ROBOT_DISTANCE = 6.0
 SMALLEST_SPREAD = 0.5
+HISTOGRAM_DECIMALS = 3
 
 
 def robot_scores(timed: DataFrame, robot_distance: float = ROBOT_DISTANCE) -> DataFrame:
@@ -32,17 +33,28 @@ def robot_scores(timed: DataFrame, robot_distance: float = ROBOT_DISTANCE) -> Da
         F.log("peak_per_minute"),
         F.log("clicks_per_product"),
     ]
-    ordinary = sessions.agg(*[F.percentile_approx(sign, [0.5, 0.9]) for sign in signs]).first()
+    ordinary = _median_and_high(sessions, signs)
 
-    def excess(sign: Column, quantiles: list[float] | None) -> Column:
-        median, high = quantiles or (0.0, 0.0)
+    def excess(number: int, sign: Column) -> Column:
+        median, high = ordinary.get(number, (0.0, 0.0))
         return F.greatest(sign - median, F.lit(0.0)) / max(high - median, SMALLEST_SPREAD)
 
-    squared = reduce(add, [excess(*pair) ** 2 for pair in zip(signs, ordinary)])
+    squared = reduce(add, [excess(*pair) ** 2 for pair in enumerate(signs)])
     score = squared / (squared + robot_distance**2)
     return sessions.withColumn("robot_score", score).withColumn("is_robot", score >= 0.5)
 
 
+def _median_and_high(sessions: DataFrame, signs: list[Column]) -> dict[int, list[float]]:
+    """The median and 90th percentile of each sign, by its number.
+
+    They come from histograms, which many tasks add up and which a log scale keeps small.
+    """
+    rounded = F.array(*[F.round(sign, HISTOGRAM_DECIMALS) for sign in signs])
+    values = sessions.select(F.posexplode(rounded).alias("sign", "value"))
+    quantiles = F.percentile("value", [0.5, 0.9], F.col("count"))
+    return dict(values.groupBy("sign", "value").count().groupBy("sign").agg(quantiles).collect())
+
+
 def _measure(timed: DataFrame) -> DataFrame:
     pace = (
         timed.groupBy("session_id", floor_to(F.col("action_second"), MINUTE))
