@@ -26,7 +26,7 @@ HOT_KEYS = 200
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_SAMPLED = 10
 SALTS_PER_PARTITION = 8
-STREAM_SALTS = 8
+MIN_STREAM_SALTS = 8
 TILE_ROWS = 2000
 REMEMBERED_SAMPLES = 256
 
@@ -114,9 +114,13 @@ def join_lookup(
 
 
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many parts a row's key is split. A stream cannot be sampled, so all keys are."""
+    """Into how many parts a row's key is split.
+
+    A stream cannot be sampled, so all its keys are. Each part then costs a copy of the lookup, and
+    the square root of the number of tasks balances that against the share of a hot key.
+    """
     if facts.isStreaming:
-        return F.lit(STREAM_SALTS)
+        return F.lit(max(math.isqrt(shuffle_partitions(facts.sparkSession)), MIN_STREAM_SALTS))
     fingerprint = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     hottest = dict(_hottest_keys(facts.select(fingerprint.alias("fingerprint"))))
     sampled = hottest.pop(None, 0)
