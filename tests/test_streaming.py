@@ -99,7 +99,7 @@ def test_clicks_are_taken_back_when_their_interval_lists_the_user(spark, nothing
 
 
 def test_the_ad_job_recovers_from_a_crash_between_its_tables(spark, messy, out, monkeypatch):
-    def fail(*_):
+    def fail(*_, **_options):
         raise OSError("disk full")
 
     deliveries = message_deliveries(messy.ad_messages, 3)
