@@ -113,6 +113,11 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition on `keys`: whether a sample shows too many such `rows` to leave to one task."""
+    return _salts_per_key(rows, keys) > 1
+
+
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many parts a row's key is split.
 

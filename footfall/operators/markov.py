@@ -1,5 +1,8 @@
 """Random walks over counted moves: `source`, `target` and the number of `moves`."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import pairwise
 from operator import mul
@@ -9,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import sum_if
-from footfall.operators.joins import fits_broadcast, join_lookup
-from footfall.runtime import materialize
+from footfall.operators.joins import join_lookup
+from footfall.runtime import cached, materialize
 
 TOLERANCE = 5e-4
 CHANCE_TOLERANCE = 1e-6
 STEPS_PER_CHECK = 6
 MAX_CHECKS = 500
 LINKS_PER_LANE = 100_000
+LINKS_PER_TASK = 2_000_000
 
 
 class NotConverging(RuntimeError):
@@ -26,26 +30,36 @@ class NotConverging(RuntimeError):
 class _Flow:
     """The step `value = base + sum of share * sender's value`, for each value column of `base`.
 
-    If the values are too many to broadcast, they are joined to the links. A hub's links are dealt
-    into lanes for that, and its value is sent down each lane.
+    The links are partitioned by sender once and then stay in place, so a step moves only values.
+    A hub's links are dealt into lanes, and its value is sent down each lane.
     """
 
     def __init__(self, base: DataFrame, links: DataFrame):
         """`base` has `node` and the values; `links` has sender, receiving node and share."""
         self._values = base.drop("node").columns
-        self._broadcast = fits_broadcast(base)
-        links = links.toDF("sender", "node", "share")
-        if self._broadcast:
-            base, links = base.withColumn("lanes", F.lit(1)), links.withColumn("lane", F.lit(0))
-        else:
-            needed = F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
-            lanes = materialize(links.groupBy("sender").agg(needed))
-            base = base.join(lanes.toDF("node", "lanes"), "node", "left")
-            lane = F.pmod(F.xxhash64("node"), F.col("lanes"))
-            links = join_lookup(links, lanes, "sender").withColumn("lane", lane).drop("lanes")
-        self._base = materialize(base)
-        # With a node's inflow side by side, a step adds it up before shuffling.
-        self._links = materialize(links.repartitionByRange("node", "sender"))
+        links = materialize(links.toDF("sender", "node", "share"))
+        needed = F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
+        hubs = materialize(links.groupBy("sender").agg(needed).where("lanes > 1"))
+
+        def with_lanes(rows: DataFrame, key: str) -> DataFrame:
+            return rows.join(F.broadcast(hubs.toDF(key, "lanes")), key, "left").fillna(1, "lanes")
+
+        self._base = materialize(with_lanes(base, "node"))
+        # The fewer the partitions, the more of a node's inflow is added up before it is shuffled.
+        size, cores = links.count(), links.sparkSession.sparkContext.defaultParallelism
+        self._parts = max(math.ceil(size / LINKS_PER_TASK), min(size // LINKS_PER_LANE + 2, cores))
+        lane = F.pmod(F.xxhash64("node"), F.col("lanes")).alias("lane")
+        self._links = self._by_lane(with_lanes(links, "sender").select(*links.columns, lane))
+
+    def _by_lane(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._parts, "sender", "lane")
+
+    @contextmanager
+    def in_place(self) -> Iterator[None]:
+        """Hold the links for the block. Unlike a checkpoint, a filled cache stays partitioned."""
+        with cached(self._links) as links:
+            links.count()
+            yield
 
     def start(self, **values: float) -> DataFrame:
         """A state in which every node has the same `values`."""
@@ -55,8 +69,7 @@ class _Flow:
         """The next state."""
         lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
         sent = state.select(F.col("node").alias("sender"), lane, *self._values)
-        sent = F.broadcast(sent) if self._broadcast else sent
-        inflow = self._links.join(sent, ["sender", "lane"])
+        inflow = self._links.join(self._by_lane(sent).hint("shuffle_hash"), ["sender", "lane"])
         return (
             inflow.select("node", *[(F.col("share") * F.col(v)).alias(v) for v in self._values])
             .unionByName(self._base, allowMissingColumns=True)
@@ -86,15 +99,16 @@ def page_rank(
     shares = _move_shares(moves, nodes, "out_moves", damping)
     flow = _Flow(nodes.select("node", F.lit(1.0).alias("mass")), shares)
 
-    state = flow.start(mass=1.0)
-    for _ in range(MAX_CHECKS):
-        states = [state]
-        for _ in range(STEPS_PER_CHECK):
-            states.append(materialize(flow.step(states[-1])))
-        state, change = _extrapolate(states)
-        if change.most - change.least <= tolerance * (1 - change.most):
-            scores = state.select("node", (F.col("mass") / change.total_mass).alias("score"))
-            return nodes.join(scores, "node")
+    with flow.in_place():
+        state = flow.start(mass=1.0)
+        for _ in range(MAX_CHECKS):
+            states = [state]
+            for _ in range(STEPS_PER_CHECK):
+                states.append(materialize(flow.step(states[-1])))
+            state, change = _extrapolate(states)
+            if change.most - change.least <= tolerance * (1 - change.most):
+                scores = state.select("node", (F.col("mass") / change.total_mass).alias("score"))
+                return nodes.join(scores, "node")
     raise NotConverging(f"the scores did not come within {tolerance}")
 
 
@@ -158,20 +172,21 @@ def success_chances(
 
     chance, still_open = F.col("chance"), F.col("open")
     of_finished = F.when(still_open < 1, chance / (1 - still_open))
-    state = _hopeful_start(flow)
-    for _ in range(MAX_CHECKS):
-        for _ in range(STEPS_PER_CHECK):
-            state = flow.step(state)
-        state = materialize(state)
-        bounds = state.where(chance + still_open > 0).agg(
-            F.min(of_finished.otherwise(0.0)).alias("worst"),
-            F.max(of_finished.otherwise(1.0)).alias("best"),
-            F.min(F.try_divide(chance, still_open)).alias("least_settled"),
-        )
-        worst, best, least_settled = bounds.fillna(0.0, ["worst", "best"]).first()
-        if least_settled is None or best - worst <= 2 * tolerance * (least_settled + worst):
-            estimate = chance + still_open * ((best + worst) / 2)
-            return nodes.join(state.select("node", estimate.alias("chance")), "node")
+    with flow.in_place():
+        state = _hopeful_start(flow)
+        for _ in range(MAX_CHECKS):
+            for _ in range(STEPS_PER_CHECK):
+                state = flow.step(state)
+            state = materialize(state)
+            bounds = state.where(chance + still_open > 0).agg(
+                F.min(of_finished.otherwise(0.0)).alias("worst"),
+                F.max(of_finished.otherwise(1.0)).alias("best"),
+                F.min(F.try_divide(chance, still_open)).alias("least_settled"),
+            )
+            worst, best, least_settled = bounds.fillna(0.0, ["worst", "best"]).first()
+            if least_settled is None or best - worst <= 2 * tolerance * (least_settled + worst):
+                estimate = chance + still_open * ((best + worst) / 2)
+                return nodes.join(state.select("node", estimate.alias("chance")), "node")
     raise NotConverging(f"the chances did not come within {tolerance}")
 
 

@@ -35,6 +35,7 @@ def trails(
     depth: int = 1,
     keep: Sequence[str] = (),
     collapse_runs: bool = False,
+    busy: Column | None = None,
 ) -> DataFrame:
     """Each `value` with `previous_1` to `previous_<depth>`, those before it in its key's timeline.
 
@@ -44,6 +45,9 @@ def trails(
 
     `order` starts with a column of epoch seconds and leaves no ties between different values.
     With `collapse_runs`, only the first row of each run of equal values is kept and looked at.
+
+    `busy` is a condition on the `keys`. If given, only the timelines that meet it are cut into
+    stretches; the others are sorted whole and need no connecting. It never changes the result.
     """
     second, position = F.col(order[0]), F.col("_position")
     inside = _per_stretch(keys).orderBy(*order)
@@ -60,7 +64,8 @@ def trails(
     def repeats(window: WindowSpec) -> Column:
         return F.lag(value).over(window).eqNullSafe(F.col(value))
 
-    local = rows.withColumn("_stretch", floor_to(second, STRETCH_SECONDS))
+    stretch = floor_to(second, STRETCH_SECONDS)
+    local = rows.withColumn("_stretch", stretch if busy is None else F.when(busy, stretch))
     local = local.withColumn("_hash", _stretch_hash(keys))
     if collapse_runs:
         local = local.withColumn("_repeats", repeats(inside)).where("NOT _repeats")
@@ -74,7 +79,7 @@ def trails(
 
     # Rows in the middle of a stretch are complete and lose their identity. Those at its start
     # still have to look back at the last rows of the stretches before it.
-    is_edge = (position <= head_rows) | F.col("_ahead").isNull()
+    is_edge = F.col("_stretch").isNotNull() & ((position <= head_rows) | F.col("_ahead").isNull())
     identity = [
         F.when(is_edge, F.col(name)).alias(name)
         for name in (*keys, order[0], "_position")

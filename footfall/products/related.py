@@ -8,7 +8,7 @@ from footfall.operators.joins import join_lookup
 from footfall.operators.markov import page_rank
 from footfall.operators.timeline import trails
 from footfall.runtime import materialize
-from footfall.sessions.summary import session_actions
+from footfall.sessions.summary import is_busy_session, session_actions
 from footfall.sources.actions import having
 
 NEIGHBOURS = 5
@@ -48,8 +48,9 @@ def click_centrality(actions: DataFrame) -> DataFrame:
     order = ["action_second", "click_product_id"]
     clicks = session_actions(actions, "click_product_id").select("session_id", *order).distinct()
     clicks = clicks.withColumn("moves", F.lit(1))
+    session, busy = ["session_id"], is_busy_session(actions)
     arrivals = materialize(
-        trails(clicks, ["session_id"], order, "click_product_id", "moves", collapse_runs=True)
+        trails(clicks, session, order, "click_product_id", "moves", collapse_runs=True, busy=busy)
         .groupBy(F.col("previous_1").alias("source"), F.col("click_product_id").alias("target"))
         .agg(F.sum("moves").alias("moves"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import comma_list, non_empty
+from footfall.operators.joins import is_hot_key
 from footfall.sources.actions import timed_actions
 
 DETAIL_COLUMNS = (
@@ -26,6 +27,11 @@ def session_actions(actions: DataFrame, *required: str) -> DataFrame:
     return timed_actions(actions, "session_id", *required)
 
 
+def is_busy_session(actions: DataFrame) -> Column:
+    """Whether a row's session, like a robot's, has too many of the `actions` for one task."""
+    return is_hot_key(actions, ["session_id"])
+
+
 def session_spans(timed: DataFrame, *aggregates: Column, scope: tuple[str, ...] = ()) -> DataFrame:
     """Each session's times and number of actions, along with any further `aggregates`.
 
