@@ -91,14 +91,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join `facts` to a `lookup` that has few rows per key: inner, left, semi or anti.
 
-    The lookup is measured, and broadcast if it is small. Beyond that size both sides are
-    shuffled, and the facts of the hottest keys are spread over many tasks, each of which gets
-    a copy of those keys' lookup rows. Hot keys are found in a sample; a miss costs time only.
+    The lookup is measured, and broadcast if it is small. Beyond that size this is `join_spread`.
     `costly_facts` come out of a shuffle; they are stored before sampling, not computed twice.
-
-    A hot key's rows are spread by the column `spread_by`, such as a row id. Without one they are
-    spread by their input partition, which separates identical rows too. A retried task repeats
-    either choice.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup, known_bytes):
@@ -106,7 +100,28 @@ def join_lookup(
 
     if costly_facts:
         facts = materialize(facts)
-    salts = _salts_per_key(facts, keys)
+    return join_spread(facts, lookup, keys, how, spread_by)
+
+
+def join_spread(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """`join_lookup` for a lookup that grows with the facts, which is neither measured nor stored.
+
+    Both sides are shuffled, and the facts of the hottest keys are spread over many tasks, each of
+    which gets a copy of those keys' lookup rows. Hot keys are found in a sample of the facts, or
+    of `sample_from` if that has their keys and is cheaper to read; a miss costs time only.
+
+    A hot key's rows are spread by the column `spread_by`, such as a row id. Without one they are
+    spread by their input partition, which separates identical rows too. A retried task repeats
+    either choice.
+    """
+    salts = _salts_per_key(facts if sample_from is None else sample_from, keys)
     origin = F.hash(spread_by) if spread_by else F.spark_partition_id()
     salted = facts.withColumn("_salt", F.pmod(origin, salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -7,8 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import join_lookup
-from footfall.runtime import materialize
+from footfall.operators.joins import join_lookup, join_spread
 from footfall.sessions.summary import (
     DETAIL_COLUMNS,
     latest_user,
@@ -127,8 +126,11 @@ def filter_attrition(actions: DataFrame, users: DataFrame, tasks: Sequence[Task]
 
 
 def selected_actions(actions: DataFrame, selected: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The unchanged actions of each task's `selected` sessions, within the task's date range."""
-    keys = ["session_id", "task_id"]
-    in_range = per_task(in_task_ranges(session_actions(actions), tasks), tasks)
-    kept = join_lookup(in_range, materialize(selected.select(*keys)), keys, "semi")
-    return kept.select("task_id", *DETAIL_COLUMNS)
+    """The unchanged actions of each task's `selected` sessions, within the task's date range.
+
+    An action passes through the join once, and is repeated per task only after it.
+    """
+    in_range = in_task_ranges(session_actions(actions), tasks).select("date_zone", *DETAIL_COLUMNS)
+    choosers = selected.groupBy("session_id").agg(F.collect_list("task_id").alias("choosers"))
+    chosen = per_task(join_spread(in_range, choosers, ["session_id"], sample_from=actions), tasks)
+    return chosen.where("array_contains(choosers, task_id)").select("task_id", *DETAIL_COLUMNS)

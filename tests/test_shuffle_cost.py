@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.markov import page_rank
-from tests.comparison import rows_of
+from footfall.sessions.selection import selected_actions
+from footfall.sources.tasks import Task
+from tests.comparison import assert_rows, rows_of
+from tests.shop_data import action
 
 
 @contextmanager
@@ -37,3 +40,18 @@ def test_the_steps_of_page_rank_leave_the_links_in_place(spark):
         scores = [score for *_, score in rows_of(page_rank(nodes, moves))]
     assert scores == pytest.approx([1 / size] * size)
     assert size**2 <= sum(reads) < 3 * size**2
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_an_action_is_shuffled_once_for_all_tasks_that_select_it(spark, shop, frame):
+    tasks = [Task(n, "session") for n in range(8)]
+    rows = [action(f"s{s}", n, page_id=n) for s in range(20) for n in range(50)]
+    chosen = [(task.task_id, f"s{s}") for task in tasks for s in range(task.task_id, 15)]
+    actions = shop(user_visit_action=rows).actions
+    with shuffle_reads(spark) as reads:
+        found = selected_actions(actions, frame(chosen, "task_id bigint, session_id string"), tasks)
+        assert_rows(
+            found.select("task_id", "session_id", "page_id"),
+            [(*choice, n) for choice in chosen for n in range(50)],
+        )
+    assert 0 < sum(reads) < 2 * len(rows)
