@@ -88,6 +88,7 @@ def join_lookup(
     costly_facts: bool = False,
     spread_by: str | None = None,
     known_bytes: int | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to a `lookup` that has few rows per key: inner, left, semi or anti.
 
@@ -100,7 +101,7 @@ def join_lookup(
 
     if costly_facts:
         facts = materialize(facts)
-    return join_spread(facts, lookup, keys, how, spread_by)
+    return join_spread(facts, lookup, keys, how, spread_by, sample_from)
 
 
 def join_spread(

@@ -6,7 +6,10 @@ connect them using a handful of rows per stretch. Callers merge rows of the same
 so the size of a stretch is limited by the clock and not by the traffic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +20,19 @@ from footfall.runtime import shared
 STRETCH_SECONDS = 15 * MINUTE
 
 
+@dataclass(frozen=True)
+class Scopes:
+    """Overlapping selections of rows, each of which has timelines of its own.
+
+    Rows that are equal in the column `zone`, a natural number or null, are in the same scopes.
+    `repeat` gives a row once for each scope of its zone, with that scope in the column `name`.
+    """
+
+    name: str
+    zone: str
+    repeat: Callable[[DataFrame], DataFrame]
+
+
 def _per_stretch(keys: Sequence[str]) -> WindowSpec:
     """Partitions by key and stretch. The leading hash lets the sort compare numbers, not text."""
     return Window.partitionBy("_hash", *keys, "_stretch")
@@ -36,6 +52,7 @@ def trails(
     keep: Sequence[str] = (),
     collapse_runs: bool = False,
     busy: Column | None = None,
+    scopes: Scopes | None = None,
 ) -> DataFrame:
     """Each `value` with `previous_1` to `previous_<depth>`, those before it in its key's timeline.
 
@@ -48,10 +65,16 @@ def trails(
 
     `busy` is a condition on the `keys`. If given, only the timelines that meet it are cut into
     stretches; the others are sorted whole and need no connecting. It never changes the result.
+
+    With `scopes`, the result holds every scope's trails. All scopes share one sort: a change of
+    zone is connected afterwards, like the border between two stretches.
     """
-    second, position = F.col(order[0]), F.col("_position")
-    inside = _per_stretch(keys).orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(second, position)
+    if scopes and collapse_runs:
+        raise ValueError("runs cannot be collapsed for several scopes at once")
+    zone, scope = ([scopes.zone], [scopes.name]) if scopes else ([], [])
+    second, position, is_head = F.col(order[0]), F.col("_position"), F.col("_is_head")
+    inside = _per_stretch(keys).orderBy(*order, *zone)
+    across = Window.partitionBy(*keys, *scope).orderBy(second, position)
     previous = [f"previous_{n}" for n in range(1, depth + 1)]
     trail = [*keep, *previous, value]
     # A stretch's first row may turn out to continue a run, which changes the second row's gap.
@@ -64,35 +87,42 @@ def trails(
     def repeats(window: WindowSpec) -> Column:
         return F.lag(value).over(window).eqNullSafe(F.col(value))
 
+    def changes_zone(shift: Callable[[Column, int], Column]) -> Column:
+        own = [F.coalesce(name, F.lit(-1)) for name in zone]
+        changes = [shift(z, n).over(inside) != z for z in own for n in range(1, depth + 1)]
+        return reduce(or_, changes, F.lit(False)).eqNullSafe(True)
+
     stretch = floor_to(second, STRETCH_SECONDS)
     local = rows.withColumn("_stretch", stretch if busy is None else F.when(busy, stretch))
     local = local.withColumn("_hash", _stretch_hash(keys))
     if collapse_runs:
         local = local.withColumn("_repeats", repeats(inside)).where("NOT _repeats")
+    is_cut, number = F.col("_stretch").isNotNull(), F.row_number().over(inside)
     local = local.withColumns(
         {
-            "_position": F.row_number().over(inside),
-            "_ahead": F.lead(second, depth).over(inside),
+            "_position": number,
+            "_is_head": is_cut & (number <= head_rows) | changes_zone(F.lag),
+            "_is_tail": is_cut & F.lead(second, depth).over(inside).isNull() | changes_zone(F.lead),
             **looking_back(inside),
         }
     )
 
     # Rows in the middle of a stretch are complete and lose their identity. Those at its start
     # still have to look back at the last rows of the stretches before it.
-    is_edge = F.col("_stretch").isNotNull() & ((position <= head_rows) | F.col("_ahead").isNull())
+    is_edge = is_head | F.col("_is_tail")
     identity = [
         F.when(is_edge, F.col(name)).alias(name)
         for name in (*keys, order[0], "_position")
         if name not in keep
     ]
-    merged = shared(local.groupBy(*trail, *identity).agg(F.sum(weight).alias(weight)))
+    merged = local.groupBy(*zone, *trail, *identity, is_head).agg(F.sum(weight).alias(weight))
+    merged = scopes.repeat(shared(merged)) if scopes else shared(merged)
     edges = merged.where(position.isNotNull())
     if collapse_runs:
         continues = (position == 1) & repeats(across)
         edges = edges.withColumn("_repeats", continues).where("NOT _repeats")
-    heads = edges.withColumns(looking_back(across)).where(position <= head_rows)
-    complete = merged.where(position.isNull() | (position > head_rows))
-    return complete.select(*trail, weight).union(heads.select(*trail, weight))
+    heads = edges.withColumns(looking_back(across)).where(is_head).select(*merged.columns)
+    return merged.where(~is_head).union(heads).select(*scope, *trail, weight)
 
 
 def with_latest(

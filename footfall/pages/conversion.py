@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import rate_text, rounded_ratio, sum_if
-from footfall.pages.steps import page_views, task_trails
+from footfall.pages.steps import task_trails
 from footfall.runtime import literal_table
 from footfall.sources.tasks import Task
 
@@ -31,7 +31,7 @@ def conversion_rates(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Per task and step: how often the move was made, and its rate against the step before."""
     flow_pages = sorted({page for task in tasks for page in task.page_flow})
     arrivals = (
-        task_trails(page_views(actions), tasks)
+        task_trails(actions, tasks)
         .where(F.col("page_id").isin(flow_pages))
         .groupBy("task_id", "page_id", "previous_1")
         .agg(F.sum("views").alias("views"))

@@ -18,7 +18,7 @@ TIME_LIMIT = 30 * MINUTE
 def strict_funnel(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Per task and step, the runs and sessions that follow the flow that far without a detour."""
     length = _longest_flow(tasks)
-    trails = task_trails(page_views(actions), tasks, depth=length - 1, keep=["session_id"])
+    trails = task_trails(actions, tasks, depth=length - 1, keep=["session_id"])
     completed = [F.when(by_task(tasks, partial(_ends_run, n)), n) for n in range(1, length + 1)]
     counts = (
         trails.select(

@@ -1,13 +1,14 @@
 """Sessions as ordered page views. The order is by time, and within one second by page id."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.timeline import trails
-from footfall.sessions.summary import session_actions
-from footfall.sources.tasks import Task, in_task_ranges, per_task, repeat_per_task
+from footfall.operators.timeline import Scopes, trails
+from footfall.sessions.summary import is_busy_session, session_actions
+from footfall.sources.tasks import Task, in_task_ranges, per_task
 
 VIEW_ORDER = ("action_second", "page_id", "copy")
 
@@ -54,10 +55,18 @@ def page_trails(
 
 
 def task_trails(
-    views: DataFrame, tasks: Sequence[Task], depth: int = 1, keep: Sequence[str] = ()
+    actions: DataFrame, tasks: Sequence[Task], depth: int = 1, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """`page_trails` within each task's date range. Tasks with equal ranges share the sorting."""
-    leaders = {task.dates: task for task in tasks}
-    steps = task_steps(views, list(leaders.values()))
-    shared = page_trails(steps, "task_id", depth=depth, keep=keep)
-    return repeat_per_task(shared, tasks, lambda t: F.col("task_id") == leaders[t.dates].task_id)
+    """Like `page_trails`, within each task's date range. All tasks share the sorting."""
+    steps = page_steps(in_task_ranges(page_views(actions), tasks), "date_zone")
+    return trails(
+        unfold(steps, depth + 1),
+        ["session_id"],
+        VIEW_ORDER,
+        "page_id",
+        "views",
+        depth,
+        keep,
+        busy=is_busy_session(in_task_ranges(actions, tasks)),
+        scopes=Scopes("task_id", "date_zone", partial(per_task, tasks=tasks)),
+    )

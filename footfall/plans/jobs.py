@@ -8,6 +8,7 @@ name. Running a task again replaces its own rows only.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.categories.ranking import (
     hottest_categories,
@@ -16,7 +17,7 @@ from footfall.categories.ranking import (
 )
 from footfall.pages.conversion import conversion_rates, rate_summaries
 from footfall.products.areas import top_products_per_area
-from footfall.runtime import cached, materialize, run_together
+from footfall.runtime import cached, materialize, run_together, shared
 from footfall.sessions.lengths import length_shares
 from footfall.sessions.sampling import describe_drawn, draw_within_budget
 from footfall.sessions.selection import select_sessions
@@ -69,7 +70,9 @@ def run_session_tasks(
     )
 
     shortlist = most_active.select(*session_key).union(drawn.select(*session_key))
-    in_range = per_task(in_task_ranges(session_actions(shop.actions), tasks), tasks)
+    # Only the few shortlisted sessions have their times checked and are repeated per task.
+    listed = in_task_ranges(shop.actions, tasks).join(F.broadcast(shortlist), "session_id", "semi")
+    in_range = per_task(session_actions(shared(listed)), tasks)
     details = write("session_detail", session_details(in_range, shortlist, "task_id"))
     write("session_random_extract", describe_drawn(drawn, details, "task_id"))
     return write.written

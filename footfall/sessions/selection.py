@@ -15,7 +15,7 @@ from footfall.sessions.summary import (
     session_spans,
     with_span_times,
 )
-from footfall.sources.tasks import Task, by_task, in_task_ranges, per_task, task_ids
+from footfall.sources.tasks import Task, by_task, holds_zone, in_task_ranges, per_task, task_ids
 
 FILTERS = (
     "pass_age",
@@ -26,6 +26,11 @@ FILTERS = (
     "pass_categories",
 )
 
+_TASK_SESSION = (
+    "task_id bigint, user_id bigint, start_second bigint, end_second bigint, step_length bigint, "
+    "pass_keywords boolean, pass_categories boolean"
+)
+
 
 def within(column: str, lowest: int | None, highest: int | None) -> Column:
     """Inclusive bounds that are in force only if both are set."""
@@ -53,7 +58,10 @@ def screen_sessions(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
     """
     sessions = _task_sessions(actions, tasks)
     profiles = users.withColumn("known_user", F.lit(True))
-    return join_lookup(sessions, profiles, "user_id", "left", costly_facts=True).withColumns(
+    profiled = join_lookup(
+        sessions, profiles, "user_id", "left", spread_by="session_id", sample_from=actions
+    )
+    return with_span_times(profiled).withColumns(
         {
             "known_user": F.col("known_user").isNotNull(),
             "pass_age": by_task(tasks, lambda t: within("age", t.start_age, t.end_age)),
@@ -66,7 +74,10 @@ def screen_sessions(actions: DataFrame, users: DataFrame, tasks: Sequence[Task])
 
 
 def _task_sessions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """Sessions as each task sees them. Keywords and categories shrink to a flag per task."""
+    """Sessions as each task sees them. Keywords and categories shrink to a flag per task.
+
+    A session is put together in one row for all tasks, and is repeated per task only after that.
+    """
     flags = [
         F.bool_or(among(column, allowed)).alias(f"{column}_{task.task_id}")
         for task in tasks
@@ -77,24 +88,36 @@ def _task_sessions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
         if allowed is not None
     ]
 
-    def matched(column: str, parameter: str) -> Column:
-        def flag(task: Task) -> Column:
-            is_unset = getattr(task, parameter) is None
-            return F.lit(True) if is_unset else F.col(f"{column}_{task.task_id}")
-
-        return F.bool_or(by_task(tasks, flag))
+    def as_seen_by(task: Task) -> Column:
+        inside = holds_zone(tasks, task)
+
+        def own(column: str) -> Column:
+            return F.when(inside, F.col(column))
+
+        def matched(column: str, allowed: Sequence[str | int] | None) -> Column:
+            if allowed is None:
+                return F.lit(True)
+            return F.coalesce(F.bool_or(own(f"{column}_{task.task_id}")), F.lit(False))
+
+        return F.struct(
+            F.lit(task.task_id),
+            latest_user("end_second", inside),
+            F.min(own("start_second")),
+            F.max(own("end_second")),
+            F.sum(own("step_length")),
+            matched("search_keyword", task.keywords),
+            matched("click_category_id", task.category_ids),
+        )
 
     in_range = in_task_ranges(session_actions(actions), tasks)
-    pieces = per_task(session_spans(in_range, *flags, scope=("date_zone", "user_id")), tasks)
-    sessions = pieces.groupBy("session_id", "task_id").agg(
-        latest_user("end_second"),
-        F.min("start_second").alias("start_second"),
-        F.max("end_second").alias("end_second"),
-        F.sum("step_length").alias("step_length"),
-        matched("search_keyword", "keywords").alias("pass_keywords"),
-        matched("click_category_id", "category_ids").alias("pass_categories"),
+    seen = F.array(*map(as_seen_by, tasks)).cast(f"array<struct<{_TASK_SESSION}>>")
+    return (
+        session_spans(in_range, *flags, scope=("date_zone", "user_id"))
+        .groupBy("session_id")
+        .agg(seen.alias("seen"))
+        .select("session_id", F.inline("seen"))
+        .where(F.col("step_length").isNotNull())
     )
-    return with_span_times(sessions)
 
 
 def _passes_all() -> Column:

@@ -1,5 +1,7 @@
 """One row per session, and the way back from sessions to their actions."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,10 +59,14 @@ def with_span_times(spans: DataFrame) -> DataFrame:
     )
 
 
-def latest_user(second: str) -> Column:
-    """Aggregate: the user of the latest row that has one; the greatest id among ties."""
-    logged_in = F.when(F.col("user_id").isNotNull(), F.struct(second, "user_id"))
-    return F.max(logged_in)["user_id"].alias("user_id")
+def latest_user(second: str, counted: Column | bool = True) -> Column:
+    """Aggregate: the user of the latest `counted` row that has one; the greatest id among ties.
+
+    Time and id are compared as one number, because aggregating a struct makes Spark sort the rows.
+    """
+    user = F.col("user_id")
+    recency = F.col(second).cast("decimal(12, 0)") * F.lit(Decimal(2**64)) + user
+    return F.max_by(user, F.when(user.isNotNull() & counted, recency)).alias("user_id")
 
 
 def summarize_sessions(timed: DataFrame, *scope: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -164,17 +164,18 @@ def in_task_ranges(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
 
 def per_task(rows: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Each row once for every task whose range holds its `date_zone`, under that `task_id`."""
-    borders, zone = _zone_borders(tasks), F.col("date_zone")
+    return repeat_per_task(rows, tasks, partial(holds_zone, tasks))
 
-    def holds_zone(task: Task) -> Column:
-        inside = F.lit(True)
-        if task.dates.start is not None:
-            inside &= zone > borders.index((task.dates.start, False))
-        if task.dates.end is not None:
-            inside &= zone <= borders.index((task.dates.end, True))
-        return inside
 
-    return repeat_per_task(rows, tasks, holds_zone)
+def holds_zone(tasks: Sequence[Task], task: Task) -> Column:
+    """Whether the range of `task` holds the row's `date_zone`, as numbered for `tasks`."""
+    borders, zone = _zone_borders(tasks), F.col("date_zone")
+    inside = F.lit(True)
+    if task.dates.start is not None:
+        inside &= zone > borders.index((task.dates.start, False))
+    if task.dates.end is not None:
+        inside &= zone <= borders.index((task.dates.end, True))
+    return inside
 
 
 def _zone_borders(tasks: Sequence[Task]) -> list[tuple[str, bool]]:

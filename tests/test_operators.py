@@ -15,7 +15,7 @@ from footfall.operators.joins import BROADCAST_SETTING, fits_broadcast, join_in_
 from footfall.operators.markov import NotConverging, page_rank, success_chances
 from footfall.operators.ranking import number_rows
 from footfall.operators.sets import similar_owners
-from footfall.operators.timeline import trails, with_latest
+from footfall.operators.timeline import Scopes, trails, with_latest
 from tests.comparison import assert_rows, rows_of
 
 
@@ -52,6 +52,30 @@ def test_trails_equal_a_lag_over_the_whole_key(frame, depth, collapse_runs):
     assert found == expected
 
 
+@pytest.mark.parametrize("depth", [1, 3])
+def test_each_scope_has_the_trails_of_its_own_rows(frame, depth):
+    rng = random.Random(depth)
+    zones = {"all": [0, 1, 2, None], "early": [0, 1], "late": [1, 2], "last": [2]}
+    drawn = rng.choices(zones["all"], weights=[12, 2, 2, 1], k=1500)
+    rows = {(skewed_key(rng), rng.randrange(-9, 99) * 60, rng.randrange(3), z) for z in drawn}
+    rows = sorted(rows, key=lambda row: row[:3])
+    expected = Counter()
+    for scope, own_zones in zones.items():
+        for key, own in groupby((row for row in rows if row[3] in own_zones), lambda row: row[0]):
+            values = [None] * depth + [row[2] for row in own]
+            for n in range(depth, len(values)):
+                expected[scope, key, *reversed(values[n - depth : n]), values[n]] += 1
+
+    members = frame([(s, z) for s in zones for z in zones[s]], "scope string, member bigint")
+    scopes = Scopes("scope", "z", lambda zoned: zoned.join(members, F.expr("z <=> member")))
+    weighted = frame(rows, "k bigint, s bigint, v bigint, z bigint").withColumn("w", F.lit(1))
+    found, busy = Counter(), F.col("k") % 2 == 0
+    result = trails(weighted, ["k"], ["s", "v"], "v", "w", depth, ["k"], busy=busy, scopes=scopes)
+    for *trail, weight in rows_of(result):
+        found[tuple(trail)] += weight
+    assert found == expected
+
+
 def test_with_latest_finds_the_last_mark_however_far_back(frame):
     rng = random.Random(0)
     probes = [(skewed_key(rng), rng.randrange(100) * 300) for _ in range(400)]

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.markov import page_rank
-from footfall.sessions.selection import selected_actions
+from footfall.pages.conversion import conversion_rates
+from footfall.sessions.selection import select_sessions, selected_actions
+from footfall.sources.actions import DateRange
 from footfall.sources.tasks import Task
 from tests.comparison import assert_rows, rows_of
 from tests.shop_data import action
@@ -55,3 +57,28 @@ def test_an_action_is_shuffled_once_for_all_tasks_that_select_it(spark, shop, fr
             [(*choice, n) for choice in chosen for n in range(50)],
         )
     assert 0 < sum(reads) < 2 * len(rows)
+
+
+def overlapping_tasks(task_type: str, **parameters) -> list[Task]:
+    """Eight tasks whose date ranges all differ and all hold the whole log."""
+    return [Task(n, task_type, dates=DateRange(f"200{n}-01-01"), **parameters) for n in range(8)]
+
+
+def test_session_tasks_put_a_session_together_once(spark, shop):
+    tasks = overlapping_tasks("session")
+    rows = [action(f"s{n}", n, user_id=1) for n in range(300)]
+    tables = shop(user_visit_action=rows, user_info=[(1, "u", "U", 30, "cook", "Port", "male")])
+    with shuffle_reads(spark) as reads:
+        found = rows_of(select_sessions(tables.actions, tables.users, tasks))
+    assert len(found) == len(tasks) * len(rows)
+    assert 0 < sum(reads) < 3 * len(rows)
+
+
+def test_page_tasks_with_different_ranges_share_one_sort(spark, shop):
+    tasks = overlapping_tasks("page", page_flow=(1, 2))
+    rows = [action(f"s{s}", n, page_id=n) for s in range(200) for n in range(5)]
+    actions = shop(user_visit_action=rows).actions
+    with shuffle_reads(spark) as reads:
+        rates = conversion_rates(actions, tasks)
+        assert_rows(rates, [(task.task_id, 1, "1_2", 200, 200, 1.0) for task in tasks])
+    assert 0 < sum(reads) < 3 * len(rows)
