@@ -53,6 +53,7 @@ def trails(
     collapse_runs: bool = False,
     busy: Column | None = None,
     scopes: Scopes | None = None,
+    wanted: Column | bool = True,
 ) -> DataFrame:
     """Each `value` with `previous_1` to `previous_<depth>`, those before it in its key's timeline.
 
@@ -68,6 +69,9 @@ def trails(
 
     With `scopes`, the result holds every scope's trails. All scopes share one sort: a change of
     zone is connected afterwards, like the border between two stretches.
+
+    Only trails that meet `wanted`, a condition on their columns and zone, are returned. The others
+    are dropped right after the sort, unless they are needed for connecting.
     """
     if scopes and collapse_runs:
         raise ValueError("runs cannot be collapsed for several scopes at once")
@@ -115,6 +119,7 @@ def trails(
         for name in (*keys, order[0], "_position")
         if name not in keep
     ]
+    local = local.where(is_edge | wanted)
     merged = local.groupBy(*zone, *trail, *identity, is_head).agg(F.sum(weight).alias(weight))
     merged = scopes.repeat(shared(merged)) if scopes else shared(merged)
     edges = merged.where(position.isNotNull())
@@ -122,7 +127,7 @@ def trails(
         continues = (position == 1) & repeats(across)
         edges = edges.withColumn("_repeats", continues).where("NOT _repeats")
     heads = edges.withColumns(looking_back(across)).where(is_head).select(*merged.columns)
-    return merged.where(~is_head).union(heads).select(*scope, *trail, weight)
+    return merged.where(~is_head).union(heads).where(F.lit(wanted)).select(*scope, *trail, weight)
 
 
 def with_latest(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import MINUTE
 from footfall.pages.conversion import task_flows
 from footfall.pages.steps import VIEW_ORDER, page_views, task_steps, task_trails, unfold
-from footfall.sources.tasks import Task, by_task
+from footfall.sources.tasks import Task, by_task, holds_zone
 
 TIME_LIMIT = 30 * MINUTE
 
@@ -18,7 +18,13 @@ TIME_LIMIT = 30 * MINUTE
 def strict_funnel(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Per task and step, the runs and sessions that follow the flow that far without a detour."""
     length = _longest_flow(tasks)
-    trails = task_trails(actions, tasks, depth=length - 1, keep=["session_id"])
+
+    def follows_flow(task: Task) -> Column:
+        runs = [_ends_run(n, task) for n in range(1, len(task.page_flow) + 1)]
+        return holds_zone(tasks, task) & reduce(or_, runs, F.lit(False))
+
+    on_a_flow = reduce(or_, map(follows_flow, tasks), F.lit(False))
+    trails = task_trails(actions, tasks, depth=length - 1, keep=["session_id"], wanted=on_a_flow)
     completed = [F.when(by_task(tasks, partial(_ends_run, n)), n) for n in range(1, length + 1)]
     counts = (
         trails.select(

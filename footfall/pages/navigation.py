@@ -8,6 +8,7 @@ from footfall.functions.times import MINUTE
 from footfall.operators.ranking import top_per_group
 from footfall.operators.timeline import trails
 from footfall.pages.steps import page_steps, page_trails
+from footfall.sessions.summary import is_busy_session
 from footfall.sources.actions import having
 
 LONGEST_DWELL = 30 * MINUTE
@@ -81,10 +82,11 @@ def busiest_paths(views: DataFrame, length: int = 4, count: int = 100) -> DataFr
     """The `count` most travelled paths of `length` pages. Reloading a page is not a move."""
     session, order = ["session_id"], ["action_second", "page_id"]
     steps = views.select(*session, *order).distinct().withColumn("times", F.lit(1))
+    depth, busy = length - 1, is_busy_session(views)
     moves = trails(
-        steps, session, order, "page_id", "times", length - 1, keep=session, collapse_runs=True
+        steps, session, order, "page_id", "times", depth, session, collapse_runs=True, busy=busy
     )
-    pages = [*[f"previous_{n}" for n in range(length - 1, 0, -1)], "page_id"]
+    pages = [*[f"previous_{n}" for n in range(depth, 0, -1)], "page_id"]
     paths = (
         having(moves, pages[0])
         .groupBy(F.concat_ws(",", *pages).alias("page_path"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.timeline import Scopes, trails
@@ -55,9 +55,13 @@ def page_trails(
 
 
 def task_trails(
-    actions: DataFrame, tasks: Sequence[Task], depth: int = 1, keep: Sequence[str] = ()
+    actions: DataFrame,
+    tasks: Sequence[Task],
+    depth: int = 1,
+    keep: Sequence[str] = (),
+    wanted: Column | bool = True,
 ) -> DataFrame:
-    """Like `page_trails`, within each task's date range. All tasks share the sorting."""
+    """The `wanted` ones of the `page_trails` in each task's date range. Tasks share the sorting."""
     steps = page_steps(in_task_ranges(page_views(actions), tasks), "date_zone")
     return trails(
         unfold(steps, depth + 1),
@@ -69,4 +73,5 @@ def task_trails(
         keep,
         busy=is_busy_session(in_task_ranges(actions, tasks)),
         scopes=Scopes("task_id", "date_zone", partial(per_task, tasks=tasks)),
+        wanted=wanted,
     )

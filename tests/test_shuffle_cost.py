@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.markov import page_rank
 from footfall.pages.conversion import conversion_rates
+from footfall.pages.funnels import strict_funnel
 from footfall.sessions.selection import select_sessions, selected_actions
 from footfall.sources.actions import DateRange
 from footfall.sources.tasks import Task
@@ -82,3 +83,13 @@ def test_page_tasks_with_different_ranges_share_one_sort(spark, shop):
         rates = conversion_rates(actions, tasks)
         assert_rows(rates, [(task.task_id, 1, "1_2", 200, 200, 1.0) for task in tasks])
     assert 0 < sum(reads) < 3 * len(rows)
+
+
+def test_the_strict_funnel_carries_on_only_views_that_follow_a_flow(spark, shop):
+    tasks = overlapping_tasks("page", page_flow=(1, 2, 9, 4))[:2]
+    rows = [action(f"s{s}", n, page_id=n) for s in range(100) for n in range(20)]
+    actions = shop(user_visit_action=rows).actions
+    steps = [(1, 1, 100, 100), (2, 2, 100, 100), (3, 9, 0, 0), (4, 4, 0, 0)]
+    with shuffle_reads(spark) as reads:
+        assert_rows(strict_funnel(actions, tasks), [(t.task_id, *s) for t in tasks for s in steps])
+    assert 0 < sum(reads) < 3 * len(rows)
