@@ -2,12 +2,13 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
+from footfall.operators.subsequences import count_extensions
 from footfall.pages.steps import VIEW_ORDER, page_steps, unfold
 from footfall.runtime import literal_table, materialize
 
@@ -22,8 +23,9 @@ def frequent_flows(
 ) -> DataFrame:
     """Every sequence of two to four pages that at least `min_share` of the sessions contain.
 
-    Sessions of more than `short_session` views reach the miner as outlines, which give the same
-    counts.
+    Flows grow by one page for each pass over the sessions, since only a frequent flow can begin a
+    longer one. Sessions of more than `short_session` views are searched as outlines, which give
+    the same counts.
     """
     visited = materialize(views.groupBy("session_id", "page_id").count())
     sizes = materialize(visited.groupBy("session_id").agg(F.sum("count").alias("views")))
@@ -33,28 +35,26 @@ def frequent_flows(
 
     common = join_lookup(views, common_pages, "page_id", "semi")
     in_order = F.sort_array(F.collect_list(F.struct("action_second", "page_id")))
+    # Shuffling first saves sorting a whole input split to gather its sessions.
     whole = (
         join_lookup(common, long_sessions, "session_id", "anti")
+        .repartition("session_id")
         .groupBy("session_id")
         .agg(in_order["page_id"].alias("pages"))
     )
     outlined = session_outlines(join_lookup(common, long_sessions, "session_id", "semi"))
-    itemsets = F.transform("pages", lambda page: F.array(page)).alias("sequence")
-    sequences = materialize(whole.unionByName(outlined).select(itemsets))
-    total = sequences.count()
-    if not total:
-        return literal_table(views.sparkSession, [], _SCHEMA)
+    sequences = materialize(whole.unionByName(outlined).select("pages"))
 
-    # The miner rounds its share up to a count; aiming half a session lower avoids float error.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / total, maxPatternLength=LONGEST_FLOW)
-    return (
-        miner.findFrequentSequentialPatterns(sequences)
-        .where(F.size("sequence") > 1)
-        .select(
-            F.array_join(F.flatten("sequence").cast("array<string>"), ",").alias("page_flow"),
-            F.size("sequence").alias("flow_length"),
-            F.col("freq").alias("session_count"),
-        )
+    flows, levels = common_pages.select(F.array("page_id").alias("pattern")), []
+    while len(levels) < LONGEST_FLOW - 1 and (prefixes := [row.pattern for row in flows.collect()]):
+        flows = materialize(count_extensions(sequences, prefixes).where(F.col("count") >= needed))
+        levels.append(flows)
+    if not levels:
+        return literal_table(views.sparkSession, [], _SCHEMA)
+    return reduce(DataFrame.union, levels).select(
+        F.array_join(F.col("pattern").cast("array<string>"), ",").alias("page_flow"),
+        F.size("pattern").alias("flow_length"),
+        F.col("count").alias("session_count"),
     )
 
 

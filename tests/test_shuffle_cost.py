@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from footfall.operators.markov import page_rank
 from footfall.pages.conversion import conversion_rates
 from footfall.pages.funnels import strict_funnel
+from footfall.pages.sequences import frequent_flows
+from footfall.pages.steps import page_views
 from footfall.sessions.selection import select_sessions, selected_actions
 from footfall.sources.actions import DateRange
 from footfall.sources.tasks import Task
@@ -93,3 +95,15 @@ def test_the_strict_funnel_carries_on_only_views_that_follow_a_flow(spark, shop)
     with shuffle_reads(spark) as reads:
         assert_rows(strict_funnel(actions, tasks), [(t.task_id, *s) for t in tasks for s in steps])
     assert 0 < sum(reads) < 3 * len(rows)
+
+
+def test_no_task_gathers_all_sessions_that_pass_a_page(spark, shop, setting):
+    setting("spark.sql.shuffle.partitions", "8")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sessions = 1000
+    rows = [action(f"s{s}", n, page_id=n) for s in range(sessions) for n in range(3)]
+    views = page_views(shop(user_visit_action=rows).actions)
+    flows = [("0,1", 2), ("0,2", 2), ("1,2", 2), ("0,1,2", 3)]
+    with shuffle_reads(spark) as reads:
+        assert_rows(frequent_flows(views), [(*flow, sessions) for flow in flows])
+    assert max(reads) < 0.6 * sessions
