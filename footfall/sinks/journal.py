stream_page_conversion: merge and sort a batch's steps once

Symptom: Every batch merged its page views into steps twice, for the journal and for the rates, merged them again with the stored steps, and ran separate window chains for moves gained and lost.
Evidence: On 4.4 million actions each batch repeated an identical shuffle (67 MB, then 54 MB), the second batch added a 59 MB re-merge, and the first looked up neighbours in an empty journal.
Fix: Stored and new steps are sorted together once, with a sign for gained and lost, and that result feeds both the journal and the rates; hours beyond the journal's end are no longer looked up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1606 -> 998 s, shuffle 8.76 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 5.28 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 5630 -> 4339 s, shuffle 53.59 -> 29.13 GB, spill 4.30 -> 2.23 GB, read 39.80 -> 31.32 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1320 -> 1056 s, shuffle 8.76 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 5.25 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -46,6 +46,10 @@ class Journal:
         rows = rows if before is None else rows.where(F.col("batch_id") < before)
         return rows.select(*self.columns)
 
+    def periods(self) -> list[str]:
+        """The periods that hold rows."""
+        return list(stored_partitions(self._spark, self._folder.path, "period"))
+
     def periods_of(self, rows: DataFrame) -> Callable[[str], bool]:
         """A `periods` filter for `read` that picks the periods of `rows`."""
         return {row[0] for row in rows.select(self._period).distinct().collect()}.__contains__

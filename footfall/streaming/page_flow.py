@@ -11,7 +11,7 @@ from footfall.functions.times import epoch_hour, floor_to
 from footfall.operators.timeline import STRETCH_SECONDS
 from footfall.pages.conversion import FLOW_SCHEMA, flow_steps, rates_from_counts
 from footfall.pages.steps import page_steps, page_views
-from footfall.runtime import cached, literal_table, run_together
+from footfall.runtime import cached, literal_table
 from footfall.sinks.commit_log import OPENING_BATCH
 from footfall.sinks.incremental import SnapshotTable
 from footfall.sinks.journal import Journal
@@ -21,13 +21,26 @@ from footfall.streaming.job import StreamJob
 PURCHASE_FLOW = (1, 2, 3, 4, 5)
 
 _STEP = ("session_id", "action_second", "page_id")
-_STRETCH = ("session_id", "stretch")
+_TIMELINE = ("session_id", "sign")
+_STRETCH = (*_TIMELINE, "stretch")
 
 
 def _hour() -> Column:
     return epoch_hour(F.col("action_second")).alias("hour")
 
 
+def _timelines(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The steps in order by stretch: with those that `arrived` under `sign` 1, without under -1."""
+    old = earlier.withColumns({"is_new": F.lit(False), "sign": F.explode(F.lit([1, -1]))})
+    new = arrived.withColumns({"is_new": F.lit(True), "sign": F.lit(1)})
+    return (
+        old.unionByName(new)
+        .withColumn("stretch", floor_to(F.col("action_second"), STRETCH_SECONDS))
+        .repartition(*_STRETCH)
+        .sortWithinPartitions(*_STRETCH, "action_second", "page_id")
+    )
+
+
 class PageFlowJob(StreamJob):
     """Keeps the rates of `flow`. A late action between two others undoes their move.
 
@@ -58,30 +71,37 @@ class PageFlowJob(StreamJob):
         return views.unionByName(views.groupBy("session_id").agg(hours), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = page_steps(batch.where("active_hours is null"))
+        views = batch.where("active_hours is null")
         sessions = batch.where("active_hours is not null").select("session_id", "active_hours")
-        run_together(
-            self.spark,
-            lambda: self._steps.append(batch_id, arrived),
-            lambda: self._update_rates(arrived, sessions, batch_id),
+        with cached(self._hours_to_read(views, sessions)) as needed:
+            hours = {str(row.hour) for row in needed.select("hour").distinct().collect()}
+            stored = self._steps.read(batch_id, hours.__contains__).select("*", _hour())
+            earlier = stored.join(needed, needed.columns, "semi").drop("hour")
+            with cached(_timelines(earlier, page_steps(views))) as steps:
+                # Once the cache is filled, Spark knows its order and does not sort it again.
+                self._steps.append(batch_id, steps.where("is_new"))
+                self._update_rates(steps, batch_id)
+
+    def _hours_to_read(self, views: DataFrame, sessions: DataFrame) -> DataFrame:
+        """Each session's active hours at and around its new `views`, as far as the journal goes."""
+        last_stored = max(map(int, self._steps.periods()), default=None)
+        around = F.explode(F.slice("active_hours", F.greatest("position", F.lit(1)), 3))
+        touched = views.select("session_id", _hour()).distinct()
+        return (
+            sessions.select("*", F.posexplode("active_hours").alias("position", "hour"))
+            .select("session_id", "hour", around.alias("nearby"))
+            .where(F.col("nearby") <= F.lit(last_stored))
+            .join(touched, touched.columns, "semi")
+            .select("session_id", F.col("nearby").alias("hour"))
         )
 
-    def _update_rates(self, arrived: DataFrame, sessions: DataFrame, batch_id: int) -> None:
+    def _update_rates(self, steps: DataFrame, batch_id: int) -> None:
         rates = self._rates.read(before=batch_id)
         so_far = rates.select("step_no", "slice_count").union(
             rates.where(F.col("step_no") == 1).select(F.lit(0), "base_count")
         )
-        touched = arrived.select("session_id", _hour()).distinct().join(sessions, "session_id")
-        previous = F.array_position("active_hours", F.col("hour")).cast("int") - 1
-        around = F.explode(F.slice("active_hours", F.greatest(previous, F.lit(1)), 3))
-        with cached(touched.select("session_id", around.alias("hour"))) as needed:
-            hours = {str(row.hour) for row in needed.select("hour").distinct().collect()}
-            stored = self._steps.read(batch_id, hours.__contains__).select("*", _hour())
-            earlier = stored.join(needed, needed.columns, "semi").select(*arrived.columns)
-            current = earlier.union(arrived).groupBy(*_STEP).agg(F.sum("views").alias("views"))
-            gained = self._step_counts(self._summarize(current), sign=1)
-            lost = self._step_counts(self._summarize(earlier), sign=-1)
-            self._rates.replace(batch_id, self._rates_from(gained.union(lost).union(so_far)))
+        changes = self._step_counts(self._summarize(steps))
+        self._rates.replace(batch_id, self._rates_from(changes.union(so_far)))
 
     def _summarize(self, steps: DataFrame) -> DataFrame:
         """Per stretch: its end pages, and in `counts` a number for each of the flow's steps."""
@@ -97,8 +117,7 @@ class PageFlowJob(StreamJob):
         counts = [sum_if(page == self._flow[0], views), *[moves(*m) for m in pairwise(self._flow)]]
         neighbours = {"previous": F.lag(page).over(in_order), "next": F.lead(page).over(in_order)}
         return (
-            steps.withColumn("stretch", floor_to(F.col("action_second"), STRETCH_SECONDS))
-            .withColumns(neighbours)
+            steps.withColumns(neighbours)
             .groupBy(*_STRETCH)
             .agg(
                 F.max(F.when(previous.isNull(), page)).alias("first_page"),
@@ -107,9 +126,10 @@ class PageFlowJob(StreamJob):
             )
         )
 
-    def _step_counts(self, summaries: DataFrame, sign: int) -> DataFrame:
+    def _step_counts(self, summaries: DataFrame) -> DataFrame:
         """What sessions contribute to each step: within and between their stretches."""
-        previous = F.lag("last_page").over(Window.partitionBy("session_id").orderBy("stretch"))
+        previous = F.lag("last_page").over(Window.partitionBy(*_TIMELINE).orderBy("stretch"))
+        sign = F.col("sign")
         crossings = [
             (F.col("previous").eqNullSafe(source) & (F.col("first_page") == target)).cast("long")
             for source, target in pairwise(self._flow)

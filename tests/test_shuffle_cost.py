@@ -15,6 +15,8 @@ from footfall.pages.steps import page_views
 from footfall.sessions.selection import select_sessions, selected_actions
 from footfall.sources.actions import DateRange
 from footfall.sources.tasks import Task
+from footfall.streaming.page_flow import PageFlowJob
+from footfall.streaming.replay import replay
 from tests.comparison import assert_rows, rows_of
 from tests.shop_data import action
 
@@ -107,3 +109,16 @@ def test_no_task_gathers_all_sessions_that_pass_a_page(spark, shop, setting):
     with shuffle_reads(spark) as reads:
         assert_rows(frequent_flows(views), [(*flow, sessions) for flow in flows])
     assert max(reads) < 0.6 * sessions
+
+
+def test_the_journal_and_the_rates_share_a_batchs_page_steps(spark, shop, out, monkeypatch):
+    monkeypatch.setattr("footfall.streaming.job.ROWS_PER_TASK", 100)
+    job = PageFlowJob(spark, out, (1, 2))
+    for day in (1, 2):
+        rows = [
+            action(f"s{day}-{s}", 86400 * day + n, page_id=n) for s in range(20) for n in range(50)
+        ]
+        with shuffle_reads(spark) as reads:
+            rates = replay(job, user_visit_action=[shop(user_visit_action=rows).actions])
+        assert_rows(rates, [(1, "1_2", 20 * day, 20 * day, 1.0)])
+        assert 0 < sum(reads) < 3.5 * len(rows)

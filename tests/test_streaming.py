@@ -264,6 +264,43 @@ def test_a_late_action_undoes_the_move_that_it_falls_into(spark, actions, out):
     assert_rows(job.result(), [(1, "1_2", 0, 1, 0.0), (2, "2_2", 2, 0, 0.0)])
 
 
+def test_page_rates_count_copies_across_batches_and_skip_unusable_rows(spark, actions, out):
+    job, view = PageFlowJob(spark, out, (1, 1, 2)), action("", 0, page_id=1)
+    # The broken rows are made up for the test.
+    unusable = [
+        action(None, 1, page_id=1),
+        action("", 1),
+        action("", 1, page_id=1, action_time=None),
+        action("", 1, page_id=1, action_time="2024-02-30 10:00:00"),
+    ]
+    feed(job, actions(*unusable))
+    assert_rows(job.result(), [(1, "1_1", 0, 0, 0.0), (2, "1_2", 0, 0, 0.0)])
+    feed(job, actions(view, view, action("", 7200, page_id=2), *unusable))
+    feed(job, actions())
+    feed(job, actions(view), twice=True)
+    feed(job, actions(view))
+    assert_rows(job.result(), [(1, "1_1", 3, 4, 0.75), (2, "1_2", 1, 3, 0.33)])
+    stored = spark.read.parquet(f"{out}/page_steps").select("page_id", "views")
+    assert_rows(stored, [(1, 2), (2, 1), (1, 1), (1, 1)])
+
+
+def test_page_rates_recover_from_a_crash_after_the_steps_are_stored(
+    spark, actions, out, monkeypatch
+):
+    def fail(*_):
+        raise OSError("disk full")
+
+    job = PageFlowJob(spark, out, (1, 2))
+    feed(job, actions(action("a", 0, page_id=1)))
+    monkeypatch.setattr(job, "_update_rates", fail)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        feed(job, actions(action("a", 86400, page_id=2), action("b", 86400, page_id=1)))
+    assert_rows(
+        replay(PageFlowJob(spark, out, (1, 2)), user_visit_action=[actions()]),
+        [(1, "1_2", 1, 2, 0.5)],
+    )
+
+
 @pytest.mark.parametrize(
     ("job", "report"),
     [
