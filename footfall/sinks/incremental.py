ad_click_stream_restart: cache only the rows that are still needed

Symptom: The blacklist job cached every message and every changed total and scanned them five times per batch, and it cached and screened a redelivered batch that both tables already held.
Evidence: On 1.8 million messages its tasks read 617 MB, nearly all from cached batches; a batch held up to 430,000 totals, of which only those at the limit are used.
Fix: Only the clicks, without their text columns, and the totals at the limit are cached; a batch that is already stored is just read through so that Spark restores its state.
Effect: at 1 GB of input CPU 1050 -> 906 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 5.04 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 4692 -> 4259 s, shuffle 3.08 -> 3.07 GB, spill 0.32 -> 0.32 GB, read 56.44 -> 29.96 GB, longest task 66 -> 65 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 980 -> 934 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 5.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -85,6 +85,11 @@ class IncrementalTable:
         labels = rows.select(self._partition.cast("string")).distinct().collect()
         return {row[0] for row in labels}.__contains__
 
+    def has_taken(self, batch_id: int) -> bool:
+        """Whether a batch is committed, so that applying it again would change nothing."""
+        last = self._log.last_batch()
+        return last is not None and last >= batch_id
+
     def skip(self, batch_id: int) -> None:
         """Take a batch that changes nothing."""
         self._commit(batch_id, None)

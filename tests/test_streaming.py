@@ -86,6 +86,35 @@ def test_a_user_is_listed_by_the_hundredth_click_and_only_once(spark, shop, mess
     )
 
 
+@pytest.mark.parametrize("unfinished", ["store_counts", "list_offenders"])
+def test_a_half_stored_batch_of_odd_rows_is_completed(spark, shop, out, monkeypatch, unfinished):
+    def fail(*_):
+        raise OSError("disk full")
+
+    # The broken lines are made up for the test.
+    broken = [(2, at(1), None), (3, at(1), ""), (4, at(1), "junk")]
+    tables = shop(
+        ad_click_log=[*[message(1, 0, 1, 7)] * 2, *broken, message(5, 2, 2, 7)],
+        ad_blacklist=[(3,), (3,), (None,)],
+        ad_click_carryover=[("2024-03-01", 2, 7, None), ("2024-3-1", 2, 7, 9), (None, 3, None, 9)],
+    )
+    job = BlacklistJob(spark, out, tables.blacklist, tables.carryover, limit=2)
+    stream = deliver(job, "ad_click_log", tables.ad_messages, 0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(job, unfinished, fail)
+        job.catch_up(stream)
+    job.catch_up(stream)
+    assert_rows(
+        job.flagged_totals(),
+        [
+            ("2024-03-01", 1, 7, 2, True),
+            ("2024-03-01", 2, 7, 1, False),
+            ("2024-3-1", 2, 7, 9, False),
+            (None, 3, None, 9, True),
+        ],
+    )
+
+
 def test_clicks_are_taken_back_when_their_interval_lists_the_user(spark, nothing, messages, out):
     job = AdClickJob(spark, out, nothing.blacklist, nothing.carryover, limit=3)
     feed(job, messages(message(1, 4, 1, 7), message(2, 5, 1, 7, place="South Bay")))
