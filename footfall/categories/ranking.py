@@ -61,9 +61,14 @@ def selected_category_counts(
     """Category counts of each task's `selected` sessions, within the task's date range.
 
     Actions are counted before the join, so even a giant session brings few rows to it. They are
-    repeated per task only after it.
+    repeated per task only after it. Checking a time is costly, so that filter comes last.
     """
-    in_range = in_task_ranges(session_actions(actions), tasks)
+    naming = actions.where(
+        F.isnotnull("click_category_id")
+        | F.isnotnull("order_category_ids")
+        | F.isnotnull("pay_category_ids")
+    )
+    in_range = session_actions(in_task_ranges(naming, tasks))
     counts = stage_counts(in_range, "category", "date_zone", "session_id")
     choosers = selected.groupBy("session_id").agg(F.collect_list("task_id").alias("choosers"))
     chosen = per_task(counts.join(choosers, "session_id"), tasks)

@@ -51,8 +51,9 @@ def run_session_tasks(
     """
     write = _ResultWriter(folder, tasks)
     session_key = ["task_id", "session_id"]
+    # The users are measured before they are joined; stored, they are read and made distinct once.
     selected = materialize(
-        select_sessions(shop.actions, shop.users, tasks).select(
+        select_sessions(shop.actions, materialize(shop.users), tasks).select(
             *session_key, "start_second", "visit_length", "step_length"
         )
     )

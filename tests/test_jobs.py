@@ -8,6 +8,7 @@ from footfall.plans.task_queue import TaskQueue
 from footfall.sources.tasks import valid_tasks
 from tests.comparison import assert_rows, rows_of
 from tests.shop_data import action, at, task, walk
+from tests.test_batch_cost import rows_read
 
 
 @pytest.fixture
@@ -89,6 +90,42 @@ def test_the_queue_goes_on_after_a_failure_and_skips_finished_tasks(tables, out,
     assert_rows(reasons, [(5, "the page flow has under two pages")])
 
 
+def test_the_queue_reads_the_users_once_for_its_session_tasks(spark, shop, out):
+    users = [{"user_id": user} for user in range(1000)]
+    tables = shop(
+        user_visit_action=[action("a", 0, user_id=1, click_category_id=7)],
+        user_info=users,
+        analysis_task=[task(1, "session"), task(2, "session")],
+    )
+    assert len(users) <= rows_read(spark, TaskQueue(tables, out).run) < 1.5 * len(users)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000"])
+def test_the_session_job_counts_copies_and_skips_unusable_rows(shop, setting, out, broadcast_bytes):
+    setting("spark.footfall.broadcastBytes", broadcast_bytes)
+    # The broken rows are made up for the test.
+    tables = shop(
+        user_visit_action=[
+            *[action("", 0, user_id=1, click_category_id=7)] * 2,
+            action("", 1, order_category_ids="7,x,,7"),
+            action("", 2, pay_category_ids="8", action_date=None),
+            action("", 3, order_category_ids=""),
+            action("", 4, click_category_id=9, action_time="2024-02-30 10:00:00"),
+            action("", 5, click_category_id=9, action_time=None),
+            action(None, 6, user_id=1, click_category_id=9),
+            action("anonymous", 7, click_category_id=9),
+            action("idle", 8, user_id=1),
+        ],
+        user_info=[{"user_id": 1}, {"user_id": 1}, {"user_id": None}],
+        analysis_task=[task(1, "session"), task(2, "session", startDate="2024-03-01")],
+    )
+    written = jobs.run_session_tasks(tables, valid_tasks(tables.tasks, "session"), out)
+    assert_rows(written["session_aggr_stat"].select("task_id", "session_count"), [(1, 2), (2, 2)])
+    assert_rows(
+        written["top10_category"], [(1, 7, 1, 2, 2, 0), (1, 8, 2, 0, 0, 1), (2, 7, 1, 2, 2, 0)]
+    )
+
+
 def test_the_command_line_lists_the_reports(capsys):
     assert cli.main(["list"]) == 0
     assert "category_counts" in capsys.readouterr().out

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from footfall.catalog import plain_sql, reports
+from footfall.categories.ranking import selected_category_counts
 from footfall.products.areas import top_products_per_area
 from footfall.sources.actions import DateRange
 from footfall.sources.tables import Warehouse
@@ -61,6 +62,14 @@ def test_page_views_are_sorted_once(spark, messy_dir, final_plan, name):
     assert len(re.findall(r"Sort \[_hash", final_plan(REPORTS[name](spark, messy_dir)))) == 1
 
 
+def test_only_actions_that_name_a_category_have_their_time_checked(spark, messy_dir, frame):
+    actions = Warehouse(spark, messy_dir).actions
+    selected = frame([(1, "a")], "task_id bigint, session_id string")
+    counts = selected_category_counts(actions, selected, [Task(1, "session")])
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"Filter .*isnotnull\(pay_category_ids.*RLIKE\(action_time", plan)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, messy_dir, final_plan):
     plan = final_plan(REPORTS["ad_province_top3"](spark, messy_dir))
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
